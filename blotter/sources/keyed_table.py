@@ -1,0 +1,54 @@
+"""An output table whose rows are inserted, replaced and deleted by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.operators.joins import lookup_join
+from blotter.operators.ranking import first_per_group
+from blotter.sources.output_table import OutputTable
+
+FOLDERS_BEFORE_COMPACTION = 16
+
+
+class KeyedTable:
+    """A batch writes only the keys it changes; reading takes each key's newest row.
+
+    Every so often the table is rewritten as one folder, which keeps reading cheap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self._table = OutputTable(spark, path, f"{schema}, _batch bigint, _deleted boolean")
+        self._key = list(key)
+
+    def last_batch(self) -> int:
+        return self._table.last_batch()
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of `matching` in its key columns."""
+        version = self._table.current()
+        rows = self._table.read_version(version) if version else self._table.read()
+        if version and matching is not None:
+            rows = lookup_join(rows, matching.distinct(), matching.columns, "semi").select(rows.columns)
+        if version and len(version.folders) > 1:
+            rows = self._newest(rows)
+        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+
+    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Apply one batch, in which no key occurs twice, unless it was applied before."""
+        version = self._table.current()
+        if version and version.batch >= batch:
+            return
+        changes = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            changes = changes.unionByName(deletes.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        changes = changes.withColumn("_batch", F.lit(batch).cast("long"))
+        if version and len(version.folders) >= FOLDERS_BEFORE_COMPACTION:
+            everything = self._table.read_version(version).unionByName(changes)
+            self._table.replace(self._newest(everything).where("NOT _deleted"), batch)
+        else:
+            self._table.append(changes, batch)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self._key, [F.desc("_batch")])

@@ -1,0 +1,67 @@
+"""Working storage that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A checkpointed DataFrame and what was measured while it was written."""
+
+    frame: DataFrame
+    n_rows: int
+    n_bytes: int
+    measures: dict[str, Any]
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, **measures: Column) -> Staged:
+    """Checkpoint the rows, taking their size and any further aggregates in the same pass."""
+    row_bytes = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    observation = Observation()
+    frame = checkpoint(
+        rows.observe(
+            observation,
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+    )
+    seen = dict(observation.get)
+    return Staged(frame, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location in the shared folder, for a job that was not told where to write."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="blotter-"))
+    return context.getCheckpointDir()
+
+
+def _size_of(column: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return " + ".join(_size_of(f"{column}.`{field.name}`", field.dataType) for field in data_type)
+    if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
+        return f"8L + coalesce(octet_length(cast({column} AS string)), 0)"
+    return "8L"
