@@ -14,6 +14,7 @@ BROADCAST_SETTING = "spark.blotter.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _KEY_SAMPLE = 0.01
+_STREAM_SHARDS = 32
 
 
 def lookup_join(
@@ -42,17 +43,19 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: Joi
     """A shuffle join in which each hot key of `facts` is spread over as many tasks as its share needs.
 
     A fact's salt comes from the partition it was read in. That also separates exact copies, and it
-    is the same when a lost task runs again. The sample only steers the split; no row is left out.
+    is the same when a lost task runs again. Shares are estimated from a sample, which only steers the
+    split: no row is left out. A stream cannot be sampled, so all of its keys are spread alike.
     """
-    key = F.xxhash64(*on)
-    hot = F.broadcast(_hot_keys(facts.select(key.alias("_key"))))
-    shards = F.coalesce("_shards", F.lit(1))
+    key = F.xxhash64(*on).alias("_key")
+    hot = None if facts.isStreaming else F.broadcast(_hot_keys(facts.select(key)))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
-        return rows.withColumn("_key", key).join(hot, "_key", "left").select(*rows.columns, salt.alias("_salt"))
+    def with_shards(rows: DataFrame) -> DataFrame:
+        if hot is None:
+            return rows.withColumn("_shards", F.lit(_STREAM_SHARDS))
+        return rows.withColumn("_key", key).join(hot, "_key", "left").drop("_key").fillna({"_shards": 1})
 
-    left = salted(facts, F.spark_partition_id() % shards)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), shards - 1)))
+    left = with_shards(facts).selectExpr("*", "spark_partition_id() % _shards AS _salt").drop("_shards")
+    right = with_shards(lookup).selectExpr("*", "explode(sequence(0, _shards - 1)) AS _salt").drop("_shards")
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
