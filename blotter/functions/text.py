@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
+_PLAIN_DECIMAL = r"[+-]?[0-9]++(\.[0-9]++)?"
+_TIDY_ALREADY = r"[0-9A-Z]++(?: [0-9A-Z]++)*+"
 
 
 def as_column(column: Column | str) -> Column:
@@ -37,6 +38,7 @@ def plain_decimal(text: Column | str) -> Column:
 
 
 def is_plain_decimal(text: Column | str) -> Column:
+    """Whether the text is digits with an optional sign and an optional fraction."""
     return matches(text, _PLAIN_DECIMAL)
 
 
@@ -46,6 +48,7 @@ def any_decimal(text: Column | str) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
+    """The text, or null if it has no characters."""
     return F.nullif(text, F.lit(""))
 
 
@@ -61,7 +64,8 @@ def tidy_label(text: Column | str) -> Column:
 
 def tidy_address(text: Column | str) -> Column:
     """A tidy label in which every run of white space is also a single space."""
-    return tidy_label(F.regexp_replace(text, r"\s+", " "))
+    tidied = tidy_label(F.regexp_replace(text, r"\s+", " "))
+    return F.when(matches(text, _TIDY_ALREADY), as_column(text)).otherwise(tidied)
 
 
 def code_set(text: Column | str) -> Column:

@@ -66,7 +66,7 @@ def greatest_distance(one: Box, other: Box) -> Column:
 
 def length(components: Iterable[str]) -> str:
     """SQL for the length of a vector."""
-    return f"sqrt({' + '.join(f'({component}) * ({component})' for component in components)})"
+    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
 def _corners(one: Box, other: Box) -> list[list[str]]:

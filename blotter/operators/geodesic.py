@@ -6,7 +6,7 @@ estimates it and the remaining miss in longitude is turned into length by Claira
 leaves a relative error of about 1e-9. Only for points on nearly opposite sides of the earth, where
 the iteration is known to fail, is the angle found by bisection.
 
-Each step below is its own projection, so shared terms are computed once per row.
+Each term is a named column that later terms refer to, so it is computed once per row.
 """
 
 from typing import Literal
@@ -31,51 +31,43 @@ def with_geodesic(
 
     The distance is null if a coordinate is null or off the globe.
     """
-    steps = _steps(*start, *end)
-    for step in steps:
-        rows = rows.selectExpr("*", *(f"{formula} AS {term}" for term, formula in step.items()))
-    terms = [term for step in steps for term in step]
-    return rows.selectExpr("*", f"_km / {KM_PER_UNIT[unit]}D AS {name}").drop(*terms)
+    terms = _terms(*start, *end)
+    named = (f"{formula} AS {term}" for term, formula in terms.items())
+    return rows.selectExpr("*", *named, f"_km / {KM_PER_UNIT[unit]}D AS {name}").drop(*terms)
 
 
-def _steps(lat1: str, lon1: str, lat2: str, lon2: str) -> list[dict[str, str]]:
+def _terms(lat1: str, lon1: str, lat2: str, lon2: str) -> dict[str, str]:
     on_globe = f"abs({lat1}) <= 90 AND abs({lat2}) <= 90 AND abs({lon1}) <= 180 AND abs({lon2}) <= 180"
     trial = f"(angle + least(pi() - _lon, pi() * {_F}) / pow(2, halving))"
     bisected = (
         f"aggregate(sequence(1, 48), _lon,"
         f" (angle, halving) -> if({trial} - {_lead(trial)} <= _lon, {trial}, angle))"
     )
-    return [
-        {
-            "_u1": f"atan((1 - {_F}) * tan(radians({lat1})))",
-            "_u2": f"atan((1 - {_F}) * tan(radians({lat2})))",
-            "_lon": f"if({on_globe}, radians(least(abs({lon2} - {lon1}), 360 - abs({lon2} - {lon1}))), NULL)",
-        },
-        {
-            "_cosines": "cos(_u1) * cos(_u2)",
-            "_lat_gap": "pow(sin((_u2 - _u1) / 2), 2)",
-            # A millimetre's offset picks one of the equally short ways between mirrored latitudes.
-            "_lat_sum": "pow(sin((_u2 + _u1) / 2), 2) + 1e-20",
-        },
-        {"_angle": f"if({_far('_lon')} < 0.1D, {bisected}, _lon + {_lead('_lon')})"},
-        {"_arc": _arc("_angle"), "_sin_heading": _sin_heading("_angle")},
-        {
-            "_sin_arc": "sin(_arc)",
-            "_cos_arc": "cos(_arc)",
-            "_cos2_heading": "greatest(1 - _sin_heading * _sin_heading, 1e-30)",
-        },
-        {
-            "_cos_mid": "greatest(-1, least(1, _cos_arc - 2 * (_lat_sum - _lat_gap) / _cos2_heading))",
-            "_k": f"1 - 2 / (1 + sqrt(1 + {_SECOND_ECCENTRICITY_SQUARED} * _cos2_heading))",
-            "_c": f"{_F} / 16 * _cos2_heading * (4 + {_F} * (4 - 3 * _cos2_heading))",
-        },
-        {
-            "_length": f"(1 - {_F}) * (1 + _k * _k / 4) / (1 - _k) * (_arc - _k * (1 - 3 * _k * _k / 8)"
-            " * _sin_arc * (_cos_mid + _k / 4 * _cos_arc * (2 * _cos_mid * _cos_mid - 1)))",
-            "_miss": f"_lon - _angle + (1 - _c) * {_F} * _sin_heading * (_arc + _c * _sin_arc * _cos_mid)",
-        },
-        {"_km": f"{EQUATOR_RADIUS_KM}D * (_length + _sin_heading * _miss)"},
-    ]
+    return {
+        # The two points on the auxiliary sphere.
+        "_u1": f"atan((1 - {_F}) * tan(radians({lat1})))",
+        "_u2": f"atan((1 - {_F}) * tan(radians({lat2})))",
+        "_lon": f"if({on_globe}, radians(least(abs({lon2} - {lon1}), 360 - abs({lon2} - {lon1}))), NULL)",
+        "_cosines": "cos(_u1) * cos(_u2)",
+        "_lat_gap": "pow(sin((_u2 - _u1) / 2), 2)",
+        # A millimetre's offset picks one of the equally short ways between mirrored latitudes.
+        "_lat_sum": "pow(sin((_u2 + _u1) / 2), 2) + 1e-20",
+        # The great circle between them.
+        "_angle": f"if({_far('_lon')} < 0.1D, {bisected}, _lon + {_lead('_lon')})",
+        "_arc": _arc("_angle"),
+        "_sin_heading": _sin_heading("_angle"),
+        "_sin_arc": "sin(_arc)",
+        "_cos_arc": "cos(_arc)",
+        "_cos2_heading": "greatest(1 - _sin_heading * _sin_heading, 1e-30)",
+        "_cos_mid": "greatest(-1, least(1, _cos_arc - 2 * (_lat_sum - _lat_gap) / _cos2_heading))",
+        # Its length on the ellipsoid, and by how much it misses the far point's longitude there.
+        "_k": f"1 - 2 / (1 + sqrt(1 + {_SECOND_ECCENTRICITY_SQUARED} * _cos2_heading))",
+        "_c": f"{_F} / 16 * _cos2_heading * (4 + {_F} * (4 - 3 * _cos2_heading))",
+        "_length": f"(1 - {_F}) * (1 + _k * _k / 4) / (1 - _k) * (_arc - _k * (1 - 3 * _k * _k / 8)"
+        " * _sin_arc * (_cos_mid + _k / 4 * _cos_arc * (2 * _cos_mid * _cos_mid - 1)))",
+        "_miss": f"_lon - _angle + (1 - _c) * {_F} * _sin_heading * (_arc + _c * _sin_arc * _cos_mid)",
+        "_km": f"{EQUATOR_RADIUS_KM}D * (_length + _sin_heading * _miss)",
+    }
 
 
 def _near(angle: str) -> str:

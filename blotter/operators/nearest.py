@@ -16,7 +16,7 @@ from blotter.operators.bounded import rows_if_few
 from blotter.operators.cells import AXES, length
 from blotter.operators.geodesic import with_geodesic
 from blotter.operators.neighbours import closest_within
-from blotter.operators.ranking import first_per_group, top_per_group
+from blotter.operators.ranking import first_per_group
 
 FEW_SITES = 256
 
@@ -69,7 +69,15 @@ def nearest_by_geodesic(
         )
     contenders = contenders.select(*places.columns, *sites.columns)
     measured = with_geodesic(contenders, "distance_km", ("lat", "lon"), site_position)
-    return top_per_group(measured, key, ["distance_km", sites.columns[0]], top)
+    # A window over floating-point keys would shuffle again; an aggregate of a place's few contenders does not.
+    in_order = F.sort_array(F.collect_list(F.struct("distance_km", *sites.columns)))
+    return (
+        measured.groupBy(*places.columns)
+        .agg(F.slice(in_order, 1, top).alias("_nearest"))
+        .selectExpr("*", "posexplode(_nearest) AS (_position, _site)")
+        .selectExpr(*places.columns, "_site.*", "_position + 1 AS ranking")
+        .select(*measured.columns, "ranking")
+    )
 
 
 def _with_chords(places: DataFrame, sites: DataFrame, few_sites: int) -> DataFrame | None:

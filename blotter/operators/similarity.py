@@ -10,7 +10,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
+from blotter.operators.columns import with_columns_once
+from blotter.operators.joins import salted_join
 
 _HASHES_PER_BAND = 6
 _MISS_CHANCE = 1e-3
@@ -20,54 +21,61 @@ _SLACK = 1e-9
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets whose Jaccard similarity is at least `threshold`, which lies in (0, 1).
 
-    `sets` has one row per set with `items`, a sorted array of distinct words; it is read several
-    times. Returns both rows as the structs `one` and `other`, in no particular order, and their exact
-    `similarity`. A pair that involves a long set is missed with a chance of at most one in a thousand.
+    `sets` has one row per set, whose first column `words` lists its distinct items between single
+    spaces; it is read several times. Returns both rows as the structs `one` and `other`, in the order
+    of their words, and their exact `similarity`. A pair that involves a long set is missed with a
+    chance of at most one in a thousand.
     """
     longest_short = math.ceil(3 / (1 - threshold) - _SLACK) - 1
-    size = F.size("items")
-    short = _by_shared_subset(sets.where(size <= longest_short), threshold)
-    long = _by_min_hash(sets.where(size >= threshold * (longest_short + 1) - _SLACK), longest_short, threshold)
-    return (
-        short.unionByName(long)
-        .selectExpr(
-            "least(one, other) AS one",
-            "greatest(one, other) AS other",
-            "size(array_intersect(one.items, other.items)) / size(array_union(one.items, other.items)) AS similarity",
-        )
-        .where((F.col("similarity") >= threshold) & (F.col("similarity") < 1))
-        .distinct()
+    hashed = sets.select(
+        F.struct("*").alias("one"),
+        F.transform(F.split("words", " "), lambda item: F.xxhash64(item)).alias("hashes"),
+        (F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1).alias("size"),
     )
+    subsets = _subset_signatures(hashed.where(F.col("size") <= longest_short), threshold)
+    bands = _band_signatures(hashed.where(F.col("size") >= threshold * (longest_short + 1) - _SLACK), threshold)
+
+    # Two sets qualify exactly if they share a subset that is large against what both had to drop.
+    both_may_drop = f"int((size - dropped) * {1 / threshold - 1 + _SLACK}D)"
+    other_dropped = f"explode(sequence(0, least(dropped, {both_may_drop} - dropped))) AS dropped"
+    key = ["signature", "dropped"]
+    seeking = subsets.where("dropped > 0").selectExpr("one", "signature", other_dropped)
+    seeking = seeking.unionByName(bands.where(F.col("size") > longest_short).select("one", *key))
+    offered = subsets.unionByName(bands).selectExpr("one AS other", *key)
 
+    pairs = salted_join(seeking, offered, key).where("one.words != other.words")
+    pairs = pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    mine, theirs = F.split("one.words", " "), F.split("other.words", " ")
+    counted = pairs.withColumns({"shared": F.size(F.array_intersect(mine, theirs)), "both": F.size(mine) + F.size(theirs)})
+    similarity = F.col("shared") / (F.col("both") - F.col("shared"))
+    measured = with_columns_once(counted, {"similarity": similarity})
+    return measured.where(F.col("similarity") >= threshold).select("one", "other", "similarity")
 
-def _by_shared_subset(sets: DataFrame, threshold: float) -> DataFrame:
-    """Two sets qualify exactly if they share a subset that is large against what both had to drop."""
-    may_drop = f"int(size(items) * {1 - threshold + _SLACK}D)"
-    subsets = (
-        sets.selectExpr("struct(*) AS one", "items", f"{may_drop} AS may_drop")
-        .selectExpr("*", "explode(sequence(0, if(may_drop >= 1, size(items), 0))) AS first")
+
+def _subset_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """Every way to drop the items at up to two positions, 0 meaning none, as the XOR of the rest's hashes."""
+    return (
+        sets.selectExpr(
+            "*",
+            f"int(size * {1 - threshold + _SLACK}D) AS may_drop",
+            "aggregate(hashes, 0L, (so_far, hash) -> so_far ^ hash) AS whole",
+        )
+        .selectExpr("*", "explode(sequence(0, if(may_drop >= 1, size, 0))) AS first")
         .selectExpr("*", "explode(sequence(0, if(may_drop >= 2, greatest(first - 1, 0), 0))) AS second")
         .selectExpr(
             "one",
-            "xxhash64(filter(items, (item, index) -> index + 1 NOT IN (first, second))) AS subset",
+            "size",
+            "whole ^ zeroifnull(get(hashes, first - 1)) ^ zeroifnull(get(hashes, second - 1)) AS signature",
             "int(first > 0) + int(second > 0) AS dropped",
         )
     )
-    both_may_drop = f"int((size(one.items) - dropped) * {1 / threshold - 1 + _SLACK}D)"
-    seeking = subsets.where("dropped > 0").selectExpr(
-        "one", "subset", f"explode(sequence(0, least(dropped, {both_may_drop} - dropped))) AS dropped"
-    )
-    offered = subsets.withColumnRenamed("one", "other")
-    return lookup_join(seeking, offered, ["subset", "dropped"]).select("one", "other")
 
 
-def _by_min_hash(sets: DataFrame, longest_short: int, threshold: float) -> DataFrame:
+def _band_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
     minima = (
         f"transform(sequence(1, {_HASHES_PER_BAND}),"
-        " hash -> array_min(transform(one.items, item -> xxhash64(band, hash, item))))"
+        " seed -> array_min(transform(hashes, hash -> xxhash64(band, seed, hash))))"
     )
-    banded = sets.selectExpr("struct(*) AS one", f"explode(sequence(1, {bands})) AS band")
-    banded = banded.selectExpr("one", f"xxhash64({minima}) AS bucket")
-    seeking = banded.where(F.size("one.items") > longest_short)
-    return lookup_join(seeking, banded.withColumnRenamed("one", "other"), ["bucket"]).select("one", "other")
+    banded = sets.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    return banded.selectExpr("one", "size", f"xxhash64({minima}) AS signature", "0 AS dropped")

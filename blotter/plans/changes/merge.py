@@ -27,7 +27,7 @@ def merge_updates(recent: DataFrame, updates: DataFrame, output: str) -> DataFra
     return OutputTable(recent.sparkSession, output).replace(changed.unionByName(untouched))
 
 
-def apply_crime_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_crime_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The recent crime file brought up to date by the whole change feed."""
     data = DataFolder(spark, data_dir)
-    return merge_updates(data.read("crimes_recent"), data.updates(), scratch_folder(spark, "merged"))
+    return merge_updates(data.read("crimes_recent"), data.updates(), output or scratch_folder(spark, "merged"))

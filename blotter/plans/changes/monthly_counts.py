@@ -99,10 +99,10 @@ def refresh_counts(
     return counts.counts.read()
 
 
-def refresh_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly counts of the recent crime file before and after working off the whole change feed."""
     data = DataFolder(spark, data_dir)
-    output = scratch_folder(spark, "monthly-counts")
+    output = output or scratch_folder(spark, "monthly-counts")
     return refresh_counts(data.read("crimes_recent"), data.updates(), output, BACKLOG_DAYS_PER_BATCH)
 
 

@@ -4,17 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, is_located, occurred_day
+from blotter.operators.columns import with_columns_once
 
 
-def dated(crimes: DataFrame) -> DataFrame:
-    """The reports with a real date, with its `day`, `year` and `month` added."""
-    with_day = crimes.withColumn("day", occurred_day()).where("day IS NOT NULL")
-    return with_day.selectExpr("*", "year(day) AS year", "month(day) AS month")
+def dated(crimes: DataFrame, **required: Column) -> DataFrame:
+    """The reports with a real date, with its `day`, `year` and `month` added.
+
+    Any further `required` columns are added too, and a report must have a value in each.
+    """
+    readings = {"day": occurred_day(), **required}
+    readable = with_columns_once(crimes, readings).dropna(subset=list(readings))
+    return readable.selectExpr("*", "year(day) AS year", "month(day) AS month")
 
 
 def dated_in_area(crimes: DataFrame) -> DataFrame:
     """Like `dated`, for the reports whose `area` is readable, which becomes a number."""
-    return dated(crimes).withColumn("area", area_number()).where("area IS NOT NULL")
+    return dated(crimes, area=area_number())
 
 
 def crime_places(crimes: DataFrame, *by: Column | str) -> DataFrame:

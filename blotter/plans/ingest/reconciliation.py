@@ -31,10 +31,10 @@ def reconcile_conversion(delivery: Delivery, output: str, if_exists: IfExists =
     )
 
 
-def monthly_counts_csv_vs_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_counts_csv_vs_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly counts of the raw crime delivery beside those of a fresh Parquet copy."""
     delivery = DataFolder(spark, data_dir).delivery("crime_lines")
-    return reconcile_conversion(delivery, scratch_folder(spark, "reconciled"))
+    return reconcile_conversion(delivery, output or scratch_folder(spark, "reconciled"))
 
 
 def _dates_as_written(dataset: Dataset) -> DataFrame:

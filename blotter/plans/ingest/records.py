@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.csv_fields import csv_field, csv_fields, field_at
+from blotter.operators.columns import with_columns_once
 from blotter.operators.sequences import join_split_records
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
@@ -17,6 +18,11 @@ _WARNINGS_SHOWN = 20
 log = logging.getLogger(__name__)
 
 
+def with_fields(lines: DataFrame, schema: StructType, *wanted: str) -> DataFrame:
+    """Add the `wanted` fields of line_text, each from the position at which `schema` declares it."""
+    return with_columns_once(lines, {name: csv_field("line_text", schema.names.index(name)) for name in wanted})
+
+
 def parse_lines(lines: DataFrame, schema: StructType, *wanted: str) -> DataFrame:
     """Replace line_text by the fields that `schema` declares at their positions, all or the `wanted` ones.
 
@@ -24,14 +30,13 @@ def parse_lines(lines: DataFrame, schema: StructType, *wanted: str) -> DataFrame
     ignored, so no line makes a job fail.
     """
     if wanted:
-        fields = {name: csv_field("line_text", schema.names.index(name)) for name in wanted}
-    else:
-        lines = lines.withColumn("line_text", csv_fields("line_text"))
-        fields = {name: field_at("line_text", index) for index, name in enumerate(schema.names)}
-    return lines.withColumns(fields).drop("line_text")
+        return with_fields(lines, schema, *wanted).drop("line_text")
+    fields = {name: field_at("line_text", index) for index, name in enumerate(schema.names)}
+    return lines.withColumn("line_text", csv_fields("line_text")).withColumns(fields).drop("line_text")
 
 
 def parse_crime_lines(lines: DataFrame, *wanted: str) -> DataFrame:
+    """`parse_lines` for the lines of a crime file."""
     return parse_lines(lines, schemas.CRIMES, *wanted)
 
 

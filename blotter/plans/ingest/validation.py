@@ -11,17 +11,18 @@ from blotter.sources.delivery import Delivery
 from blotter.sources.output_table import OutputTable
 from blotter.sources.scratch import checkpoint, scratch_folder
 
+_RETURNED_FIELDS = ("area", "weapon_used_cd", "lat", "lon")
 
-def validate_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Judge every raw crime line, and set aside those that cannot be used in the table `quarantine`.
+
+def validate_lines(delivery: Delivery, output: str) -> DataFrame:
+    """Judge every line of a numbered delivery, and set aside the unusable ones in the table `quarantine`.
 
     Returns a verdict per line, with area, weapon and typed coordinates for the lines that are 'ok'.
     The quarantine keeps each other line whole, with its file, number and reason.
     """
-    field = {name: field_at("fields", schemas.CRIMES.names.index(name)) for name in ("area", "weapon_used_cd", "lat", "lon")}
+    field = {name: field_at("fields", schemas.CRIMES.names.index(name)) for name in _RETURNED_FIELDS}
     parsed = (
-        Delivery.of_lines(lines)
-        .with_header_flag()
+        delivery.with_header_flag()
         .withColumn("fields", csv_fields("line_text"))
         .withColumns({**field, "lat": plain_decimal(field["lat"]), "lon": plain_decimal(field["lon"])})
     )
@@ -41,7 +42,7 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
             "if(verdict = 'ok', NULL, struct(file_name, line_id, verdict AS reason, line_text)) AS rejected",
         )
     )
-    quarantine = OutputTable(lines.sparkSession, f"{output}/quarantine")
+    quarantine = OutputTable(judged.sparkSession, f"{output}/quarantine")
     quarantine.replace(judged.where("rejected IS NOT NULL").select("rejected.*"))
     return judged.drop("rejected")
 
@@ -76,9 +77,10 @@ def schema_drift(delivery: Delivery) -> DataFrame:
     )
 
 
-def validate_crime_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_crime_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A verdict on every line of the raw crime delivery."""
-    return validate_lines(DataFolder(spark, data_dir).read("crime_lines"), scratch_folder(spark, "validation"))
+    delivery = DataFolder(spark, data_dir).delivery("crime_lines")
+    return validate_lines(delivery, output or scratch_folder(spark, "validation"))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

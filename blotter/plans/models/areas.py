@@ -84,9 +84,10 @@ def locate_areas(past: DataFrame, recent: DataFrame, output: str) -> DataFrame:
     return agreement.select(*_POINT, "n_labelled", "predicted_area", "n_agree")
 
 
-def predict_area_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_area_from_location(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The area of every recent crime location, learnt from the older crime file."""
-    return locate_areas(*DataFolder(spark, data_dir).crime_files().values(), scratch_folder(spark, "area-model"))
+    past, recent = DataFolder(spark, data_dir).crime_files().values()
+    return locate_areas(past, recent, output or scratch_folder(spark, "area-model"))
 
 
 def _city_places(crimes: DataFrame) -> DataFrame:

@@ -64,9 +64,9 @@ def forecast_counts(crimes: DataFrame, output: str, year: int = 2024) -> DataFra
     return forecasts.drop("baseline")
 
 
-def forecast_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each area's months of 2024 as forecast from the years before."""
-    return forecast_counts(DataFolder(spark, data_dir).crimes(), scratch_folder(spark, "forecast"))
+    return forecast_counts(DataFolder(spark, data_dir).crimes(), output or scratch_folder(spark, "forecast"))
 
 
 def _city_outlook(counts: np.ndarray) -> tuple[list[float], float]:

@@ -1,7 +1,9 @@
 """The chance that a crime involved a firearm, and that its case is cleared.
 
-Both are logistic regressions on the crime type and its circumstances. The report number, the victim,
-the status and, for firearms, the weapon are never inputs.
+Both are logistic regressions on the crime type and a few coarse circumstances. Reports that agree in
+all of them are counted into one weighted example, so the reports are read once and the iterations of
+the fit cost the same however many there are. The report number, the victim, the status and, for
+firearms, the weapon are never inputs.
 """
 
 import uuid
@@ -10,54 +12,41 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.crime_fields import area_number, is_cleared, is_firearm
-from blotter.functions.temporal import part_of_day
-from blotter.functions.text import code_set
+from blotter.functions.crime_fields import area_number, is_cleared, is_firearm, is_street, occurred_day
+from blotter.functions.temporal import calendar_day, part_of_day
+from blotter.functions.text import is_blank
 from blotter.operators.bounded import local_frame
 from blotter.operators.joins import lookup_join
 from blotter.plans.models.quality import areas_under_roc, report_quality
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import Staged, checkpoint, scratch_folder, stage
+from blotter.sources.scratch import Staged, scratch_folder, stage
 
 # Before seeing data, a circumstance is expected to shift the log-odds by about this much, and the crime
 # type by this many times more. Little data thus gives a model of crime types, and more adds detail.
 _CIRCUMSTANCE_SPREAD = 0.25
 _CRIME_TYPE_EMPHASIS = 8
 
-_FEATURE_SLOTS = 2**16
 _MAX_ITERATIONS = 30
+_LATE_AFTER_DAYS = 7
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A yes-or-no fact about a report, and the columns beyond the usual ones that may predict it."""
+    """A yes-or-no fact about a report, and the circumstances beside the crime type that predict it."""
 
     name: str
     label: Callable[[], Column]
-    extra_inputs: tuple[str, ...] = ()
+    circumstances: tuple[str, ...]
 
 
-FIREARM_USE = Outcome("is_firearm", is_firearm)
-CLEARANCE = Outcome("is_cleared", is_cleared, extra_inputs=("weapon_used_cd",))
-
-
-def score_firearm_use(past: DataFrame, recent: DataFrame, output: str) -> DataFrame:
-    """Learn from older reports how likely a firearm was involved, and score the recent ones.
-
-    A high probability without a firearm code suggests that the code is missing.
-    """
-    return learn_and_score(FIREARM_USE, past, recent, output)
-
-
-def score_clearance(past: DataFrame, recent: DataFrame, output: str) -> DataFrame:
-    """Learn from older reports how likely a case is to be cleared, and score the recent ones."""
-    return learn_and_score(CLEARANCE, past, recent, output)
+FIREARM_USE = Outcome("is_firearm", is_firearm, ("area", "time", "on_street"))
+CLEARANCE = Outcome("is_cleared", is_cleared, ("area", "firearm", "reported_late", "no_method"))
 
 
 def learn_and_score(outcome: Outcome, past: DataFrame, recent: DataFrame, output: str) -> DataFrame:
@@ -67,64 +56,92 @@ def learn_and_score(outcome: Outcome, past: DataFrame, recent: DataFrame, output
     each by its crime type's share in training.
     """
     spark = past.sparkSession
-    unseen = lookup_join(_examples(outcome, past), recent.select("dr_no").distinct(), ["dr_no"], "anti")
-    training = stage(unseen.selectExpr("crm_cd", "terms", f"double({outcome.name}) AS label"), share=F.avg("label"))
+    share = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
+    unseen = lookup_join(past, recent.select("dr_no").distinct(), ["dr_no"], "anti")
+    training = stage(_weighted_examples(outcome, unseen), reports=F.zeroifnull(F.sum("weight")), share=share)
     _save(_fit(training), spark, output)
+    model = load_model(spark, output)
+
+    tested = _with_probability(_weighted_examples(outcome, recent), model)
+    type_shares = training.frame.groupBy("crm_cd").agg(share.alias("baseline"))
+    compared = lookup_join(tested, type_shares, ["crm_cd"], "left").fillna(training.measures["share"] or 0, "baseline")
+    report_quality(spark, output, "area_under_roc", *areas_under_roc(compared, "probability", "baseline"))
+    return score(outcome, recent, model)
 
-    scored = checkpoint(score_with_saved_model(outcome, recent, output))
-    type_shares = training.frame.groupBy("crm_cd").agg(F.avg("label").alias("baseline"))
-    compared = lookup_join(scored, type_shares, ["crm_cd"], "left").fillna({"baseline": training.measures["share"] or 0.0})
-    report_quality(spark, output, "area_under_roc", *areas_under_roc(compared, outcome.name, "probability", "baseline"))
-    return scored.drop("crm_cd")
 
+def load_model(spark: SparkSession, output: str) -> PipelineModel:
+    """The newest model that was saved in `output`."""
+    folder = OutputTable(spark, f"{output}/current_model").read().first().folder
+    return PipelineModel.load(f"{output}/{folder}")
 
-def score_with_saved_model(outcome: Outcome, crimes: DataFrame, output: str) -> DataFrame:
-    """Each report's number, crime type, label and `probability`, by the newest model saved in `output`."""
-    folder = OutputTable(crimes.sparkSession, f"{output}/current_model").read().first().folder
-    predicted = PipelineModel.load(f"{output}/{folder}").transform(_examples(outcome, crimes))
-    return predicted.select("dr_no", "crm_cd", outcome.name, vector_to_array("probability")[1].alias("probability"))
 
+def score(outcome: Outcome, crimes: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each report's number, its recorded outcome and the `probability` that the model gives it."""
+    scored = _with_probability(_with_terms(outcome, _situations(outcome, crimes)), model)
+    return scored.select("dr_no", (F.col("label") == 1).alias(outcome.name), "probability")
 
-def predict_firearm_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a firearm for every recent report, learnt from the older crime file."""
-    return score_firearm_use(*DataFolder(spark, data_dir).crime_files().values(), scratch_folder(spark, "firearm-model"))
 
+def predict_firearm_use(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The chance of a firearm for every recent report; a high one hints at a missing weapon code."""
+    past, recent = DataFolder(spark, data_dir).crime_files().values()
+    return learn_and_score(FIREARM_USE, past, recent, output or scratch_folder(spark, "firearm-model"))
 
-def predict_case_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def predict_case_clearance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance of clearance for every recent report, learnt from the older crime file."""
-    return score_clearance(*DataFolder(spark, data_dir).crime_files().values(), scratch_folder(spark, "clearance-model"))
+    past, recent = DataFolder(spark, data_dir).crime_files().values()
+    return learn_and_score(CLEARANCE, past, recent, output or scratch_folder(spark, "clearance-model"))
 
 
-def _examples(outcome: Outcome, crimes: DataFrame) -> DataFrame:
-    """Reports as bags of terms. Null and malformed values are terms too, and unseen ones weigh nothing."""
+def _situations(outcome: Outcome, crimes: DataFrame) -> DataFrame:
+    known = {
+        "area": area_number(),
+        "time": part_of_day("time_occ"),
+        "on_street": is_street(),
+        "firearm": is_firearm(),
+        "reported_late": F.datediff(calendar_day("date_rptd"), occurred_day()) > _LATE_AFTER_DAYS,
+        "no_method": F.isnull("mocodes") | is_blank("mocodes"),
+    }
+    label = outcome.label().cast("double").alias("label")
+    return crimes.select("dr_no", "crm_cd", label, *(known[name].alias(name) for name in outcome.circumstances))
 
-    def term(name: str, value: Column) -> Column:
-        return F.concat_ws(" ", F.lit(name), value)
 
-    circumstances = F.array(
-        term("time", part_of_day("time_occ")),
-        term("area", area_number()),
-        *(term(name, F.col(name)) for name in ("premis_cd", *outcome.extra_inputs)),
-    )
-    terms = F.concat(
-        F.array_repeat(term("type", F.col("crm_cd")), _CRIME_TYPE_EMPHASIS),
-        circumstances,
-        code_set(F.coalesce("mocodes", F.lit(""))),
-    )
-    return crimes.select("dr_no", "crm_cd", outcome.label().alias(outcome.name), terms.alias("terms"))
+def _weighted_examples(outcome: Outcome, crimes: DataFrame) -> DataFrame:
+    alike = _situations(outcome, crimes).groupBy("crm_cd", "label", *outcome.circumstances)
+    return _with_terms(outcome, alike.agg(F.count("*").alias("weight")))
+
+
+def _with_terms(outcome: Outcome, situations: DataFrame) -> DataFrame:
+    """A situation as a bag of terms. Null and malformed values are terms too, and unseen ones weigh nothing."""
+
+    def term(name: str) -> Column:
+        return F.concat_ws(" ", F.lit(name), name)
+
+    crime_type = F.array_repeat(term("crm_cd"), _CRIME_TYPE_EMPHASIS)
+    terms = F.concat(crime_type, F.array(*map(term, outcome.circumstances)))
+    return situations.withColumn("terms", terms).drop(*outcome.circumstances)
+
+
+def _with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def _fit(training: Staged) -> PipelineModel:
     # One blank example of either class keeps the model defined when the reports show only one.
-    blanks = local_frame(training.frame.sparkSession, [([], 0.0), ([], 1.0)], "terms array<string>, label double")
+    blanks = local_frame(
+        training.frame.sparkSession,
+        [(["blank"], label, 1) for label in (0.0, 1.0)],
+        "terms array<string>, label double, weight bigint",
+    )
+    counting = CountVectorizer(inputCol="terms", outputCol="features")
     regression = LogisticRegression(
-        regParam=1 / ((training.n_rows + 2) * _CIRCUMSTANCE_SPREAD**2),
+        weightCol="weight",
+        regParam=1 / ((training.measures["reports"] + 2) * _CIRCUMSTANCE_SPREAD**2),
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=1e-4,
     )
-    pipeline = Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS), regression])
-    return pipeline.fit(training.frame.select("terms", "label").union(blanks))
+    return Pipeline(stages=[counting, regression]).fit(training.frame.select(blanks.columns).union(blanks))
 
 
 def _save(model: PipelineModel, spark: SparkSession, output: str) -> None:

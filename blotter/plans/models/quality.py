@@ -21,18 +21,20 @@ def report_quality(spark: SparkSession, output: str, measure: str, model: float
 
 
 def read_quality(spark: SparkSession, output: str) -> DataFrame:
+    """The measure and baseline that the last run put on record in `output`."""
     return OutputTable(spark, f"{output}/quality").read()
 
 
-def areas_under_roc(scored: DataFrame, label: str, *scores: str) -> list[float | None]:
+def areas_under_roc(scored: DataFrame, *scores: str) -> list[float | None]:
     """For each score between 0 and 1, the chance that a true row outranks a false one, ties counting half.
 
-    All scores are measured in one scan, from histograms of a fixed number of bins.
+    A row has a `label` of 0 or 1 and counts `weight` times. All scores are measured in one scan, from
+    histograms of a fixed number of bins.
     """
     bins = (
-        scored.select(label, F.posexplode(F.array(*scores)).alias("scorer", "score"))
+        scored.select("label", "weight", F.posexplode(F.array(*scores)).alias("scorer", "score"))
         .groupBy("scorer", F.floor(F.col("score") * _SCORE_BINS).alias("bin"))
-        .agg(F.count_if(label).cast("double").alias("hits"), F.count_if(~F.col(label)).cast("double").alias("misses"))
+        .agg(F.expr("sum(weight * label) AS hits"), F.expr("sum(weight * (1 - label)) AS misses"))
     )
     outranked = F.sum("misses").over(Window.partitionBy("scorer").orderBy("bin")) - F.col("misses") / 2
     areas = (

@@ -42,6 +42,18 @@ SELECT year, ranking, cell_y, cell_x, crime_total,
 FROM counted c
 """
 
+EMERGING_HOTSPOTS = f"""
+WITH {sql.CRIMES}, kept AS (FROM crimes WHERE is_located AND day IS NOT NULL), cells AS (
+    SELECT floor(lat * 200)::int AS cell_y, floor(lon * 200)::int AS cell_x,
+           count(*) FILTER (year < 2020) AS earlier_total, count(*) FILTER (year >= 2020) AS recent_total
+    FROM kept GROUP BY ALL
+)
+SELECT cells.*, (earlier_total + recent_total) * share AS expected_total,
+       (recent_total - expected_total) / nullif(sqrt(expected_total * (1 - share)), 0) AS z_score
+FROM cells, (SELECT avg((year >= 2020)::int) AS share FROM kept)
+WHERE recent_total >= 5 AND z_score >= 3
+"""
+
 CRIME_DENSITY_SURFACE = f"""
 WITH {sql.CRIMES}, places AS MATERIALIZED (
     SELECT lat, lon, count(*) AS n, least(36000, 3 / cos(radians(least(abs(lat) + 0.02, 90))))::int AS width

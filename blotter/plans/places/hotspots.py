@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_located
 from blotter.functions.text import tidy_address
+from blotter.operators.columns import with_columns_once
 from blotter.operators.lattice import with_nodes_within
 from blotter.operators.ranking import top_per_group
 from blotter.plans.incidents import crime_places, crime_total, dated, dated_in_area
@@ -16,16 +17,15 @@ CELLS_PER_DEGREE = 200
 # 2^14 registers give a distinct count a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# A frequent-items sketch that tracks m items overcounts by at most 2.7 / m of all rows.
+_TRACKED_PER_ONE_IN = 10
+_MERGING_TASKS = 256
+
 
 def yearly_hotspots(crimes: DataFrame, top: int = 10, per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Each year's busiest map cells, the crimes in the cells around them, and their years on the list."""
     cell = ["cell_y", "cell_x"]
-    counts = (
-        dated(crimes.where(is_located()))
-        .selectExpr("year", f"int(floor(lat * {per_degree})) AS y", f"int(floor(lon * {per_degree})) AS x")
-        .groupBy("year", "y", "x")
-        .count()
-    )
+    counts = _years_and_cells(crimes, per_degree).groupBy("year", "y", "x").count()
     with_surroundings = (
         counts.selectExpr("*", "explode(array(-1, 0, 1)) AS north", "explode(array(-1, 0, 1)) AS east")
         .selectExpr("year", "y + north AS cell_y", "x + east AS cell_x", "count", "north = 0 AND east = 0 AS own")
@@ -41,6 +41,25 @@ def yearly_hotspots(crimes: DataFrame, top: int = 10, per_degree: int = CELLS_PE
     )
 
 
+def rising_cells(
+    crimes: DataFrame, since: int, min_z: float = 3.0, at_least: int = 5, per_degree: int = CELLS_PER_DEGREE
+) -> DataFrame:
+    """The map cells that have more of their crimes from the year `since` on than the city as a whole has.
+
+    `expected_total` is what a cell would have had since then at the city's rate, and `z_score` how many
+    standard deviations its count lies above that. Cells with under `at_least` such crimes are not judged.
+    """
+    is_recent = F.col("year") >= since
+    cells = _years_and_cells(crimes, per_degree).groupBy(F.col("y").alias("cell_y"), F.col("x").alias("cell_x"))
+    counts = cells.agg(F.count_if(~is_recent).alias("earlier_total"), F.count_if(is_recent).alias("recent_total"))
+    recent, total = F.col("recent_total"), F.col("earlier_total") + F.col("recent_total")
+    city = stage(counts, share=F.zeroifnull(F.sum(recent) / F.sum(total)))
+    expected = total * city.measures["share"]
+    z_score = F.try_divide(recent - expected, F.sqrt(expected * (1 - city.measures["share"])))
+    scored = city.frame.withColumns({"expected_total": expected, "z_score": z_score})
+    return scored.where((recent >= at_least) & (F.col("z_score") >= min_z))
+
+
 def density_surface(
     crimes: DataFrame, bandwidth_km: float = 1.0, min_density: float = 0.5, per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
@@ -71,22 +90,28 @@ def distinct_locations(crimes: DataFrame) -> DataFrame:
 
 
 def frequent_addresses(crimes: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The addresses of at least `one_in` so many crimes, whatever their case and spacing; up to 5,000.
+    """The addresses of at least `one_in` so many crimes, whatever their case and spacing, from one scan.
 
-    A frequent-items sketch names at most 2 * one_in candidates and misses no such address. A second
-    scan counts only those, so the mass of rare addresses is never shuffled.
+    Only frequent-items sketches are shuffled, and they are merged in two steps so that no task gets
+    them all. A count is never too low, so no such address is missed, and it is too high by less than
+    half the threshold.
     """
-    addresses = crimes.select(tidy_address("address").alias("address"))
-    sketched = addresses.where("address IS NOT NULL").freqItems(["address"], 1 / (2 * one_in))
-    candidates = sketched.select(F.explode("address_freqItems").alias("candidate"))
-    counts = (
-        addresses.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
-        .groupBy("candidate")
-        .agg(F.count("address").alias("approx_total"))
+    tracked = _TRACKED_PER_ONE_IN * one_in
+    sketches = (
+        with_columns_once(crimes, {"address": tidy_address("address")})
+        .where("address IS NOT NULL")
+        .select("address", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"), crime_total())
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})"
+    return (
+        sketches.groupBy(F.lit("all").alias("scope"))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("crime_total").alias("crime_total"))
+        .select("crime_total", F.inline("leaders").alias("address", "approx_total"))
+        .where(F.col("approx_total") * one_in >= F.col("crime_total"))
+        .drop("crime_total")
     )
-    counts = stage(counts, total=F.zeroifnull(F.sum("approx_total")))
-    frequent = F.col("candidate").isNotNull() & (F.col("approx_total") * one_in >= counts.measures["total"])
-    return counts.frame.where(frequent).withColumnRenamed("candidate", "address")
 
 
 def grid_hotspots_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +119,11 @@ def grid_hotspots_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_hotspots(DataFolder(spark, data_dir).crimes())
 
 
+def emerging_hotspots(spark: SparkSession, data_dir: str, since: int = 2020) -> DataFrame:
+    """The map cells where crime has grown markedly faster than in the rest of the city."""
+    return rising_cells(DataFolder(spark, data_dir).crimes(), since)
+
+
 def crime_density_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth heat map of both crime files."""
     return density_surface(DataFolder(spark, data_dir).crimes())
@@ -107,3 +137,8 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that account for a thousandth of all crimes or more."""
     return frequent_addresses(DataFolder(spark, data_dir).crimes())
+
+
+def _years_and_cells(crimes: DataFrame, per_degree: int) -> DataFrame:
+    cell = [f"int(floor(lat * {per_degree})) AS y", f"int(floor(lon * {per_degree})) AS x"]
+    return dated(crimes.where(is_located())).selectExpr("year", *cell)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import area_number, is_firearm, is_located, occurred_day
 from blotter.functions.temporal import clock_time, local_timestamp
 from blotter.functions.text import tidy_address, tidy_label
+from blotter.operators.columns import FINGERPRINT, with_fingerprint
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
 from blotter.plans.incidents import crime_places
@@ -22,7 +23,7 @@ def clean_crimes(crimes: DataFrame, output: str) -> DataFrame:
     A rerun replaces both.
     """
     spark = crimes.sparkSession
-    judged = stage(_typed_or_rejected(crimes.distinct()))
+    judged = stage(_typed_or_rejected(crimes).distinct().drop(*FINGERPRINT))
     accepted = judged.frame.where("rejected IS NULL").drop("rejected")
     rejected = judged.frame.where("rejected IS NOT NULL").select("rejected.*")
 
@@ -49,9 +50,9 @@ def repair_coordinates(crimes: DataFrame) -> DataFrame:
     return repaired.select("dr_no", "lat", "lon", F.zeroifnull("support").alias("support"))
 
 
-def clean_crimes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_crimes_by_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both crime files as one typed table stored by year."""
-    return clean_crimes(DataFolder(spark, data_dir).crimes(), scratch_folder(spark, "clean"))
+    return clean_crimes(DataFolder(spark, data_dir).crimes(), output or scratch_folder(spark, "clean"))
 
 
 def repair_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +61,14 @@ def repair_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_or_rejected(crimes: DataFrame) -> DataFrame:
-    read = crimes.withColumns({"day": occurred_day(), "clock": clock_time("time_occ"), "area_key": area_number()})
-    reason = F.expr("CASE WHEN day IS NULL THEN 'bad_date' WHEN clock IS NULL THEN 'bad_time' WHEN area_key IS NULL THEN 'bad_area' END")
+    """Each report's typed columns, with a fingerprint in place of the others; a `rejected` one keeps them."""
+    readings = {"day": occurred_day(), "clock": clock_time("time_occ"), "area_key": area_number()}
+    read = with_fingerprint(crimes).withColumns(readings)
+    reason = (
+        F.when(F.isnull("day"), "bad_date").when(F.isnull("clock"), "bad_time").when(F.isnull("area_key"), "bad_area")
+    )
     return read.select(
+        *FINGERPRINT,
         "dr_no",
         local_timestamp("day", "clock").alias("occurred_at"),
         F.year("day").alias("year"),

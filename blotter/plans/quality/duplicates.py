@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_located
 from blotter.functions.temporal import clock_time
+from blotter.operators.columns import FINGERPRINT, with_fingerprint
 from blotter.operators.joins import lookup_join
 from blotter.plans.incidents import dated
 from blotter.sources.data_folder import DataFolder
@@ -13,11 +14,15 @@ _INCIDENT = ("day", "clock", "lat", "lon", "crm_cd", "vict_age", "vict_sex")
 
 
 def repeated_numbers(past: DataFrame, recent: DataFrame) -> DataFrame:
-    """Report numbers with several rows, telling plain copies (one version) from conflicting ones."""
+    """Report numbers with several rows, telling plain copies (one version) from conflicting ones.
+
+    Rows are compared by fingerprint, so their text is never shuffled.
+    """
     versions = (
-        past.withColumn("is_past", F.lit(True))
-        .unionByName(recent.withColumn("is_past", F.lit(False)))
-        .groupBy(*past.columns)
+        with_fingerprint(past)
+        .withColumn("is_past", F.lit(True))
+        .unionByName(with_fingerprint(recent.select(past.columns)).withColumn("is_past", F.lit(False)))
+        .groupBy("dr_no", "status_cd", *FINGERPRINT)
         .agg(F.count_if("is_past").alias("rows_past"), F.count_if(~F.col("is_past")).alias("rows_recent"))
     )
     return (
@@ -37,12 +42,8 @@ def refiled_reports(crimes: DataFrame) -> DataFrame:
 
     The lowest number comes from an aggregate that is joined back, so no incident's rows are gathered.
     """
-    filings = (
-        dated(crimes.where(is_located()))
-        .withColumn("clock", clock_time("time_occ"))
-        .where("clock IS NOT NULL")
-        .select(F.struct(*_INCIDENT).alias("incident"), "dr_no")
-    )
+    timed = dated(crimes.where(is_located()), clock=clock_time("time_occ"))
+    filings = timed.select(F.struct(*_INCIDENT).alias("incident"), "dr_no")
     refiled = (
         filings.groupBy("incident")
         .agg(F.min("dr_no").alias("original_dr_no"), F.max("dr_no").alias("highest"))

@@ -47,13 +47,13 @@ def write_all_reports(
     return stack(in_parallel(spark, write, reports))
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three standing reports for a data folder and return their rows."""
     data = DataFolder(spark, data_dir)
     return write_all_reports(
         read_crime_files(spark, *data.crime_locations()),
         read_source(spark, data.location("police_stations"), schemas.STATIONS),
-        scratch_folder(spark, "reports"),
+        output or scratch_folder(spark, "reports"),
     )
 
 

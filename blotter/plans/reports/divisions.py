@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import ZeroRule, is_firearm, is_located, off_null_island
 from blotter.functions.text import any_decimal, code_number
+from blotter.operators.columns import with_columns_once
 from blotter.operators.geodesic import Unit
 from blotter.operators.ranking import first_per_group
-from blotter.plans.ingest.records import parse_crime_lines, parse_lines
+from blotter.plans.ingest.records import with_fields
 from blotter.plans.precincts import with_area_stations, with_station_distance
 from blotter.plans.reports.shape import shape_report
 from blotter.sources import schemas
@@ -56,15 +57,15 @@ def division_report_from_lines(crime_records: DataFrame, station_records: DataFr
     A precinct that is listed twice is served by its last line. Crimes of an area without a station go
     to the null division at infinite distance, so that the gap shows in its mean.
     """
-    crimes = parse_crime_lines(crime_records, "area", "weapon_used_cd", "lat", "lon").where(is_firearm())
-    crimes = crimes.select("area", any_decimal("lat").alias("lat"), any_decimal("lon").alias("lon"))
+    # Most lines are no firearm crime, and are read no further than the weapon.
+    firearm = with_fields(crime_records, schemas.CRIMES, "weapon_used_cd").where(is_firearm())
+    crimes = _located(with_fields(firearm, schemas.CRIMES, "area", "lat", "lon"), "lat", "lon")
 
-    listed = parse_lines(station_records, schemas.STATIONS)
-    listed = listed.withColumns({"lat": any_decimal("y"), "lon": any_decimal("x"), "key": code_number("prec")})
-    stations = first_per_group(listed.where(is_located()), ["key"], [F.desc("line_id")])
-    stations = stations.selectExpr("fid", "division", "prec", "lat AS y", "lon AS x")
+    listed = _located(with_fields(station_records, schemas.STATIONS, "x", "y", "division", "prec"), "y", "x")
+    stations = first_per_group(listed.withColumn("key", code_number("prec")), ["key"], [F.desc("line_id")])
+    stations = stations.selectExpr("line_id AS fid", "division", "prec", "lat AS y", "lon AS x")
 
-    pairs = with_area_stations(crimes.where(is_located()), stations, keep_unmatched=True)
+    pairs = with_area_stations(crimes, stations, keep_unmatched=True)
     return (
         with_station_distance(pairs, "distance", unit)
         .groupBy("division")
@@ -86,3 +87,8 @@ def division_firearm_distance_from_lines(spark: SparkSession, data_dir: str) ->
     data = DataFolder(spark, data_dir)
     station_records = data.delivery("lookup_lines").records().where(F.col("file_name") == STATION_FILE)
     return division_report_from_lines(data.delivery("crime_lines").records(), station_records)
+
+
+def _located(records: DataFrame, lat: str, lon: str) -> DataFrame:
+    """The records whose two text columns give a place, as the numbers lat and lon."""
+    return with_columns_once(records, {"lat": any_decimal(lat), "lon": any_decimal(lon)}).where(is_located())

@@ -7,8 +7,7 @@ WITH {sql.CRIMES}
 {sql.top_three_months(f"(SELECT {sql.written_months('date_occ')} FROM crimes)")}
 """
 
-TOP_MONTHS_PER_YEAR_WITH_TIES = f"""
-WITH {sql.CRIMES}, months AS (
+_MONTHS_OF_RANK_THREE = """months AS (
     SELECT date_occ[7:10] AS year, date_occ[1:2] AS month, count(*) AS crime_total FROM crimes GROUP BY 1, 2
 )
 SELECT * FROM (
@@ -18,6 +17,12 @@ SELECT * FROM (
 WHERE ranking <= 3
 """
 
+TOP_MONTHS_PER_YEAR_WITH_TIES = f"WITH {sql.CRIMES}, {_MONTHS_OF_RANK_THREE}"
+
+TOP_MONTHS_WITH_TIES_FROM_CSV = f"""
+WITH {sql.csv_records("crime_lines")}, crimes AS (SELECT fields[3] AS date_occ FROM records), {_MONTHS_OF_RANK_THREE}
+"""
+
 TOP_MONTHS_FROM_CSV = f"""
 WITH {sql.csv_records("crime_lines")}
 {sql.top_three_months(f"(SELECT {sql.written_months('fields[3]')} FROM records)")}
@@ -28,13 +33,22 @@ WITH {sql.CRIMES}
 SELECT part_of_day, count(*) AS crime_total FROM crimes WHERE premis_desc = 'STREET' GROUP BY ALL
 """
 
+_READ_AS_MINUTES = f"""{sql.CRIMES}, street AS (
+    SELECT part_of_day AS clock_part, {sql.signed_integer("time_occ")} AS number,
+           CASE WHEN number BETWEEN 300 AND 719 THEN 'Morning' WHEN number BETWEEN 720 AND 1019 THEN 'Afternoon'
+                WHEN number BETWEEN 1020 AND 1259 THEN 'Evening' ELSE 'Night' END AS literal_part
+    FROM crimes WHERE premis_desc = 'STREET'
+)"""
+
 STREET_CRIMES_BY_DAY_PART_LITERAL = f"""
-WITH {sql.CRIMES}
-SELECT CASE WHEN number BETWEEN 300 AND 719 THEN 'Morning' WHEN number BETWEEN 720 AND 1019 THEN 'Afternoon'
-            WHEN number BETWEEN 1020 AND 1259 THEN 'Evening' ELSE 'Night' END AS part_of_day,
-       count(*) AS crime_total
-FROM (SELECT {sql.signed_integer("time_occ")} AS number FROM crimes WHERE premis_desc = 'STREET')
-GROUP BY ALL
+WITH {_READ_AS_MINUTES}
+SELECT literal_part AS part_of_day, count(*) AS crime_total FROM street GROUP BY ALL
+"""
+
+STREET_DAY_PART_SHIFTS = f"""
+WITH {_READ_AS_MINUTES}
+SELECT clock_part, literal_part, count(*) AS crime_total, clock_part IS NOT DISTINCT FROM literal_part AS agree
+FROM street GROUP BY ALL
 """
 
 STREET_CRIMES_FROM_LINES = f"""
@@ -44,15 +58,26 @@ FROM (SELECT {sql.valid_clock("fields[4]")} AS clock FROM records WHERE fields[1
 GROUP BY ALL
 """
 
-DIVISION_FIREARM_DISTANCE = f"""
-WITH {sql.CRIMES}, {sql.STATIONS}, pairs AS (
+_FIREARM_PAIRS = f"""{sql.CRIMES}, {sql.STATIONS}, pairs AS (
     SELECT division, lat, lon, y, x FROM crimes JOIN stations USING (area_key)
     WHERE is_firearm AND (lat != 0 OR lon != 0) AND division IS NOT NULL
-), {sql.geodesics("pairs")}
+), {sql.geodesics("pairs")}"""
+
+DIVISION_FIREARM_DISTANCE = f"""
+WITH {_FIREARM_PAIRS}
 SELECT division, avg(km) AS average_distance, count(*) AS incidents_total
 FROM pairs LEFT JOIN geodesics USING (lat, lon, y, x) GROUP BY ALL
 """
 
+DIVISION_DISTANCE_BY_FILTER = f"""
+WITH {_FIREARM_PAIRS}
+SELECT division, count(*) AS both_rule_total, avg(km) AS both_rule_km,
+       count(*) FILTER (lat != 0 AND lon != 0) AS either_rule_total,
+       avg(km) FILTER (lat != 0 AND lon != 0) AS either_rule_km,
+       count(*) FILTER ({sql.IN_CITY}) AS in_city_total, avg(km) FILTER ({sql.IN_CITY}) AS in_city_km
+FROM pairs LEFT JOIN geodesics USING (lat, lon, y, x) GROUP BY ALL
+"""
+
 DIVISION_FIREARM_DISTANCE_FROM_LINES = f"""
 WITH {sql.csv_records("crime_lines")}, {sql.csv_records("lookup_lines", "lookups")}, stations AS (
     SELECT area_key, division, lat AS y, lon AS x

@@ -69,3 +69,9 @@ def top_months_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's three busiest months, straight from the raw CSV delivery."""
     records = DataFolder(spark, data_dir).delivery("crime_lines").records()
     return busiest_months(parse_crime_lines(records, "date_occ"))
+
+
+def top_months_with_ties_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's months of rank three or better, straight from the raw CSV delivery."""
+    records = DataFolder(spark, data_dir).delivery("crime_lines").records()
+    return busiest_months_with_ties(parse_crime_lines(records, "date_occ"))

@@ -13,7 +13,7 @@ from blotter.operators.neighbours import weight_within
 from blotter.plans.incidents import crime_places
 from blotter.plans.precincts import STATION_POSITION, station_sites
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import stage
+from blotter.sources.scratch import checkpoint, stage
 
 SITES_PER_DEGREE = 100
 
@@ -48,7 +48,7 @@ def pick_new_sites(crimes: DataFrame, stations: DataFrame, count: int = 5, radiu
     A site lies at latitude site_y / 100 and longitude site_x / 100. Each pick is one aggregation over
     the uncovered places, of which only the winner is fetched.
     """
-    places = crime_places(crimes.where(is_firearm() & in_city()))
+    places = checkpoint(crime_places(crimes.where(is_firearm() & in_city())))
     beyond_reach = places.join(_with_stations_within(places, stations, radius_km), ["lat", "lon"], "anti")
     staged = stage(beyond_reach, total=F.sum("n_incidents"))
     uncovered, remaining = staged.frame, staged.measures["total"]

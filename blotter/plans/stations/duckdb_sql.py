@@ -122,3 +122,15 @@ WITH {sql.CRIMES}, places AS MATERIALIZED (SELECT lat, lon, count(*) AS n FROM c
 centres_0 AS (SELECT fid, y AS lat, x AS lon FROM police_stations), {", ".join(map(_move_centres, range(1, 11)))}
 SELECT * FROM centres_10
 """
+
+NEAREST_OWN_STATION_REPORT = f"""
+WITH {sql.CRIMES}, {sql.STATIONS}, pairs AS MATERIALIZED (
+    SELECT number, fid, division, lat, lon, y, x
+    FROM (SELECT *, row_number() OVER () AS number FROM crimes WHERE is_firearm AND is_located)
+    JOIN stations USING (area_key)
+), {sql.geodesics("pairs")}
+SELECT division, avg(km) AS average_distance, count(*) AS incidents_total
+FROM (FROM pairs JOIN geodesics USING (lat, lon, y, x)
+      QUALIFY row_number() OVER (PARTITION BY number ORDER BY km, fid) = 1)
+GROUP BY ALL
+"""

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.crime_fields import is_firearm
+from blotter.functions.crime_fields import area_number, is_firearm
+from blotter.operators.ranking import first_per_group
 from blotter.plans.incidents import crime_places, dated, mean_per_incident
-from blotter.plans.precincts import with_nearest_stations, with_own_station, with_station_distance
+from blotter.plans.precincts import with_area_stations, with_nearest_stations, with_own_station, with_station_distance
 from blotter.sources.data_folder import DataFolder
 
 
@@ -16,12 +17,14 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def nearest_division_distances(crimes: DataFrame, stations: DataFrame) -> DataFrame:
     """The division report as it would be if the nearest station answered every firearm crime."""
-    return (
-        nearest_stations(crimes.where(is_firearm()), stations)
-        .groupBy("division")
-        .agg(mean_per_incident("distance_km").alias("average_distance"), _incidents_total())
-        .orderBy(F.desc("incidents_total"), "division")
-    )
+    return _by_division(nearest_stations(crimes.where(is_firearm()), stations))
+
+
+def nearest_in_area_distances(crimes: DataFrame, stations: DataFrame) -> DataFrame:
+    """The division report with each firearm crime counted once, at the nearest of its own area's stations."""
+    places = crime_places(crimes.where(is_firearm()), area_number())
+    pairs = with_station_distance(with_area_stations(places, stations))
+    return _by_division(first_per_group(pairs, ["lat", "lon", "area"], ["distance_km", "fid"]))
 
 
 def yearly_firearm_distances(crimes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -76,6 +79,12 @@ def nearest_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_division_distances(data.crimes(), data.stations())
 
 
+def nearest_own_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The division report without counting a crime twice where its area has two stations."""
+    data = DataFolder(spark, data_dir)
+    return nearest_in_area_distances(data.crimes(), data.stations())
+
+
 def firearm_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's firearm crimes against their own and their nearest station."""
     data = DataFolder(spark, data_dir)
@@ -94,6 +103,14 @@ def station_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure_impact(data.crimes(), data.stations())
 
 
+def _by_division(places: DataFrame) -> DataFrame:
+    return (
+        places.groupBy("division")
+        .agg(mean_per_incident("distance_km").alias("average_distance"), _incidents_total())
+        .orderBy(F.desc("incidents_total"), "division")
+    )
+
+
 def _own_and_nearest(crimes: DataFrame, stations: DataFrame, *by: str) -> DataFrame:
     places = crime_places(crimes, "area", *by)
     nearest = with_nearest_stations(places, stations, "area", *by)

@@ -105,3 +105,20 @@ SELECT a.written AS codes_a, b.written AS codes_b, count(*) / (a.size + b.size -
 FROM members a JOIN members b USING (code) WHERE a.written < b.written
 GROUP BY a.written, b.written, a.size, b.size, a.reports, b.reports HAVING similarity >= 0.75
 """
+
+EXPECTED_MONTHLY_TOTALS = f"""
+WITH {sql.CRIMES}, known AS MATERIALIZED (
+    SELECT crm_cd, year, month, date_diff('month', day, DATE '2024-12-01') AS age,
+           date_diff('month', day, reported) AS wait
+    FROM (SELECT *, {sql.real_day("date_rptd")} AS reported FROM crimes)
+    WHERE reported BETWEEN day AND DATE '2024-12-31'
+), weighted AS (
+    SELECT year, month,
+           (SELECT count(*) / nullif(count(*) FILTER (o.wait <= k.age), 0) FROM known o
+            WHERE o.crm_cd IS NOT DISTINCT FROM k.crm_cd AND o.age >= 24 AND o.wait <= 24) AS growth
+    FROM known k WHERE age < 24
+)
+SELECT year, month, count(*) AS reported_total, sum(coalesce(growth, 1)) AS expected_total,
+       reported_total / expected_total AS completeness
+FROM weighted GROUP BY year, month
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import code_set
+from blotter.functions.text import code_set, is_blank
 from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.similarity import similar_sets
 from blotter.sources.data_folder import DataFolder
@@ -12,20 +12,19 @@ from blotter.sources.scratch import checkpoint, stage
 
 def frequent_methods(crimes: DataFrame, one_in: int = 500, at_least: int = 5, max_size: int = 4) -> DataFrame:
     """The combinations of method codes found in `at_least` that many and in `one_in` so many coded reports."""
-    baskets = stage(_coded(crimes).groupBy("items").agg(F.count("*").alias("weight")), coded=F.sum("weight"))
-    n_coded = baskets.measures["coded"] or 1
-    found = frequent_itemsets(baskets.frame, max(at_least, -(-n_coded // one_in)), max_size)
+    counted = stage(_coded(crimes).groupBy("words").agg(F.count("*").alias("weight")), coded=F.sum("weight"))
+    n_coded = counted.measures["coded"] or 1
+    baskets = counted.frame.select(F.split("words", " ").alias("items"), "weight")
+    found = frequent_itemsets(baskets, max(at_least, -(-n_coded // one_in)), max_size)
     return found.toDF("codes", "set_size", "n_rows").withColumn("support", F.col("n_rows") / n_coded)
 
 
 def similar_methods(crimes: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Pairs of nearly equal sets of method codes, with the number of distinct reports behind each."""
-    sets = checkpoint(_coded(crimes).groupBy("items").agg(F.count_distinct("dr_no").alias("reports")))
-    written = [f"struct(array_join({side}.items, ' ') AS codes, {side}.reports AS reports)" for side in ("one", "other")]
+    sets = checkpoint(_coded(crimes).groupBy("words").agg(F.count_distinct("dr_no").alias("reports")))
     return (
         similar_sets(sets, threshold)
-        .selectExpr(f"least({', '.join(written)}) AS a", f"greatest({', '.join(written)}) AS b", "similarity")
-        .select("a.codes", "b.codes", "similarity", "a.reports", "b.reports")
+        .select("one.words", "other.words", "similarity", "one.reports", "other.reports")
         .toDF("codes_a", "codes_b", "similarity", "reports_a", "reports_b")
     )
 
@@ -41,4 +40,6 @@ def approx_similar_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coded(crimes: DataFrame) -> DataFrame:
-    return crimes.where("trim(mocodes) != ''").select("dr_no", code_set("mocodes").alias("items"))
+    """The reports that have method codes, with each set of codes in one spelling."""
+    words = F.array_join(code_set("mocodes"), " ").alias("words")
+    return crimes.where(~is_blank("mocodes")).select("dr_no", words)

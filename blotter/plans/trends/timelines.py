@@ -55,8 +55,8 @@ def daily_spikes(crimes: DataFrame, trailing_days: int = 28, factor: float = 3.0
 
 def street_week_profile(crimes: DataFrame) -> DataFrame:
     """Street crimes in each of the week's 168 hours, Monday first, quiet hours included."""
-    slot = F.weekday("day") * 24 + hour_of(clock_time("time_occ"))
-    counts = dated(crimes.where(is_street())).groupBy(slot.alias("slot")).count().where("slot IS NOT NULL")
+    timed = dated(crimes.where(is_street()), clock=clock_time("time_occ"))
+    counts = timed.groupBy((F.weekday("day") * 24 + hour_of("clock")).alias("slot")).count()
     week = counts.selectExpr("map_from_entries(collect_list(struct(slot, count))) AS counts", "sum(count) AS total")
     return week.selectExpr("*", f"explode(sequence(0, {_HOURS_PER_WEEK - 1})) AS slot").selectExpr(
         "int(slot div 24) + 1 AS weekday",
@@ -71,10 +71,10 @@ def reporting_delays(crimes: DataFrame) -> DataFrame:
 
     The percentiles are exact. They are read off a histogram of whole days, so no reports are sorted.
     """
-    delay = F.datediff(calendar_day("date_rptd"), calendar_day("date_occ")).alias("delay")
     of_type = Window.partitionBy("crm_cd")
     histogram = (
-        crimes.groupBy("crm_cd", delay)
+        dated(crimes, reported=calendar_day("date_rptd"))
+        .groupBy("crm_cd", F.datediff("reported", "day").alias("delay"))
         .count()
         .where("delay >= 0")
         .withColumns({"reached": F.sum("count").over(of_type.orderBy("delay")), "total": F.sum("count").over(of_type)})

@@ -31,12 +31,13 @@ class Delivery:
         firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
         few = rows_if_few(firsts, _FEW_FILES)
         if few is None:
-            candidates = lines.join(firsts, ["file_name", "line_id"], "semi")
+            headers = lookup_join(lines, firsts, ["file_name", "line_id"], "semi")
         else:
             # Literal ids reach the Parquet reader, which then skips nearly all of the text.
             candidates = lines.where(F.col("line_id").isin([first.line_id for first in few]))
-        headers = candidates.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("line_text"))
-        return cls(lines, stage(headers))
+            first_id = F.create_map(*(F.lit(value) for first in few for value in first))[F.col("file_name")]
+            headers = candidates.where(F.col("line_id") == first_id)
+        return cls(lines, stage(headers.select("file_name", "line_text")))
 
     @classmethod
     def of_files(cls, spark: SparkSession, paths: Sequence[str], numbered: bool = False) -> "Delivery":

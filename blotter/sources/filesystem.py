@@ -22,7 +22,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is a folder, or a file, at this path."""
+        return self._files.exists(self._hadoop_path(self.path))
+
     def holds(self, name: str) -> bool:
+        """Whether it has an entry of that name."""
         return self._files.exists(self._hadoop_path(self / name))
 
     def names_descending(self, pattern: str = "*") -> Iterator[str]:
@@ -31,6 +36,7 @@ class Folder:
         return (match.getPath().getName() for match in reversed(matches))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._files.open(self._hadoop_path(self / name))
         try:
             return stream.readAllBytes().decode()

@@ -43,9 +43,9 @@ class TimeToClearance(FeedJob):
         return self.matches.read()
 
 
-def stream_time_to_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_to_clearance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The matches of openings and clearings after streaming in the whole feed."""
-    job = TimeToClearance(spark, scratch_folder(spark, "time-to-clearance"))
+    job = TimeToClearance(spark, output or scratch_folder(spark, "time-to-clearance"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
 

@@ -62,13 +62,13 @@ class CurrentReports(FeedJob):
         return self.reports.read().where("NOT withdrawn").drop("withdrawn")
 
 
-def stream_dedup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored changes after streaming in the whole feed."""
-    job = DistinctChanges(spark, scratch_folder(spark, "distinct-changes"))
+    job = DistinctChanges(spark, output or scratch_folder(spark, "distinct-changes"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
 
-def stream_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The reports that stand after streaming in the whole feed."""
-    job = CurrentReports(spark, scratch_folder(spark, "current-reports"))
+    job = CurrentReports(spark, output or scratch_folder(spark, "current-reports"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))

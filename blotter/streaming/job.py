@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.sources.data_folder import TABLE_SCHEMAS, DataFolder
-from blotter.sources.filesystem import literal_path
+from blotter.sources.filesystem import Folder, literal_path
 from blotter.sources.readers import stack
 
 BYTES_PER_BATCH = 256 * 1024**3
@@ -18,6 +18,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
     A backlog is worked off in batches of `files_per_batch` files, or else of `BYTES_PER_BATCH`.
     """
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There is nothing to stream from at {path}.")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
     folder, slash, name = literal_path(path.rstrip("/")).rpartition("/")

@@ -27,8 +27,8 @@ class LineConversion(StreamJob):
         return self.spark.read.schema(_STORED).parquet(f"{self.output}/records")
 
 
-def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw crime delivery into a Parquet table and return the fields that the reports use."""
-    job = LineConversion(spark, scratch_folder(spark, "line-conversion"))
+    job = LineConversion(spark, output or scratch_folder(spark, "line-conversion"))
     stored = job.catch_up(stream_tables(spark, data_dir, "crime_lines"))
     return stored.select("line_id", "file_name", "dr_no", "date_occ", "time_occ", "area", "premis_desc", "weapon_used_cd")

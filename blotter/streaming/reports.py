@@ -79,20 +79,20 @@ class RunningDivisionDistances(RunningReport):
         return division_distances(crimes.where(is_located()), self.stations)
 
 
-def stream_top_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The busiest months after streaming in both crime files."""
-    job = RunningTopMonths(spark, scratch_folder(spark, "top-months"))
+    job = RunningTopMonths(spark, output or scratch_folder(spark, "top-months"))
     return job.catch_up(stream_tables(spark, data_dir, *CRIME_TABLES))
 
 
-def stream_street_day_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_street_day_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The street counts after streaming in both crime files."""
-    job = RunningStreetCounts(spark, scratch_folder(spark, "street-counts"))
+    job = RunningStreetCounts(spark, output or scratch_folder(spark, "street-counts"))
     return job.catch_up(stream_tables(spark, data_dir, *CRIME_TABLES))
 
 
-def stream_division_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_division_distance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The division report after streaming in both crime files."""
     stations = DataFolder(spark, data_dir).stations()
-    job = RunningDivisionDistances(spark, scratch_folder(spark, "division-distances"), stations)
+    job = RunningDivisionDistances(spark, output or scratch_folder(spark, "division-distances"), stations)
     return job.catch_up(stream_tables(spark, data_dir, *CRIME_TABLES))

@@ -95,13 +95,13 @@ class FirearmBursts(FeedJob):
         return self.bursts.read()
 
 
-def stream_sliding_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_area_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sliding counts after streaming in the whole feed."""
-    job = SlidingAreaCounts(spark, scratch_folder(spark, "sliding-counts"))
+    job = SlidingAreaCounts(spark, output or scratch_folder(spark, "sliding-counts"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
 
-def stream_firearm_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_firearm_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The firearm bursts after streaming in the whole feed."""
-    job = FirearmBursts(spark, scratch_folder(spark, "firearm-bursts"))
+    job = FirearmBursts(spark, output or scratch_folder(spark, "firearm-bursts"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))

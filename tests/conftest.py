@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         # A zone with daylight saving shows any job whose result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -44,6 +45,11 @@ def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Send small data down the paths meant for large: no broadcasts, crowded cells, many partitions."""

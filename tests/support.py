@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.sources import schemas
 from blotter.sources.data_folder import TABLE_SCHEMAS
+from blotter.sources.output_table import OutputTable
 
 
 def crime(**fields):
@@ -46,6 +48,11 @@ def write_parquet(path, rows, schema):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
 
 
+def write_lines(path, *lines):
+    Path(path).write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
 def write_data_folder(folder, **tables):
     """A data folder with the given rows, in which all other tables are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -62,6 +69,28 @@ def run_sql(data_dir, statement):
         return list(result.columns), result.fetchall()
 
 
+def sql_rows(data_dir, statement):
+    return run_sql(data_dir, statement)[1]
+
+
+def groups_of(labelled):
+    """The sets of members that share a label, from (member, label) pairs."""
+    groups = defaultdict(set)
+    for member, label in labelled:
+        groups[label].add(member)
+    return {frozenset(members) for members in groups.values()}
+
+
+def connected_groups(edges):
+    """The sets of nodes that the edges connect."""
+    group = {}
+    for one, other in edges:
+        if other not in group.get(one, ()):
+            merged = frozenset({one, other, *group.get(one, ()), *group.get(other, ())})
+            group.update(dict.fromkeys(merged, merged))
+    return set(group.values())
+
+
 def assert_rows(result, expected):
     """The same rows in any order, with numbers equal to eight digits."""
     rows = result.collect() if hasattr(result, "collect") else result
@@ -88,6 +117,23 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def stopped_at(table, published=False):
+    """Expect a job to be stopped once it has written the named table, just before or after publishing it."""
+    commit = OutputTable.commit
+
+    def commit_or_stop(self, version):
+        stops = self.folder.path.endswith(f"/{table}")
+        if published or not stops:
+            commit(self, version)
+        if stops:
+            raise RuntimeError("Stopped by the test.")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped by the test"):
+        patch.setattr(OutputTable, "commit", commit_or_stop)
+        yield
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

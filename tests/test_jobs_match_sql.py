@@ -10,11 +10,11 @@ from blotter.plans.places import clusters, hotspots, income, repeats
 from blotter.plans.places import duckdb_sql as places_sql
 from blotter.plans.quality import audits, cleaning, duplicates
 from blotter.plans.quality import duckdb_sql as quality_sql
-from blotter.plans.reports import all_reports, divisions, months, shape, street
+from blotter.plans.reports import all_reports, divisions, months, sensitivity, shape, street
 from blotter.plans.reports import duckdb_sql as reports_sql
 from blotter.plans.stations import coverage, distances, nearest, siting
 from blotter.plans.stations import duckdb_sql as stations_sql
-from blotter.plans.trends import breakdowns, methods, timelines
+from blotter.plans.trends import breakdowns, completeness, methods, timelines
 from blotter.plans.trends import duckdb_sql as trends_sql
 from blotter.streaming import clearance, current_state, lines, reports, windows
 from blotter.streaming import duckdb_sql as streaming_sql
@@ -33,6 +33,7 @@ STATEMENTS = {
     clusters.firearm_density_clusters: places_sql.FIREARM_DENSITY_CLUSTERS,
     hotspots.approx_frequent_addresses: places_sql.FREQUENT_ADDRESSES,
     hotspots.crime_density_surface: places_sql.CRIME_DENSITY_SURFACE,
+    hotspots.emerging_hotspots: places_sql.EMERGING_HOTSPOTS,
     hotspots.grid_hotspots_per_year: places_sql.GRID_HOTSPOTS_PER_YEAR,
     income.crimes_by_income_band: places_sql.CRIMES_BY_INCOME_BAND,
     income.incident_zip_income: places_sql.INCIDENT_ZIP_INCOME,
@@ -52,8 +53,11 @@ STATEMENTS = {
     divisions.division_firearm_distance: reports_sql.DIVISION_FIREARM_DISTANCE,
     divisions.division_firearm_distance_from_lines: reports_sql.DIVISION_FIREARM_DISTANCE_FROM_LINES,
     months.top_months_from_csv: reports_sql.TOP_MONTHS_FROM_CSV,
+    months.top_months_with_ties_from_csv: reports_sql.TOP_MONTHS_WITH_TIES_FROM_CSV,
     months.top_months_per_year: reports_sql.TOP_MONTHS_PER_YEAR,
     months.top_months_per_year_with_ties: reports_sql.TOP_MONTHS_PER_YEAR_WITH_TIES,
+    sensitivity.division_distance_by_filter: reports_sql.DIVISION_DISTANCE_BY_FILTER,
+    sensitivity.street_day_part_shifts: reports_sql.STREET_DAY_PART_SHIFTS,
     shape.dataset_shape_report: reports_sql.DATASET_SHAPE_REPORT,
     street.street_crimes_by_day_part: reports_sql.STREET_CRIMES_BY_DAY_PART,
     street.street_crimes_by_day_part_literal: reports_sql.STREET_CRIMES_BY_DAY_PART_LITERAL,
@@ -65,6 +69,7 @@ STATEMENTS = {
     distances.incident_station_distances: stations_sql.INCIDENT_STATION_DISTANCES,
     nearest.assigned_vs_nearest_station: stations_sql.ASSIGNED_VS_NEAREST_STATION,
     nearest.firearm_distance_by_year: stations_sql.FIREARM_DISTANCE_BY_YEAR,
+    nearest.nearest_own_station_report: stations_sql.NEAREST_OWN_STATION_REPORT,
     nearest.nearest_station_per_location: stations_sql.NEAREST_STATION_PER_LOCATION,
     nearest.nearest_station_report: stations_sql.NEAREST_STATION_REPORT,
     nearest.station_closure_impact: stations_sql.STATION_CLOSURE_IMPACT,
@@ -82,6 +87,7 @@ STATEMENTS = {
     breakdowns.firearm_share_rollup: trends_sql.FIREARM_SHARE_ROLLUP,
     breakdowns.premise_day_part_pivot: trends_sql.PREMISE_DAY_PART_PIVOT,
     breakdowns.top_crime_types_per_area_year: trends_sql.TOP_CRIME_TYPES_PER_AREA_YEAR,
+    completeness.expected_monthly_totals: trends_sql.EXPECTED_MONTHLY_TOTALS,
     methods.frequent_method_sets: trends_sql.FREQUENT_METHOD_SETS,
     timelines.daily_area_spikes: trends_sql.DAILY_AREA_SPIKES,
     timelines.monthly_trend_by_area: trends_sql.MONTHLY_TREND_BY_AREA,
@@ -113,11 +119,9 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+def test_job_matches_its_statement(spark, job, any_dir):
+    assert_matches_sql(job(spark, any_dir), any_dir, STATEMENTS[job])
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
