@@ -36,6 +36,7 @@ def is_firearm() -> Column:
 
 
 def is_street() -> Column:
+    """Whether the premises are exactly 'STREET'; 'street' and 'SIDE STREET' are not."""
     return F.col("premis_desc") == STREET
 
 
@@ -45,10 +46,12 @@ def is_cleared() -> Column:
 
 
 def is_withdrawal() -> Column:
+    """Whether a change of the feed takes its report back."""
     return F.col("change_type") == "WITHDRAW"
 
 
 def is_new_report() -> Column:
+    """Whether a change of the feed files a report for the first time."""
     return F.col("change_type") == "NEW"
 
 
@@ -67,4 +70,5 @@ def is_located() -> Column:
 
 
 def in_city() -> Column:
+    """Whether the point lies in the city's bounding box."""
     return F.col("lat").between(*CITY_LAT) & F.col("lon").between(*CITY_LON)

@@ -21,8 +21,13 @@ class Box(NamedTuple):
 
     @classmethod
     def point(cls, name: str) -> "Box":
+        """The box of a single point."""
         return cls(name, name)
 
+    def columns(self) -> list[str]:
+        """All six column names."""
+        return [corner.format(axis) for corner in self for axis in AXES]
+
     def bounds(self) -> list[Column]:
         """Aggregates that compute this box around a group's points."""
         lows = [f"min({axis}) AS {self.low.format(axis)}" for axis in AXES]

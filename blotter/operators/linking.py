@@ -68,13 +68,14 @@ def _neighbouring_clumps(clumps: DataFrame, reach: float, cell_side: float, max_
         .where(least_distance(BOX, _OTHER_BOX) <= reach)
         .withColumn("linked", F.expr(f"exists(rim, mine -> exists(other_rim, theirs -> {rim_gap} <= {reach}D))"))
         .where("linked OR size(rim) < n_points OR size(other_rim) < other_n_points")
-        .selectExpr("node AS a", "other_node AS b", "linked", *(end.format(axis) for end in _OTHER_BOX for axis in AXES))
+        .selectExpr("node AS a", "other_node AS b", "linked", *_OTHER_BOX.columns())
     )
 
 
 def _linked_by_inner_points(doubtful: DataFrame, members: DataFrame, reach: float) -> DataFrame:
     """Settle the rest exactly. Only points near the other clump take part, and each stops at its first hit."""
-    facing = doubtful.join(members.selectExpr("node AS a", *AXES), "a").where(least_distance(POINT, _OTHER_BOX) <= reach)
+    facing = doubtful.join(members.selectExpr("node AS a", *AXES), "a")
+    facing = facing.where(least_distance(POINT, _OTHER_BOX) <= reach)
     others = members.selectExpr("node AS other_node", *(f"{axis} AS other_{axis}" for axis in AXES))
     touches = (F.col("b") == F.col("other_node")) & (least_distance(POINT, _OTHER_POINT) <= reach)
     return facing.join(others, touches, "semi").select("a", "b").distinct()

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_fields import has_open_quote
 from blotter.operators.joins import lookup_join
-from blotter.sources.scratch import checkpoint, stage
+from blotter.sources.scratch import checkpoint
 
 
 def runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
@@ -21,7 +20,7 @@ def runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> Da
     Returns the key, `version` from 1, the value, `valid_from`, `valid_to` (the next run's start, null
     for the last) and `n_rows`.
     """
-    pieces = checkpoint(_runs_in_slices(_sliced(rows, key, time, tie_break), key, time, tie_break, value))
+    pieces = checkpoint(_runs_in_slices(sliced(rows, key, time, tie_break), key, time, tie_break, value))
     joined = lookup_join(pieces, _run_carry(pieces, key, value), [key, "slice"], "left")
     whole = joined.where(F.col("earlier_runs").isNull())
     stitched = (
@@ -36,25 +35,6 @@ def runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> Da
     return stitched.unionByName(whole.select(stitched.columns))
 
 
-def join_split_records(lines: DataFrame) -> DataFrame:
-    """Put CSV records together whose quoted fields hold line breaks.
-
-    A record takes further lines of its file until it has an even number of quotes. Returns file_name,
-    its first line_id, n_lines and the joined line_text. Only line numbers are sorted, and only the
-    text of split records is grouped.
-    """
-    line = ["file_name", "line_id"]
-    split = stage(_lines_of_split_records(lines.select(*line, has_open_quote("line_text").alias("odd"))))
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    joined = (
-        lookup_join(lines, split, line)
-        .groupBy("file_name", "first_line_id")
-        .agg(F.count("*").cast("int").alias("n_lines"), F.array_join(in_order.line_text, "\n").alias("line_text"))
-        .withColumnRenamed("first_line_id", "line_id")
-    )
-    return joined.unionByName(lookup_join(lines, split, line, "anti").withColumn("n_lines", F.lit(1)))
-
-
 def with_session_start(spans: DataFrame, by: Sequence[str], first: str, last: str, gap: Column) -> DataFrame:
     """Add `session_start`: where the chain of spans begins in which no pause is longer than `gap`.
 
@@ -68,7 +48,8 @@ def with_session_start(spans: DataFrame, by: Sequence[str], first: str, last: st
     return spans.withColumn("session_start", starts).withColumn("session_start", F.max("session_start").over(so_far))
 
 
-def _sliced(rows: DataFrame, *order: str) -> DataFrame:
+def sliced(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `slice`, which rises along `order`. The cuts are sampled, so checkpoint before reading it twice."""
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
@@ -113,25 +94,3 @@ def _run_carry(pieces: DataFrame, key: str, value: str) -> DataFrame:
     ).where("follows OR next_slice_from IS NOT NULL")
     earlier_runs = F.sum("new_runs").over(in_order) - F.col("n_runs")
     return linked.select(key, "slice", earlier_runs.alias("earlier_runs"), "next_slice_from")
-
-
-def _lines_of_split_records(marks: DataFrame) -> DataFrame:
-    """After an odd number of odd lines a quote is open, and the last of those lines opened it."""
-    marks = checkpoint(_sliced(marks, "file_name", "line_id"))
-    odd_id = F.when(F.col("odd"), F.col("line_id"))
-    slices = marks.groupBy("file_name", "slice").agg(F.count(odd_id).alias("n"), F.max(odd_id).alias("last"))
-    earlier_slices = Window.partitionBy("file_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select(
-        "file_name",
-        "slice",
-        F.coalesce(F.sum("n").over(earlier_slices), F.lit(0)).alias("carried_count"),
-        F.max("last").over(earlier_slices).alias("carried_id"),
-    )
-    earlier = Window.partitionBy("file_name", "slice").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    is_open = (F.col("carried_count") + F.count(odd_id).over(earlier)) % 2 == 1
-    opened_by = F.coalesce(F.max(odd_id).over(earlier), "carried_id")
-    return (
-        lookup_join(marks, carry, ["file_name", "slice"])
-        .select("file_name", "line_id", F.when(is_open, opened_by).otherwise(odd_id).alias("first_line_id"))
-        .where(F.col("first_line_id").isNotNull())
-    )

@@ -26,6 +26,14 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     of their words, and their exact `similarity`. A pair that involves a long set is missed with a
     chance of at most one in a thousand.
     """
+    mine, theirs = F.split("one.words", " "), F.split("other.words", " ")
+    pairs = _candidates(sets, threshold).withColumn("shared", F.size(F.array_intersect(mine, theirs)))
+    similarity = F.col("shared") / (F.size(mine) + F.size(theirs) - F.col("shared"))
+    return with_columns_once(pairs, {"similarity": similarity}).where(F.col("similarity") >= threshold).drop("shared")
+
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of sets that have a signature of either kind in common."""
     longest_short = math.ceil(3 / (1 - threshold) - _SLACK) - 1
     hashed = sets.select(
         F.struct("*").alias("one"),
@@ -44,12 +52,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     offered = subsets.unionByName(bands).selectExpr("one AS other", *key)
 
     pairs = salted_join(seeking, offered, key).where("one.words != other.words")
-    pairs = pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
-    mine, theirs = F.split("one.words", " "), F.split("other.words", " ")
-    counted = pairs.withColumns({"shared": F.size(F.array_intersect(mine, theirs)), "both": F.size(mine) + F.size(theirs)})
-    similarity = F.col("shared") / (F.col("both") - F.col("shared"))
-    measured = with_columns_once(counted, {"similarity": similarity})
-    return measured.where(F.col("similarity") >= threshold).select("one", "other", "similarity")
+    return pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
 
 
 def _subset_signatures(sets: DataFrame, threshold: float) -> DataFrame:

@@ -40,9 +40,8 @@ class MonthlyCounts:
         """Book one batch. Changes that are no newer than what the journal knows book nothing."""
         self._post()
         narrow = updates.select("dr_no", "changed_at", "update_id", F.when(~is_withdrawal(), _period()).alias("period"))
-        offered = stage(
-            latest_changes(narrow).selectExpr("dr_no", "period", "1L AS amount", "struct(changed_at, update_id) AS offered")
-        )
+        latest = latest_changes(narrow).withColumn("offered", F.struct("changed_at", "update_id"))
+        offered = stage(latest.selectExpr("dr_no", "period", "1L AS amount", "offered"))
         reversals = (
             lookup_join(self.journal.read(), offered, ["dr_no"], "semi")
             .groupBy("dr_no", "period")

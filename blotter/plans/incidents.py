@@ -36,4 +36,5 @@ def mean_per_incident(value: str) -> Column:
 
 
 def crime_total() -> Column:
+    """The aggregate `crime_total`: a group's reports, repeats included."""
     return F.count("*").alias("crime_total")

@@ -8,7 +8,8 @@ _HEADINGS = f"""headings AS (
     FROM (SELECT file_name, {sql.csv_fields("header")} AS names FROM records_headers)
 ), cells AS (
     SELECT file_name, column_index, column_name, line_id, fields[column_index + 1] AS value,
-           regexp_full_match(value, {sql.PLAIN_DECIMAL}) AS is_number, is_number AND NOT contains(value, '.') AS is_whole
+           regexp_full_match(value, {sql.PLAIN_DECIMAL}) AS is_number,
+           is_number AND NOT contains(value, '.') AS is_whole
     FROM headings LEFT JOIN records USING (file_name)
 )"""
 
@@ -57,7 +58,8 @@ WITH quotes AS (
            string_agg(line_text, chr(10) ORDER BY line_id) AS text
     FROM numbered GROUP BY file_name, number
 )
-SELECT first_line_id, file_name, n_lines, fields[1] AS dr_no, fields[25] AS address, fields[27] AS lat, fields[28] AS lon
+SELECT first_line_id, file_name, n_lines,
+       fields[1] AS dr_no, fields[25] AS address, fields[27] AS lat, fields[28] AS lon
 FROM (SELECT *, {sql.csv_fields("text")} AS fields FROM records)
 QUALIFY text != first_value(text) OVER (PARTITION BY file_name ORDER BY first_line_id) AND trim(text, ' ') != ''
 """

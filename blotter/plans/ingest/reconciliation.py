@@ -41,4 +41,5 @@ def _dates_as_written(dataset: Dataset) -> DataFrame:
     rows = dataset.table.read()
     rows = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
     date = rows[_DATE_POSITION] if len(rows.columns) > _DATE_POSITION else F.lit(None)
-    return rows.select(F.lit(dataset.file_name), F.lit("parquet"), date.cast("string")).toDF("file_name", "form", "date_occ")
+    dates = rows.select(F.lit(dataset.file_name), F.lit("parquet"), date.cast("string"))
+    return dates.toDF("file_name", "form", "date_occ")

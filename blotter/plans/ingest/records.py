@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.csv_fields import csv_field, csv_fields, field_at
+from blotter.functions.csv_fields import csv_field, csv_fields, field_at, has_open_quote
 from blotter.operators.columns import with_columns_once
-from blotter.operators.sequences import join_split_records
+from blotter.operators.split_records import join_split_records
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.delivery import Delivery
@@ -59,8 +59,12 @@ def stack_crime_files(delivery: Delivery) -> DataFrame:
 
 def multiline_records(lines: DataFrame) -> DataFrame:
     """The records of crime files whose quoted fields hold line breaks, with the lines each one spans."""
-    records = Delivery.of_lines(join_split_records(lines)).records()
-    spans = records.selectExpr("line_id AS first_line_id", "file_name", "n_lines", "line_text")
+    records = join_split_records(lines, len(schemas.CRIMES))
+    # The first lines are much cheaper to find than the first records, and the same unless a header is split.
+    first_lines = Delivery.of_lines(lines).headers
+    headers_are_whole = first_lines.frame.where(has_open_quote("line_text")).isEmpty()
+    delivery = Delivery(records, first_lines) if headers_are_whole else Delivery.of_lines(records)
+    spans = delivery.records().selectExpr("line_id AS first_line_id", "file_name", "n_lines", "line_text")
     return parse_crime_lines(spans, "dr_no", "address", "lat", "lon")
 
 

@@ -21,31 +21,16 @@ def cluster_districts(crimes: DataFrame, kinds: int = 5, seed: int = 42) -> Data
     Every district weighs the same. `distance` is how far its profile lies from its cluster's mean, so
     a large one marks a district that fits no kind well.
     """
-    counts = checkpoint(crimes.dropna(subset=["rpt_dist_no", "crm_cd"]).groupBy("rpt_dist_no", "crm_cd").count())
-    types = sorted(code for (code,) in all_rows(counts.select("crm_cd").distinct(), MAX_CRIME_TYPES, "crime types"))
-    mixes = counts.groupBy("rpt_dist_no").agg(
-        F.sum("count").alias("crime_total"), F.map_from_entries(F.collect_list(F.struct("crm_cd", "count"))).alias("mix")
-    )
-    profile = F.transform(F.lit(types).cast("array<string>"), lambda code: F.coalesce(F.col("mix")[code], F.lit(0)) / F.col("crime_total"))
-    districts = stage(mixes.select("rpt_dist_no", "crime_total", profile.alias("profile")))
+    districts = stage(_profiles(crimes))
     if not districts.n_rows:
         return districts.frame.selectExpr("rpt_dist_no", "crime_total", "0 AS cluster_id", "0D AS distance")
 
     featured = districts.frame.withColumn("features", array_to_vector("profile"))
     clustered = _fit(featured, kinds, seed).transform(featured).drop("features")
-    means = (
-        clustered.selectExpr("cluster_id", "posexplode(profile) AS (position, share)")
-        .groupBy("cluster_id", "position")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("cluster_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, share))).share AS mean"))
-    )
-    return lookup_join(clustered, means, ["cluster_id"]).selectExpr(
-        "rpt_dist_no",
-        "crime_total",
-        "cluster_id",
-        "sqrt(aggregate(zip_with(profile, mean, (own, usual) -> own - usual), 0D, (sum, gap) -> sum + gap * gap)) AS distance",
-    )
+    squared_gaps = F.zip_with("profile", "mean", lambda own, usual: F.pow(own - usual, 2))
+    distance = F.sqrt(F.aggregate(squared_gaps, F.lit(0.0), lambda total, gap: total + gap))
+    with_means = lookup_join(clustered, _mean_profiles(clustered), ["cluster_id"])
+    return with_means.select("rpt_dist_no", "crime_total", "cluster_id", distance.alias("distance"))
 
 
 def cluster_district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +38,19 @@ def cluster_district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_districts(DataFolder(spark, data_dir).crimes())
 
 
+def _profiles(crimes: DataFrame) -> DataFrame:
+    """Each district's `crime_total` and `profile`, an array with one share per crime type."""
+    counts = checkpoint(crimes.dropna(subset=["rpt_dist_no", "crm_cd"]).groupBy("rpt_dist_no", "crm_cd").count())
+    listed = all_rows(counts.select("crm_cd").distinct(), MAX_CRIME_TYPES, "crime types")
+    types = F.lit(sorted(code for (code,) in listed)).cast("array<string>")
+    mixes = counts.groupBy("rpt_dist_no").agg(
+        F.sum("count").alias("crime_total"),
+        F.map_from_entries(F.collect_list(F.struct("crm_cd", "count"))).alias("mix"),
+    )
+    profile = F.transform(types, lambda code: F.coalesce(F.col("mix")[code], F.lit(0)) / F.col("crime_total"))
+    return mixes.select("rpt_dist_no", "crime_total", profile.alias("profile"))
+
+
 def _fit(districts: DataFrame, kinds: int, seed: int) -> KMeansModel:
     """Run k-means until it rests, starting anew if a cluster fell empty that could have been filled."""
     possible = districts.select("profile").distinct().limit(kinds).count()
@@ -61,3 +59,13 @@ def _fit(districts: DataFrame, kinds: int, seed: int) -> KMeansModel:
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             return model
     raise RuntimeError(f"K-means left a cluster empty in each of {_ATTEMPTS} attempts.")
+
+
+def _mean_profiles(clustered: DataFrame) -> DataFrame:
+    return (
+        clustered.selectExpr("cluster_id", "posexplode(profile) AS (position, share)")
+        .groupBy("cluster_id", "position")
+        .agg(F.avg("share").alias("share"))
+        .groupBy("cluster_id")
+        .agg(F.expr("sort_array(collect_list(struct(position, share))).share AS mean"))
+    )

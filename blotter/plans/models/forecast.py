@@ -6,7 +6,7 @@ its counts are large enough to be trusted. Medians keep one freak month from spo
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.incidents import dated_in_area
@@ -16,7 +16,7 @@ from blotter.sources.scratch import checkpoint, scratch_folder
 
 HISTORY_YEARS = 5
 
-_MONTHS = 12
+_MONTHS = range(1, 13)
 _GROWTH_LIMITS = (0.8, 1.25)
 
 # The monthly count at which an area's own last year and the city's pattern weigh the same.
@@ -29,34 +29,18 @@ def forecast_counts(crimes: DataFrame, output: str, year: int = 2024) -> DataFra
     The table `quality` gets the summed absolute error, beside that of repeating the year before.
     """
     counts = checkpoint(dated_in_area(crimes).where(F.col("year") <= year).groupBy("area", "year", "month").count())
-    history = counts.where(F.col("year").between(year - HISTORY_YEARS, year - 1))
-    city = history.groupBy("year").pivot("month", range(1, _MONTHS + 1)).sum("count").fillna(0)
-    city = {past_year: months for past_year, *months in sorted(city.collect())}
-    expected, growth = _city_outlook(np.array(list(city.values()), dtype=float))
-
-    def months_of(wanted: int) -> str:
-        return f"array({', '.join(f'sum(if(year = {wanted} AND month = {month + 1}, count, 0))' for month in range(_MONTHS))})"
-
-    shares = [f"sum(if(year = {past_year}, count, 0)) / {sum(months)}" for past_year, months in city.items()] or ["0D"]
-    ordered = f"sort_array(array({', '.join(shares)}))"
-    areas = (
-        counts.groupBy("area")
-        .agg(
-            F.min("year").alias("first_year"),
-            F.expr(f"({ordered}[{(len(shares) - 1) // 2}] + {ordered}[{len(shares) // 2}]) / 2 AS share"),
-            F.expr(f"{months_of(year - 1)} AS year_before"),
-            F.expr(f"{months_of(year)} AS actual"),
-        )
-        .where(F.col("first_year") < year)
-    )
+    city = _city_history(counts, year)
+    outlook, growth = _city_outlook(np.array(list(city.values()), dtype=float))
 
-    smooth = F.col("share") * F.get(F.lit(expected), "index")
+    from_city = F.col("share") * F.get(F.lit(outlook), "index")
     repeated = F.get("year_before", "index")
-    forecasts = areas.select("*", F.posexplode("actual").alias("index", "actual_total")).select(
+    trust = from_city / (from_city + _TRUSTED_COUNT)
+    months = _area_histories(counts, city, year).select("*", F.posexplode("actual").alias("index", "actual_total"))
+    forecasts = months.select(
         "area",
         (F.col("index") + 1).alias("month"),
         "actual_total",
-        (smooth + (repeated * growth - smooth) * smooth / (smooth + _TRUSTED_COUNT)).alias("forecast"),
+        (trust * repeated * growth + (1 - trust) * from_city).alias("forecast"),
         repeated.cast("double").alias("baseline"),
     )
     errors = forecasts.selectExpr("sum(abs(forecast - actual_total))", "sum(abs(baseline - actual_total))").first()
@@ -69,12 +53,42 @@ def forecast_monthly_counts(spark: SparkSession, data_dir: str, output: str | No
     return forecast_counts(DataFolder(spark, data_dir).crimes(), output or scratch_folder(spark, "forecast"))
 
 
+def _city_history(counts: DataFrame, year: int) -> dict[int, list[int]]:
+    """The city's twelve monthly counts in each of the `HISTORY_YEARS` before `year` that has any."""
+    history = counts.where(F.col("year").between(year - HISTORY_YEARS, year - 1))
+    city = history.groupBy("year").pivot("month", _MONTHS).sum("count").fillna(0)
+    return {past_year: months for past_year, *months in sorted(city.collect())}
+
+
 def _city_outlook(counts: np.ndarray) -> tuple[list[float], float]:
     """Next year's months and the yearly growth, from one row of monthly counts per year."""
     if not len(counts):
-        return [0.0] * _MONTHS, 1.0
+        return [0.0] * len(_MONTHS), 1.0
     padded = counts + 0.5
     season = np.median(padded / np.median(padded, axis=1, keepdims=True), axis=0)
     levels = np.median(padded / season, axis=1)
     growth = float(np.clip(np.median(levels[1:] / levels[:-1]), *_GROWTH_LIMITS)) if len(levels) > 1 else 1.0
     return (np.maximum(levels[-1] * season - 0.5, 0) * growth).tolist(), growth
+
+
+def _area_histories(counts: DataFrame, city: dict[int, list[int]], year: int) -> DataFrame:
+    """Per area seen before `year`: its median `share` of the city, and its months `year_before` and `actual`."""
+
+    def total(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0))")
+
+    def months_of(wanted: int) -> Column:
+        return F.array(*(total(f"year = {wanted} AND month = {month}") for month in _MONTHS))
+
+    shares = [total(f"year = {past_year}") / sum(months) for past_year, months in city.items()] or [F.lit(0.0)]
+    ordered = F.sort_array(F.array(*shares))
+    return (
+        counts.groupBy("area")
+        .agg(
+            F.min("year").alias("first_year"),
+            ((ordered[(len(shares) - 1) // 2] + ordered[len(shares) // 2]) / 2).alias("share"),
+            months_of(year - 1).alias("year_before"),
+            months_of(year).alias("actual"),
+        )
+        .where(F.col("first_year") < year)
+    )

@@ -51,8 +51,9 @@ def _with_core_flag(places: DataFrame, reach: float, min_incidents: int) -> Data
     celled = places.withColumn("clump", cell_of(side_within(reach)))
     full = celled.groupBy("clump").agg((F.sum("n_incidents") >= min_incidents).alias("is_core")).where("is_core")
     flagged = lookup_join(celled, full, ["clump"], "left").drop("clump")
+    undecided = flagged.where("is_core IS NULL").drop("is_core")
     searched = (
-        weight_within(flagged.where("is_core IS NULL").drop("is_core"), places.selectExpr(*AXES, "n_incidents AS weight"), reach)
+        weight_within(undecided, places.selectExpr(*AXES, "n_incidents AS weight"), reach)
         .groupBy(*places.columns)
         .agg((F.sum("weight") >= min_incidents).alias("is_core"))
     )

@@ -35,6 +35,7 @@ def zip_incomes(incomes: DataFrame) -> DataFrame:
 
 
 def point_incomes(geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
+    """Each geocoded point with its ZIP and, where that has one, its income."""
     return lookup_join(point_zips(geocodes), zip_incomes(incomes), ["zip_code"], "left")
 
 
@@ -55,7 +56,9 @@ def fill_missing_zips(crimes: DataFrame, geocodes: DataFrame, max_km: float = 1.
         chord_of(max_km + TIE_KM),
         widen=lambda chord: chord + TIE_KM,
     )
-    nearest = tied.groupBy(*_POINT).agg(F.min("zip_code").alias("zip_code"), arc_of(F.min("chord")).alias("distance_km"))
+    nearest = tied.groupBy(*_POINT).agg(
+        F.min("zip_code").alias("zip_code"), arc_of(F.min("chord")).alias("distance_km")
+    )
     return missed.join(nearest.where(F.col("distance_km") <= max_km), _POINT, "left")
 
 
@@ -71,9 +74,10 @@ def victims_at_income_extremes(
         .groupBy("zip_code", "median_income", "vict_descent")
         .agg(F.sum("count").alias("count"))
     )
+    both_ends = "stack(2, 'highest', -median_income, 'lowest', median_income) AS (income_group, extremity)"
     rank = F.dense_rank().over(Window.partitionBy("income_group").orderBy("extremity", "zip_code"))
     return (
-        by_zip.selectExpr("*", "stack(2, 'highest', -median_income, 'lowest', median_income) AS (income_group, extremity)")
+        by_zip.selectExpr("*", both_ends)
         .withColumn("rank", rank)
         .where(F.col("rank") <= top)
         .groupBy("income_group", F.upper("vict_descent").alias("vict_descent"))

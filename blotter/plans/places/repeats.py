@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_firearm, is_located
 from blotter.functions.geometry import chord_of, on_sphere
+from blotter.operators.cells import AXES
 from blotter.operators.joins import lookup_join
 from blotter.operators.linking import with_linked_group
 from blotter.operators.neighbours import weight_within
@@ -50,9 +51,9 @@ def firearm_followers(crimes: DataFrame, radius_km: float = 0.4, max_days: int =
     events = _firearm_events(crimes).withColumn("time", F.unix_date("day"))
     # The days that follow an event fall into at most two periods of that length.
     periods = f"explode(sequence(floor((time + 1) / {max_days}), floor(time / {max_days}) + 1)) AS period"
-    later = events.selectExpr("x", "y", "z", "n_incidents AS weight", "time AS later", f"floor(time / {max_days}) AS period")
+    later = events.selectExpr(*AXES, "n_incidents AS weight", "time AS later", f"floor(time / {max_days}) AS period")
     nearby = weight_within(
-        events.selectExpr(*_EVENT, "x", "y", "z", "time", periods),
+        events.selectExpr(*_EVENT, *AXES, "time", periods),
         later,
         chord_of(radius_km),
         by=["later"],

@@ -10,7 +10,8 @@ from blotter.sources.data_folder import CRIME_TABLES
 def _profile(table: str, field: StructField) -> str:
     name = field.name
     is_text = isinstance(field.dataType, StringType)
-    n_blank, max_length = (f"count(*) FILTER (trim({name}, ' ') = '')", f"max(length({name}))") if is_text else ("NULL",) * 2
+    n_blank = f"count(*) FILTER (trim({name}, ' ') = '')" if is_text else "NULL"
+    max_length = f"max(length({name}))" if is_text else "NULL"
     return f"""
 SELECT '{table}' AS source, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
        count(DISTINCT {name}) AS n_distinct, {n_blank} AS n_blank, {max_length} AS max_length FROM {table}
@@ -85,3 +86,8 @@ WITH {sql.CRIMES}, addressed AS (
 SELECT dr_no, usual.lat, usual.lon, coalesce(support, 0) AS support
 FROM addressed LEFT JOIN usual USING (tidy) WHERE NOT is_located
 """
+
+REPORT_NUMBERS_PER_AREA = f"""
+WITH {sql.CRIMES}
+SELECT area_key AS area, list(DISTINCT dr_no) AS numbers FROM crimes GROUP BY ALL
+"""

@@ -14,12 +14,13 @@ def shape_report(crime_files: Mapping[str, DataFrame], zero_rule: ZeroRule = "bo
     """The size of each crime file, and as 'filtered' that of their union without unlocated rows."""
 
     def shape(dataset: str, counted: Column, n_cols: int) -> Column:
-        return F.struct(F.lit(dataset).alias("dataset"), F.count_if(counted).alias("n_rows"), F.lit(n_cols).alias("n_cols"))
+        return F.struct(F.lit(dataset), F.count_if(counted), F.lit(n_cols))
 
     combined = stack_by_source(crime_files)
     shapes = [shape(name, F.col("source") == name, len(rows.columns)) for name, rows in crime_files.items()]
     shapes.append(shape("filtered", off_null_island(zero_rule), len(combined.drop("source").columns)))
-    return combined.agg(F.array(*shapes).alias("shapes")).select(F.inline("shapes"))
+    counted = combined.agg(F.array(*shapes).alias("shapes"))
+    return counted.select(F.inline("shapes").alias("dataset", "n_rows", "n_cols"))
 
 
 def dataset_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:

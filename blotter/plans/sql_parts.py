@@ -26,7 +26,8 @@ def real_day(text: str) -> str:
 
 def valid_clock(text: str) -> str:
     number = f"try_cast({text} AS int)"
-    return f"if(regexp_full_match({text}, ' *[0-9]{{1,4}} *') AND {number} < 2400 AND {number} % 100 < 60, {number}, NULL)"
+    well_formed = f"regexp_full_match({text}, ' *[0-9]{{1,4}} *')"
+    return f"if({well_formed} AND {number} < 2400 AND {number} % 100 < 60, {number}, NULL)"
 
 
 def day_part(clock: str) -> str:
@@ -59,7 +60,8 @@ def geodesics(pairs: str) -> str:
                    1 + w / 16384 * (4096 + w * (w * (320 - 175 * w) - 768)) AS a,
                    w / 1024 * (256 + w * (w * (74 - 47 * w) - 128)) AS b
             FROM (
-                SELECT *, atan2(sqrt(pow(cos(v) * sin(angle), 2) + pow(cos(u) * sin(v) - sin(u) * cos(v) * cos(angle), 2)),
+                SELECT *, atan2(sqrt(pow(cos(v) * sin(angle), 2)
+                                     + pow(cos(u) * sin(v) - sin(u) * cos(v) * cos(angle), 2)),
                                 sin(u) * sin(v) + cos(u) * cos(v) * cos(angle)) AS arc,
                        if(arc = 0, 0, cos(u) * cos(v) * sin(angle) / sin(arc)) AS heading
                 FROM steps WHERE step < 10))
@@ -74,7 +76,8 @@ def csv_fields(text: str) -> str:
     return f"""list_transform(
         regexp_extract_all(',' || {text}, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
         lambda field: nullif(if(starts_with(field, '"'),
-            replace(regexp_extract(field, {quoted}, 1), '""', '"') || regexp_extract(field, {quoted}, 2), field), ''))"""
+            replace(regexp_extract(field, {quoted}, 1), '""', '"')
+                || regexp_extract(field, {quoted}, 2), field), ''))"""
 
 
 def csv_records(lines: str, name: str = "records") -> str:

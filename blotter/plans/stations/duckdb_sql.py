@@ -134,3 +134,14 @@ FROM (FROM pairs JOIN geodesics USING (lat, lon, y, x)
       QUALIFY row_number() OVER (PARTITION BY number ORDER BY km, fid) = 1)
 GROUP BY ALL
 """
+
+FIREARM_POINTS_PER_AREA = f"""
+WITH {sql.CRIMES}
+SELECT area_key AS area, list([lat, lon]) AS points FROM crimes
+WHERE is_firearm AND {sql.IN_CITY} AND area_key IS NOT NULL GROUP BY ALL
+"""
+
+DISTRICT_WORKLOADS = f"""
+WITH {sql.CRIMES}
+SELECT rpt_dist_no, count(*) AS workload FROM crimes WHERE {sql.IN_CITY} AND rpt_dist_no IS NOT NULL GROUP BY ALL
+"""

@@ -42,7 +42,8 @@ def firearm_shares(crimes: DataFrame) -> DataFrame:
     return (
         finest.cube("year", "area")
         .agg(level.alias("level"), F.sum("crime_total").alias("crime_total"), F.sum("firearms").alias("firearm_total"))
-        .selectExpr("level", "year", "area", "crime_total", "firearm_total", "firearm_total / crime_total AS firearm_share")
+        .select("level", "year", "area", "crime_total", "firearm_total")
+        .withColumn("firearm_share", F.col("firearm_total") / F.col("crime_total"))
     )
 
 

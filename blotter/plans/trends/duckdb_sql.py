@@ -23,14 +23,16 @@ DAILY_AREA_SPIKES = f"""
 WITH {_KEPT}, days AS (SELECT area_key AS area, day, count(*) AS crime_total FROM kept GROUP BY ALL)
 SELECT area, day, crime_total, before / 28 AS baseline, crime_total >= 5 AND crime_total * 28 > 3 * before AS is_spike
 FROM (SELECT *, coalesce(sum(crime_total) OVER (
-          PARTITION BY area ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS before
+          PARTITION BY area ORDER BY day
+          RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS before
       FROM days)
 """
 
 STREET_WEEKDAY_HOUR_PROFILE = f"""
 WITH {sql.CRIMES}, grid AS (
     SELECT weekday, hour, (SELECT count(*) FROM crimes
-                           WHERE premis_desc = 'STREET' AND isodow(day) = weekday AND clock // 100 = hour) AS crime_total
+                           WHERE premis_desc = 'STREET' AND isodow(day) = weekday
+                           AND clock // 100 = hour) AS crime_total
     FROM range(1, 8) weekdays(weekday), range(24) hours(hour)
 )
 SELECT *, crime_total / nullif(sum(crime_total) OVER (), 0) AS share FROM grid

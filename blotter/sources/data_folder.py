@@ -29,6 +29,7 @@ class DataFolder:
     path: str
 
     def location(self, table: str) -> str:
+        """The path of a table's file or folder."""
         return f"{self.path}/{table}.parquet"
 
     def read(self, *tables: str) -> DataFrame:
@@ -40,21 +41,27 @@ class DataFolder:
         return self.read(*CRIME_TABLES)
 
     def crime_files(self) -> dict[str, DataFrame]:
+        """The older and the recent crime file, by name."""
         return {table: self.read(table) for table in CRIME_TABLES}
 
     def crime_locations(self) -> list[str]:
+        """The paths of both crime files."""
         return [self.location(table) for table in CRIME_TABLES]
 
     def stations(self) -> DataFrame:
+        """The list of police stations."""
         return self.read("police_stations")
 
     def updates(self) -> DataFrame:
+        """The change feed as delivered, repeats included."""
         return self.read("crime_updates")
 
     def geocodes(self) -> DataFrame:
+        """Points with their ZIP codes as written."""
         return self.read("geocodes")
 
     def incomes(self) -> DataFrame:
+        """ZIP codes with their median incomes as written."""
         return self.read("zip_income")
 
     def delivery(self, *tables: str) -> Delivery:

@@ -30,13 +30,13 @@ class Delivery:
         """A delivery that is stored as a table of lines, in which a file's lowest line_id is its header."""
         firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
         few = rows_if_few(firsts, _FEW_FILES)
-        if few is None:
-            headers = lookup_join(lines, firsts, ["file_name", "line_id"], "semi")
-        else:
+        if few:
             # Literal ids reach the Parquet reader, which then skips nearly all of the text.
             candidates = lines.where(F.col("line_id").isin([first.line_id for first in few]))
             first_id = F.create_map(*(F.lit(value) for first in few for value in first))[F.col("file_name")]
             headers = candidates.where(F.col("line_id") == first_id)
+        else:
+            headers = lookup_join(lines, firsts, ["file_name", "line_id"], "semi")
         return cls(lines, stage(headers.select("file_name", "line_text")))
 
     @classmethod

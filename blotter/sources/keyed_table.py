@@ -22,9 +22,6 @@ class KeyedTable:
         self._table = OutputTable(spark, path, f"{schema}, _batch bigint, _deleted boolean")
         self._key = list(key)
 
-    def last_batch(self) -> int:
-        return self._table.last_batch()
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of `matching` in its key columns."""
         version = self._table.current()

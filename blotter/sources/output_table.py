@@ -49,6 +49,7 @@ class OutputTable:
         return next(wanted, None)
 
     def exists(self) -> bool:
+        """Whether any write was finished."""
         return self.current() is not None
 
     def last_batch(self) -> int:
@@ -71,6 +72,7 @@ class OutputTable:
         return self.read_version(Version(version.name, version.schema, {version.name: None}, version.batch))
 
     def read_version(self, version: Version, since: str | None = None) -> DataFrame:
+        """Like `read`, for a given version, which may be a draft."""
         schema = StructType.fromJson(version.schema)
         folders = [
             literal_path(self.folder / name)
@@ -106,6 +108,7 @@ class OutputTable:
         return Version(name, rows.schema.jsonValue(), {name: None}, batch)
 
     def commit(self, version: Version) -> None:
+        """Publish a draft. The marker is empty and comes last, so it cannot be half written."""
         self.folder.write_text(f"{version.name}/{_CONTENTS}", json.dumps(asdict(version)))
         self.folder.write_text(f"{version.name}/{_FINISHED}", "")
 

@@ -72,6 +72,7 @@ def require_columns(rows: DataFrame, needed: Sequence[str], source: str) -> Data
 
 
 def base_name(path: str) -> str:
+    """The last part of a path or URI."""
     return path.rstrip("/").rpartition("/")[2]
 
 

@@ -30,21 +30,23 @@ class TimeToClearance(FeedJob):
 
     def relevant(self, feed: DataFrame) -> DataFrame:
         clears = (F.col("change_type") == "AMEND") & is_cleared()
-        return feed.where(is_new_report() | clears).select("update_id", "changed_at", "dr_no", is_new_report().alias("opens"))
+        opens = is_new_report()
+        return feed.where(opens | clears).select("update_id", "changed_at", "dr_no", opens.alias("opens"))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         admitted = self.log.admit(changes, batch)
         if admitted is None:
             return
         earlier = self.log.earlier(batch, admitted.oldest - timedelta(WITHIN_DAYS)).withColumn("is_new", F.lit(False))
-        self.matches.append(_new_matches(earlier.unionByName(admitted.changes.withColumn("is_new", F.lit(True)))), batch)
+        new = admitted.changes.withColumn("is_new", F.lit(True))
+        self.matches.append(_new_matches(earlier.unionByName(new)), batch)
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
 
 def stream_time_to_clearance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The matches of openings and clearings after streaming in the whole feed."""
+    """Catch up with the feed and return the new reports that were cleared within a week, and how fast."""
     job = TimeToClearance(spark, output or scratch_folder(spark, "time-to-clearance"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
@@ -62,5 +64,6 @@ def _new_matches(changes: DataFrame) -> DataFrame:
     return (
         lookup_join(changes.where("NOT opens"), openings, ["dr_no", "period", "is_new"])
         .where(f"changed_at BETWEEN opened_at AND opened_at + INTERVAL {WITHIN_DAYS} DAYS")
-        .selectExpr("opening_id", "update_id AS clearing_id", "dr_no", "bigint(changed_at - opened_at) AS seconds_between")
+        .withColumn("seconds_between", (F.col("changed_at") - F.col("opened_at")).cast("bigint"))
+        .selectExpr("opening_id", "update_id AS clearing_id", "dr_no", "seconds_between")
     )

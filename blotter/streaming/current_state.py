@@ -63,12 +63,12 @@ class CurrentReports(FeedJob):
 
 
 def stream_dedup_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored changes after streaming in the whole feed."""
+    """Catch up with the feed and return each change once, marked if it came over an hour late."""
     job = DistinctChanges(spark, output or scratch_folder(spark, "distinct-changes"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
 
 def stream_current_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The reports that stand after streaming in the whole feed."""
+    """Catch up with the feed and return every report that is not withdrawn, as last changed."""
     job = CurrentReports(spark, output or scratch_folder(spark, "current-reports"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))

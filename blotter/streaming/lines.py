@@ -13,6 +13,7 @@ from blotter.streaming.job import StreamJob, stream_tables
 # A stream has no first line, so headers are known by how they begin.
 HEADER_START = "DR_NO,"
 
+_REPORTED_FIELDS = ("dr_no", "date_occ", "time_occ", "area", "premis_desc", "weapon_used_cd")
 _STORED = ", ".join(["line_id bigint", "file_name string", *(f"{name} string" for name in schemas.CRIMES.names)])
 
 
@@ -31,4 +32,4 @@ def stream_csv_to_parquet(spark: SparkSession, data_dir: str, output: str | None
     """Stream the raw crime delivery into a Parquet table and return the fields that the reports use."""
     job = LineConversion(spark, output or scratch_folder(spark, "line-conversion"))
     stored = job.catch_up(stream_tables(spark, data_dir, "crime_lines"))
-    return stored.select("line_id", "file_name", "dr_no", "date_occ", "time_occ", "area", "premis_desc", "weapon_used_cd")
+    return stored.select("line_id", "file_name", *_REPORTED_FIELDS)

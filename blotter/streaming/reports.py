@@ -80,19 +80,19 @@ class RunningDivisionDistances(RunningReport):
 
 
 def stream_top_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The busiest months after streaming in both crime files."""
+    """Stream in the reports that have arrived and return each year's three busiest months."""
     job = RunningTopMonths(spark, output or scratch_folder(spark, "top-months"))
     return job.catch_up(stream_tables(spark, data_dir, *CRIME_TABLES))
 
 
 def stream_street_day_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The street counts after streaming in both crime files."""
+    """Stream in the reports that have arrived and return street crime per area and part of the day."""
     job = RunningStreetCounts(spark, output or scratch_folder(spark, "street-counts"))
     return job.catch_up(stream_tables(spark, data_dir, *CRIME_TABLES))
 
 
 def stream_division_distance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The division report after streaming in both crime files."""
+    """Stream in the reports that have arrived and return each division's firearm crimes and distance."""
     stations = DataFolder(spark, data_dir).stations()
     job = RunningDivisionDistances(spark, output or scratch_folder(spark, "division-distances"), stations)
     return job.catch_up(stream_tables(spark, data_dir, *CRIME_TABLES))

@@ -1,6 +1,6 @@
 """New reports in sliding windows and in bursts, corrected whenever a late change arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, is_firearm, is_located, is_new_report
@@ -73,21 +73,14 @@ class FirearmBursts(FeedJob):
         admitted = self.log.admit(changes, batch)
         if admitted is None:
             return
-        # Changes of one day are always in one burst, which leaves the busiest place one row a day.
-        days = (
-            admitted.changes.groupBy(*_PLACE, F.to_date("changed_at").alias("day"))
-            .agg(F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"), F.count("*").alias("n_reports"))
-            .drop("day")
-        )
-        stored = self.bursts.read(matching=admitted.changes.select(*_PLACE))
-        spans = days.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        spans = with_session_start(spans, _PLACE, "first_at", "last_at", F.expr(BURST_GAP))
-        grown = (
-            spans.groupBy(*_PLACE, F.col("session_start").alias("first_at"))
-            .agg(F.max("last_at").alias("last_at"), F.sum("n_reports").alias("n_reports"), F.bool_or("is_new").alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
+        new = admitted.changes.selectExpr(
+            *_PLACE, "changed_at AS first_at", "changed_at AS last_at", "1L AS n_reports", "true AS is_new"
         )
+        # Changes of one day are always in one burst, which leaves the busiest place one row a day.
+        days = _merged_spans(new, F.to_date("first_at"))
+        stored = self.bursts.read(matching=new.select(*_PLACE)).withColumn("is_new", F.lit(False))
+        spans = with_session_start(days.unionByName(stored), _PLACE, "first_at", "last_at", F.expr(BURST_GAP))
+        grown = _merged_spans(spans, F.col("session_start")).where("is_new").drop("is_new")
         absorbed = spans.where("NOT is_new AND first_at != session_start").select(*_PLACE, "first_at")
         self.bursts.merge(batch, grown, absorbed)
 
@@ -96,12 +89,23 @@ class FirearmBursts(FeedJob):
 
 
 def stream_sliding_area_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The sliding counts after streaming in the whole feed."""
+    """Catch up with the feed and return each area's new reports over 24 hours, every six hours."""
     job = SlidingAreaCounts(spark, output or scratch_folder(spark, "sliding-counts"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
 
 def stream_firearm_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The firearm bursts after streaming in the whole feed."""
+    """Catch up with the feed and return the bursts of new firearm reports at each location."""
     job = FirearmBursts(spark, output or scratch_folder(spark, "firearm-bursts"))
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
+
+
+def _merged_spans(spans: DataFrame, by: Column) -> DataFrame:
+    """One span of time per place and value of `by`, new if any part of it is."""
+    merged = spans.groupBy(*_PLACE, by.alias("by")).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("n_reports").alias("n_reports"),
+        F.bool_or("is_new").alias("is_new"),
+    )
+    return merged.drop("by")

@@ -81,7 +81,8 @@ def test_validation_counts_lines_by_verdict(run, tmp_path):
 
 
 def test_a_job_of_the_catalogue_writes_where_it_is_told(run, awkward_dir, tmp_path):
-    assert_matches_sql(run("run", "run_all_reports", awkward_dir, "--output", tmp_path), awkward_dir, reports_sql.ALL_REPORTS)
+    written = run("run", "run_all_reports", awkward_dir, "--output", tmp_path)
+    assert_matches_sql(written, awkward_dir, reports_sql.ALL_REPORTS)
     assert (tmp_path / "top_months").is_dir()
     with pytest.raises(SystemExit, match="keeps no tables"):
         run("run", "top_months_per_year", awkward_dir, "--output", tmp_path)

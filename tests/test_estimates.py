@@ -7,13 +7,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from blotter.plans import sql_parts as sql
 from blotter.plans.places import duckdb_sql as places_sql
 from blotter.plans.places.hotspots import approx_distinct_locations, frequent_addresses
+from blotter.plans.quality import duckdb_sql as quality_sql
 from blotter.plans.quality.audits import stratified_area_sample
+from blotter.plans.stations import duckdb_sql as stations_sql
 from blotter.plans.stations.boundaries import rebalance_division_boundaries
 from blotter.plans.stations.distances import approx_distance_quantiles
 from blotter.plans.stations.siting import area_geometric_medians
+from blotter.plans.trends import duckdb_sql as trends_sql
 from blotter.plans.trends.methods import approx_similar_methods
 from blotter.sources.data_folder import DataFolder
 from tests.support import sql_rows
@@ -28,10 +30,7 @@ def test_distinct_locations_are_within_five_percent(spark, any_dir):
 
 
 def test_distance_quantiles_are_within_half_a_percent_of_their_rank(spark, any_dir):
-    statement = f"""WITH {sql.DISTANCES} SELECT fid, list(km ORDER BY km)
-        FROM crimes JOIN own_stations USING (area_key) JOIN geodesics USING (lat, lon, y, x)
-        WHERE is_located GROUP BY fid"""
-    exact = dict(sql_rows(any_dir, statement))
+    exact = dict(sql_rows(any_dir, stations_sql.SORTED_DISTANCES_PER_STATION))
     rows = approx_distance_quantiles(spark, any_dir).collect()
     assert {row.fid: row.incidents_total for row in rows} == {fid: len(kms) for fid, kms in exact.items()}
     for fid, total, *estimates in rows:
@@ -48,25 +47,15 @@ def test_frequent_addresses_among_more_than_a_sketch_can_hold(spark):
     assert estimated == pytest.approx({"BUSY ST": 200_000, "JUST ENOUGH": 601}, abs=300)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-def test_similar_methods_are_those_of_comparing_all_pairs(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    reports = defaultdict(set)
-    for dr_no, codes in sql_rows(data_dir, f"WITH {sql.CRIMES} SELECT dr_no, mocodes FROM crimes WHERE mocodes != ''"):
-        reports[" ".join(sorted(set(codes.split())))].add(dr_no)
-    sets = {codes: set(codes.split()) for codes in sorted(reports) if codes}
-    expected = {
-        (one, other, similarity, len(reports[one]), len(reports[other]))
-        for one, other in itertools.combinations(sets, 2)
-        if (similarity := len(sets[one] & sets[other]) / len(sets[one] | sets[other])) >= 0.75
-    }
-    found = [tuple(row) for row in approx_similar_methods(spark, data_dir).collect()]
+def test_similar_methods_are_those_of_comparing_all_pairs(spark, any_dir):
+    expected = set(sql_rows(any_dir, trends_sql.SIMILAR_METHOD_SETS))
+    found = [tuple(row) for row in approx_similar_methods(spark, any_dir).collect()]
     assert set(found) <= expected
     assert len(found) == len(set(found)) >= 0.99 * len(expected)
 
 
 def test_the_audit_sample_is_a_twentieth_of_every_area(spark, any_dir):
-    population = dict(sql_rows(any_dir, f"WITH {sql.CRIMES} SELECT area_key, list(DISTINCT dr_no) FROM crimes GROUP BY 1"))
+    population = dict(sql_rows(any_dir, quality_sql.REPORT_NUMBERS_PER_AREA))
     drawn = defaultdict(list)
     for area, dr_no, stratum_size in stratified_area_sample(spark, any_dir).collect():
         assert dr_no in population[area] and dr_no not in drawn[area]
@@ -77,9 +66,8 @@ def test_the_audit_sample_is_a_twentieth_of_every_area(spark, any_dir):
 
 
 def test_no_point_around_an_area_median_is_better(spark, any_dir):
-    statement = f"""WITH {sql.CRIMES} SELECT area_key, list([lat, lon]) FROM crimes
-        WHERE is_firearm AND {sql.IN_CITY} AND area_key IS NOT NULL GROUP BY 1"""
-    crimes = {area: np.array(points) * KM_PER_DEGREE for area, points in sql_rows(any_dir, statement)}
+    in_degrees = sql_rows(any_dir, stations_sql.FIREARM_POINTS_PER_AREA)
+    crimes = {area: np.array(points) * KM_PER_DEGREE for area, points in in_degrees}
     moves = [km * np.array([math.cos(turn), math.sin(turn)]) for km in (1e-4, 0.01, 1) for turn in range(25)]
     medians = area_geometric_medians(spark, any_dir).collect()
     assert {row.area: row.incidents_total for row in medians} == {area: len(points) for area, points in crimes.items()}
@@ -90,10 +78,9 @@ def test_no_point_around_an_area_median_is_better(spark, any_dir):
 
 
 def test_every_district_gets_one_station_and_divisions_do_not_cross(spark, any_dir):
-    statement = f"""WITH {sql.CRIMES} SELECT rpt_dist_no, count(*) FROM crimes
-        WHERE {sql.IN_CITY} AND rpt_dist_no IS NOT NULL GROUP BY 1"""
+    workloads = sql_rows(any_dir, stations_sql.DISTRICT_WORKLOADS)
     plan = rebalance_division_boundaries(spark, any_dir).collect()
-    assert sorted((row.rpt_dist_no, row.workload) for row in plan) == sorted(sql_rows(any_dir, statement))
+    assert sorted((row.rpt_dist_no, row.workload) for row in plan) == sorted(workloads)
     stations = {row.fid: row for row in DataFolder(spark, any_dir).stations().collect()}
 
     def km(district, fid):

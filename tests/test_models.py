@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import sql_parts as sql
+from blotter.plans.models import duckdb_sql as models_sql
 from blotter.plans.models.areas import predict_area_from_location
 from blotter.plans.models.districts import cluster_district_profiles, cluster_districts
 from blotter.plans.models.forecast import forecast_counts, forecast_monthly_counts
@@ -26,26 +26,23 @@ from blotter.sources.data_folder import DataFolder
 from tests.support import assert_rows, crime, frame, sql_rows
 
 
-def area_under_roc(labelled_scores):
-    labels, scores = map(np.array, zip(*labelled_scores))
+def area_under_roc(scored_reports):
+    _, labels, scores = map(np.array, zip(*scored_reports))
     hits, misses = scores[labels, None], scores[None, ~labels]
     return (hits > misses).mean() + (hits == misses).mean() / 2
 
 
 @pytest.mark.parametrize(
-    "job, outcome, label, giveaway",
+    "job, outcome, by_type, giveaway",
     [
-        (predict_firearm_use, FIREARM_USE, sql.IS_FIREARM, "weapon_used_cd"),
-        (predict_case_clearance, CLEARANCE, sql.IS_CLEARED, "status_cd"),
+        (predict_firearm_use, FIREARM_USE, models_sql.FIREARM_USE_BY_CRIME_TYPE, "weapon_used_cd"),
+        (predict_case_clearance, CLEARANCE, models_sql.CLEARANCE_BY_CRIME_TYPE, "status_cd"),
     ],
     ids=["firearm", "clearance"],
 )
-def test_an_outcome_model_beats_the_crime_type_alone(spark, sample_dir, tmp_path, job, outcome, label, giveaway):
-    by_type = f"""WITH past AS (SELECT crm_cd, {label}::int AS hit FROM crimes_past ANTI JOIN crimes_recent USING (dr_no))
-        SELECT {label}, coalesce((SELECT avg(hit) FROM past WHERE crm_cd = r.crm_cd), (SELECT avg(hit) FROM past))
-        FROM crimes_recent r"""
+def test_an_outcome_model_beats_the_crime_type_alone(spark, sample_dir, tmp_path, job, outcome, by_type, giveaway):
     scored = job(spark, sample_dir, str(tmp_path))
-    model, baseline = area_under_roc(scored.drop("dr_no").collect()), area_under_roc(sql_rows(sample_dir, by_type))
+    model, baseline = area_under_roc(scored.collect()), area_under_roc(sql_rows(sample_dir, by_type))
     assert model > baseline
     assert read_quality(spark, str(tmp_path)).first()[1:] == pytest.approx((model, baseline), abs=1e-3)
 
@@ -59,13 +56,13 @@ def test_an_outcome_model_beats_the_crime_type_alone(spark, sample_dir, tmp_path
 def test_every_report_gets_a_probability(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scored = predict_case_clearance(spark, data_dir).collect()
-    assert_rows([row[:2] for row in scored], sql_rows(data_dir, f"SELECT dr_no, {sql.IS_CLEARED} FROM crimes_recent"))
+    expected = sql_rows(data_dir, models_sql.CLEARANCE_BY_CRIME_TYPE)
+    assert_rows([row[:2] for row in scored], [row[:2] for row in expected])
     assert all(0 <= row.probability <= 1 for row in scored)
 
 
 def test_predicted_areas_are_as_good_as_the_nearest_mean(spark, any_dir, tmp_path):
-    statement = f"WITH {sql.CRIMES} SELECT source, lat, lon, area_key FROM crimes WHERE {sql.IN_CITY}"
-    crimes = pd.DataFrame(sql_rows(any_dir, statement), columns=["source", "lat", "lon", "area"])
+    crimes = pd.DataFrame(sql_rows(any_dir, models_sql.FILED_AREAS), columns=["source", "lat", "lon", "area"])
     means = crimes[crimes.source == "crimes_past"].groupby("area")[["lat", "lon"]].mean()
     filed = {point: rows.area for point, rows in crimes[crimes.source == "crimes_recent"].groupby(["lat", "lon"])}
     predictions = predict_area_from_location(spark, any_dir, str(tmp_path)).collect()
@@ -81,9 +78,7 @@ def test_predicted_areas_are_as_good_as_the_nearest_mean(spark, any_dir, tmp_pat
 
 
 def test_the_forecast_is_as_good_as_repeating_last_year(spark, any_dir, tmp_path):
-    statement = f"""WITH {sql.CRIMES} SELECT area_key, year, month, count(*) FROM crimes
-        WHERE day IS NOT NULL AND area_key IS NOT NULL GROUP BY ALL"""
-    counts = {row[:3]: row[3] for row in sql_rows(any_dir, statement)}
+    counts = {row[:3]: row[3] for row in sql_rows(any_dir, models_sql.MONTHLY_AREA_COUNTS)}
     months = {(area, month) for area, year, _ in counts if year < 2024 for month in range(1, 13)}
     rows = forecast_monthly_counts(spark, any_dir, str(tmp_path)).collect()
     assert_rows([row[:3] for row in rows], [(*key, counts.get((key[0], 2024, key[1]), 0)) for key in months])
@@ -112,8 +107,8 @@ def test_expected_totals_come_closer_to_the_final_count_than_the_reported(spark,
 
 
 def test_every_district_is_in_the_cluster_of_the_nearest_mean(spark, any_dir):
-    crimes = pd.DataFrame(sql_rows(any_dir, f"WITH {sql.CRIMES} SELECT rpt_dist_no, crm_cd FROM crimes"), columns=[0, 1])
-    counts = pd.crosstab(crimes[0], crimes[1])
+    crimes = pd.DataFrame(sql_rows(any_dir, models_sql.DISTRICTS_AND_CRIME_TYPES), columns=["district", "crime_type"])
+    counts = pd.crosstab(crimes.district, crimes.crime_type)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     rows = cluster_district_profiles(spark, any_dir).collect()
     assert {row.rpt_dist_no: row.crime_total for row in rows} == counts.sum(axis=1).to_dict()
@@ -134,7 +129,7 @@ def test_fewer_profiles_than_clusters(spark):
 
 def test_every_report_gets_an_unusualness_score(spark, any_dir):
     scored = unusual_incident_scores(spark, any_dir).collect()
-    assert_rows([row[:1] for row in scored], sql_rows(any_dir, f"WITH {sql.CRIMES} SELECT dr_no FROM crimes"))
+    assert_rows([row[:1] for row in scored], DataFolder(spark, any_dir).crimes().select("dr_no").collect())
     assert all(0 <= row.score < np.inf for row in scored)
 
 

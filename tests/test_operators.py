@@ -15,8 +15,12 @@ from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import top_per_group
 from blotter.operators.sampling import stratified_sample
+from blotter.operators.sequences import runs
 from blotter.operators.similarity import similar_sets
-from tests.support import assert_rows, connected_groups, groups_of, plan_of
+from blotter.operators.split_records import LEADING_LINES, join_split_records
+from blotter.plans.ingest.records import multiline_records
+from blotter.sources import schemas
+from tests.support import assert_rows, connected_groups, frame, groups_of, lines_of, plan_of
 
 
 def skewed(spark, size):
@@ -106,6 +110,30 @@ def test_similar_sets_of_all_sizes(spark, threshold):
     assert_rows(found.select("one.words", "other.words", "similarity"), expected)
 
 
+def test_runs_of_a_key_that_spans_all_slices(spark, as_if_large):
+    values = ["a"] * 3 + [None] * 700 + ["a", "b"] * 50 + ["c"] * 300
+    rows = local_frame(spark, enumerate(values), "id int, value string").selectExpr("*", "1 AS key", "id div 7 AS time")
+    found = runs(rows, "key", "time", "id", "value").orderBy("version").collect()
+    assert [(row.value, row.n_rows) for row in found] == [(v, len(list(run))) for v, run in itertools.groupby(values)]
+    assert [row.version for row in found] == list(range(1, len(found) + 1))
+    assert [row.valid_to for row in found] == [*(row.valid_from for row in found[1:]), None]
+
+
+def test_a_stray_quote_does_not_gather_its_file_but_a_long_field_stays_whole(spark):
+    # Both files are made up: one is corrupted by a lone quote, the other has a note of very many lines.
+    note = ['1,"begins', *["goes, on"] * 300, 'ends"']
+    files = {"stray.csv": ['1,5" nail', *["2,x"] * 5000], "note.csv": [*note, "2,x"]}
+    records = join_split_records(frame(spark, lines_of(files), schemas.LINES), n_fields=2)
+    leading = "\n".join(files["stray.csv"][:LEADING_LINES])
+    assert_rows(records.select("n_lines", "line_text"), [(5001, leading), (302, "\n".join(note)), (1, "2,x")])
+
+
+def test_a_header_may_itself_be_split(spark):
+    header = ['"DR', 'NO",REST']
+    lines = frame(spark, lines_of({"crimes.csv": [*header, "1,x", *header, "2,y"]}), schemas.LINES)
+    assert_rows(multiline_records(lines).select("first_line_id", "dr_no"), [(3, "1"), (6, "2")])
+
+
 def test_a_stratified_sample_is_exact_in_size_even_and_repeatable(spark):
     members = spark.range(60_003).selectExpr("CASE WHEN id < 3 THEN 2 WHEN id % 3 > 0 THEN 1 END AS stratum", "id")
     drawn = stratified_sample(members, "stratum", 0.05, seed=1).collect()
