@@ -12,12 +12,14 @@ from blotter.catalogue import JOBS, TOPICS
 from blotter.functions.crime_fields import ZeroRule
 from blotter.functions.temporal import TimeEncoding
 from blotter.operators.geodesic import Unit
+from blotter.operators.unions import stack
 from blotter.plans.ingest import conversion, validation
 from blotter.plans.reports import all_reports, divisions, months, shape, street
+from blotter.scratch import scratch_folder
 from blotter.sources import schemas
+from blotter.sources.data_folder import TABLE_SCHEMAS
 from blotter.sources.delivery import Delivery
-from blotter.sources.readers import FileFormat, read_crime_files, read_source, stack
-from blotter.sources.scratch import scratch_folder
+from blotter.sources.readers import FileFormat, read_crime_files, read_source, require_columns
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -43,6 +45,15 @@ def _convert(spark: SparkSession, args: Namespace) -> DataFrame:
     return conversion.convert(Delivery.of_files(spark, args.files), args.output, args.if_exists)
 
 
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring files into the layout of a data folder's table, to be saved there."""
+    schema = TABLE_SCHEMAS[args.table]
+    if schema == schemas.LINES:
+        return Delivery.of_files(spark, args.files, numbered=True).lines
+    sources = {path: read_source(spark, path, schema, args.format, args.multi_line) for path in args.files}
+    return stack(require_columns(rows, schema.names, path) for path, rows in sources.items())
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the lines of CSV crime files by verdict, and quarantine the unusable ones."""
     delivery = Delivery.of_files(spark, args.files, numbered=True)
@@ -66,9 +77,21 @@ def _street(spark: SparkSession, args: Namespace) -> DataFrame:
     return street.street_day_parts(_crimes(spark, args), args.time_encoding, args.unknown_time)
 
 
+def _street_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The street report from raw CSV lines, taking fields by position whatever the headers say."""
+    return street.street_day_parts_from_lines(Delivery.of_files(spark, args.files).records())
+
+
 def _divisions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Firearm crimes and their mean distance from the station, by division."""
-    return divisions.division_report(_crime_files(spark, args), _stations(spark, args), args.unit, args.zero_rule)
+    crime_files, stations = _crime_files(spark, args), _stations(spark, args)
+    return divisions.division_report(crime_files, stations, args.unit, args.zero_rule, args.check_unique)
+
+
+def _divisions_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The division report from raw CSV lines, keeping the crimes whose area has no station."""
+    crimes, stations = Delivery.of_files(spark, args.files), Delivery.of_files(spark, [args.stations], numbered=True)
+    return divisions.division_report_from_lines(crimes.records(), stations.records(), args.unit)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,35 +146,36 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    convert = add("convert", _convert)
-    convert.add_argument("files", nargs="+", metavar="CSV")
+    convert = add("convert", _convert, _csv_files_argument)
     convert.add_argument("--output", required=True, help="folder that gets one dataset per file")
     convert.add_argument(
         "--if-exists", choices=get_args(conversion.IfExists), default="error", help="'skip' resumes a stopped run"
     )
 
-    validate = add("validate", _validate)
-    validate.add_argument("files", nargs="+", metavar="CSV")
-    validate.add_argument("--output", help="folder that gets the quarantine")
-
-    add("shape", _shape, _crime_file_options, _zero_rule_option)
+    add("load", _load, _file_options).add_argument("--table", required=True, choices=TABLE_SCHEMAS)
+    add("validate", _validate, _csv_files_argument).add_argument("--output", help="folder that gets the quarantine")
+    add("shape", _shape, _file_options, _zero_rule_option)
 
-    busiest = add("months", _months, _crime_file_options)
+    busiest = add("months", _months, _file_options)
     busiest.add_argument("--top", type=int, default=3)
     busiest.add_argument("--ties", action="store_true", help="tied months share a rank and all stay")
 
-    day_parts = add("street", _street, _crime_file_options)
+    day_parts = add("street", _street, _file_options)
     day_parts.add_argument("--time-encoding", choices=get_args(TimeEncoding), default="hhmm")
     day_parts.add_argument("--unknown-time", metavar="LABEL", help="where unreadable times count")
+    add("street-lines", _street_lines, _csv_files_argument)
 
-    distances = add("divisions", _divisions, _crime_file_options, _station_option, _zero_rule_option)
+    distances = add("divisions", _divisions, _file_options, _station_option, _zero_rule_option)
     distances.add_argument("--unit", choices=get_args(Unit), default="km")
+    distances.add_argument("--check-unique", action="store_true", help="fail if a precinct has several stations")
+    raw_distances = add("divisions-lines", _divisions_lines, _csv_files_argument, _station_option)
+    raw_distances.add_argument("--unit", choices=get_args(Unit), default="mi")
 
-    reports = add("reports", _reports, _crime_file_options, _station_option)
+    reports = add("reports", _reports, _file_options, _station_option)
     reports.add_argument("--output", required=True, help="folder that gets one table per report")
     reports.add_argument("--redo", action="store_true", help="also replace the reports that are finished")
 
-    add("sql", _sql, _crime_file_options).add_argument("--query", required=True)
+    add("sql", _sql, _file_options).add_argument("--query", required=True)
 
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -160,8 +184,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _crime_file_options(parser: ArgumentParser) -> None:
-    parser.add_argument("files", nargs="+", metavar="CRIME_FILE", help="CSV file, Parquet file or converted dataset")
+def _csv_files_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("files", nargs="+", metavar="CSV", help="CSV file with a header, or a folder of such")
+
+
+def _file_options(parser: ArgumentParser) -> None:
+    parser.add_argument("files", nargs="+", metavar="FILE", help="CSV file, Parquet file or converted dataset")
     parser.add_argument("--format", choices=get_args(FileFormat), help="of all inputs, if their names do not tell")
     parser.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
 

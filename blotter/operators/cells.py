@@ -61,6 +61,8 @@ def with_cells_near(rows: DataFrame, box: Box, reach: float, side: float) -> Dat
 
 def least_distance(one: Box, other: Box) -> Column:
     """The distance between the closest points of two boxes."""
+    if one.low == one.high and other.low == other.high:
+        return F.expr(length(f"{a} - {c}" for a, _, c, _ in _corners(one, other)))
     return F.expr(length(f"greatest({a} - {d}, {c} - {b}, 0D)" for a, b, c, d in _corners(one, other)))
 
 

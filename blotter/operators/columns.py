@@ -9,11 +9,11 @@ FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, but a later filter tests the values instead of working them out again.
+    """Like `withColumns`, but later steps use the values instead of working them out again.
 
-    Spark moves a filter ahead of a projection by copying the projected expressions into it, which
-    repeats a parse for every mention. It leaves the output of a generator alone. Filters on the other
-    columns still reach the scan.
+    Spark copies a projected expression into the filters and lambdas that follow, which repeats it for
+    every mention and every array element. It leaves the output of a generator alone. Filters on the
+    other columns still reach the scan.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     replaced = [rows[name] for name in columns if name in rows.columns]

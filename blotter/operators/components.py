@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.sources.scratch import Staged, stage
+from blotter.scratch import Staged, stage
 
 EDGES_PER_TASK = 500_000
 

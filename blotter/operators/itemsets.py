@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.sources.readers import stack
-from blotter.sources.scratch import stage
+from blotter.operators.unions import stack
+from blotter.scratch import stage
 
 
 def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFrame:

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.sources.scratch import Staged, checkpoint, stage
+from blotter.scratch import Staged, checkpoint, stage
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
 BROADCAST_SETTING = "spark.blotter.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _KEY_SAMPLE = 0.01
 _STREAM_SHARDS = 32
@@ -59,9 +59,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: Joi
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(keys: DataFrame) -> DataFrame:
     """Keys with more than one shuffle partition's share of the rows: fewer than there are partitions."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(keys.sparkSession)
     counts = stage(keys.sample(_KEY_SAMPLE, seed=0).groupBy("_key").count(), total=F.sum("count"))
     shards = F.ceil(F.col("count") * partitions / (counts.measures["total"] or 1)).cast("int")
     return checkpoint(counts.frame.select("_key", shards.alias("_shards")).where("_shards > 1"))

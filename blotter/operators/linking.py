@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.operators.cells import AXES, BOX, POINT, Box, cell_of, least_distance, length, side_within, with_cells_near
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup_join
-from blotter.sources.scratch import checkpoint, stage
+from blotter.scratch import checkpoint, stage
 
 _CLUMPS_PER_CELL_SIDE = 4
 _OTHER_BOX = Box("other_{}_low", "other_{}_high")

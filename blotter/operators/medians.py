@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
-from blotter.sources.readers import stack
-from blotter.sources.scratch import Staged, stage
+from blotter.operators.unions import stack
+from blotter.scratch import Staged, stage
 
 MAX_PASSES = 200
 

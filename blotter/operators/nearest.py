@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from blotter.functions.geometry import ECCENTRICITY_SQUARED, EQUATOR_RADIUS_KM, arc_of, on_ellipsoid
 from blotter.operators.bounded import rows_if_few
 from blotter.operators.cells import AXES, length
+from blotter.operators.columns import with_columns_once
 from blotter.operators.geodesic import with_geodesic
 from blotter.operators.neighbours import closest_within
 from blotter.operators.ranking import first_per_group
@@ -57,7 +58,7 @@ def nearest_by_geodesic(
     Straight lines through the ellipsoid are cheap and rule out nearly every site. The geodesic is
     computed only for those that remain. Places that were grouped by `key` are not shuffled again.
     """
-    probes = places.withColumns(on_ellipsoid())
+    probes = with_columns_once(places, on_ellipsoid())
     points = sites.withColumns(on_ellipsoid(*site_position))
     listed = _with_chords(probes, points, few_sites)
     if listed is None:

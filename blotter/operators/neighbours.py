@@ -21,8 +21,9 @@ from blotter.operators.cells import (
     least_distance,
     with_cells_near,
 )
-from blotter.operators.joins import lookup_join
-from blotter.sources.scratch import Staged, checkpoint, stage
+from blotter.operators.joins import lookup_join, shuffle_partitions
+from blotter.operators.unions import stack
+from blotter.scratch import Staged, stage
 
 CROWDED_SETTING = "spark.blotter.sitesPerCell"
 DEFAULT_SITES_PER_CELL = 128
@@ -52,18 +53,15 @@ def weight_within(
     allowed = F.lit(True) if where is None else where
 
     levels, points = _index(sites, 2 * reach, [*on, *by], F.sum("weight").alias("weight"))
-    undecided = with_cells_near(probes, POINT, reach, 2 * reach)
+    undecided = _with_first_cells(probes, reach, crowded=bool(levels))
     settled = []
     for boxes in levels:
-        met = checkpoint(lookup_join(undecided, boxes, keys).where(allowed & in_reach))
+        met = lookup_join(undecided, boxes, keys).where(allowed & in_reach)
         settled.append(met.where(inside))
         undecided = met.where(~inside).select(*probes.columns, *by, F.col("inner_cell").alias("cell"))
         keys = ["cell", *on, *by]
-    found = lookup_join(undecided, points, keys).where(allowed & (least_distance(POINT, _SITE) <= reach))
-    found = found.select(*probes.columns, *by, "weight")
-    for part in settled:
-        found = found.unionByName(part.select(found.columns))
-    return found
+    settled.append(lookup_join(undecided, points, keys).where(allowed & (least_distance(POINT, _SITE) <= reach)))
+    return stack(part.select(*probes.columns, *by, "weight") for part in settled)
 
 
 def closest_within(
@@ -79,24 +77,38 @@ def closest_within(
     Keeps every site no farther than `widen(distance of the rank-th closest)`, ties included. Returns
     the probes' columns, the sites' other columns and their straight-line distance `chord`.
     """
+    may_win = F.col("bound").isNull() | (F.col("chord") <= widen(F.col("bound")))
+    to_site = least_distance(POINT, _SITE)
 
-    def contenders(met: DataFrame, box: Box) -> DataFrame:
-        met = met.withColumns({"chord": least_distance(POINT, box), "at_most": greatest_distance(POINT, box)})
+    def contenders(met: DataFrame, at_most: Column) -> DataFrame:
+        """Each row stands for a site between `chord` and `at_most` away, which bounds the rank-th closest."""
         of_probe = Window.partitionBy(*key).orderBy("at_most")
         of_probe = of_probe.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        met = met.where(F.col("chord") <= reach).withColumn("bound", F.nth_value("at_most", rank).over(of_probe))
-        return met.where(F.col("bound").isNull() | (F.col("chord") <= widen(F.col("bound"))))
+        met = met.where(F.col("chord") <= reach).withColumn("at_most", at_most)
+        return met.withColumn("bound", F.nth_value("at_most", rank).over(of_probe)).where(may_win)
 
     levels, points = _index(sites, 2 * reach, [])
-    undecided = with_cells_near(probes, POINT, reach, 2 * reach)
+    undecided = _with_first_cells(probes, reach, crowded=bool(levels))
     for boxes in levels:
-        met = contenders(lookup_join(undecided, boxes, ["cell"]), BOX)
+        met = lookup_join(undecided, boxes, ["cell"]).withColumn("chord", least_distance(POINT, BOX))
+        met = contenders(met, greatest_distance(POINT, BOX))
         undecided = met.select(*probes.columns, F.col("inner_cell").alias("cell"))
-    found = contenders(lookup_join(undecided, points, ["cell"]), _SITE)
+
+    # The closest site of each cell takes no sorting to find, and rules out nearly all the others.
+    closest = lookup_join(undecided, points, ["cell"]).groupBy(undecided.columns).agg(F.min(to_site).alias("chord"))
+    pairs = lookup_join(contenders(closest, F.col("chord")), points, ["cell"]).withColumn("chord", to_site)
+    found = contenders(pairs.where(may_win), F.col("chord"))
     return found.select(*probes.columns, *sites.drop(*AXES).columns, "chord")
 
 
-def _index(sites: DataFrame, side: float, apart: Sequence[str], *sums: Column) -> tuple[list[Staged], DataFrame]:
+def _with_first_cells(probes: DataFrame, reach: float, crowded: bool) -> DataFrame:
+    """Among crowded sites a probe costs far more than its size suggests, so every task gets a share."""
+    if crowded:
+        probes = probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+    return with_cells_near(probes, POINT, reach, 2 * reach)
+
+
+def _index(sites: DataFrame, side: float, apart: Sequence[str], *sums: Column) -> tuple[list[Staged], Staged]:
     """Boxes of ever smaller cells until none is crowded, and the sites keyed by the smallest cells.
 
     A box is keyed by the `cell` of the level above and names its own as `inner_cell`.
@@ -112,4 +124,4 @@ def _index(sites: DataFrame, side: float, apart: Sequence[str], *sums: Column) -
         levels.append(stage(boxes, fullest=F.max("n_sites")))
         crowded = levels[-1].measures["fullest"] > limit
     points = sites.withColumn("cell", cell_of(side))
-    return levels, points.withColumnsRenamed({axis: _SITE.low.format(axis) for axis in AXES})
+    return levels, stage(points.withColumnsRenamed({axis: _SITE.low.format(axis) for axis in AXES}))

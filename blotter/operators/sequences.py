@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.sources.scratch import checkpoint
+from blotter.scratch import checkpoint
 
 
 def runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:

@@ -12,7 +12,7 @@ from blotter.functions.csv_fields import csv_fields, has_open_quote
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import top_per_group
 from blotter.operators.sequences import sliced
-from blotter.sources.scratch import checkpoint, stage
+from blotter.scratch import checkpoint, stage
 
 LEADING_LINES = 100
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import is_withdrawal
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
+from blotter.scratch import scratch_folder
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import scratch_folder
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import is_withdrawal, occurred_day
 from blotter.operators.joins import lookup_join
 from blotter.plans.changes.merge import latest_changes
+from blotter.scratch import scratch_folder, stage
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import scratch_folder, stage
 
 BACKLOG_DAYS_PER_BATCH = 31
 

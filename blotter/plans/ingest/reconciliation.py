@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.unions import stack
 from blotter.plans.ingest.conversion import Dataset, IfExists, plan_datasets, write_datasets
 from blotter.plans.ingest.records import parse_crime_lines
 from blotter.plans.reports.months import monthly_totals
+from blotter.scratch import scratch_folder
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.delivery import Delivery
-from blotter.sources.readers import stack
-from blotter.sources.scratch import scratch_folder
 
 _DATE_POSITION = schemas.CRIMES.names.index("date_occ")
 

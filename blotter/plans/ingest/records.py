@@ -19,25 +19,22 @@ log = logging.getLogger(__name__)
 
 
 def with_fields(lines: DataFrame, schema: StructType, *wanted: str) -> DataFrame:
-    """Add the `wanted` fields of line_text, each from the position at which `schema` declares it."""
-    return with_columns_once(lines, {name: csv_field("line_text", schema.names.index(name)) for name in wanted})
-
-
-def parse_lines(lines: DataFrame, schema: StructType, *wanted: str) -> DataFrame:
-    """Replace line_text by the fields that `schema` declares at their positions, all or the `wanted` ones.
+    """Add the `wanted` fields of line_text, or all, each from the position at which `schema` declares it.
 
     Values lose their quoting and nothing else. Empty and missing fields are null and surplus ones are
     ignored, so no line makes a job fail.
     """
-    if wanted:
-        return with_fields(lines, schema, *wanted).drop("line_text")
-    fields = {name: field_at("line_text", index) for index, name in enumerate(schema.names)}
-    return lines.withColumn("line_text", csv_fields("line_text")).withColumns(fields).drop("line_text")
+    positions = {name: schema.names.index(name) for name in wanted or schema.names}
+    # Walking up to each field is quicker as long as that passes fewer fields than a line has.
+    if sum(positions.values()) < len(schema):
+        return with_columns_once(lines, {name: csv_field("line_text", index) for name, index in positions.items()})
+    fields = {name: field_at("_fields", index) for name, index in positions.items()}
+    return with_columns_once(lines, {"_fields": csv_fields("line_text")}).withColumns(fields).drop("_fields")
 
 
 def parse_crime_lines(lines: DataFrame, *wanted: str) -> DataFrame:
-    """`parse_lines` for the lines of a crime file."""
-    return parse_lines(lines, schemas.CRIMES, *wanted)
+    """Replace the line_text of a crime file by its `wanted` fields, or by all."""
+    return with_fields(lines, schemas.CRIMES, *wanted).drop("line_text")
 
 
 def unexpected_headings(delivery: Delivery) -> DataFrame:

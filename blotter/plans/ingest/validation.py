@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.csv_fields import csv_fields, field_at, has_open_quote
 from blotter.functions.text import is_blank, is_plain_decimal, null_if_empty, plain_decimal
+from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.delivery import Delivery
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import checkpoint, scratch_folder
 
 _RETURNED_FIELDS = ("area", "weapon_used_cd", "lat", "lon")
 

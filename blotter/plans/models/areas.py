@@ -14,9 +14,9 @@ from blotter.operators.nearest import nearest_in_space
 from blotter.operators.ranking import first_per_group
 from blotter.plans.incidents import crime_places, mean_per_incident
 from blotter.plans.models.quality import report_quality
+from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import checkpoint, scratch_folder
 
 # From one cell for the whole city down to about 200 metres. The step is not a whole number, so that
 # the levels' edges fall in different places.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import all_rows
 from blotter.operators.joins import lookup_join
+from blotter.scratch import checkpoint, stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint, stage
 
 MAX_CRIME_TYPES = 10_000
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from blotter.plans.incidents import dated_in_area
 from blotter.plans.models.quality import report_quality
+from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint, scratch_folder
 
 HISTORY_YEARS = 5
 

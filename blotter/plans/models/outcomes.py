@@ -23,9 +23,9 @@ from blotter.functions.text import is_blank
 from blotter.operators.bounded import local_frame
 from blotter.operators.joins import lookup_join
 from blotter.plans.models.quality import areas_under_roc, report_quality
+from blotter.scratch import Staged, checkpoint, scratch_folder, stage
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import Staged, scratch_folder, stage
 
 # Before seeing data, a circumstance is expected to shift the log-odds by about this much, and the crime
 # type by this many times more. Little data thus gives a model of crime types, and more adds detail.
@@ -33,6 +33,7 @@ _CIRCUMSTANCE_SPREAD = 0.25
 _CRIME_TYPE_EMPHASIS = 8
 
 _MAX_ITERATIONS = 30
+_EXAMPLES_PER_TASK = 200_000
 _LATE_AFTER_DAYS = 7
 
 
@@ -60,13 +61,12 @@ def learn_and_score(outcome: Outcome, past: DataFrame, recent: DataFrame, output
     unseen = lookup_join(past, recent.select("dr_no").distinct(), ["dr_no"], "anti")
     training = stage(_weighted_examples(outcome, unseen), reports=F.zeroifnull(F.sum("weight")), share=share)
     _save(_fit(training), spark, output)
-    model = load_model(spark, output)
 
-    tested = _with_probability(_weighted_examples(outcome, recent), model)
+    tested = _scored_situations(outcome, recent, load_model(spark, output))
     type_shares = training.frame.groupBy("crm_cd").agg(share.alias("baseline"))
     compared = lookup_join(tested, type_shares, ["crm_cd"], "left").fillna(training.measures["share"] or 0, "baseline")
     report_quality(spark, output, "area_under_roc", *areas_under_roc(compared, "probability", "baseline"))
-    return score(outcome, recent, model)
+    return _looked_up(outcome, recent, tested)
 
 
 def load_model(spark: SparkSession, output: str) -> PipelineModel:
@@ -77,8 +77,7 @@ def load_model(spark: SparkSession, output: str) -> PipelineModel:
 
 def score(outcome: Outcome, crimes: DataFrame, model: PipelineModel) -> DataFrame:
     """Each report's number, its recorded outcome and the `probability` that the model gives it."""
-    scored = _with_probability(_with_terms(outcome, _situations(outcome, crimes)), model)
-    return scored.select("dr_no", (F.col("label") == 1).alias(outcome.name), "probability")
+    return _looked_up(outcome, crimes, _scored_situations(outcome, crimes, model))
 
 
 def predict_firearm_use(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,6 +93,7 @@ def predict_case_clearance(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _situations(outcome: Outcome, crimes: DataFrame) -> DataFrame:
+    """Each report's number and `situation`: its crime type, outcome and circumstances."""
     known = {
         "area": area_number(),
         "time": part_of_day("time_occ"),
@@ -102,36 +102,39 @@ def _situations(outcome: Outcome, crimes: DataFrame) -> DataFrame:
         "reported_late": F.datediff(calendar_day("date_rptd"), occurred_day()) > _LATE_AFTER_DAYS,
         "no_method": F.isnull("mocodes") | is_blank("mocodes"),
     }
-    label = outcome.label().cast("double").alias("label")
-    return crimes.select("dr_no", "crm_cd", label, *(known[name].alias(name) for name in outcome.circumstances))
+    label = outcome.label().cast("int").alias("label")
+    situation = F.struct("crm_cd", label, *(known[name].alias(name) for name in outcome.circumstances))
+    return crimes.select("dr_no", situation.alias("situation"))
 
 
 def _weighted_examples(outcome: Outcome, crimes: DataFrame) -> DataFrame:
-    alike = _situations(outcome, crimes).groupBy("crm_cd", "label", *outcome.circumstances)
-    return _with_terms(outcome, alike.agg(F.count("*").alias("weight")))
+    """Each situation as a bag of terms. Null and malformed values are terms too, and unseen ones weigh nothing."""
 
+    def term(name: str) -> Column:
+        return F.concat_ws(" ", F.lit(name), F.col("situation")[name])
 
-def _with_terms(outcome: Outcome, situations: DataFrame) -> DataFrame:
-    """A situation as a bag of terms. Null and malformed values are terms too, and unseen ones weigh nothing."""
+    terms = F.concat(F.array_repeat(term("crm_cd"), _CRIME_TYPE_EMPHASIS), F.array(*map(term, outcome.circumstances)))
+    counts = _situations(outcome, crimes).groupBy("situation").agg(F.count("*").alias("weight"))
+    return counts.select("*", "situation.crm_cd", "situation.label", terms.alias("terms"))
 
-    def term(name: str) -> Column:
-        return F.concat_ws(" ", F.lit(name), name)
 
-    crime_type = F.array_repeat(term("crm_cd"), _CRIME_TYPE_EMPHASIS)
-    terms = F.concat(crime_type, F.array(*map(term, outcome.circumstances)))
-    return situations.withColumn("terms", terms).drop(*outcome.circumstances)
+def _scored_situations(outcome: Outcome, crimes: DataFrame, model: PipelineModel) -> DataFrame:
+    predicted = model.transform(_weighted_examples(outcome, crimes))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return checkpoint(predicted.select("situation", "crm_cd", "label", "weight", probability))
 
 
-def _with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+def _looked_up(outcome: Outcome, crimes: DataFrame, scored: DataFrame) -> DataFrame:
+    found = lookup_join(_situations(outcome, crimes), scored.select("situation", "probability"), ["situation"])
+    return found.select("dr_no", (F.col("situation.label") == 1).alias(outcome.name), "probability")
 
 
 def _fit(training: Staged) -> PipelineModel:
     # One blank example of either class keeps the model defined when the reports show only one.
     blanks = local_frame(
         training.frame.sparkSession,
-        [(["blank"], label, 1) for label in (0.0, 1.0)],
-        "terms array<string>, label double, weight bigint",
+        [(["blank"], label, 1) for label in (0, 1)],
+        "terms array<string>, label int, weight bigint",
     )
     counting = CountVectorizer(inputCol="terms", outputCol="features")
     regression = LogisticRegression(
@@ -141,7 +144,8 @@ def _fit(training: Staged) -> PipelineModel:
         maxIter=_MAX_ITERATIONS,
         tol=1e-4,
     )
-    return Pipeline(stages=[counting, regression]).fit(training.frame.select(blanks.columns).union(blanks))
+    examples = training.frame.select(blanks.columns).union(blanks).coalesce(training.n_rows // _EXAMPLES_PER_TASK + 1)
+    return Pipeline(stages=[counting, regression]).fit(examples)
 
 
 def _save(model: PipelineModel, spark: SparkSession, output: str) -> None:

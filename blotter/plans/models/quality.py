@@ -34,7 +34,7 @@ def areas_under_roc(scored: DataFrame, *scores: str) -> list[float | None]:
     bins = (
         scored.select("label", "weight", F.posexplode(F.array(*scores)).alias("scorer", "score"))
         .groupBy("scorer", F.floor(F.col("score") * _SCORE_BINS).alias("bin"))
-        .agg(F.expr("sum(weight * label) AS hits"), F.expr("sum(weight * (1 - label)) AS misses"))
+        .agg(F.expr("sum(double(weight) * label) AS hits"), F.expr("sum(double(weight) * (1 - label)) AS misses"))
     )
     outranked = F.sum("misses").over(Window.partitionBy("scorer").orderBy("bin")) - F.col("misses") / 2
     areas = (

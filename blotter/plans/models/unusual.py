@@ -1,13 +1,13 @@
 """Reports whose fields rarely go together, which is how entry errors show."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, is_located
 from blotter.functions.temporal import part_of_day
 from blotter.operators.joins import lookup_join
+from blotter.scratch import stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import stage
 
 # Each facet of a report, and the facet in whose light it is judged.
 JUDGED_GIVEN = {
@@ -32,32 +32,18 @@ def score_unusual(crimes: DataFrame) -> DataFrame:
     surprise over all reports. `score` sums the surprises above the mean, in bits, and `main_reason`
     names the greatest. Missing and malformed values count as values, and are usually rare.
     """
-    cell = F.concat_ws("/", *(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("lat", "lon")))
-    facets = crimes.select(
-        "dr_no",
-        F.col("crm_cd").alias("crime_type"),
-        F.col("weapon_used_cd").alias("weapon"),
-        F.col("premis_desc").alias("premises"),
-        part_of_day("time_occ").alias("time"),
-        F.when(is_located(), cell).alias("place"),
-        area_number().cast("string").alias("area"),
-    )
-    keys = {
-        facet: f"struct('{facet}' AS facet, string({context or 'NULL'}) AS context, {facet} AS value)"
-        for facet, context in JUDGED_GIVEN.items()
-    }
-    surprises = stage(_surprises(facets.selectExpr(f"inline(array({', '.join(keys.values())}))")))
-    for facet, key in keys.items():
-        facets = lookup_join(facets.withColumn("key", F.expr(key)), surprises, ["key"])
-        facets = facets.drop("key").withColumnRenamed("bits", f"{facet}_bits")
+    reports = _facets(crimes)
+    findings = {facet: (number, context or "0L", facet) for number, (facet, context) in enumerate(JUDGED_GIVEN.items())}
+    stacked = ", ".join(str(part) for finding in findings.values() for part in finding)
+    surprises = stage(_surprises(reports.selectExpr(f"stack({len(findings)}, {stacked}) AS (facet, context, value)")))
+    for facet, finding in findings.items():
+        keyed = reports.withColumn("key", F.expr("xxhash64({}, {}, {})".format(*finding)))
+        reports = lookup_join(keyed, surprises, ["key"]).drop("key").withColumnRenamed("bits", f"{facet}_bits")
 
-    reasons = ", ".join(f"struct({facet}_bits AS bits, '{facet}' AS facet)" for facet in keys)
-    return facets.selectExpr(
-        "dr_no",
-        f"{' + '.join(f'greatest({facet}_bits, 0)' for facet in keys)} AS score",
-        f"greatest({reasons}).facet AS main_reason",
-        *(f"{facet}_bits" for facet in keys),
-    )
+    bits = {facet: F.col(f"{facet}_bits") for facet in JUDGED_GIVEN}
+    greatest = F.greatest(*(F.struct(bits[facet].alias("bits"), F.lit(facet).alias("facet")) for facet in bits))
+    score = sum(F.greatest(surprise, F.lit(0.0)) for surprise in bits.values())
+    return reports.select("dr_no", score.alias("score"), greatest["facet"].alias("main_reason"), *bits.values())
 
 
 def unusual_incident_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +51,29 @@ def unusual_incident_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_unusual(DataFolder(spark, data_dir).crimes())
 
 
+def _facets(crimes: DataFrame) -> DataFrame:
+    """Each report's facets as hashes, which are quicker to count and look up than text, and never null."""
+    cell = F.struct(*(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("lat", "lon")))
+    values = {
+        "crime_type": F.col("crm_cd"),
+        "weapon": F.col("weapon_used_cd"),
+        "premises": F.col("premis_desc"),
+        "time": part_of_day("time_occ"),
+        "place": F.when(is_located(), cell),
+        "area": area_number(),
+    }
+    return crimes.select("dr_no", *(F.xxhash64(value).alias(facet) for facet, value in values.items()))
+
+
 def _surprises(occurrences: DataFrame) -> DataFrame:
     """Bits above its facet's mean for every (facet, context, value); the windows run over these counts."""
 
-    def total(*by: str):
+    def total(*by: str) -> Column:
         return F.sum("count").over(Window.partitionBy("facet", *by))
 
     overall = total("value") / total()
     chance = (F.col("count") + _BORROWED_REPORTS * overall) / (total("context") + _BORROWED_REPORTS)
     mean_bits = F.sum(F.col("count") * F.col("bits")).over(Window.partitionBy("facet")) / total()
-    return (
-        occurrences.groupBy("facet", "context", "value")
-        .count()
-        .withColumn("bits", -F.log2(chance))
-        .select(F.struct("facet", "context", "value").alias("key"), F.round(F.col("bits") - mean_bits, 6).alias("bits"))
-    )
+    key = F.xxhash64("facet", "context", "value").alias("key")
+    counts = occurrences.groupBy("facet", "context", "value").count().withColumn("bits", -F.log2(chance))
+    return counts.select(key, F.round(F.col("bits") - mean_bits, 6).alias("bits"))

@@ -10,8 +10,8 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.linking import with_linked_group
 from blotter.operators.neighbours import weight_within
 from blotter.plans.incidents import crime_places
+from blotter.scratch import checkpoint
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint
 
 _PLACE = ["lat", "lon", "n_incidents"]
 

@@ -9,8 +9,8 @@ from blotter.operators.columns import with_columns_once
 from blotter.operators.lattice import with_nodes_within
 from blotter.operators.ranking import top_per_group
 from blotter.plans.incidents import crime_places, crime_total, dated, dated_in_area
+from blotter.scratch import stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import stage
 
 CELLS_PER_DEGREE = 200
 

@@ -12,8 +12,8 @@ from blotter.functions.text import cast_if_matches, matches
 from blotter.operators.joins import lookup_join
 from blotter.operators.neighbours import closest_within
 from blotter.plans.incidents import crime_places, crime_total, dated
+from blotter.scratch import checkpoint
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint
 
 # Geocoded points this much farther than the nearest one still tie with it.
 TIE_KM = 1e-6

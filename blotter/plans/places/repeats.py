@@ -11,8 +11,8 @@ from blotter.operators.linking import with_linked_group
 from blotter.operators.neighbours import weight_within
 from blotter.operators.sequences import with_session_start
 from blotter.plans.incidents import crime_places, dated
+from blotter.scratch import checkpoint
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint
 
 _PLACE = ("lat", "lon")
 _EVENT = ("lat", "lon", "day")

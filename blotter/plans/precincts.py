@@ -18,10 +18,12 @@ def station_sites(stations: DataFrame) -> DataFrame:
     return sites.toDF("fid", "division", "area", *STATION_POSITION)
 
 
-def with_area_stations(crimes: DataFrame, stations: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Pair each report with every station of its area."""
+def with_area_stations(
+    crimes: DataFrame, stations: DataFrame, keep_unmatched: bool = False, check_unique: bool = False
+) -> DataFrame:
+    """Pair each report with every station of its area. `check_unique` refuses an area that has several."""
     how = "left" if keep_unmatched else "inner"
-    return lookup_join(crimes.withColumn("area", area_number()), station_sites(stations), ["area"], how)
+    return lookup_join(crimes.withColumn("area", area_number()), station_sites(stations), ["area"], how, check_unique)
 
 
 def with_own_station(crimes: DataFrame, stations: DataFrame) -> DataFrame:

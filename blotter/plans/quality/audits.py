@@ -9,9 +9,9 @@ from blotter.functions.crime_fields import area_number, off_null_island
 from blotter.functions.text import code_number, is_blank
 from blotter.operators.bounded import local_frame
 from blotter.operators.sampling import stratified_sample
+from blotter.operators.unions import stack, stack_by_source
+from blotter.scratch import checkpoint
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.readers import stack, stack_by_source
-from blotter.sources.scratch import checkpoint
 
 
 def audit_coordinates(crime_files: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,9 +10,9 @@ from blotter.operators.columns import FINGERPRINT, with_fingerprint
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
 from blotter.plans.incidents import crime_places
+from blotter.scratch import scratch_folder, stage
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import scratch_folder, stage
 
 
 def clean_crimes(crimes: DataFrame, output: str) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import off_null_island
 from blotter.operators.concurrency import in_parallel
+from blotter.operators.unions import stack
 from blotter.plans.reports.divisions import firearm_station_pairs
 from blotter.plans.reports.months import monthly_totals, rank_months
 from blotter.plans.reports.street import street_totals
+from blotter.scratch import scratch_folder
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.readers import read_crime_files, read_source, require_columns, stack
-from blotter.sources.scratch import scratch_folder
+from blotter.sources.readers import read_crime_files, read_source, require_columns
 
 CRIME_COLUMNS = ("date_occ", "time_occ", "area", "premis_desc", "weapon_used_cd", "lat", "lon")
 STATION_COLUMNS = ("fid", "division", "prec", "x", "y")

@@ -11,44 +11,50 @@ from blotter.functions.text import any_decimal, code_number
 from blotter.operators.columns import with_columns_once
 from blotter.operators.geodesic import Unit
 from blotter.operators.ranking import first_per_group
+from blotter.operators.unions import stack
 from blotter.plans.ingest.records import with_fields
 from blotter.plans.precincts import with_area_stations, with_station_distance
 from blotter.plans.reports.shape import shape_report
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.readers import stack
 
 STATION_FILE = "police_stations.v2.csv"
 
 log = logging.getLogger(__name__)
 
 
-def firearm_station_pairs(crimes: DataFrame, stations: DataFrame) -> DataFrame:
+def firearm_station_pairs(crimes: DataFrame, stations: DataFrame, check_unique: bool = False) -> DataFrame:
     """Each firearm crime once for every station of its area that has a division name."""
     firearm = crimes.where(is_firearm()).select("area", "lat", "lon")
-    return with_area_stations(firearm, stations.where(F.col("division").isNotNull()))
+    return with_area_stations(firearm, stations.where(F.col("division").isNotNull()), check_unique=check_unique)
 
 
-def division_distances(crimes: DataFrame, stations: DataFrame, unit: Unit = "km") -> DataFrame:
-    """Per division, its firearm crimes and the mean distance of those whose coordinates are on the globe."""
+def division_distances(pairs: DataFrame, unit: Unit = "km") -> DataFrame:
+    """Per division, its paired crimes and the mean distance of those whose coordinates are on the globe."""
     return (
-        with_station_distance(firearm_station_pairs(crimes, stations), "distance", unit)
+        with_station_distance(pairs, "distance", unit)
         .groupBy("division")
         .agg(F.avg("distance").alias("average_distance"), F.count("*").alias("incidents_total"))
     )
 
 
 def division_report(
-    crime_files: Mapping[str, DataFrame], stations: DataFrame, unit: Unit = "km", zero_rule: ZeroRule = "both"
+    crime_files: Mapping[str, DataFrame],
+    stations: DataFrame,
+    unit: Unit = "km",
+    zero_rule: ZeroRule = "both",
+    check_unique: bool = False,
 ) -> DataFrame:
     """Per police division, the number of firearm crimes and their mean distance from its station.
 
-    Crimes whose place is unknown by `zero_rule` are left out. The size of each crime file and of what
-    remains is logged first, as a check on loading.
+    Crimes whose place is unknown by `zero_rule` are left out, as are those whose area has no station.
+    Where it has several, a crime counts for each, unless `check_unique` makes that an error. The size of
+    each crime file and of their filtered union is logged first, as a check on loading.
     """
     for shape in shape_report(crime_files, zero_rule).collect():
         log.info("%s: %d rows, %d columns", *shape)
-    return division_distances(stack(crime_files.values()).where(off_null_island(zero_rule)), stations, unit)
+    crimes = stack(crime_files.values()).where(off_null_island(zero_rule))
+    return division_distances(firearm_station_pairs(crimes, stations, check_unique), unit)
 
 
 def division_report_from_lines(crime_records: DataFrame, station_records: DataFrame, unit: Unit = "mi") -> DataFrame:

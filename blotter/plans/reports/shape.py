@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import ZeroRule, off_null_island
+from blotter.operators.unions import stack_by_source
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.readers import read_crime_files, stack_by_source
+from blotter.sources.readers import read_crime_files
 
 
 def shape_report(crime_files: Mapping[str, DataFrame], zero_rule: ZeroRule = "both") -> DataFrame:

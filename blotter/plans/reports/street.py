@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import is_street
 from blotter.functions.temporal import NIGHT, TimeEncoding, part_of_day
 from blotter.plans.incidents import crime_total
-from blotter.plans.ingest.records import parse_crime_lines
+from blotter.plans.ingest.records import with_fields
+from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 
 
@@ -27,6 +28,12 @@ def street_day_parts(crimes: DataFrame, encoding: TimeEncoding = "hhmm", unknown
     return totals.orderBy(F.desc("crime_total"), "part_of_day")
 
 
+def street_day_parts_from_lines(records: DataFrame) -> DataFrame:
+    """The street report from raw CSV lines. The time is cut out only of those that are on the street."""
+    on_street = with_fields(records, schemas.CRIMES, "premis_desc").where(is_street())
+    return street_day_parts(with_fields(on_street, schemas.CRIMES, "time_occ"))
+
+
 def street_crimes_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street crimes per part of the day by clock time, with unreadable times in a null row."""
     return street_day_parts(DataFolder(spark, data_dir).crimes())
@@ -42,5 +49,4 @@ def street_crimes_by_day_part_literal(spark: SparkSession, data_dir: str) -> Dat
 
 def street_crimes_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street crimes per part of the day, straight from the raw CSV delivery."""
-    records = DataFolder(spark, data_dir).delivery("crime_lines").records()
-    return street_day_parts(parse_crime_lines(records, "time_occ", "premis_desc"))
+    return street_day_parts_from_lines(DataFolder(spark, data_dir).delivery("crime_lines").records())

@@ -22,8 +22,8 @@ from blotter.operators.nearest import nearest_in_space
 from blotter.plans.incidents import mean_per_incident
 from blotter.plans.precincts import STATION_POSITION, station_sites
 from blotter.plans.stations.siting import MAX_STATIONS
+from blotter.scratch import Staged, stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import Staged, stage
 
 _FIRST_STEP_KM = 1.0
 _STEP_GROWTH = 1.25

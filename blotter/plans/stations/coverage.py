@@ -12,8 +12,8 @@ from blotter.operators.lattice import km_to_node, with_nodes_within
 from blotter.operators.neighbours import weight_within
 from blotter.plans.incidents import crime_places
 from blotter.plans.precincts import STATION_POSITION, station_sites
+from blotter.scratch import checkpoint, stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint, stage
 
 SITES_PER_DEGREE = 100
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_firearm, is_located, off_null_island
 from blotter.operators.geodesic import KM_PER_MILE
+from blotter.operators.unions import stack_by_source
 from blotter.plans.precincts import with_area_stations, with_own_station, with_station_distance
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.readers import stack_by_source
 
 DISTANCE_PERCENTILES = (50, 90, 99)
 

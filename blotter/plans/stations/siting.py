@@ -9,8 +9,8 @@ from blotter.operators.bounded import all_rows, local_frame
 from blotter.operators.medians import geometric_medians
 from blotter.operators.nearest import nearest_in_space
 from blotter.plans.incidents import crime_places, mean_per_incident
+from blotter.scratch import checkpoint
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint
 
 MAX_STATIONS = 100_000
 

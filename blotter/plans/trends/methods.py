@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from blotter.functions.text import code_set, is_blank
 from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.similarity import similar_sets
+from blotter.scratch import checkpoint, stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.scratch import checkpoint, stage
 
 
 def frequent_methods(crimes: DataFrame, one_in: int = 500, at_least: int = 5, max_size: int = 4) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# About what a row takes in a hash table beside its values.
+_ROW_OVERHEAD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -36,7 +39,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
         rows.observe(
             observation,
             F.expr("count(*) AS n_rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+            F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {row_bytes}), 0) AS n_bytes"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
     )

@@ -11,9 +11,10 @@ from blotter.functions.text import is_blank
 from blotter.operators.bounded import local_frame, rows_if_few
 from blotter.operators.concurrency import in_parallel
 from blotter.operators.joins import lookup_join
+from blotter.operators.ranking import first_per_group
+from blotter.scratch import Staged, checkpoint, stage
 from blotter.sources.filesystem import literal_path
 from blotter.sources.readers import base_name
-from blotter.sources.scratch import Staged, checkpoint, stage
 
 _FEW_FILES = 1000
 
@@ -46,17 +47,13 @@ class Delivery:
         files = [unquote(uri) for uri in text.inputFiles()]
         if len(set(map(base_name, files))) < len(files):
             raise ValueError("The files of a delivery need different names.")
-        firsts = in_parallel(spark, lambda file: spark.read.text(literal_path(file)).first(), files)
-        headers = [(base_name(file), first.value) for file, first in zip(files, firsts) if first]
         lines = text.select(
             F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_block_start").alias("split"),
         )
-        return cls(
-            (_numbered(lines) if numbered else lines).drop("split"),
-            stage(local_frame(spark, headers, "file_name string, line_text string")),
-        )
+        headers = _peeked_headers(spark, files) if len(files) <= _FEW_FILES else _scanned_headers(lines)
+        return cls((_numbered(lines) if numbered else lines).drop("split"), stage(headers))
 
     def records(self) -> DataFrame:
         """The lines that are neither blank nor a copy of their own file's header."""
@@ -69,6 +66,19 @@ class Delivery:
         return lookup_join(self.lines, flagged, ["file_name", "line_text"], "left").fillna({"is_header": False})
 
 
+def _peeked_headers(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """One small job per file, which reads no more than its first line."""
+    firsts = in_parallel(spark, lambda file: spark.read.text(literal_path(file)).first(), files)
+    headers = [(base_name(file), first.value) for file, first in zip(files, firsts) if first]
+    return local_frame(spark, headers, "file_name string, line_text string")
+
+
+def _scanned_headers(lines: DataFrame) -> DataFrame:
+    """One scan for any number of files."""
+    opening = lines.where("split = 0").withColumn("position", F.monotonically_increasing_id())
+    return first_per_group(opening, ["file_name"], ["position"]).select("file_name", "line_text")
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number each file's lines from 1 without a shuffle: a split's lines are read in order."""
     lines = checkpoint(lines.withColumn("position", F.monotonically_increasing_id()))

@@ -1,13 +1,13 @@
 """Sources given as CSV or Parquet files, brought to their declared column names and types."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.unions import stack
 from blotter.sources import schemas
 from blotter.sources.output_table import OutputTable
 
@@ -53,16 +53,6 @@ def read_source(
     )
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name and never by position."""
-    return reduce(DataFrame.unionByName, tables)
-
-
-def stack_by_source(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Like `stack`, with each table's name in the column `source`."""
-    return stack(rows.withColumn("source", F.lit(name)) for name, rows in tables.items())
-
-
 def require_columns(rows: DataFrame, needed: Sequence[str], source: str) -> DataFrame:
     """Keep the needed columns, or say which of them the source lacks."""
     missing = [name for name in needed if name not in rows.columns]

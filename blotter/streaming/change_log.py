@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.scratch import stage
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import stage
 from blotter.streaming.job import StreamJob
 
 

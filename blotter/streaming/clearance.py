@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_cleared, is_new_report
 from blotter.operators.joins import lookup_join
+from blotter.scratch import scratch_folder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import scratch_folder
 from blotter.streaming.change_log import ChangeLog, FeedJob
 from blotter.streaming.job import stream_tables
 

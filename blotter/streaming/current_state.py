@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import is_withdrawal
 from blotter.operators.ranking import first_per_group
 from blotter.plans.changes.merge import latest_changes
+from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.scratch import checkpoint, scratch_folder
 from blotter.streaming.change_log import ChangeLog, FeedJob
 from blotter.streaming.job import stream_tables
 

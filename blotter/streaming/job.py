@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from blotter.operators.unions import stack
 from blotter.sources.data_folder import TABLE_SCHEMAS, DataFolder
 from blotter.sources.filesystem import Folder, literal_path
-from blotter.sources.readers import stack
 
 BYTES_PER_BATCH = 256 * 1024**3
 

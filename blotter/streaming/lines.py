@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.text import is_blank
 from blotter.plans.ingest.records import parse_crime_lines
+from blotter.scratch import scratch_folder
 from blotter.sources import schemas
-from blotter.sources.scratch import scratch_folder
 from blotter.streaming.job import StreamJob, stream_tables
 
 # A stream has no first line, so headers are known by how they begin.

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.crime_fields import area_number, is_located
-from blotter.plans.reports.divisions import division_distances
+from blotter.plans.reports.divisions import division_distances, firearm_station_pairs
 from blotter.plans.reports.months import monthly_totals, rank_months
 from blotter.plans.reports.street import street_totals
+from blotter.scratch import scratch_folder
 from blotter.sources.data_folder import CRIME_TABLES, DataFolder
 from blotter.sources.output_table import OutputTable
-from blotter.sources.scratch import scratch_folder
 from blotter.streaming.job import StreamJob, stream_tables
 
 
@@ -76,7 +76,7 @@ class RunningDivisionDistances(RunningReport):
         self.stations = stations
 
     def totals(self, crimes: DataFrame) -> DataFrame:
-        return division_distances(crimes.where(is_located()), self.stations)
+        return division_distances(firearm_station_pairs(crimes.where(is_located()), self.stations))
 
 
 def stream_top_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

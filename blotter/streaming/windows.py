@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, is_firearm, is_located, is_new_report
 from blotter.operators.sequences import with_session_start
+from blotter.scratch import scratch_folder
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.scratch import scratch_folder
 from blotter.streaming.change_log import ChangeLog, FeedJob
 from blotter.streaming.job import stream_tables
 

@@ -6,7 +6,7 @@ from blotter.catalogue import JOBS
 from blotter.cli import main
 from blotter.plans.reports import duckdb_sql as reports_sql
 from blotter.sources import schemas
-from tests.support import assert_matches_sql, assert_rows, write_lines
+from tests.support import assert_matches_sql, assert_rows, sql_rows, write_lines
 
 DEGREE_KM = 110.574388558
 
@@ -65,6 +65,32 @@ def test_options_for_the_other_readings(run, crime_files, station_file, caplog):
     assert "filtered: 3 rows, 8 columns" in caplog.messages
 
 
+def test_a_precinct_with_two_stations_can_be_refused(run, tmp_path, crime_files):
+    stations = write_lines(tmp_path / "twice.csv", "X,Y,FID,DIVISION,PREC", "10,0,1,OLD,1", "10,1,2,NEW,01")
+    assert run("divisions", *crime_files, "--stations", stations).count() == 2
+    with pytest.raises(ValueError, match="repeats a key"):
+        run("divisions", *crime_files, "--stations", stations, "--check-unique")
+
+
+def test_reports_from_the_raw_lines_of_real_files(run, awkward_dir, tmp_path):
+    texts = """SELECT file_name, list(line_text ORDER BY line_id)
+        FROM (FROM crime_lines UNION ALL FROM lookup_lines) GROUP BY file_name"""
+    paths = {name: write_lines(tmp_path / name, *lines) for name, lines in sql_rows(awkward_dir, texts)}
+    crimes = paths["old.csv"], paths["new.v2.csv"]
+    assert_matches_sql(run("street-lines", *crimes), awkward_dir, reports_sql.STREET_CRIMES_FROM_LINES)
+    distances = run("divisions-lines", *crimes, "--stations", paths["police_stations.v2.csv"])
+    assert_matches_sql(distances, awkward_dir, reports_sql.DIVISION_FIREARM_DISTANCE_FROM_LINES)
+
+
+def test_loading_gives_the_layout_of_a_data_folder(run, tmp_path):
+    path = write_lines(tmp_path / "points.csv", "Zip Code,LON,LAT", "01234,-118.3,34")
+    assert_rows(run("load", path, "--table", "geocodes"), [(34.0, -118.3, "01234")])
+    lines = [(1, "points.csv", "Zip Code,LON,LAT"), (2, "points.csv", "01234,-118.3,34")]
+    assert_rows(run("load", path, "--table", "lookup_lines"), lines)
+    with pytest.raises(ValueError, match="lacks the columns community"):
+        run("load", path, "--table", "zip_income")
+
+
 def test_all_reports_go_to_folders_of_their_own(run, tmp_path, crime_files, station_file):
     written = run("reports", *crime_files, "--stations", station_file, "--output", tmp_path / "reports")
     assert {row.report for row in written.collect()} == {folder.name for folder in (tmp_path / "reports").iterdir()}

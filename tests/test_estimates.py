@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from blotter.plans.places import duckdb_sql as places_sql
-from blotter.plans.places.hotspots import approx_distinct_locations, frequent_addresses
+from blotter.plans.places.hotspots import approx_distinct_locations, approx_frequent_addresses, frequent_addresses
 from blotter.plans.quality import duckdb_sql as quality_sql
 from blotter.plans.quality.audits import stratified_area_sample
 from blotter.plans.stations import duckdb_sql as stations_sql
@@ -18,7 +18,7 @@ from blotter.plans.stations.siting import area_geometric_medians
 from blotter.plans.trends import duckdb_sql as trends_sql
 from blotter.plans.trends.methods import approx_similar_methods
 from blotter.sources.data_folder import DataFolder
-from tests.support import sql_rows
+from tests.support import assert_matches_sql, sql_rows
 
 KM_PER_DEGREE = np.array([110.9, 92.3])
 
@@ -40,6 +40,10 @@ def test_distance_quantiles_are_within_half_a_percent_of_their_rank(spark, any_d
             assert exact[fid][low - 1] * (1 - 1e-8) <= estimate <= exact[fid][high - 1] * (1 + 1e-8)
 
 
+def test_frequent_addresses_are_exact_while_the_sketch_holds_them_all(spark, any_dir):
+    assert_matches_sql(approx_frequent_addresses(spark, any_dir), any_dir, places_sql.FREQUENT_ADDRESSES)
+
+
 def test_frequent_addresses_among_more_than_a_sketch_can_hold(spark):
     address = """CASE WHEN id % 3 = 0 THEN 'busy  st' WHEN id % 999 = 1 THEN 'Just Enough'
         WHEN id % 2100 = 2 THEN 'TOO RARE' ELSE string(id) END AS address"""

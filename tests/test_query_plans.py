@@ -63,5 +63,6 @@ def test_copies_are_found_without_shuffling_their_text(spark, sample_dir):
     assert keys == [["dr_no"], ["dr_no", "status_cd", "fingerprint_high", "fingerprint_low"]]
 
 
-def test_each_field_of_a_line_is_cut_out_once(spark, sample_dir):
-    assert plan_of(division_firearm_distance_from_lines(spark, sample_dir)).count("regexp_extract(") == 4
+def test_a_line_is_read_once_for_its_weapon_and_once_for_the_rest(spark, sample_dir):
+    plan = plan_of(division_firearm_distance_from_lines(spark, sample_dir))
+    assert re.findall(r"regexp_extract\w*", plan) == ["regexp_extract_all", "regexp_extract"]

@@ -8,11 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from blotter.operators.bounded import local_frame
+from blotter.scratch import scratch_folder
 from blotter.sources.delivery import Delivery
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.output_table import OutputTable
 from blotter.sources.readers import read_crimes
-from blotter.sources.scratch import scratch_folder
 from tests.support import assert_rows, settings, write_lines
 
 
@@ -30,7 +30,9 @@ def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
     assert_rows(read_crimes(spark, path, multi_line=True), [(1, "1 MAIN\nST", 34.5)])
 
 
-def test_each_file_of_a_delivery_loses_only_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [1000, 1])
+def test_each_file_of_a_delivery_loses_only_its_own_header(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr("blotter.sources.delivery._FEW_FILES", few_files)
     first = write_lines(tmp_path / "a b+c.csv", "A,B", "1,2", "A,B", "  ", "C,D")
     second = tmp_path / "packed.csv.gz"
     second.write_bytes(gzip.compress(b"C,D\r\nA,B\r\nC,D\r\n"))
