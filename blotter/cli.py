@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("blotter").getOrCreate()
+    spark = SparkSession.builder.appName("blotter").config("spark.ui.enabled", "false").getOrCreate()
     result = args.command(spark, args)
     if args.save:
         result.write.parquet(args.save)

@@ -15,6 +15,11 @@ DAY_PART_HOURS = {"Morning": (5, 12), "Afternoon": (12, 17), "Evening": (17, 21)
 NIGHT = "Night"
 
 
+def written_date(date: Column | str) -> Column:
+    """The text in the date's position, without the clock time that may follow it."""
+    return F.substring(date, 1, len("MM/dd/yyyy"))
+
+
 def written_year(date: Column | str) -> Column:
     """The number in the year's position, with no calendar check."""
     return signed_integer(F.substring(date, 7, 4))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.temporal import written_month, written_year
+from blotter.functions.temporal import written_date, written_month, written_year
 from blotter.operators.ranking import top_per_group
-from blotter.plans.incidents import crime_total, dated
+from blotter.plans.incidents import dated
 from blotter.plans.ingest.records import parse_crime_lines
 from blotter.sources.data_folder import DataFolder
 
@@ -29,11 +29,13 @@ def monthly_totals(crimes: DataFrame, *by: str, real_dates_only: bool = False) -
     By default both are the numbers written in their positions, and unreadable ones form null groups,
     so every report is counted. `real_dates_only` leaves out what is not a calendar date.
     """
+    # Counting per date first leaves a few thousand dates to parse instead of one per report.
+    dates = crimes.groupBy(*by, written_date("date_occ").alias("date_occ")).count()
     if real_dates_only:
-        crimes = dated(crimes)
+        dates = dated(dates)
     else:
-        crimes = crimes.withColumns({"year": written_year("date_occ"), "month": written_month("date_occ")})
-    return crimes.groupBy(*by, "year", "month").agg(crime_total())
+        dates = dates.withColumns({"year": written_year("date_occ"), "month": written_month("date_occ")})
+    return dates.groupBy(*by, "year", "month").agg(F.sum("count").alias("crime_total"))
 
 
 def rank_months(totals: DataFrame, top: int = 3) -> DataFrame:

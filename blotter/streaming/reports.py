@@ -1,7 +1,7 @@
 """The standing reports kept current while crime reports stream in.
 
 Reports can be years late, so there is no watermark. None is needed: the state is one row per month,
-area or division, however many reports arrive. The counting is the batch reports' own code.
+area or division, however many reports arrive.
 """
 
 from abc import abstractmethod
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.crime_fields import area_number, is_located
+from blotter.plans.incidents import crime_total, dated
 from blotter.plans.reports.divisions import division_distances, firearm_station_pairs
-from blotter.plans.reports.months import monthly_totals, rank_months
+from blotter.plans.reports.months import rank_months
 from blotter.plans.reports.street import street_totals
 from blotter.scratch import scratch_folder
 from blotter.sources.data_folder import CRIME_TABLES, DataFolder
@@ -51,7 +52,7 @@ class RunningTopMonths(RunningReport):
     schema = "year int, month int, crime_total bigint, ranking int"
 
     def totals(self, crimes: DataFrame) -> DataFrame:
-        return monthly_totals(crimes, real_dates_only=True)
+        return dated(crimes).groupBy("year", "month").agg(crime_total())
 
     def finish(self, totals: DataFrame) -> DataFrame:
         return rank_months(totals)

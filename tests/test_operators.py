@@ -18,6 +18,7 @@ from blotter.operators.sampling import stratified_sample
 from blotter.operators.sequences import runs
 from blotter.operators.similarity import similar_sets
 from blotter.operators.split_records import LEADING_LINES, join_split_records
+from blotter.operators.type_inference import FIRST_RECORDS, infer_types
 from blotter.plans.ingest.records import multiline_records
 from blotter.sources import schemas
 from tests.support import assert_rows, connected_groups, frame, groups_of, lines_of, plan_of
@@ -134,6 +135,28 @@ def test_a_header_may_itself_be_split(spark):
     assert_rows(multiline_records(lines).select("first_line_id", "dr_no"), [(3, "1"), (6, "2")])
 
 
+@pytest.mark.parametrize(
+    "last, expected",
+    [
+        ('"7",-1,2,,""', ["int", "bigint", "double", "string", "string"]),
+        ("2147483648,1,2,x,", ["bigint", "bigint", "double", "string", "string"]),
+        ("1,9223372036854775808,2,x,", ["int", "double", "double", "string", "string"]),
+        ("1,1,2.,x,", ["int", "bigint", "string", "string", "string"]),
+        ('"1"x,1,2,x,', ["string", "bigint", "double", "string", "string"]),
+        ("1,1,2,x,5,surplus", ["int", "bigint", "double", "string", "int"]),
+        ("1.5", ["double", "bigint", "double", "string", "string"]),
+    ],
+)
+def test_the_very_last_record_can_change_a_type(spark, last, expected):
+    records = local_frame(spark, zip(['1,3000000000,1.5,"a,b",'] * 2 * FIRST_RECORDS + [last]), "line_text string")
+    assert infer_types(records, 5) == expected
+
+
+def test_types_of_a_very_wide_file(spark):
+    records = spark.range(FIRST_RECORDS + 1).selectExpr("repeat('1,x,', 500) AS line_text")
+    assert infer_types(records, 1000) == ["int", "string"] * 500
+
+
 def test_a_stratified_sample_is_exact_in_size_even_and_repeatable(spark):
     members = spark.range(60_003).selectExpr("CASE WHEN id < 3 THEN 2 WHEN id % 3 > 0 THEN 1 END AS stratum", "id")
     drawn = stratified_sample(members, "stratum", 0.05, seed=1).collect()
