@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from blotter.operators.cells import AXES, BOX, POINT, Box, cell_of, least_distance, length, side_within, with_cells_near
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup_join
+from blotter.operators.neighbours import weight_within
 from blotter.scratch import checkpoint, stage
 
 _CLUMPS_PER_CELL_SIDE = 4
 _OTHER_BOX = Box("other_{}_low", "other_{}_high")
-_OTHER_POINT = Box.point("other_{}")
 
 
 def with_linked_group(points: DataFrame, reach: float, day: str | None = None, max_days: int = 0) -> DataFrame:
@@ -73,9 +73,8 @@ def _neighbouring_clumps(clumps: DataFrame, reach: float, cell_side: float, max_
 
 
 def _linked_by_inner_points(doubtful: DataFrame, members: DataFrame, reach: float) -> DataFrame:
-    """Settle the rest exactly. Only points near the other clump take part, and each stops at its first hit."""
-    facing = doubtful.join(members.selectExpr("node AS a", *AXES), "a")
-    facing = facing.where(least_distance(POINT, _OTHER_BOX) <= reach)
-    others = members.selectExpr("node AS other_node", *(f"{axis} AS other_{axis}" for axis in AXES))
-    touches = (F.col("b") == F.col("other_node")) & (least_distance(POINT, _OTHER_POINT) <= reach)
-    return facing.join(others, touches, "semi").select("a", "b").distinct()
+    """Settle the rest exactly: the points of a that are near the box of b search among the points of b."""
+    facing = lookup_join(members.selectExpr("node AS a", *AXES), doubtful, ["a"])
+    facing = facing.where(least_distance(POINT, _OTHER_BOX) <= reach).select("a", "b", *AXES)
+    others = lookup_join(members.selectExpr("node AS b", *AXES, "1 AS weight"), doubtful.select("b"), ["b"], "semi")
+    return weight_within(facing, checkpoint(others), reach, on=["b"]).select("a", "b").distinct()

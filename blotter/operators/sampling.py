@@ -1,5 +1,7 @@
 """Repeatable stratified samples of exact size."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ def stratified_sample(members: DataFrame, stratum: str, fraction: float, seed: i
     tells where each stratum's cut falls, so no stratum is ever sorted as a whole. A null stratum is
     one like any other. `members` is read twice.
     """
-    lots = members.withColumns(
-        {"_stratum": F.struct(stratum), "_lot": F.xxhash64(F.lit(seed), *members.columns)}
-    ).withColumn("_bin", F.shiftright("_lot", 64 - _BIN_BITS))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *members.columns), 1)
+    # Only a small stratum can have its cut beyond twice the fraction, so all lots there share one bin.
+    bin_of_lot = F.least(F.shiftright("_lot", 63 - _BIN_BITS), F.lit(math.ceil(2 * fraction * 2**_BIN_BITS)))
+    lots = members.withColumns({"_stratum": F.struct(stratum), "_lot": lot}).withColumn("_bin", bin_of_lot)
 
     of_stratum = Window.partitionBy("_stratum")
     size = F.sum("count").over(of_stratum)

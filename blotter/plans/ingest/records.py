@@ -13,8 +13,6 @@ from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.delivery import Delivery
 
-_WARNINGS_SHOWN = 20
-
 log = logging.getLogger(__name__)
 
 
@@ -49,7 +47,7 @@ def unexpected_headings(delivery: Delivery) -> DataFrame:
 
 def stack_crime_files(delivery: Delivery) -> DataFrame:
     """The records of all crime files under one set of clean names, warning of headers that do not fit."""
-    for heading in unexpected_headings(delivery).take(_WARNINGS_SHOWN):
+    for heading in unexpected_headings(delivery).toLocalIterator():
         log.warning("%s: column %d is headed %r but is read as %s", *heading)
     return parse_crime_lines(delivery.records().select("file_name", "line_text"))
 

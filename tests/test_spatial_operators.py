@@ -110,6 +110,14 @@ def test_linked_groups_are_those_of_all_close_pairs(spark, spread):
     assert groups_of(linked.select("point", "group_id").collect()) == connected_groups(close_pairs)
 
 
+@pytest.mark.parametrize("gap, n_groups", [(0.999, 1), (1.001, 2)])
+def test_two_dense_rings_that_almost_touch(spark, gap, n_groups):
+    """Their closest points face each other diagonally, so neither the boxes nor the outermost points decide."""
+    offset = f"0.28 + id % 2 * {(gap + 0.2) / math.sqrt(2)}"
+    rings = spark.range(40_000).selectExpr(f"{offset} + cos(id) / 10 AS x", f"{offset} + sin(id) / 10 AS y", "0D AS z")
+    assert with_linked_group(rings, 1.0).select("group_id").distinct().count() == n_groups
+
+
 def test_geometric_medians_of_awkward_shapes(spark):
     shapes_and_least_sums = {
         "one point": ([(3, 4, 7)], 0),
