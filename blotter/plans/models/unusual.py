@@ -33,11 +33,10 @@ def score_unusual(crimes: DataFrame) -> DataFrame:
     names the greatest. Missing and malformed values count as values, and are usually rare.
     """
     reports = _facets(crimes)
-    findings = {facet: (number, context or "0L", facet) for number, (facet, context) in enumerate(JUDGED_GIVEN.items())}
-    stacked = ", ".join(str(part) for finding in findings.values() for part in finding)
-    surprises = stage(_surprises(reports.selectExpr(f"stack({len(findings)}, {stacked}) AS (facet, context, value)")))
+    findings = {facet: _finding(facet) for facet in JUDGED_GIVEN}
+    surprises = stage(_surprises(reports.select(F.inline(F.array(*findings.values())))))
     for facet, finding in findings.items():
-        keyed = reports.withColumn("key", F.expr("xxhash64({}, {}, {})".format(*finding)))
+        keyed = reports.withColumn("key", F.xxhash64(finding))
         reports = lookup_join(keyed, surprises, ["key"]).drop("key").withColumnRenamed("bits", f"{facet}_bits")
 
     bits = {facet: F.col(f"{facet}_bits") for facet in JUDGED_GIVEN}
@@ -65,6 +64,13 @@ def _facets(crimes: DataFrame) -> DataFrame:
     return crimes.select("dr_no", *(F.xxhash64(value).alias(facet) for facet, value in values.items()))
 
 
+def _finding(facet: str) -> Column:
+    """The facet's number, the value of its context and its own value."""
+    number = F.lit(list(JUDGED_GIVEN).index(facet))
+    context = F.col(JUDGED_GIVEN[facet]) if JUDGED_GIVEN[facet] else F.lit(0).cast("bigint")
+    return F.struct(number.alias("facet"), context.alias("context"), F.col(facet).alias("value"))
+
+
 def _surprises(occurrences: DataFrame) -> DataFrame:
     """Bits above its facet's mean for every (facet, context, value); the windows run over these counts."""
 
@@ -74,6 +80,6 @@ def _surprises(occurrences: DataFrame) -> DataFrame:
     overall = total("value") / total()
     chance = (F.col("count") + _BORROWED_REPORTS * overall) / (total("context") + _BORROWED_REPORTS)
     mean_bits = F.sum(F.col("count") * F.col("bits")).over(Window.partitionBy("facet")) / total()
-    key = F.xxhash64("facet", "context", "value").alias("key")
+    key = F.xxhash64(F.struct("facet", "context", "value")).alias("key")
     counts = occurrences.groupBy("facet", "context", "value").count().withColumn("bits", -F.log2(chance))
     return counts.select(key, F.round(F.col("bits") - mean_bits, 6).alias("bits"))

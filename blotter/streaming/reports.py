@@ -7,7 +7,7 @@ area or division, however many reports arrive.
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.functions.crime_fields import area_number, is_located
 from blotter.plans.incidents import crime_total, dated
@@ -19,6 +19,11 @@ from blotter.sources.data_folder import CRIME_TABLES, DataFolder
 from blotter.sources.output_table import OutputTable
 from blotter.streaming.job import StreamJob, stream_tables
 
+# Every partition of the state writes a file in every batch, and the state is only a few hundred rows.
+STATE_PARTITIONS = 4
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class RunningReport(StreamJob):
     """Running totals, from which the table `report` is replaced after every batch."""
@@ -36,6 +41,16 @@ class RunningReport(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.totals(stream).writeStream.outputMode("complete").foreachBatch(self._publish)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """A query copies the session's settings when it starts, so the number is set for that moment only."""
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, STATE_PARTITIONS)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
+
     def read(self) -> DataFrame:
         return self._table().read()
 

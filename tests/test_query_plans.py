@@ -49,6 +49,13 @@ def test_station_distances_shuffle_nothing(spark, sample_dir):
     assert shuffle_keys(plan) == []
 
 
+def test_a_lookup_that_is_too_large_to_broadcast_is_salted_and_still_reads_little(spark, as_if_large, sample_dir):
+    plan = plan_of(division_firearm_distance(spark, sample_dir))
+    assert ["area", "_salt"] in shuffle_keys(plan)
+    assert scanned_columns(plan) == {"area", "weapon_used_cd", "lat", "lon"}
+    assert "StringStartsWith(weapon_used_cd,1)" in plan
+
+
 def test_the_nearest_station_needs_only_the_shuffle_that_merges_places(spark, sample_dir):
     assert shuffle_keys(plan_of(nearest_station_per_location(spark, sample_dir))) == [["lat", "lon"]]
 

@@ -12,10 +12,10 @@ from blotter.streaming.clearance import TimeToClearance
 from blotter.streaming.current_state import CurrentReports, DistinctChanges
 from blotter.streaming.job import read_stream
 from blotter.streaming.lines import LineConversion
-from blotter.streaming.reports import RunningDivisionDistances, RunningStreetCounts, RunningTopMonths
+from blotter.streaming.reports import STATE_PARTITIONS, RunningDivisionDistances, RunningStreetCounts, RunningTopMonths
 from blotter.streaming.windows import FirearmBursts, SlidingAreaCounts
 from tests import awkward_city
-from tests.support import assert_matches_sql, assert_rows, change, crime, run_sql, stopped_at, write_parquet
+from tests.support import assert_matches_sql, assert_rows, change, crime, run_sql, settings, stopped_at, write_parquet
 
 
 class Inbox:
@@ -95,6 +95,13 @@ def test_a_month_that_drops_out_leaves_no_row(spark, tmp_path):
     assert_rows(published.select("month", "ranking"), [(9, 1), (1, 2), (2, 3)])
 
 
+def test_running_totals_use_few_state_partitions_on_a_wide_cluster(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        RunningTopMonths(spark, f"{tmp_path}/job").catch_up(Inbox(spark, tmp_path, schemas.CRIMES).deliver(crime()))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+
+
 def test_a_late_change_joins_two_bursts(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, schemas.UPDATES), FirearmBursts(spark, f"{tmp_path}/job")
     first, middle, last = (change(day, f"2025-01-0{day}", weapon_used_cd="102") for day in (1, 4, 7))
