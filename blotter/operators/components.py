@@ -1,31 +1,25 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
 from blotter.scratch import Staged, stage
 
-EDGES_PER_TASK = 500_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected `edges` (bigint columns a and b): returns node and component.
 
-    Each pass merges every node into the lowest-hashing node around it. That shrinks the graph by a
-    constant factor whatever its shape, so a long chain needs no more passes than a ball. What is left
-    once it is measured to have at most `edges_per_task` edges is finished in one step.
+    Each pass merges every node into the lowest-hashing node around it, until no edge is left. That
+    shrinks the graph by a constant factor whatever its shape, so a long chain needs no more passes
+    than a ball. A component is named after one of its nodes.
     """
     graph = stage(edges.select("a", "b"))
     passes = []
-    while graph.n_rows > edges_per_task:
+    while graph.n_rows:
         passes.append(stage(_leaders(graph.frame, seed=len(passes))))
         graph = stage(_contracted(graph.frame, passes[-1]))
-    labels = _label_remainder(graph.frame)
+    labels = (passes.pop() if passes else graph).frame.toDF("node", "component")
     for leaders in reversed(passes):
         found = lookup_join(leaders.frame, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = found.select("node", F.coalesce("component", "leader").alias("component"))
@@ -44,23 +38,3 @@ def _contracted(edges: DataFrame, leaders: Staged) -> DataFrame:
         edges = lookup_join(edges.toDF("node", "other"), leaders, ["node"]).select("other", "leader")
     between = edges.where("other != leader")
     return between.selectExpr("least(other, leader) AS a", "greatest(other, leader) AS b").distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
-        pairs = positions.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(pairs):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -74,12 +74,11 @@ def test_fingerprints_are_equal_exactly_for_equal_rows(spark):
     assert marked.select(*FINGERPRINT).distinct().count() == marked.distinct().count() == 5 * 5 * 4
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 60])
-def test_components_of_a_chain_a_star_and_loose_pairs(spark, edges_per_task):
+def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     dice = random.Random(1)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1300)]
     edges += [(dice.randrange(-900, -1), dice.randrange(-900, -1)) for _ in range(300)]
-    labels = connected_components(local_frame(spark, edges, "a bigint, b bigint"), edges_per_task)
+    labels = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
     assert groups_of(labels.collect()) == connected_groups(edges)
 
 
