@@ -44,9 +44,20 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a text file. Fails if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file. Fails if it exists."""
         stream = self._files.create(self._hadoop_path(self / name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        self._files.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._files.rename(source, target):
+            raise OSError(f"Could not rename {self / name} to {new_name}.")
