@@ -5,7 +5,7 @@ of similar size, each slice is worked on by itself, and one summary row per slic
 over to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,32 @@ def with_session_start(spans: DataFrame, by: Sequence[str], first: str, last: st
     return spans.withColumn("session_start", starts).withColumn("session_start", F.max("session_start").over(so_far))
 
 
+def with_earlier(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add the named `sums` (0 if none) and `maxima` (null if none) over the rows of a key that come earlier."""
+    sums, maxima = sums or {}, maxima or {}
+    totals = {name: (F.sum, value) for name, value in sums.items()}
+    totals |= {name: (F.max, value) for name, value in maxima.items()}
+    keyed = checkpoint(sliced(rows, *by, *order)).withColumn("_of", F.struct(F.lit(0), *by))
+
+    slices = keyed.groupBy("_of", "slice").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    before_slice = Window.partitionBy("_of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [total(name).over(before_slice).alias(name) for name, (total, _) in totals.items()]
+    joined = lookup_join(keyed, slices.select("_of", "slice", *carried), ["_of", "slice"])
+
+    earlier = Window.partitionBy("_of", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.select(
+        *rows.columns,
+        *((F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier))).alias(name) for name, value in sums.items()),
+        *(F.greatest(name, F.max(value).over(earlier)).alias(name) for name, value in maxima.items()),
+    )
+
+
 def sliced(rows: DataFrame, *order: str) -> DataFrame:
     """Add `slice`, which rises along `order`. The cuts are sampled, so checkpoint before reading it twice."""
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
