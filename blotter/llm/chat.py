@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from blotter.llm.batches import SLICE_BYTES, Batches, column, in_groups, map_batches
 from blotter.llm.pieces import PieceModel, load_model
 from blotter.operators.joins import lookup_join
+from blotter.operators.sequences import with_earlier
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -53,9 +54,9 @@ def rotate_perspectives(
     those of the SentencePiece model, and the two markers take the next two ids. A marker within a turn is broken
     by a space, so no turn can forge another.
 
-    No task holds an unbounded dialogue: it is cut at every `turns_per_part` turn numbers, and a stretch of more than
-    `bytes_per_part` is cut further, into numbered pieces if rows share one turn number. No turn is shortened or left
-    out, and each part is rendered for those who speak in it.
+    No task holds an unbounded dialogue. One of more than `turns_per_part` turns or about `bytes_per_part` is cut
+    into consecutive parts, and rows that overfill a part under one turn number are dealt into numbered pieces. No
+    turn is shortened or left out, and each part is rendered for those who speak in it.
 
     The speaker `system` keeps that role and a null speaker is an unnamed user; neither has a perspective, so a part
     with nobody else gives no row. A null text is empty, a null turn number comes last, and null conv_ids form one
@@ -72,9 +73,9 @@ def rotate_perspectives(
     in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("last"), "turn", "speaker", "text")))
     parts = (
         _with_parts(rows, turns_per_part, bytes_per_part)
-        .groupBy("stretch", "cut", "piece")
+        .groupBy("conv_id", "part", "piece")
         .agg(F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"), in_order.alias("turns"))
-        .select("stretch.conv_id", "first_turn", "last_turn", "piece", "turns")
+        .select("conv_id", "first_turn", "last_turn", "piece", "turns")
     )
     schema = StructType.fromDDL(f"conv_id {rows.dtypes[0][1]}, {_COLUMNS}")
     layout = to_arrow_schema(schema)
@@ -89,13 +90,16 @@ def rotate_perspectives(
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int, bytes_per_part: int) -> DataFrame:
-    """Add stretch, cut and piece, which together name a row's part. Only sizes are shuffled to work them out."""
-    keyed = rows.selectExpr("*", f"struct(conv_id, turn div {turns_per_part}) AS stretch", "struct(turn) AS place")
-    sizes = keyed.groupBy("stretch", "place").agg(F.sum(F.octet_length(F.concat_ws(" ", "speaker", "text"))).alias("size"))
-    so_far = "sum(size) OVER (PARTITION BY stretch ORDER BY place)"
-    cuts = sizes.selectExpr("stretch", "place", "size", f"{so_far} div {bytes_per_part} AS cut").where("cut > 0")
-    piece = f"int(pmod(xxhash64(speaker, text), coalesce(size div {bytes_per_part}, 0) + 1))"
-    return lookup_join(keyed, cuts, ["stretch", "place"], "left").withColumn("piece", F.expr(piece))
+    """Add part and piece. Only sizes are shuffled to work them out, and only long dialogues are looked up."""
+    size = F.greatest(F.octet_length(F.concat_ws("", "speaker", "text")), F.lit(-(-bytes_per_part // turns_per_part)))
+    places = rows.withColumn("place", F.struct("conv_id", F.isnull("turn").alias("last"), "turn"))
+    sizes = places.groupBy("conv_id", "place").agg(F.sum(size).alias("size"), F.count("*").alias("n_rows"))
+    cuts = with_earlier(sizes, ["conv_id"], ["place"], sums={"before": F.col("size")}).selectExpr(
+        "place", f"before div {bytes_per_part} AS part", f"least(size div {bytes_per_part} + 1, n_rows) AS n_pieces"
+    )
+    found = lookup_join(places, cuts.where("part > 0 OR n_pieces > 1"), ["place"], "left")
+    piece = F.pmod(F.xxhash64("speaker", "text"), "n_pieces").cast("int")
+    return found.fillna({"part": 0, "n_pieces": 1}).withColumn("piece", piece)
 
 
 def _examples(parts: list[dict], model: PieceModel) -> Iterator[dict]:
