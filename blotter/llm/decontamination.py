@@ -25,7 +25,7 @@ PASSAGE_WORDS = 2 * STRIDE
 _OVERSAMPLING = 8
 _CLOSING_WORDS = 5
 _PASSAGES_AT_ONCE = 2048
-_STRIDES_AT_ONCE = 128
+_STRIDES_AT_ONCE = 32
 _MATCH = "struct<item_id: {}, cosine: double, overlap: double, answer_found: boolean, start: int, end: int>"
 
 
@@ -41,13 +41,13 @@ class Matching:
     `bytes_per_search` is searched for in several parts, which bounds what is collected and broadcast.
     """
 
-    rank: int = 128
+    rank: int = 256
     power_iterations: int = 0
     min_cosine: float = 0.35
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.5
     min_words: int = 8
-    bytes_per_search: int = 4 * 2**20
+    bytes_per_search: int = 2 * 2**20
     seed: int = 0
 
 
@@ -180,14 +180,18 @@ class BenchmarkIndex:
         in_items, in_corpus = sums((len(vocabulary) + 1,), Passages.count_into)
         holding = in_items + in_corpus
         self.idf = np.log1p(holding[0] / holding) * (np.arange(len(holding)) > 0)
+        self.shares = self.idf[self.passages] / self.idf[self.passages].sum(axis=1, keepdims=True)
+        # With plain IDF the leading axes would go to frequent words, which bring unrelated passages together.
+        weights = self.idf[:, None] ** 2
 
         def gram_times(basis: np.ndarray) -> np.ndarray:
             """AᵀA times the basis. In A, the items weigh as much as the corpus, which would otherwise drown them."""
-            weighted = (self.idf[:, None] * basis).astype(np.float32)
+            weighted = (weights * basis).astype(np.float32)
             parts = sums(basis.shape, lambda rows, total: rows.add_transposed_times(rows.times(weighted), total))
-            return self.idf[:, None] * (parts[0] / in_items[0] + parts[1] / max(in_corpus[0], 1))
+            return weights * (parts[0] / in_items[0] + parts[1] / max(in_corpus[0], 1))
 
-        self.embedding = (self.idf[:, None] * _latent_axes(gram_times, len(holding), matching)).astype(np.float32)
+        _, axes = randomised_svd(gram_times, len(weights), matching.rank, matching.power_iterations, matching.seed)
+        self.embedding = (weights * axes).astype(np.float32)
         self.latent = own.times(self.embedding)
 
     def add_matches(self, texts: pa.Array, earlier: pa.ListArray) -> list:
@@ -203,7 +207,7 @@ class BenchmarkIndex:
         return [[[*before, *map(now.get, sorted(now))] for before, now in zip(_as_tuples(earlier), best)]]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """A passage, an item's passage and their cosine, for all pairs that lie close."""
+        """A passage, an item's passage and their cosine, for all pairs that lie close and share enough words."""
         latent = passages.times(self.embedding)
         lengths, item_lengths = (np.maximum(np.linalg.norm(side, axis=1), 1e-9) for side in (latent, self.latent))
         rulers = self.latent / item_lengths[:, None] ** 2
@@ -212,17 +216,22 @@ class BenchmarkIndex:
                 reach = latent[top : top + _PASSAGES_AT_ONCE] @ rulers[left : left + _PASSAGES_AT_ONCE].T
                 rows, columns = np.divmod(np.flatnonzero(reach >= self.matching.min_cosine), reach.shape[1])
                 cosines = reach[rows, columns] * item_lengths[left + columns] / lengths[top + rows]
-                close = cosines >= self.matching.min_cosine
-                yield from zip(top + rows[close], left + columns[close], cosines[close])
+                close = np.flatnonzero(cosines >= self.matching.min_cosine)
+                for some in np.array_split(close, len(close) // _PASSAGES_AT_ONCE + 1):
+                    some = some[self._share_enough(passages, top + rows[some], left + columns[some])]
+                    yield from zip(top + rows[some], left + columns[some], cosines[some])
+
+    def _share_enough(self, passages: Passages, found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The words that a pair has in common, in any order, bound its overlap."""
+        nearby = passages.strides.take(passages.heads[found, None] + np.arange(-1, 3), axis=0, mode="clip")
+        present = (self.passages[wanted, :, None] == nearby.reshape(-1, 1, 4 * STRIDE)).any(axis=2)
+        least = min(self.matching.min_overlap, self.matching.min_overlap_with_answer)
+        return (self.shares[wanted] * present).sum(axis=1).round(6) >= least
 
     def _check(self, passages: Passages, passage: int, wanted: int) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if that makes a match."""
-        terms, item = self.passages[wanted], self.owners[wanted]
-        shares = self.idf[terms] / self.idf[terms].sum()
-        same = terms[:, None] == passages.around(passage, STRIDE)
-        if shares @ same.any(axis=1) < min(self.matching.min_overlap, self.matching.min_overlap_with_answer) - 1e-6:
-            return None
-        overlap = round(heaviest_common_subsequence(same * shares[:, None]), 6)
+        item, same = self.owners[wanted], self.passages[wanted, :, None] == passages.around(passage, STRIDE)
+        overlap = round(heaviest_common_subsequence(same * self.shares[wanted, :, None]), 6)
         answered = _holds(passages.around(passage, self.lengths[item] + STRIDE), self.answers[item])
         needed = self.matching.min_overlap_with_answer if answered else self.matching.min_overlap
         return (overlap, answered) if overlap >= needed else None
@@ -254,12 +263,6 @@ def randomised_svd(
     return values[:rank], vectors[:, :rank]
 
 
-def _latent_axes(gram_times: Callable[[np.ndarray], np.ndarray], n_terms: int, matching: Matching) -> np.ndarray:
-    """Each axis is divided by its singular value, so that what all passages share does not bring them together."""
-    values, vectors = randomised_svd(gram_times, n_terms, matching.rank, matching.power_iterations, matching.seed)
-    return vectors / values
-
-
 def _passages(texts: pa.Array, vocabulary: pd.Index) -> Passages:
     return Passages(Words.of(strings_of(texts)), vocabulary)
 
