@@ -12,6 +12,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches the pattern."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")

@@ -83,3 +83,20 @@ WITH {sql.csv_records("crime_lines")}
 SELECT file_name, {sql.written_months("fields[3]")}, count(*) AS csv_total, count(*) AS parquet_total, true AS agree
 FROM records GROUP BY 1, 2, 3
 """
+
+
+def _whole(position: int, data_type: str) -> str:
+    return rf"try_cast(regexp_extract(fields[{position + 1}], '^ *([+-]?[0-9]+)(\.0+)? *$', 1) AS {data_type})"
+
+
+def _decimal(position: int) -> str:
+    return rf"try_cast(regexp_extract(fields[{position + 1}], '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS double)"
+
+
+RECORDS_STACKED_BY_POSITION = f"""
+WITH {sql.csv_records("crime_lines")}
+SELECT split_part(file_name, '.', 1) AS dataset, {_whole(0, "bigint")} AS dr_no, fields[3] AS date_occ,
+       {_whole(3, "int")} AS time_occ, {_whole(4, "int")} AS area, fields[16] AS premis_desc,
+       {_whole(16, "int")} AS weapon_used_cd, fields[19] AS status_cd, {_decimal(26)} AS lat, {_decimal(27)} AS lon
+FROM records
+"""

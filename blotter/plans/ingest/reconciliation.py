@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.unions import stack
-from blotter.plans.ingest.conversion import Dataset, IfExists, plan_datasets, write_datasets
+from blotter.operators.bounded import local_frame
+from blotter.operators.joins import lookup_join
+from blotter.plans.ingest.conversion import IfExists, plan_conversions, write_datasets
 from blotter.plans.ingest.records import parse_crime_lines
+from blotter.plans.ingest.stacking import stack_by_position
 from blotter.plans.reports.months import monthly_totals
 from blotter.scratch import scratch_folder
 from blotter.sources import schemas
@@ -20,10 +22,15 @@ def reconcile_conversion(delivery: Delivery, output: str, if_exists: IfExists =
 
     Copies that `output` already holds are checked as they are, which shows one that has gone stale.
     """
-    datasets = plan_datasets(delivery, output)
-    write_datasets(delivery, datasets, if_exists, as_text=[_DATE_POSITION])
+    spark = delivery.lines.sparkSession
+    conversions = plan_conversions(delivery, output)
+    write_datasets(delivery, conversions, if_exists, as_text=[_DATE_POSITION])
     in_csv = parse_crime_lines(delivery.records().selectExpr("file_name", "'csv' AS form", "line_text"), "date_occ")
-    totals = monthly_totals(stack([in_csv, *map(_dates_as_written, datasets)]), "file_name", "form")
+    written = stack_by_position(spark, [each.dataset.path for each in conversions], {"date_occ": "string"})
+    names = [(each.dataset.name, each.file_name, "parquet") for each in conversions]
+    names = local_frame(spark, names, "dataset string, file_name string, form string")
+    in_parquet = lookup_join(written, names, ["dataset"])
+    totals = monthly_totals(in_csv.unionByName(in_parquet.drop("dataset")), "file_name", "form")
     return (
         totals.groupBy("file_name", "year", "month")
         .agg(*(F.expr(f"sum(if(form = '{form}', crime_total, 0)) AS {form}_total") for form in ("csv", "parquet")))
@@ -35,11 +42,3 @@ def monthly_counts_csv_vs_parquet(spark: SparkSession, data_dir: str, output: st
     """Monthly counts of the raw crime delivery beside those of a fresh Parquet copy."""
     delivery = DataFolder(spark, data_dir).delivery("crime_lines")
     return reconcile_conversion(delivery, output or scratch_folder(spark, "reconciled"))
-
-
-def _dates_as_written(dataset: Dataset) -> DataFrame:
-    rows = dataset.table.read()
-    rows = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    date = rows[_DATE_POSITION] if len(rows.columns) > _DATE_POSITION else F.lit(None)
-    dates = rows.select(F.lit(dataset.file_name), F.lit("parquet"), date.cast("string"))
-    return dates.toDF("file_name", "form", "date_occ")

@@ -8,14 +8,14 @@ from blotter.functions.text import is_blank, is_plain_decimal, null_if_empty, pl
 from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
+from blotter.sources.dataset import Dataset
 from blotter.sources.delivery import Delivery
-from blotter.sources.output_table import OutputTable
 
 _RETURNED_FIELDS = ("area", "weapon_used_cd", "lat", "lon")
 
 
 def validate_lines(delivery: Delivery, output: str) -> DataFrame:
-    """Judge every line of a numbered delivery, and set aside the unusable ones in the table `quarantine`.
+    """Judge every line of a numbered delivery, and set aside the unusable ones in the dataset `quarantine`.
 
     Returns a verdict per line, with area, weapon and typed coordinates for the lines that are 'ok'.
     The quarantine keeps each other line whole, with its file, number and reason.
@@ -42,8 +42,8 @@ def validate_lines(delivery: Delivery, output: str) -> DataFrame:
             "if(verdict = 'ok', NULL, struct(file_name, line_id, verdict AS reason, line_text)) AS rejected",
         )
     )
-    quarantine = OutputTable(judged.sparkSession, f"{output}/quarantine")
-    quarantine.replace(judged.where("rejected IS NOT NULL").select("rejected.*"))
+    quarantine = Dataset(judged.sparkSession, output, "quarantine")
+    quarantine.write(judged.where("rejected IS NOT NULL").select("rejected.*"))
     return judged.drop("rejected")
 
 

@@ -16,7 +16,7 @@ from blotter.plans.incidents import crime_places, mean_per_incident
 from blotter.plans.models.quality import report_quality
 from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.output_table import OutputTable
+from blotter.sources.dataset import Dataset
 
 # From one cell for the whole city down to about 200 metres. The step is not a whole number, so that
 # the levels' edges fall in different places.
@@ -61,7 +61,7 @@ def locate_areas(past: DataFrame, recent: DataFrame, output: str) -> DataFrame:
     """
     spark = past.sparkSession
     training = checkpoint(_city_places(past).where("area IS NOT NULL"))
-    area_map = OutputTable(spark, f"{output}/area_map").replace(learn_area_map(training))
+    area_map = Dataset(spark, output, "area_map").write(learn_area_map(training))
 
     places = checkpoint(_city_places(recent))
     means = training.groupBy(F.col("area").alias("baseline_area")).agg(

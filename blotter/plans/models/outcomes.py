@@ -25,7 +25,7 @@ from blotter.operators.joins import lookup_join
 from blotter.plans.models.quality import areas_under_roc, report_quality
 from blotter.scratch import Staged, checkpoint, scratch_folder, stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.output_table import OutputTable
+from blotter.sources.dataset import Dataset
 
 # Before seeing data, a circumstance is expected to shift the log-odds by about this much, and the crime
 # type by this many times more. Little data thus gives a model of crime types, and more adds detail.
@@ -71,7 +71,7 @@ def learn_and_score(outcome: Outcome, past: DataFrame, recent: DataFrame, output
 
 def load_model(spark: SparkSession, output: str) -> PipelineModel:
     """The newest model that was saved in `output`."""
-    folder = OutputTable(spark, f"{output}/current_model").read().first().folder
+    folder = Dataset(spark, output, "current_model").read().first().folder
     return PipelineModel.load(f"{output}/{folder}")
 
 
@@ -152,4 +152,4 @@ def _save(model: PipelineModel, spark: SparkSession, output: str) -> None:
     """Save to a new folder, and point to it only once it is complete."""
     folder = f"models/{uuid.uuid4().hex}"
     model.save(f"{output}/{folder}")
-    OutputTable(spark, f"{output}/current_model").replace(local_frame(spark, [(folder,)], "folder string"))
+    Dataset(spark, output, "current_model").write(local_frame(spark, [(folder,)], "folder string"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import local_frame
-from blotter.sources.output_table import OutputTable
+from blotter.sources.dataset import Dataset
 
 _SCORE_BINS = 100_000
 
@@ -17,12 +17,12 @@ def report_quality(spark: SparkSession, output: str, measure: str, model: float
     """Log the measure and write it to the table `quality`. It is null where it is not defined."""
     log.info("%s: model %s, baseline %s", measure, model, baseline)
     figures = local_frame(spark, [(measure, model, baseline)], "measure string, model double, baseline double")
-    OutputTable(spark, f"{output}/quality").replace(figures)
+    Dataset(spark, output, "quality").write(figures)
 
 
 def read_quality(spark: SparkSession, output: str) -> DataFrame:
     """The measure and baseline that the last run put on record in `output`."""
-    return OutputTable(spark, f"{output}/quality").read()
+    return Dataset(spark, output, "quality").read()
 
 
 def areas_under_roc(scored: DataFrame, *scores: str) -> list[float | None]:

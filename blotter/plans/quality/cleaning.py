@@ -1,43 +1,44 @@
 """A typed, validated crime table, and coordinates for the reports that lack them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, is_firearm, is_located, occurred_day
 from blotter.functions.temporal import clock_time, local_timestamp
 from blotter.functions.text import tidy_address, tidy_label
 from blotter.operators.columns import FINGERPRINT, with_fingerprint
+from blotter.operators.concurrency import in_parallel
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
 from blotter.plans.incidents import crime_places
-from blotter.scratch import scratch_folder, stage
+from blotter.scratch import scratch_folder
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.output_table import OutputTable
+from blotter.sources.dataset import Dataset
 
 
 def clean_crimes(crimes: DataFrame, output: str) -> DataFrame:
-    """Write the distinct reports as the typed table `crimes`, one folder per year, and return it.
+    """Write the distinct reports as the typed dataset `crimes`, one folder per year, and return it.
 
-    A report without a real date, valid time and readable area goes whole to the table `quarantine`,
-    with the reason. Neither table is published unless together they account for every distinct report.
+    A report without a real date, valid time and readable area goes whole to the dataset `quarantine`,
+    with the reason. The job fails unless the two, as written, account for every distinct report.
     A rerun replaces both.
     """
-    spark = crimes.sparkSession
-    judged = stage(_typed_or_rejected(crimes).distinct().drop(*FINGERPRINT))
-    accepted = judged.frame.where("rejected IS NULL").drop("rejected")
-    rejected = judged.frame.where("rejected IS NOT NULL").select("rejected.*")
-
-    table, quarantine = OutputTable(spark, f"{output}/crimes"), OutputTable(spark, f"{output}/quarantine")
-    # Rebalancing gathers a year into few files, yet splits a year that is too large for one task.
-    clean = table.draft(accepted.hint("rebalance", "year"), partition_by=["year"])
-    set_aside = quarantine.draft(rejected.hint("rebalance"))
+    spark, distinct = crimes.sparkSession, Observation()
+    read = with_fingerprint(crimes).withColumns(
+        {"day": occurred_day(), "clock": clock_time("time_occ"), "area_key": area_number()}
+    )
+    read = read.withColumn("reason", _reason())
+    # A fingerprint stands in for the columns that the clean table does not keep.
+    typed = read.select(*FINGERPRINT, "reason", *_typed_columns()).distinct().observe(distinct, F.count("*").alias("n"))
+    accepted = typed.where("reason IS NULL").drop("reason", *FINGERPRINT)
+    rejected = read.where("reason IS NOT NULL").select("reason", *crimes.columns).distinct()
 
-    written = table.read_version(clean).select("dr_no").union(quarantine.read_version(set_aside).select("dr_no"))
-    if (n_written := written.count()) != judged.n_rows:
-        raise RuntimeError(f"Wrote {n_written} rows for {judged.n_rows} distinct reports; nothing was published.")
-    quarantine.commit(set_aside)
-    table.commit(clean)
-    return table.read()
+    contents = {"crimes": (accepted, ["year"]), "quarantine": (rejected, [])}
+    clean, quarantine = in_parallel(spark, lambda name: Dataset(spark, output, name).write(*contents[name]), contents)
+    n_written = clean.select("dr_no").union(quarantine.select("dr_no")).count()
+    if n_written != (n_distinct := distinct.get["n"]):
+        raise RuntimeError(f"Wrote {n_written} rows for {n_distinct} distinct reports.")
+    return clean
 
 
 def repair_coordinates(crimes: DataFrame) -> DataFrame:
@@ -60,15 +61,13 @@ def repair_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_coordinates(DataFolder(spark, data_dir).crimes())
 
 
-def _typed_or_rejected(crimes: DataFrame) -> DataFrame:
-    """Each report's typed columns, with a fingerprint in place of the others; a `rejected` one keeps them."""
-    readings = {"day": occurred_day(), "clock": clock_time("time_occ"), "area_key": area_number()}
-    read = with_fingerprint(crimes).withColumns(readings)
-    reason = (
-        F.when(F.isnull("day"), "bad_date").when(F.isnull("clock"), "bad_time").when(F.isnull("area_key"), "bad_area")
-    )
-    return read.select(
-        *FINGERPRINT,
+def _reason() -> Column:
+    reason = F.when(F.isnull("day"), "bad_date").when(F.isnull("clock"), "bad_time")
+    return reason.when(F.isnull("area_key"), "bad_area")
+
+
+def _typed_columns() -> list[Column | str]:
+    return [
         "dr_no",
         local_timestamp("day", "clock").alias("occurred_at"),
         F.year("day").alias("year"),
@@ -76,5 +75,4 @@ def _typed_or_rejected(crimes: DataFrame) -> DataFrame:
         tidy_label("premis_desc").alias("premise"),
         is_firearm().alias("is_firearm"),
         *(F.when(is_located(), F.col(coordinate)).alias(coordinate) for coordinate in ("lat", "lon")),
-        F.when(reason.isNotNull(), F.struct(reason.alias("reason"), *crimes.columns)).alias("rejected"),
-    )
+    ]

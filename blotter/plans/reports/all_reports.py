@@ -15,8 +15,8 @@ from blotter.plans.reports.street import street_totals
 from blotter.scratch import scratch_folder
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.output_table import OutputTable
-from blotter.sources.readers import read_crime_files, read_source, require_columns
+from blotter.sources.dataset import Dataset
+from blotter.sources.readers import read_crime_files, read_source, require_columns, stack_columns
 
 CRIME_COLUMNS = ("date_occ", "time_occ", "area", "premis_desc", "weapon_used_cd", "lat", "lon")
 STATION_COLUMNS = ("fid", "division", "prec", "x", "y")
@@ -25,13 +25,13 @@ STATION_COLUMNS = ("fid", "division", "prec", "x", "y")
 def write_all_reports(
     crime_files: Mapping[str, DataFrame], stations: DataFrame, output: str, redo: bool = False
 ) -> DataFrame:
-    """Write the three standing reports, each to a table of its own, and return them as written.
+    """Write the three standing reports, each to a dataset of its own, and return them as written.
 
     The inputs are checked before anything is written. Reports that `output` already holds finished
     are kept, so a stopped run is simply started again; `redo` replaces them too.
     """
     spark = stations.sparkSession
-    crimes = stack(require_columns(rows, CRIME_COLUMNS, name) for name, rows in crime_files.items())
+    crimes = stack_columns(crime_files, CRIME_COLUMNS)
     stations = require_columns(stations, STATION_COLUMNS, "The station list")
     reports = {
         "top_months": partial(_top_months, crimes),
@@ -40,10 +40,10 @@ def write_all_reports(
     }
 
     def write(report: str) -> DataFrame:
-        table = OutputTable(spark, f"{output}/{report}")
-        if table.exists() and not redo:
-            return table.read()
-        return table.replace(reports[report]().toDF("label", "total").select(F.lit(report).alias("report"), "*"))
+        dataset = Dataset(spark, output, report)
+        if dataset.is_finished() and not redo:
+            return dataset.read()
+        return dataset.write(reports[report]().toDF("label", "total").select(F.lit(report).alias("report"), "*"))
 
     return stack(in_parallel(spark, write, reports))
 

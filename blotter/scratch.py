@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from blotter.sources.filesystem import Folder, literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # About what a row takes in a hash table beside its values.
@@ -25,6 +29,30 @@ class Staged:
     measures: dict[str, Any]
 
 
+@dataclass(frozen=True)
+class Split:
+    """Rows that lie in one folder per value of the column `key`."""
+
+    spark: SparkSession
+    folder: Folder
+    schema: StructType
+    key: str
+
+    def values(self) -> list[str]:
+        """The values that have rows."""
+        return [name.partition("=")[2] for name in self.folder.names_descending(f"{self.key}=*")]
+
+    def whole(self) -> DataFrame:
+        """All rows."""
+        return self.spark.read.schema(self.schema).parquet(literal_path(self.folder.path))
+
+    def part(self, value: str) -> DataFrame:
+        """The rows of one value, without the key. No other folder is listed or opened."""
+        name, columns = f"{self.key}={value}", StructType([field for field in self.schema if field.name != self.key])
+        paths = [literal_path(self.folder / name)] if self.folder.holds(name) else []
+        return self.spark.read.schema(columns).parquet(*paths)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     _shared_folder(rows.sparkSession)
@@ -47,6 +75,15 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return Staged(frame, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
 
 
+@contextmanager
+def split_by(rows: DataFrame, key: str) -> Iterator[Split]:
+    """Sort the rows into folders in one pass, by a text `key` that suits a folder's name. They last for the block."""
+    spark = rows.sparkSession
+    with Folder(spark, _shared_folder(spark)).temporary_child("split") as folder:
+        rows.write.parquet(folder.path, partitionBy=key)
+        yield Split(spark, folder, rows.schema, key)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder, for a job that was not told where to write."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -1,7 +1,10 @@
 """Small files and listings on whichever file system Spark can reach (local, HDFS, object stores)."""
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +38,10 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
         return (match.getPath().getName() for match in reversed(matches))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything below it."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
         stream = self._files.open(self._hadoop_path(self / name))
@@ -61,3 +68,13 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if self.holds(new_name) or not self._files.rename(source, target):
             raise OSError(f"Could not rename {self / name} to {new_name}.")
+
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator["Folder"]:
+        """A new folder of a name that nothing else has, which is removed again afterwards."""
+        child = copy(self)
+        child.path = self / f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield child
+        finally:
+            self._files.delete(self._hadoop_path(child.path), True)

@@ -1,12 +1,13 @@
 """Sources given as CSV or Parquet files, brought to their declared column names and types."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.text import column_named
 from blotter.operators.unions import stack
 from blotter.sources import schemas
 from blotter.sources.output_table import OutputTable
@@ -15,8 +16,10 @@ FileFormat = Literal["csv", "parquet"]
 
 
 def read_crimes(spark: SparkSession, *paths: str, **options) -> DataFrame:
-    """Every row of the given crime files, stacked by column name. Takes the options of `read_source`."""
-    return stack(read_crime_files(spark, *paths, **options).values())
+    """Every row of the given crime files, in the columns that they all have. Takes the options of `read_source`."""
+    files = read_crime_files(spark, *paths, **options)
+    first, *others = (rows.columns for rows in files.values())
+    return stack_columns(files, [name for name in first if all(name in columns for columns in others)])
 
 
 def read_crime_files(spark: SparkSession, *paths: str, **options) -> dict[str, DataFrame]:
@@ -43,7 +46,8 @@ def read_source(
     if file_format is None:
         file_format = "csv" if ".csv" in base_name(path).lower() else "parquet"
     rows = _read_csv(spark, path, multi_line) if file_format == "csv" else _read_parquet(spark, path)
-    rows = rows.toDF(*map(schemas.clean_name, rows.columns))
+    names = [schemas.clean_name(heading) for heading in rows.columns]
+    rows = rows.toDF(*(name if names.index(name) == at else f"{name}_c{at}" for at, name in enumerate(names)))
     return rows.withColumns(
         {
             field.name: F.col(field.name).try_cast(schema[field.name].dataType)
@@ -58,7 +62,12 @@ def require_columns(rows: DataFrame, needed: Sequence[str], source: str) -> Data
     missing = [name for name in needed if name not in rows.columns]
     if missing:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}.")
-    return rows.select(*needed)
+    return rows.select(*map(column_named, needed))
+
+
+def stack_columns(files: Mapping[str, DataFrame], needed: Sequence[str]) -> DataFrame:
+    """The needed columns of all rows of all files, whose other headings may differ in any way."""
+    return stack(require_columns(rows, needed, name) for name, rows in files.items())
 
 
 def base_name(path: str) -> str:
@@ -75,7 +84,7 @@ def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
     # Concatenated exports repeat their header. Its first heading gives it away and leaves the other
     # columns to be pruned.
-    return rows.where(~rows[0].eqNullSafe(rows.columns[0]))
+    return rows.where(~column_named(rows.columns[0]).eqNullSafe(rows.columns[0]))
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
