@@ -12,14 +12,13 @@ from blotter.catalogue import JOBS, TOPICS
 from blotter.functions.crime_fields import ZeroRule
 from blotter.functions.temporal import TimeEncoding
 from blotter.operators.geodesic import Unit
-from blotter.operators.unions import stack
 from blotter.plans.ingest import conversion, validation
 from blotter.plans.reports import all_reports, divisions, months, shape, street
 from blotter.scratch import scratch_folder
 from blotter.sources import schemas
 from blotter.sources.data_folder import TABLE_SCHEMAS
 from blotter.sources.delivery import Delivery
-from blotter.sources.readers import FileFormat, read_crime_files, read_source, require_columns
+from blotter.sources.readers import FileFormat, read_crime_files, read_crimes, read_source, stack_columns
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -51,7 +50,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     if schema == schemas.LINES:
         return Delivery.of_files(spark, args.files, numbered=True).lines
     sources = {path: read_source(spark, path, schema, args.format, args.multi_line) for path in args.files}
-    return stack(require_columns(rows, schema.names, path) for path, rows in sources.items())
+    return stack_columns(sources, schema.names)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -69,12 +68,13 @@ def _shape(spark: SparkSession, args: Namespace) -> DataFrame:
 def _months(spark: SparkSession, args: Namespace) -> DataFrame:
     """The busiest months of each year."""
     report = months.busiest_months_with_ties if args.ties else months.busiest_months
-    return report(_crimes(spark, args), args.top)
+    return report(stack_columns(_crime_files(spark, args), ["date_occ"]), args.top)
 
 
 def _street(spark: SparkSession, args: Namespace) -> DataFrame:
     """Street crimes by part of the day."""
-    return street.street_day_parts(_crimes(spark, args), args.time_encoding, args.unknown_time)
+    crimes = stack_columns(_crime_files(spark, args), ["time_occ", "premis_desc"])
+    return street.street_day_parts(crimes, args.time_encoding, args.unknown_time)
 
 
 def _street_lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,8 +100,9 @@ def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Query the combined crime files as the view crime_data."""
-    _crimes(spark, args).createOrReplaceTempView(months.CRIME_VIEW)
+    """Query the columns that all crime files have, as the view crime_data."""
+    crimes = read_crimes(spark, *args.files, file_format=args.format, multi_line=args.multi_line)
+    crimes.createOrReplaceTempView(months.CRIME_VIEW)
     return spark.sql(args.query)
 
 
@@ -126,10 +127,6 @@ def _crime_files(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return read_crime_files(spark, *args.files, file_format=args.format, multi_line=args.multi_line)
 
 
-def _crimes(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stack(_crime_files(spark, args).values())
-
-
 def _stations(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_source(spark, args.stations, schemas.STATIONS, args.format, args.multi_line)
 

@@ -11,12 +11,12 @@ from blotter.functions.text import any_decimal, code_number
 from blotter.operators.columns import with_columns_once
 from blotter.operators.geodesic import Unit
 from blotter.operators.ranking import first_per_group
-from blotter.operators.unions import stack
 from blotter.plans.ingest.records import with_fields
 from blotter.plans.precincts import with_area_stations, with_station_distance
 from blotter.plans.reports.shape import shape_report
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
+from blotter.sources.readers import stack_columns
 
 STATION_FILE = "police_stations.v2.csv"
 
@@ -53,7 +53,7 @@ def division_report(
     """
     for shape in shape_report(crime_files, zero_rule).collect():
         log.info("%s: %d rows, %d columns", *shape)
-    crimes = stack(crime_files.values()).where(off_null_island(zero_rule))
+    crimes = stack_columns(crime_files, ("area", "weapon_used_cd", "lat", "lon")).where(off_null_island(zero_rule))
     return division_distances(firearm_station_pairs(crimes, stations, check_unique), unit)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import ZeroRule, off_null_island
 from blotter.operators.unions import stack_by_source
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.readers import read_crime_files
+from blotter.sources.readers import read_crime_files, require_columns
 
 
 def shape_report(crime_files: Mapping[str, DataFrame], zero_rule: ZeroRule = "both") -> DataFrame:
@@ -17,10 +17,11 @@ def shape_report(crime_files: Mapping[str, DataFrame], zero_rule: ZeroRule = "bo
     def shape(dataset: str, counted: Column, n_cols: int) -> Column:
         return F.struct(F.lit(dataset), F.count_if(counted), F.lit(n_cols))
 
-    combined = stack_by_source(crime_files)
+    places = {name: require_columns(rows, ("lat", "lon"), name) for name, rows in crime_files.items()}
     shapes = [shape(name, F.col("source") == name, len(rows.columns)) for name, rows in crime_files.items()]
-    shapes.append(shape("filtered", off_null_island(zero_rule), len(combined.drop("source").columns)))
-    counted = combined.agg(F.array(*shapes).alias("shapes"))
+    widest = max(len(rows.columns) for rows in crime_files.values())
+    shapes.append(shape("filtered", off_null_island(zero_rule), widest))
+    counted = stack_by_source(places).agg(F.array(*shapes).alias("shapes"))
     return counted.select(F.inline("shapes").alias("dataset", "n_rows", "n_cols"))
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import is_blank
@@ -12,6 +12,7 @@ from blotter.operators.bounded import local_frame, rows_if_few
 from blotter.operators.concurrency import in_parallel
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
+from blotter.operators.sequences import with_earlier
 from blotter.scratch import Staged, checkpoint, stage
 from blotter.sources.filesystem import literal_path
 from blotter.sources.readers import base_name
@@ -80,11 +81,11 @@ def _scanned_headers(lines: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 without a shuffle: a split's lines are read in order."""
+    """Number all lines from 1, file after file, without shuffling them: a split's lines are read in order."""
     lines = checkpoint(lines.withColumn("position", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (through_split - F.col("last")).alias("shift"))
+    splits = with_earlier(splits, [], ["file_name", "split"], sums={"before": F.col("n")})
+    shifts = splits.selectExpr("file_name", "split", "before + n - last AS shift")
     return lookup_join(lines, shifts, ["file_name", "split"]).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line_text"
     )

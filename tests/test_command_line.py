@@ -6,6 +6,8 @@ from blotter.catalogue import JOBS
 from blotter.cli import main
 from blotter.plans.reports import duckdb_sql as reports_sql
 from blotter.sources import schemas
+from blotter.sources.data_folder import CRIME_TABLES, DataFolder
+from blotter.sources.readers import dataset_name
 from tests.support import assert_matches_sql, assert_rows, sql_rows, write_lines
 
 DEGREE_KM = 110.574388558
@@ -57,6 +59,32 @@ def test_the_standing_reports_from_csv_and_from_its_parquet_copy(run, tmp_path,
     assert_rows(run("divisions", *crime_files, "--stations", station_file), [("CENTRE, OLD", DEGREE_KM / 2, 2)])
 
 
+@pytest.mark.parametrize("converted", [False, True])
+def test_unused_headings_may_differ_between_files(run, tmp_path, station_file, converted):
+    used, values = "DATE OCC,TIME OCC,AREA,Premis Desc,Weapon Used Cd,LAT,LON", "01/08/2010,0830,01,STREET,102,1.0,10.0"
+    files = [
+        write_lines(tmp_path / "a.csv", f"No.,Status,{used}", f"1,OP,{values}"),
+        write_lines(tmp_path / "b.csv", f"{used},Status Cd,Status", f"{values},AR,7"),
+    ]
+    if converted:
+        run("convert", *files, "--output", tmp_path / "parquet")
+        files = [tmp_path / "parquet" / name for name in "ab"]
+    assert_rows(run("months", *files), [(2010, 1, 2, 1)])
+    assert_rows(run("street", *files), [("Morning", 2)])
+    assert_rows(run("divisions", *files, "--stations", station_file), [("CENTRE, OLD", DEGREE_KM, 2)])
+
+
+def test_whole_tables_as_csv_files_give_the_reports_of_the_tables(spark, run, sample_dir, tmp_path):
+    *crimes, stations = paths = [f"{tmp_path}/{table}.csv" for table in (*CRIME_TABLES, "police_stations")]
+    for path in paths:
+        rows = DataFolder(spark, sample_dir).read(dataset_name(path))
+        writer = rows.toDF(*(name.upper().replace("_", " ") for name in rows.columns)).write
+        writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    assert_matches_sql(run("street", *crimes, "--multi-line"), sample_dir, reports_sql.STREET_CRIMES_BY_DAY_PART)
+    distances = run("divisions", *crimes, "--stations", stations, "--multi-line")
+    assert_matches_sql(distances, sample_dir, reports_sql.DIVISION_FIREARM_DISTANCE)
+
+
 def test_options_for_the_other_readings(run, crime_files, station_file, caplog):
     literal = run("street", *crime_files, "--time-encoding", "minutes", "--unknown-time", "Night")
     assert_rows(literal, [("Afternoon", 2), ("Night", 2)])
