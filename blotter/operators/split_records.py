@@ -1,72 +1,66 @@
 """CSV records put together again after line breaks in quoted fields have split them.
 
 A record takes further lines of its file until it has an even number of quotes. Spark's own multi-line
-reader finds that out by reading a whole file in one task. Here the quotes are counted in slices of the
-line numbers, and only the text of split records is ever grouped.
+reader finds that out by reading a whole file in one task. Here each line is read by itself, and running
+counts tell its record and its fields. One stray quote makes a single record of the rest of its file, so a
+record's text is never gathered: only the pieces of the wanted fields are.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_fields import csv_fields, has_open_quote
-from blotter.operators.joins import lookup_join
-from blotter.operators.ranking import top_per_group
-from blotter.operators.sequences import sliced
-from blotter.scratch import checkpoint, stage
+from blotter.functions.csv_fields import csv_fields, ends_in_quoted_field, has_open_quote
+from blotter.functions.text import null_if_empty
+from blotter.operators.sequences import with_earlier
 
-LEADING_LINES = 100
+LINE = ["file_name", "line_id"]
+RECORD = ["file_name", "first_line_id"]
 
-_LINE = ["file_name", "line_id"]
-_RECORD = ["file_name", "first_line_id"]
 
+def lines_of_split_records(lines: DataFrame) -> DataFrame:
+    """The file_name and line_id of each line that is no record by itself, with its record's first_line_id.
 
-def join_split_records(lines: DataFrame, n_fields: int) -> DataFrame:
-    """One row per record: file_name, its first line_id, n_lines, and line_text with its `n_fields` fields whole."""
-    split = stage(_lines_of_split_records(lines.select(*_LINE, has_open_quote("line_text").alias("odd"))))
-    joined = _records(checkpoint(lookup_join(lines, split, _LINE)), n_fields)
-    single = lookup_join(lines, split, _LINE, "anti").withColumn("n_lines", F.lit(1))
-    return joined.withColumnRenamed("first_line_id", "line_id").unionByName(single)
+    After an odd number of lines with an odd number of quotes, a record is open, and the last of them opened it.
+    """
+    odd_id = F.when(F.col("odd"), F.col("line_id"))
+    marks = lines.select(*LINE, has_open_quote("line_text").alias("odd"))
+    marks = with_earlier(marks, ["file_name"], ["line_id"], {"n_odd": F.col("odd").cast("int")}, {"last_odd": odd_id})
+    first = F.when(F.col("n_odd") % 2 == 1, F.col("last_odd")).otherwise(odd_id)
+    return marks.select(*LINE, first.alias("first_line_id")).where("first_line_id IS NOT NULL")
 
 
-def _records(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Join the lines of each split record.
+def join_fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
+    """From `lines_of_split_records` with their line_text, one row per record with the fields at `positions`.
 
-    One stray quote makes a single record of the rest of its file, nearly all of it surplus fields. So a
-    record's leading lines are joined first, and all of its lines only if a declared field goes on beyond them.
+    It also has n_lines, and a `digest` that is equal for records of equal text.
     """
-    sizes = lines.groupBy(*_RECORD).agg(F.count("*").cast("int").alias("n_lines"))
-    leading = _joined_text(top_per_group(lines, _RECORD, ["line_id"], LEADING_LINES)).join(sizes, _RECORD)
-    goes_on = (F.col("n_lines") > LEADING_LINES) & (F.size(csv_fields("line_text")) <= n_fields)
-    records = stage(leading.withColumn("goes_on", goes_on), going_on=F.count_if("goes_on"))
-    whole = records.frame.where("NOT goes_on").drop("goes_on")
-    if not records.measures["going_on"]:
-        return whole
-    longer = lookup_join(lines, records.frame.where("goes_on").select(*_RECORD, "n_lines"), _RECORD)
-    return whole.unionByName(_joined_text(longer, "n_lines"))
+    counts = {"number": F.lit(1), "separators": F.size("pieces") - 1}
+    numbered = with_earlier(_with_pieces(lines), RECORD, ["line_id"], counts)
 
+    def field(position: int) -> Column:
+        piece = F.get("pieces", F.greatest(position - F.col("separators"), F.lit(-1)).cast("int"))
+        pieces = F.collect_list(F.when(piece.isNotNull(), F.struct("number", piece.alias("piece"))))
+        return null_if_empty(F.array_join(F.sort_array(pieces)["piece"], ""))
 
-def _joined_text(lines: DataFrame, *kept: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    return lines.groupBy(*_RECORD, *kept).agg(F.array_join(in_order.line_text, "\n").alias("line_text"))
+    return numbered.groupBy(*RECORD).agg(
+        F.count("*").cast("int").alias("n_lines"),
+        *(field(position).alias(name) for name, position in positions.items()),
+        F.bit_xor(F.xxhash64("number", "line_hash")).alias("digest"),
+    )
 
 
-def _lines_of_split_records(marks: DataFrame) -> DataFrame:
-    """After an odd number of odd lines a quote is open, and the last of those lines opened it."""
-    marks = checkpoint(sliced(marks, *_LINE))
-    odd_id = F.when(F.col("odd"), F.col("line_id"))
-    slices = marks.groupBy("file_name", "slice").agg(F.count(odd_id).alias("n"), F.max(odd_id).alias("last"))
-    earlier_slices = Window.partitionBy("file_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select(
-        "file_name",
-        "slice",
-        F.coalesce(F.sum("n").over(earlier_slices), F.lit(0)).alias("carried_count"),
-        F.max("last").over(earlier_slices).alias("carried_id"),
-    )
-    earlier = Window.partitionBy("file_name", "slice").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    is_open = (F.col("carried_count") + F.count(odd_id).over(earlier)) % 2 == 1
-    opened_by = F.coalesce(F.max(odd_id).over(earlier), "carried_id")
-    return (
-        lookup_join(marks, carry, ["file_name", "slice"])
-        .select(*_LINE, F.when(is_open, opened_by).otherwise(odd_id).alias("first_line_id"))
-        .where(F.col("first_line_id").isNotNull())
-    )
+def _with_pieces(lines: DataFrame) -> DataFrame:
+    """Cut each line at its separators. The first piece of a later line goes on with the field before it."""
+    opens, text = F.col("line_id") == F.col("first_line_id"), F.col("line_text")
+    from_plain = F.when(opens, text).otherwise(F.concat(F.lit("\n"), text))
+    from_quoted = F.when(opens, text).otherwise(F.concat(F.lit('"\n'), text))
+    # A line inside a record has an even number of quotes. It either ends as it began, within quotes or not,
+    # or ends the same way however it began. So the last line of the second kind tells how a line begins.
+    quoted = ends_in_quoted_field(from_plain)
+    settles = F.when(quoted == ends_in_quoted_field(from_quoted), F.struct("line_id", quoted.alias("quoted")))
+    lines = with_earlier(lines.withColumn("settles", settles), RECORD, ["line_id"], maxima={"begins": F.col("settles")})
+    lines = lines.withColumn("continued", F.when(F.col("begins.quoted"), from_quoted).otherwise(from_plain))
+    pieces = csv_fields("continued").alias("pieces")
+    return lines.select(*RECORD, "line_id", F.xxhash64(text).alias("line_hash"), pieces)

@@ -1,14 +1,17 @@
 """Raw CSV lines parsed into the declared columns, as text."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.csv_fields import csv_field, csv_fields, field_at, has_open_quote
+from blotter.functions.csv_fields import csv_field, csv_fields, field_at
 from blotter.operators.columns import with_columns_once
-from blotter.operators.split_records import join_split_records
+from blotter.operators.joins import lookup_join
+from blotter.operators.split_records import LINE, RECORD, join_fields, lines_of_split_records
+from blotter.scratch import checkpoint, stage
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.delivery import Delivery
@@ -52,15 +55,19 @@ def stack_crime_files(delivery: Delivery) -> DataFrame:
     return parse_crime_lines(delivery.records().select("file_name", "line_text"))
 
 
-def multiline_records(lines: DataFrame) -> DataFrame:
-    """The records of crime files whose quoted fields hold line breaks, with the lines each one spans."""
-    records = join_split_records(lines, len(schemas.CRIMES))
-    # The first lines are much cheaper to find than the first records, and the same unless a header is split.
-    first_lines = Delivery.of_lines(lines).headers
-    headers_are_whole = first_lines.frame.where(has_open_quote("line_text")).isEmpty()
-    delivery = Delivery(records, first_lines) if headers_are_whole else Delivery.of_lines(records)
-    spans = delivery.records().selectExpr("line_id AS first_line_id", "file_name", "n_lines", "line_text")
-    return parse_crime_lines(spans, "dr_no", "address", "lat", "lon")
+def multiline_records(lines: DataFrame, wanted: Sequence[str] = ("dr_no", "address", "lat", "lon")) -> DataFrame:
+    """The `wanted` fields of crime files whose quoted fields hold line breaks, with the lines each record spans."""
+    split = stage(lines_of_split_records(lines))
+    single = lookup_join(Delivery.of_lines(lines).records(), split, LINE, "anti")
+    single = single.selectExpr("line_id AS first_line_id", "file_name", "1 AS n_lines", "line_text")
+
+    positions = {name: schemas.CRIMES.names.index(name) for name in wanted}
+    joined = checkpoint(join_fields(checkpoint(lookup_join(lines, split, LINE)), positions))
+    # A header may itself be split. Its copies are then split too, and have its digest.
+    first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id"))
+    headers = lookup_join(joined, first_lines, RECORD, "semi").select("file_name", "n_lines", "digest")
+    joined = lookup_join(joined, headers, headers.columns, "anti").drop("digest")
+    return parse_crime_lines(single, *wanted).unionByName(joined)
 
 
 def union_crime_files(spark: SparkSession, data_dir: str) -> DataFrame:
