@@ -10,6 +10,9 @@ from blotter.scratch import scratch_folder
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
 
+# Tables that are kept by report number have a range for each value of this many leading digits.
+RANGE_DIGITS = 2
+
 
 def latest_changes(updates: DataFrame) -> DataFrame:
     """The change that counts for each report: the last one made, ties to the greatest update_id."""

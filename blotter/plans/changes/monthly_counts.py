@@ -5,63 +5,77 @@ replaces or withdraws the report books the reverse. The table of counts then tak
 journal once. Both steps are atomic, and a run that stopped between them is completed by the next.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_withdrawal, occurred_day
 from blotter.operators.joins import lookup_join
-from blotter.plans.changes.merge import latest_changes
-from blotter.scratch import scratch_folder, stage
+from blotter.plans.changes.merge import RANGE_DIGITS, latest_changes
+from blotter.scratch import scratch_folder, split_by, stage
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.output_table import OutputTable
-
-BACKLOG_DAYS_PER_BATCH = 31
+from blotter.sources.ranged_table import RangedTable, number_range
 
 _OPENING_BATCH = 0
-_NO_CHANGE = "cast(NULL AS struct<changed_at: timestamp_ntz, update_id: bigint>)"
+_CHANGE = "struct<changed_at: timestamp_ntz, update_id: bigint>"
+_JOURNAL = f"dr_no bigint, period date, amount bigint, change {_CHANGE}"
 
 
 class MonthlyCounts:
-    """The tables `journal` and `counts` in one output folder."""
+    """The tables `journal` and `counts` in one output folder.
+
+    The journal is stored by the first `range_digits` digits of the report number, which must stay the same
+    for an output folder. A batch opens only the ranges of its own reports.
+    """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.journal = OutputTable(spark, f"{output}/journal")
+    def __init__(self, spark: SparkSession, output: str, range_digits: int = RANGE_DIGITS):
+        self.journal = RangedTable(spark, f"{output}/journal", _JOURNAL, number_range("dr_no", range_digits), _balances)
         self.counts = OutputTable(spark, f"{output}/counts")
 
     def open(self, crimes: DataFrame) -> None:
         """Book the reports that precede all changes, unless that was done before."""
         entries = crimes.select("dr_no", _period().alias("period")).where("period IS NOT NULL")
-        self.journal.append(entries.selectExpr("*", "1L AS amount", f"{_NO_CHANGE} AS change"), _OPENING_BATCH)
+        entries = entries.selectExpr("*", "1L AS amount", f"cast(NULL AS {_CHANGE}) AS change")
+        self.journal.append(_balances(entries), _OPENING_BATCH)
         self._post()
 
     def apply(self, updates: DataFrame) -> None:
-        """Book one batch. Changes that are no newer than what the journal knows book nothing."""
+        """Book one batch of the feed. Changes that are no newer than what the journal knows book nothing."""
         self._post()
-        narrow = updates.select("dr_no", "changed_at", "update_id", F.when(~is_withdrawal(), _period()).alias("period"))
-        latest = latest_changes(narrow).withColumn("offered", F.struct("changed_at", "update_id"))
-        offered = stage(latest.selectExpr("dr_no", "period", "1L AS amount", "offered"))
-        reversals = (
-            lookup_join(self.journal.read(), offered, ["dr_no"], "semi")
-            .groupBy("dr_no", "period")
-            .agg((-F.sum("amount")).alias("amount"), F.max("change").alias("known"))
-        )
-        report = Window.partitionBy("dr_no")
+        self._book(_with_period(updates))
+
+    def apply_daily(self, updates: DataFrame) -> None:
+        """Book a backlog, as one batch for each day on which changes were received. It is read only once."""
+        received = _with_period(updates, F.col("received_at").cast("date").cast("string").alias("day"))
+        with split_by(received, "day") as days:
+            for day in sorted(days.values()):
+                self._book(days.part(day))
+
+    def _book(self, changes: DataFrame) -> None:
+        batch = self.journal.table.last_batch() + 1
+        offers = latest_changes(changes).selectExpr("dr_no", "period", "struct(changed_at, update_id) AS offered")
+        offers = stage(offers, ranges=F.collect_set(self.journal.range_of))
+        booked = lookup_join(self.journal.entries(set(offers.measures["ranges"]), batch), offers, ["dr_no"], "semi")
         entries = (
-            reversals.unionByName(offered.frame, allowMissingColumns=True)
-            .withColumns({"change": F.max("offered").over(report), "known": F.max("known").over(report)})
-            .where("amount != 0 AND (known IS NULL OR change > known)")
+            booked.unionByName(offers.frame, allowMissingColumns=True)
+            .selectExpr(
+                "dr_no",
+                "period",
+                "coalesce(-amount, 1) AS amount",
+                "max(offered) OVER (PARTITION BY dr_no) AS change",
+                "max(change) OVER (PARTITION BY dr_no) AS known",
+            )
+            .where("known IS NULL OR change > known")
         )
-        self.journal.append(entries.select("dr_no", "period", "amount", "change"), self.journal.last_batch() + 1)
+        self.journal.append(_balances(entries.where("amount != 0")), batch)
         self._post()
 
     def _post(self) -> None:
         """Add the journal's newest batch to the counts, if they do not have it yet."""
-        batch = self.journal.last_batch()
+        batch = self.journal.table.last_batch()
         if self.counts.last_batch() >= batch:
             return
-        movements = self.journal.read_last_write().where("period IS NOT NULL").selectExpr(
+        movements = self.journal.last_entries().where("period IS NOT NULL").selectExpr(
             "year(period) AS year",
             "month(period) AS month",
             f"{'amount' if batch == _OPENING_BATCH else '0L'} AS total_before",
@@ -78,31 +92,28 @@ class MonthlyCounts:
         self.counts.replace(totals.withColumn("ranking", ranking), batch)
 
 
-def refresh_counts(
-    recent: DataFrame, updates: DataFrame, output: str, days_per_batch: int = 1, since: str | None = None
-) -> DataFrame:
-    """Bring stored monthly counts and their ranking up to date with the changes received `since` a day.
-
-    Changes are applied in batches by the day they were received. The result equals a full recount
-    however the batches are cut, so a backlog can be taken several days at a time.
-    """
+def refresh_counts(recent: DataFrame, updates: DataFrame, output: str, since: str | None = None) -> DataFrame:
+    """Bring stored monthly counts and their ranking up to date, day by day, with the changes received `since`."""
     counts = MonthlyCounts(recent.sparkSession, output)
     counts.open(recent)
-    received_at = F.col("received_at")
-    if since:
-        updates = updates.where(received_at >= F.lit(since).cast("date"))
-    days = sorted(day for (day,) in updates.select(received_at.cast("date")).distinct().collect())
-    for start in range(0, len(days), days_per_batch):
-        batch = days[start : start + days_per_batch]
-        counts.apply(updates.where((received_at >= batch[0]) & (received_at < batch[-1] + timedelta(days=1))))
+    counts.apply_daily(updates.where(F.col("received_at") >= F.lit(since).cast("date")) if since else updates)
     return counts.counts.read()
 
 
 def refresh_monthly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Monthly counts of the recent crime file before and after working off the whole change feed."""
+    """Monthly counts of the recent crime file before and after every daily batch of the change feed."""
     data = DataFolder(spark, data_dir)
-    output = output or scratch_folder(spark, "monthly-counts")
-    return refresh_counts(data.read("crimes_recent"), data.updates(), output, BACKLOG_DAYS_PER_BATCH)
+    return refresh_counts(data.read("crimes_recent"), data.updates(), output or scratch_folder(spark, "monthly-counts"))
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    """One row per report and month. A balance of zero stays, since it may carry the report's newest change."""
+    return entries.groupBy("dr_no", "period").agg(F.expr("sum(amount) AS amount"), F.expr("max(change) AS change"))
+
+
+def _with_period(updates: DataFrame, *further: Column) -> DataFrame:
+    period = F.when(~is_withdrawal(), _period()).alias("period")
+    return updates.select("dr_no", "changed_at", "update_id", period, *further)
 
 
 def _period() -> Column:

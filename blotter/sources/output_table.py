@@ -1,4 +1,4 @@
-"""Parquet outputs that survive a stop at any moment.
+"""Parquet tables that change again and again, and stay readable if a job stops at any moment.
 
 Every write goes to a new numbered folder, `<table>/v00000001` and so on, and counts only once a marker
 stands in it. Readers take the newest marked version, so they never see half a write, and nothing is
@@ -6,7 +6,7 @@ ever overwritten, renamed or deleted. A table expects one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,88 +24,64 @@ _FINISHED = "_FINISHED"
 class Version:
     """A table as of one write.
 
-    `folders` maps each folder that holds its rows to the newest event time in it, where the writer
-    gave one. `batch` is the writer's batch number, by which a replayed batch is recognised.
+    `folders` lists the folders that hold its rows, oldest first, with their sizes in bytes. `batch` is
+    the writer's batch number, by which a replayed batch is recognised.
     """
 
     name: str
     schema: dict
-    folders: dict[str, str | None]
+    folders: dict[str, int]
     batch: int | None
 
 
 class OutputTable:
-    """A Parquet table that is replaced or extended in atomic steps."""
+    """A Parquet table that is replaced in atomic steps."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         """With a `schema`, a table that was never written reads as empty instead of failing."""
         self.spark = spark
         self.folder = Folder(spark, path)
         self._schema = schema
+        self._last_number = 0
 
-    def current(self, before_batch: int | None = None) -> Version | None:
-        """The newest finished version, or the one that a given batch started from."""
-        wanted = (v for v in self._finished() if None in (before_batch, v.batch) or v.batch < before_batch)
-        return next(wanted, None)
-
-    def exists(self) -> bool:
-        """Whether any write was finished."""
-        return self.current() is not None
+    def current(self) -> Version | None:
+        """The newest finished version."""
+        names = map(_version_name, range(self._newest_number(), 0, -1))
+        name = next((name for name in names if self.folder.holds(f"{name}/{_FINISHED}")), None)
+        return name and Version(**json.loads(self.folder.read_text(f"{name}/{_CONTENTS}")))
 
     def last_batch(self) -> int:
         """The number of the newest batch that was written; -1 before the first."""
         version = self.current()
         return -1 if version is None or version.batch is None else version.batch
 
-    def read(self, before_batch: int | None = None, since: str | None = None) -> DataFrame:
-        """The table's rows. Folders whose events are all older than `since` are not opened."""
-        version = self.current(before_batch)
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        version = self.current()
         if version is not None:
-            return self.read_version(version, since)
+            return self.read_folders(version, version.folders)
         if self._schema is None:
             raise FileNotFoundError(f"{self.folder.path} holds no finished table.")
         return _no_rows(self.spark, self._schema)
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the newest version added."""
-        version = self.current()
-        return self.read_version(Version(version.name, version.schema, {version.name: None}, version.batch))
-
-    def read_version(self, version: Version, since: str | None = None) -> DataFrame:
-        """Like `read`, for a given version, which may be a draft."""
+    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a version's folders."""
         schema = StructType.fromJson(version.schema)
-        folders = [
-            literal_path(self.folder / name)
-            for name, newest in version.folders.items()
-            if None in (since, newest) or newest >= since
-        ]
-        if not folders:
-            return _no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
-
-    def replace(
-        self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+        paths = [literal_path(self.folder / name) for name in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        version = self.draft(rows, batch, partition_by)
+        version = self.draft(rows, batch)
         self.commit(version)
-        return self.read_version(version)
+        return self.read_folders(version, version.folders)
 
-    def append(self, rows: DataFrame, batch: int, newest: str | None = None) -> None:
-        """Add the rows of a batch, unless it was added before."""
-        version = self.current()
-        if version is None or version.batch is None or version.batch < batch:
-            earlier = version.folders if version else {}
-            added = self.draft(rows, batch)
-            self.commit(Version(added.name, added.schema, {**earlier, added.name: newest}, batch))
-
-    def draft(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> Version:
-        """Write a version that no reader sees until it is committed."""
-        taken = next(self.folder.names_descending(_VERSION_PATTERN), "v0")
-        name = f"v{int(taken[1:]) + 1:08d}"
-        rows.write.parquet(self.folder / name, partitionBy=list(partition_by))
-        return Version(name, rows.schema.jsonValue(), {name: None}, batch)
+    def draft(self, rows: DataFrame, batch: int | None = None, folder_per: str | None = None) -> Version:
+        """Write a version that no reader sees until it is committed. The column `folder_per` is not stored."""
+        name, columns = _version_name(self._newest_number() + 1), [folder_per] if folder_per else []
+        rows.write.parquet(self.folder / name, partitionBy=columns)
+        parts = [f"{name}/{part}" for part in self.folder.names_descending(f"{name}/*=*")] if folder_per else [name]
+        return Version(name, rows.drop(*columns).schema.jsonValue(), {p: self.folder.size(p) for p in parts}, batch)
 
     def commit(self, version: Version) -> None:
         """Publish a draft. The marker is empty and comes last, so it cannot be half written."""
@@ -115,13 +91,23 @@ class OutputTable:
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished versions older than the current one, for the owner to clear away."""
         version = self.current()
-        names = self.folder.names_descending(_VERSION_PATTERN) if version else ()
-        return [self.folder / name for name in names if name < version.name and name not in version.folders]
-
-    def _finished(self) -> Iterator[Version]:
-        for name in self.folder.names_descending(_VERSION_PATTERN):
-            if self.folder.holds(f"{name}/{_FINISHED}"):
-                yield Version(**json.loads(self.folder.read_text(f"{name}/{_CONTENTS}")))
+        if version is None:
+            return []
+        used = {folder.partition("/")[0] for folder in version.folders}
+        names = self.folder.names_descending(_VERSION_PATTERN)
+        return [self.folder / name for name in names if name < version.name and name not in used]
+
+    def _newest_number(self) -> int:
+        """The folder is listed once. Later versions are found by counting on."""
+        if not self._last_number:
+            self._last_number = int(next(self.folder.names_descending(_VERSION_PATTERN), "v0")[1:])
+        while self.folder.holds(_version_name(self._last_number + 1)):
+            self._last_number += 1
+        return self._last_number
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
 
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

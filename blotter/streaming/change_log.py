@@ -2,53 +2,44 @@
 
 The feed promises no bound on lateness. A watermark would drop changes, and `dropDuplicates` without one
 would hold every id in executor state for ever. So the changes seen are kept in a Parquet table. A
-repeated delivery has the changed_at of the first, which tells how far back a batch has to look.
+repeated delivery has the changed_at of the first, so a batch opens only the days of its own changes.
 """
 
 from abc import abstractmethod
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.scratch import stage
-from blotter.sources.output_table import OutputTable
+from blotter.sources.ranged_table import RangedTable
 from blotter.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class Admitted:
-    """The changes of a batch that were not seen before; none of them is older than `oldest`."""
+    """The changes of a batch that were not seen before, all made on one of these `days`."""
 
     changes: DataFrame
-    oldest: datetime
+    days: set[str]
 
 
-class ChangeLog:
-    """An append-only table of changes with one row per update_id."""
+class ChangeLog(RangedTable):
+    """The changes seen, with one row per update_id, stored by the day on which they were made."""
 
     def __init__(self, spark: SparkSession, path: str, details: str):
         """`details` declares the columns that are kept beside update_id and changed_at."""
-        self.table = OutputTable(spark, path, f"update_id bigint, changed_at timestamp_ntz, {details}")
+        super().__init__(spark, path, f"update_id bigint, changed_at timestamp_ntz, {details}", F.to_date("changed_at"))
 
     def admit(self, changes: DataFrame, batch: int) -> Admitted | None:
         """Store the unseen changes of a batch and return them, again so on a replay. None if it is empty."""
-        distinct = stage(
-            changes.distinct(), oldest=F.min("changed_at").cast("string"), newest=F.max("changed_at").cast("string")
-        )
+        distinct = stage(changes.distinct(), days=F.collect_set(self.range_of))
         if not distinct.n_rows:
             return None
-        oldest, newest = (datetime.fromisoformat(distinct.measures[end]) for end in ("oldest", "newest"))
-        unseen = distinct.frame.join(self.earlier(batch, oldest), "update_id", "anti")
-        self.table.append(unseen, batch, newest.isoformat())
-        return Admitted(self.table.read_last_write(), oldest)
-
-    def earlier(self, batch: int, since: datetime) -> DataFrame:
-        """What the batches before this one stored of the changes made `since` then."""
-        stored = self.table.read(before_batch=batch, since=since.isoformat())
-        return stored.where(F.col("changed_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+        days = set(distinct.measures["days"])
+        self.append(distinct.frame.join(self.entries(days, batch), "update_id", "anti"), batch)
+        return Admitted(self.last_entries(), days)
 
 
 class FeedJob(StreamJob):

@@ -1,6 +1,6 @@
 """Newly filed reports matched with the changes that clear them, in whichever order the two arrive."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from blotter.functions.crime_fields import is_cleared, is_new_report
 from blotter.operators.joins import lookup_join
 from blotter.scratch import scratch_folder
-from blotter.sources.output_table import OutputTable
+from blotter.sources.ranged_table import RangedTable
 from blotter.streaming.change_log import ChangeLog, FeedJob
 from blotter.streaming.job import stream_tables
 
 WITHIN_DAYS = 7
 
-_MATCH_SCHEMA = "opening_id bigint, clearing_id bigint, dr_no bigint, seconds_between bigint"
+_MATCH_SCHEMA = "opening_id bigint, clearing_id bigint, dr_no bigint, seconds_between bigint, cleared_on date"
 
 
 class TimeToClearance(FeedJob):
     """Each opening and clearing of one report at most a week apart, once, in the table `matches`.
 
-    A match is written by the batch that brings the second of its two changes.
+    A match is written by the batch that brings the second of its two changes, which opens the log only
+    within a week of its own days.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.log = ChangeLog(spark, f"{output}/changes", "dr_no bigint, opens boolean")
-        self.matches = OutputTable(spark, f"{output}/matches", _MATCH_SCHEMA)
+        self.matches = RangedTable(spark, f"{output}/matches", _MATCH_SCHEMA, F.trunc("cleared_on", "month"))
 
     def relevant(self, feed: DataFrame) -> DataFrame:
         clears = (F.col("change_type") == "AMEND") & is_cleared()
@@ -37,12 +38,14 @@ class TimeToClearance(FeedJob):
         admitted = self.log.admit(changes, batch)
         if admitted is None:
             return
-        earlier = self.log.earlier(batch, admitted.oldest - timedelta(WITHIN_DAYS)).withColumn("is_new", F.lit(False))
+        offsets = [timedelta(days) for days in range(-WITHIN_DAYS, WITHIN_DAYS + 1)]
+        nearby = {str(date.fromisoformat(day) + offset) for day in admitted.days for offset in offsets}
+        earlier = self.log.entries(nearby, batch).withColumn("is_new", F.lit(False))
         new = admitted.changes.withColumn("is_new", F.lit(True))
         self.matches.append(_new_matches(earlier.unionByName(new)), batch)
 
     def read(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("cleared_on")
 
 
 def stream_time_to_clearance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,5 +68,6 @@ def _new_matches(changes: DataFrame) -> DataFrame:
         lookup_join(changes.where("NOT opens"), openings, ["dr_no", "period", "is_new"])
         .where(f"changed_at BETWEEN opened_at AND opened_at + INTERVAL {WITHIN_DAYS} DAYS")
         .withColumn("seconds_between", (F.col("changed_at") - F.col("opened_at")).cast("bigint"))
-        .selectExpr("opening_id", "update_id AS clearing_id", "dr_no", "seconds_between")
+        .withColumn("cleared_on", F.to_date("changed_at"))
+        .selectExpr("opening_id", "update_id AS clearing_id", "dr_no", "seconds_between", "cleared_on")
     )

@@ -1,13 +1,11 @@
 """The change feed stored without repeats, and folded into each report's current state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_withdrawal
-from blotter.operators.ranking import first_per_group
-from blotter.plans.changes.merge import latest_changes
-from blotter.scratch import checkpoint, scratch_folder
-from blotter.sources.keyed_table import KeyedTable
+from blotter.plans.changes.merge import RANGE_DIGITS, latest_changes
+from blotter.scratch import scratch_folder
+from blotter.sources.ranged_table import RangedTable, number_range
 from blotter.streaming.change_log import ChangeLog, FeedJob
 from blotter.streaming.job import stream_tables
 
@@ -35,28 +33,26 @@ class DistinctChanges(FeedJob):
         self.log.admit(changes, batch)
 
     def read(self) -> DataFrame:
-        return self.log.table.read().select("update_id", "dr_no", "change_type", "changed_at", "is_late")
+        return self.log.read().select("update_id", "dr_no", "change_type", "changed_at", "is_late")
 
 
 class CurrentReports(FeedJob):
     """Each report as its latest change left it, in the table `reports`.
 
+    A batch adds its latest change of each report to that report's range, where the newest supersedes the others.
     A withdrawal stays in the table as a hidden row, so that an older change cannot revive the report.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, range_digits: int = RANGE_DIGITS):
         super().__init__(spark, output)
-        self.reports = KeyedTable(spark, f"{output}/reports", _STATE_SCHEMA, ["dr_no"])
+        by_number = number_range("dr_no", range_digits)
+        self.reports = RangedTable(spark, f"{output}/reports", _STATE_SCHEMA, by_number, latest_changes)
 
     def relevant(self, feed: DataFrame) -> DataFrame:
         return feed.select(*_STATE_COLUMNS, is_withdrawal().alias("withdrawn"))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        offered = checkpoint(latest_changes(changes))
-        stored = self.reports.read(matching=offered.select("dr_no"))
-        contest = offered.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        winners = first_per_group(contest, ["dr_no"], [F.desc("changed_at"), F.desc("update_id"), "is_new"])
-        self.reports.merge(batch, winners.where("is_new").drop("is_new"))
+        self.reports.append(latest_changes(changes), batch)
 
     def read(self) -> DataFrame:
         return self.reports.read().where("NOT withdrawn").drop("withdrawn")

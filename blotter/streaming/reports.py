@@ -4,6 +4,7 @@ Reports can be years late, so there is no watermark. None is needed: the state i
 area or division, however many reports arrive.
 """
 
+import uuid
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +39,21 @@ class RunningReport(StreamJob):
         """Steps after the aggregation that a stream cannot take, such as ranking."""
         return totals
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.totals(stream).writeStream.outputMode("complete").foreachBatch(self._publish)
+    def writer(self, totals: DataFrame) -> DataStreamWriter:
+        return totals.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """A query copies the session's settings when it starts, so the number is set for that moment only."""
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, STATE_PARTITIONS)
+        """The query runs in a session of its own, so its number of partitions affects no other job."""
+        own = stream.sparkSession.newSession()
+        for name, value in (stream.sparkSession.conf.getAll | {_PARTITIONS_SETTING: STATE_PARTITIONS}).items():
+            if own.conf.isModifiable(name):
+                own.conf.set(name, value)
+        view = f"stream_{uuid.uuid4().hex}"
+        self.totals(stream).createGlobalTempView(view)
         try:
-            return super().start(stream, every)
+            return super().start(own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}"), every)
         finally:
-            settings.set(_PARTITIONS_SETTING, usual)
+            own.catalog.dropGlobalTempView(view)
 
     def read(self) -> DataFrame:
         return self._table().read()

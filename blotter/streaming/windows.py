@@ -1,34 +1,41 @@
 """New reports in sliding windows and in bursts, corrected whenever a late change arrives."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, is_firearm, is_located, is_new_report
+from blotter.operators.joins import lookup_join
 from blotter.operators.sequences import with_session_start
-from blotter.scratch import scratch_folder
-from blotter.sources.keyed_table import KeyedTable
+from blotter.scratch import checkpoint, scratch_folder, stage
+from blotter.sources.ranged_table import RangedTable
 from blotter.streaming.change_log import ChangeLog, FeedJob
 from blotter.streaming.job import stream_tables
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
-BURST_GAP = "INTERVAL 72 HOURS"
+BURST_GAP_DAYS = 3
 
 _WINDOW_SCHEMA = "window_start timestamp_ntz, area int, new_reports bigint, firearm_reports bigint"
 _BURST_SCHEMA = "lat double, lon double, first_at timestamp_ntz, last_at timestamp_ntz, n_reports bigint"
 _PLACE = ("lat", "lon")
+# In days. The last is longer than the calendar.
+_BURST_PERIODS = [8**power for power in range(1, 9)]
 
 
 class SlidingAreaCounts(FeedJob):
     """New reports per area over 24 hours, every six hours, in the table `windows`.
 
-    A batch rewrites only the windows that it adds to, however old they are.
+    A batch books what it adds under the days of its own windows, however old they are.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.log = ChangeLog(spark, f"{output}/changes", "area int, is_firearm boolean")
-        self.windows = KeyedTable(spark, f"{output}/windows", _WINDOW_SCHEMA, ["window_start", "area"])
+        by_day = F.to_date("window_start")
+        self.windows = RangedTable(spark, f"{output}/windows", _WINDOW_SCHEMA, by_day, _window_totals)
 
     def relevant(self, feed: DataFrame) -> DataFrame:
         new = feed.where(is_new_report())
@@ -43,12 +50,7 @@ class SlidingAreaCounts(FeedJob):
             .agg(F.count("*").alias("new_reports"), F.count_if("is_firearm").alias("firearm_reports"))
             .selectExpr("window.start AS window_start", "area", "new_reports", "firearm_reports")
         )
-        totals = (
-            added.unionByName(self.windows.read(matching=added.select("window_start")))
-            .groupBy("window_start", "area")
-            .agg(F.sum("new_reports").alias("new_reports"), F.sum("firearm_reports").alias("firearm_reports"))
-        )
-        self.windows.merge(batch, totals)
+        self.windows.append(added, batch)
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -57,14 +59,14 @@ class SlidingAreaCounts(FeedJob):
 class FirearmBursts(FeedJob):
     """New firearm reports at one location with no gap over 72 hours, in the table `bursts`.
 
-    A batch is merged with the stored bursts of its places. It may extend one at either end, or bridge
-    two, in which case the later one is deleted.
+    A batch is merged with the stored bursts of its places and days. It may extend one at either end, or bridge
+    two. A burst that is replaced is booked again with a negative count, which cancels it.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.log = ChangeLog(spark, f"{output}/changes", "lat double, lon double")
-        self.bursts = KeyedTable(spark, f"{output}/bursts", _BURST_SCHEMA, [*_PLACE, "first_at"])
+        self.bursts = RangedTable(spark, f"{output}/bursts", _BURST_SCHEMA, _burst_range(), _standing_bursts)
 
     def relevant(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_new_report() & is_firearm() & is_located()).select("update_id", "changed_at", *_PLACE)
@@ -77,12 +79,14 @@ class FirearmBursts(FeedJob):
             *_PLACE, "changed_at AS first_at", "changed_at AS last_at", "1L AS n_reports", "true AS is_new"
         )
         # Changes of one day are always in one burst, which leaves the busiest place one row a day.
-        days = _merged_spans(new, F.to_date("first_at"))
-        stored = self.bursts.read(matching=new.select(*_PLACE)).withColumn("is_new", F.lit(False))
-        spans = with_session_start(days.unionByName(stored), _PLACE, "first_at", "last_at", F.expr(BURST_GAP))
-        grown = _merged_spans(spans, F.col("session_start")).where("is_new").drop("is_new")
-        absorbed = spans.where("NOT is_new AND first_at != session_start").select(*_PLACE, "first_at")
-        self.bursts.merge(batch, grown, absorbed)
+        days = stage(_merged_spans(new, F.to_date("first_at")))
+        nearby = lookup_join(self.bursts.entries(_burst_ranges_near(admitted.days), batch), days, _PLACE, "semi")
+        spans = days.frame.unionByName(_standing_bursts(nearby).withColumn("is_new", F.lit(False)))
+        gap = F.expr(f"INTERVAL {BURST_GAP_DAYS} DAYS")
+        spans = checkpoint(with_session_start(spans, _PLACE, "first_at", "last_at", gap))
+        taken_back = spans.where("NOT is_new").drop("session_start").withColumn("n_reports", -F.col("n_reports"))
+        grown = _merged_spans(spans, F.col("session_start"))
+        self.bursts.append(_standing_bursts(grown.unionByName(taken_back)), batch)
 
     def read(self) -> DataFrame:
         return self.bursts.read()
@@ -100,6 +104,33 @@ def stream_firearm_bursts(spark: SparkSession, data_dir: str, output: str | None
     return job.catch_up(stream_tables(spark, data_dir, "crime_updates"))
 
 
+def _window_totals(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("new_reports", "firearm_reports"))
+    return counts.groupBy("window_start", "area").agg(*totals)
+
+
+def _standing_bursts(entries: DataFrame) -> DataFrame:
+    bursts = entries.groupBy(*_PLACE, "first_at", "last_at").agg(F.sum("n_reports").alias("n_reports"))
+    return bursts.where("n_reports != 0")
+
+
+def _burst_range() -> Column:
+    """A burst is stored under the period it starts in, among the shortest periods that are longer than it is."""
+    lengths = F.filter(F.lit(_BURST_PERIODS), lambda length: length > F.date_diff("last_at", "first_at"))
+    return F.concat_ws("_", lengths[0], F.floor(F.unix_date(F.to_date("first_at")) / lengths[0]))
+
+
+def _burst_ranges_near(days: Iterable[str]) -> set[str]:
+    """Where a burst can be stored that comes within the gap of one of the days: a few periods of each length."""
+    numbers = [(date.fromisoformat(day) - date(1970, 1, 1)).days for day in days]
+    return {
+        f"{length}_{period}"
+        for day in numbers
+        for length in _BURST_PERIODS
+        for period in range((day - BURST_GAP_DAYS) // length - 1, (day + BURST_GAP_DAYS) // length + 1)
+    }
+
+
 def _merged_spans(spans: DataFrame, by: Column) -> DataFrame:
     """One span of time per place and value of `by`, new if any part of it is."""
     merged = spans.groupBy(*_PLACE, by.alias("by")).agg(

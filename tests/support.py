@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime
@@ -10,10 +11,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blotter.sources import schemas
 from blotter.sources.data_folder import TABLE_SCHEMAS
+from blotter.sources.dataset import Dataset
 from blotter.sources.output_table import OutputTable
 
 
@@ -106,6 +110,10 @@ def assert_matches_sql(result, data_dir, statement):
     assert_rows(result, expected)
 
 
+def assert_same_types(result, columns):
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(columns)]
+
+
 def plan_of(result):
     """The physical plan as it was really run."""
     result.collect()
@@ -134,6 +142,50 @@ def stopped_at(table, published=False):
         yield
 
 
+@contextmanager
+def left_unfinished(name):
+    """Expect a job to be stopped when it has written the named dataset's files but not its marker."""
+    write = Dataset.write
+
+    def write_or_stop(self, rows, partition_by=()):
+        if self.name != name:
+            return write(self, rows, partition_by)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self.path)
+        raise RuntimeError("Stopped by the test.")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="Stopped by the test"):
+        patch.setattr(Dataset, "write", write_or_stop)
+        yield
+
+
+@contextmanager
+def opened_ranges():
+    """Collect, by table, the ranges that are opened of what a table's first write stored."""
+    opened, parquet = defaultdict(set), DataFrameReader.parquet
+
+    def note_and_read(self, *paths):
+        for table, first_write, name in (path.partition("/v00000001/range=") for path in paths):
+            if first_write:
+                opened[Path(table).name].add(name)
+        return parquet(self, *paths)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", note_and_read)
+        yield opened
+
+
+def rows_scanned(spark, action):
+    """How many rows Spark reads from files while the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from blotter.operators.bounded import local_frame
 from blotter.scratch import scratch_folder
 from blotter.sources.delivery import Delivery
-from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.output_table import OutputTable
+from blotter.sources.ranged_table import FOLDERS_PER_MERGE, RangedTable
 from blotter.sources.readers import read_crimes
 from tests.support import assert_rows, settings, write_lines
 
@@ -45,8 +46,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     paths = [write_lines(tmp_path / name, *map(str, range(1, 2001))) for name in ("a.csv", "b.csv")]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         lines = Delivery.of_files(spark, paths, numbered=True).lines.collect()
-    assert len(lines) == 4000
-    assert all(str(line.line_id) == line.line_text for line in lines)
+    assert sorted(line.line_id for line in lines) == list(range(1, 4001))
+    assert all(line.line_id == int(line.line_text) + 2000 * (line.file_name == "b.csv") for line in lines)
 
 
 def test_a_delivery_of_very_many_files(spark):
@@ -65,12 +66,12 @@ def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
 
 
 def test_a_batch_is_appended_only_once(spark, tmp_path):
-    table = OutputTable(spark, str(tmp_path), "id bigint")
+    table = RangedTable(spark, str(tmp_path), "id bigint", F.col("id"))
     assert table.read().isEmpty()
     for batch in (0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_rows(table.read(), [(0,), (1,)])
-    assert_rows(table.read(before_batch=1), [(0,)])
+    assert_rows(table.entries({"0", "1"}, before_batch=1), [(0,)])
 
 
 def test_a_table_that_was_never_written_says_so(spark, tmp_path):
@@ -78,15 +79,18 @@ def test_a_table_that_was_never_written_says_so(spark, tmp_path):
         OutputTable(spark, str(tmp_path)).read()
 
 
-def test_a_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("blotter.sources.keyed_table.FOLDERS_BEFORE_COMPACTION", 3)
-    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
-    for batch, (written, deleted) in enumerate([([1, 2, None], []), ([1], [2]), ([3], [9]), ([2], [3]), ([4], [None])]):
-        rows = dict.fromkeys(written, batch)
-        upserts = local_frame(spark, rows.items(), "key int, value int")
-        table.merge(batch, upserts, local_frame(spark, zip(deleted), "key int"))
-        expected = {key: value for key, value in (expected | rows).items() if key not in deleted}
-        assert dict(table.read().collect()) == expected
+def test_small_folders_are_merged_while_large_and_untouched_ones_stay(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = RangedTable(spark, str(tmp_path / "odd [name]"), "key bigint, n bigint", F.col("key") % 2, totals)
+    table.append(spark.range(100_000).selectExpr("id AS key", "0L AS n"), 0)
+    for batch in range(1, 9):
+        table.append(local_frame(spark, [(2, batch)], "key bigint, n bigint"), batch)
+        assert_rows(table.last_entries(), [(2, batch)])
+    folders = table.table.current().folders
+    assert {"v00000001/range=0", "v00000001/range=1"} <= folders.keys() and len(folders) <= 2 + FOLDERS_PER_MERGE
+    assert_rows(table.read().selectExpr("count(*)", "sum(n)"), [(100_000, 36)])
 
 
 class ClusterContext:

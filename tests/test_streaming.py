@@ -1,7 +1,7 @@
 """The streaming jobs give the batch answer whatever the arrival order, batch cuts and restarts."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -15,7 +15,17 @@ from blotter.streaming.lines import LineConversion
 from blotter.streaming.reports import STATE_PARTITIONS, RunningDivisionDistances, RunningStreetCounts, RunningTopMonths
 from blotter.streaming.windows import FirearmBursts, SlidingAreaCounts
 from tests import awkward_city
-from tests.support import assert_matches_sql, assert_rows, change, crime, run_sql, settings, stopped_at, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    change,
+    crime,
+    opened_ranges,
+    run_sql,
+    settings,
+    stopped_at,
+    write_parquet,
+)
 
 
 class Inbox:
@@ -96,12 +106,42 @@ def test_a_month_that_drops_out_leaves_no_row(spark, tmp_path):
 
 
 def test_running_totals_use_few_state_partitions_on_a_wide_cluster(spark, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"The job set {setting} for its caller."))
         RunningTopMonths(spark, f"{tmp_path}/job").catch_up(Inbox(spark, tmp_path, schemas.CRIMES).deliver(crime()))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
 
 
+@pytest.mark.parametrize(
+    "job_type, most",
+    [
+        (DistinctChanges, {"changes": 1}),
+        (CurrentReports, {}),
+        (SlidingAreaCounts, {"changes": 1}),
+        (FirearmBursts, {"changes": 1, "bursts": 3}),
+        (TimeToClearance, {"changes": 3}),
+    ],
+)
+def test_a_very_late_row_opens_only_its_own_days_and_ranges(spark, tmp_path, job_type, most):
+    def filed(number, day):
+        return change(number, str(date(2024, 1, 1) + timedelta(day)), dr_no=100 * number, weapon_used_cd="102")
+
+    inbox, job = Inbox(spark, tmp_path, schemas.UPDATES), job_type(spark, f"{tmp_path}/job")
+    job.start(inbox.deliver(*(filed(number, 5 * number) for number in range(30)))).awaitTermination()
+    with opened_ranges() as opened:
+        job.start(inbox.deliver(filed(50, 10), filed(51, 400))).awaitTermination()
+    assert opened.keys() == most.keys()
+    assert all(len(opened[table]) <= limit for table, limit in most.items())
+
+
+def test_a_late_change_finds_a_burst_that_began_long_before_it(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, schemas.UPDATES), FirearmBursts(spark, f"{tmp_path}/job")
+    days = [str(date(2024, 1, 1) + timedelta(3 * number)) for number in range(100)]
+    job.catch_up(inbox.deliver(*(change(number, day, weapon_used_cd="102") for number, day in enumerate(days))))
+    assert_rows(job.catch_up(inbox.deliver(change(500, days[80], weapon_used_cd="102"))).select("n_reports"), [(101,)])
+
+
 def test_a_late_change_joins_two_bursts(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, schemas.UPDATES), FirearmBursts(spark, f"{tmp_path}/job")
     first, middle, last = (change(day, f"2025-01-0{day}", weapon_used_cd="102") for day in (1, 4, 7))
