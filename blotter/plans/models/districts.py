@@ -1,17 +1,16 @@
 """Kinds of reporting districts, by their mix of crime types."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.operators.bounded import all_rows
 from blotter.operators.joins import lookup_join
+from blotter.operators.sequences import with_earlier
 from blotter.scratch import checkpoint, stage
 from blotter.sources.data_folder import DataFolder
 
-MAX_CRIME_TYPES = 10_000
-
 _ATTEMPTS = 10
 
 
@@ -25,12 +24,9 @@ def cluster_districts(crimes: DataFrame, kinds: int = 5, seed: int = 42) -> Data
     if not districts.n_rows:
         return districts.frame.selectExpr("rpt_dist_no", "crime_total", "0 AS cluster_id", "0D AS distance")
 
-    featured = districts.frame.withColumn("features", array_to_vector("profile"))
-    clustered = _fit(featured, kinds, seed).transform(featured).drop("features")
-    squared_gaps = F.zip_with("profile", "mean", lambda own, usual: F.pow(own - usual, 2))
-    distance = F.sqrt(F.aggregate(squared_gaps, F.lit(0.0), lambda total, gap: total + gap))
-    with_means = lookup_join(clustered, _mean_profiles(clustered), ["cluster_id"])
-    return with_means.select("rpt_dist_no", "crime_total", "cluster_id", distance.alias("distance"))
+    clustered = _fit(districts.frame, kinds, seed).transform(districts.frame)
+    shares = checkpoint(clustered.selectExpr("rpt_dist_no", "crime_total", "cluster_id", "inline(profile)"))
+    return _distances(shares)
 
 
 def cluster_district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +35,17 @@ def cluster_district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(crimes: DataFrame) -> DataFrame:
-    """Each district's `crime_total` and `profile`, an array with one share per crime type."""
+    """Each district's `crime_total` and the shares of the crime types it has, as `profile` and as a sparse vector."""
     counts = checkpoint(crimes.dropna(subset=["rpt_dist_no", "crm_cd"]).groupBy("rpt_dist_no", "crm_cd").count())
-    listed = all_rows(counts.select("crm_cd").distinct(), MAX_CRIME_TYPES, "crime types")
-    types = F.lit(sorted(code for (code,) in listed)).cast("array<string>")
-    mixes = counts.groupBy("rpt_dist_no").agg(
-        F.sum("count").alias("crime_total"),
-        F.map_from_entries(F.collect_list(F.struct("crm_cd", "count"))).alias("mix"),
-    )
-    profile = F.transform(types, lambda code: F.coalesce(F.col("mix")[code], F.lit(0)) / F.col("crime_total"))
-    return mixes.select("rpt_dist_no", "crime_total", profile.alias("profile"))
+    types = stage(with_earlier(counts.select("crm_cd").distinct(), [], ["crm_cd"], sums={"position": F.lit(1)}))
+    mixes = lookup_join(counts, types, ["crm_cd"]).groupBy("rpt_dist_no")
+    mix = F.expr("sort_array(collect_list(struct(position, count))) AS mix")
+    mixes = mixes.agg(F.sum("count").alias("crime_total"), mix)
+    profile = "transform(mix, own -> struct(own.position, own.count / crime_total AS share)) AS profile"
+    # Reading its stored form is the one way to a sparse vector that needs no Python worker.
+    stored = f"named_struct('type', 0, 'size', {types.n_rows}, 'indices', profile.position, 'values', profile.share)"
+    vector = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType().add("vector", VectorUDT()))
+    return mixes.selectExpr("rpt_dist_no", "crime_total", profile).withColumn("features", vector["vector"])
 
 
 def _fit(districts: DataFrame, kinds: int, seed: int) -> KMeansModel:
@@ -61,11 +58,16 @@ def _fit(districts: DataFrame, kinds: int, seed: int) -> KMeansModel:
     raise RuntimeError(f"K-means left a cluster empty in each of {_ATTEMPTS} attempts.")
 
 
-def _mean_profiles(clustered: DataFrame) -> DataFrame:
+def _distances(shares: DataFrame) -> DataFrame:
+    """From a district to its cluster's mean: over its own crime types, and over the rest of the mean."""
+    sizes = shares.groupBy("cluster_id").agg(F.count_distinct("rpt_dist_no").alias("n_districts"))
+    sums = shares.groupBy("cluster_id", "position").agg(F.sum("share").alias("total"))
+    sums = lookup_join(sums, sizes, ["cluster_id"])
+    means = stage(sums.selectExpr("cluster_id", "position", "total / n_districts AS mean"))
+    wholes = means.frame.groupBy("cluster_id").agg(F.count("*").alias("n_types"), F.expr("sum(mean * mean) AS whole"))
+    rest = "if(count(*) = max(n_types), 0, greatest(max(whole) - sum(mean * mean), 0))"
     return (
-        clustered.selectExpr("cluster_id", "posexplode(profile) AS (position, share)")
-        .groupBy("cluster_id", "position")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("cluster_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, share))).share AS mean"))
+        lookup_join(lookup_join(shares, means, ["cluster_id", "position"]), wholes, ["cluster_id"])
+        .groupBy("rpt_dist_no", "crime_total", "cluster_id")
+        .agg(F.expr(f"sqrt(sum(pow(share - mean, 2)) + {rest}) AS distance"))
     )

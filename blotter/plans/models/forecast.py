@@ -1,51 +1,50 @@
 """Next year's monthly crime counts for each area.
 
-The city as a whole supplies the level, the growth and the seasons, since one area's months are too
-noisy for that. An area gets its usual share of the city, pulled towards its own last year as far as
-its counts are large enough to be trusted. Medians keep one freak month from spoiling the rest.
+A forecast starts from the same month of the year before, and corrects it for what was only chance then. What
+is usual for a month follows from the city's last year, its seasons and the area's share, both taken over all
+earlier years with recent ones weighing more. A correction stays within the noise of a count, so a real change,
+such as an area that has gone quiet, is never explained away. How much of it to apply is chosen by forecasting
+every training year from the years before it.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.bounded import local_frame
+from blotter.operators.joins import lookup_join
 from blotter.plans.incidents import dated_in_area
 from blotter.plans.models.quality import report_quality
-from blotter.scratch import checkpoint, scratch_folder
+from blotter.scratch import checkpoint, scratch_folder, stage
 from blotter.sources.data_folder import DataFolder
 
-HISTORY_YEARS = 5
+# What a year weighs against the one after it.
+YEARLY_DECAY = 0.75
 
-_MONTHS = range(1, 13)
-_GROWTH_LIMITS = (0.8, 1.25)
-
-# The monthly count at which an area's own last year and the city's pattern weigh the same.
-_TRUSTED_COUNT = 400
+_BLENDS = (0.0, 0.25, 0.5, 0.75, 1.0)
+_NOISE_DEVIATIONS = 2
 
 
 def forecast_counts(crimes: DataFrame, output: str, year: int = 2024) -> DataFrame:
-    """Forecast each area's months of `year` from the years before it, beside what really happened.
+    """Forecast each area's months of `year` from all years before it, beside what really happened.
 
-    The table `quality` gets the summed absolute error, beside that of repeating the year before.
+    Months and years without reports count as 0. The table `quality` gets the summed absolute error, beside
+    that of repeating the year before.
     """
-    counts = checkpoint(dated_in_area(crimes).where(F.col("year") <= year).groupBy("area", "year", "month").count())
-    city = _city_history(counts, year)
-    outlook, growth = _city_outlook(np.array(list(city.values()), dtype=float))
-
-    from_city = F.col("share") * F.get(F.lit(outlook), "index")
-    repeated = F.get("year_before", "index")
-    trust = from_city / (from_city + _TRUSTED_COUNT)
-    months = _area_histories(counts, city, year).select("*", F.posexplode("actual").alias("index", "actual_total"))
-    forecasts = months.select(
-        "area",
-        (F.col("index") + 1).alias("month"),
-        "actual_total",
-        (trust * repeated * growth + (1 - trust) * from_city).alias("forecast"),
-        repeated.cast("double").alias("baseline"),
-    )
-    errors = forecasts.selectExpr("sum(abs(forecast - actual_total))", "sum(abs(baseline - actual_total))").first()
-    report_quality(crimes.sparkSession, output, "absolute_error", *errors)
-    return forecasts.drop("baseline")
+    months = F.expr(f"array({', '.join(f'count_if(month = {month})' for month in range(1, 13))}) AS months")
+    known = dated_in_area(crimes).where(F.col("year") <= year)
+    years = checkpoint(known.groupBy("area", "year").agg(months, F.count("*").alias("total")))
+
+    weight = f"if(year < {year}, pow({YEARLY_DECAY}, {year} - year), 0)"
+    errors = (F.expr(f"sum({weight} * abs(repeated + {blend}D * correction - actual_total))") for blend in _BLENDS)
+    trials = stage(_corrections(years, year), errors=F.array(*map(F.zeroifnull, errors)))
+    blend = _BLENDS[np.round(trials.measures["errors"], 6).argmin()]
+
+    forecast = F.col("repeated") + blend * F.col("correction")
+    forecasts = trials.frame.where(F.col("year") == year).withColumn("forecast", forecast)
+    errors = forecasts.selectExpr("sum(abs(forecast - actual_total))", "double(sum(abs(repeated - actual_total)))")
+    report_quality(crimes.sparkSession, output, "absolute_error", *errors.first())
+    return forecasts.select("area", "month", "actual_total", "forecast")
 
 
 def forecast_monthly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,42 +52,46 @@ def forecast_monthly_counts(spark: SparkSession, data_dir: str, output: str | No
     return forecast_counts(DataFolder(spark, data_dir).crimes(), output or scratch_folder(spark, "forecast"))
 
 
-def _city_history(counts: DataFrame, year: int) -> dict[int, list[int]]:
-    """The city's twelve monthly counts in each of the `HISTORY_YEARS` before `year` that has any."""
-    history = counts.where(F.col("year").between(year - HISTORY_YEARS, year - 1))
-    city = history.groupBy("year").pivot("month", _MONTHS).sum("count").fillna(0)
-    return {past_year: months for past_year, *months in sorted(city.collect())}
-
-
-def _city_outlook(counts: np.ndarray) -> tuple[list[float], float]:
-    """Next year's months and the yearly growth, from one row of monthly counts per year."""
-    if not len(counts):
-        return [0.0] * len(_MONTHS), 1.0
-    padded = counts + 0.5
-    season = np.median(padded / np.median(padded, axis=1, keepdims=True), axis=0)
-    levels = np.median(padded / season, axis=1)
-    growth = float(np.clip(np.median(levels[1:] / levels[:-1]), *_GROWTH_LIMITS)) if len(levels) > 1 else 1.0
-    return (np.maximum(levels[-1] * season - 0.5, 0) * growth).tolist(), growth
+def _corrections(years: DataFrame, last_year: int) -> DataFrame:
+    """Per area, year and month: its actual_total, the count `repeated` from the year before, and its `correction`.
 
+    There are rows for `last_year` and for each year that follows one with reports. Any other is forecast as 0.
+    """
+    of_area = F.map_from_entries(F.sort_array(F.collect_list(F.struct("year", F.struct("total", "months")))))
+    weighted = f"if(past.key < year, past.value.total * pow({YEARLY_DECAY}, year - 1 - past.key), 0)"
+    targets = (
+        years.groupBy("area")
+        .agg(of_area.alias("history"), F.min("year").alias("first_year"))
+        .selectExpr("*", f"explode(array_union(transform(map_keys(history), y -> y + 1), array({last_year}))) AS year")
+        .where(f"first_year < year AND year <= {last_year}")
+        .withColumn("weighted", F.expr(f"aggregate(map_entries(history), 0D, (so_far, past) -> so_far + {weighted})"))
+    )
 
-def _area_histories(counts: DataFrame, city: dict[int, list[int]], year: int) -> DataFrame:
-    """Per area seen before `year`: its median `share` of the city, and its months `year_before` and `actual`."""
-
-    def total(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, count, 0))")
-
-    def months_of(wanted: int) -> Column:
-        return F.array(*(total(f"year = {wanted} AND month = {month}") for month in _MONTHS))
+    def within_noise(change: str, count: str) -> str:
+        return f"greatest(-{_NOISE_DEVIATIONS} * sqrt({count}), least({change}, {_NOISE_DEVIATIONS} * sqrt({count})))"
 
-    shares = [total(f"year = {past_year}") / sum(months) for past_year, months in city.items()] or [F.lit(0.0)]
-    ordered = F.sort_array(F.array(*shares))
+    before = "zeroifnull(history[year - 1].total)"
     return (
-        counts.groupBy("area")
-        .agg(
-            F.min("year").alias("first_year"),
-            ((ordered[(len(shares) - 1) // 2] + ordered[len(shares) // 2]) / 2).alias("share"),
-            months_of(year - 1).alias("year_before"),
-            months_of(year).alias("actual"),
+        lookup_join(targets, _city_outlooks(years, last_year), ["year"])
+        .selectExpr("*", f"{before} + {within_noise(f'weighted * scale - {before}', before)} AS level")
+        .selectExpr("*", "posexplode(season) AS (index, share)")
+        .selectExpr(
+            "area",
+            "year",
+            "index + 1 AS month",
+            "zeroifnull(history[year].months[index]) AS actual_total",
+            "zeroifnull(history[year - 1].months[index]) AS repeated",
+            f"{within_noise('level * share - repeated', 'level * share')} AS correction",
         )
-        .where(F.col("first_year") < year)
     )
+
+
+def _city_outlooks(years: DataFrame, last_year: int) -> DataFrame:
+    """For each year, from those before it: each month's share, and the `scale` from a weighted sum to the last year."""
+    totals = years.groupBy("year").agg(F.array(*(F.sum(F.col("months")[index]) for index in range(12))))
+    city, weighted, outlooks = dict(totals.collect()), np.zeros(12), []
+    for year in range(min(city, default=last_year), last_year):
+        months = np.array(city.get(year, [0] * 12))
+        weighted = YEARLY_DECAY * weighted + months
+        outlooks.append((year + 1, (weighted / weighted.sum()).tolist(), months.sum() / weighted.sum()))
+    return local_frame(years.sparkSession, outlooks, "year int, season array<double>, scale double")

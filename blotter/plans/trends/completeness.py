@@ -2,48 +2,56 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.temporal import calendar_day
 from blotter.plans.incidents import dated
+from blotter.scratch import checkpoint
 from blotter.sources.data_folder import DataFolder
 
 
-def expected_totals(crimes: DataFrame, as_of: date, settled_after: int = 24) -> DataFrame:
-    """Per recent month, the reports filed by the end of the month `as_of` and the total to expect.
+def expected_totals(crimes: DataFrame, as_of: date | None = None, recent_months: int = 24) -> DataFrame:
+    """For each of the `recent_months` up to `as_of`, the reports filed by that month's end and the total to expect.
 
-    Months that are at least `settled_after` months old show which share of a crime type's reports is in
-    after each month of waiting. A younger month's count of that type is divided by the share for its
-    age, or taken as it is if the older months have none that early.
-    """
-
-    def months_ago(day: str) -> Column:
-        return (as_of.year - F.year(day)) * 12 + as_of.month - F.month(day)
+    All older months show which share of a crime type's reports is in after each month of waiting, however long
+    the rest took. A recent month's count of that type is divided by the share for its age, or taken as it is if
+    the older months have none that early. A month without reports has totals of 0 and no completeness.
 
-    known = (
-        dated(crimes, reported=calendar_day("date_rptd"))
-        .where((F.col("reported") >= F.col("day")) & (months_ago("reported") >= 0))
-        .withColumns({"age": months_ago("day"), "wait": months_ago("day") - months_ago("reported")})
-        .where(F.col("wait") <= settled_after)
-    )
-    # A settled report counts under its wait and a recent one under its age, so the two meet without a join.
-    settled = F.col("age") >= settled_after
-    counts = known.groupBy("crm_cd", F.when(settled, F.col("wait")).otherwise(F.col("age")).alias("months")).agg(
-        F.count_if(settled).alias("settled"), F.count_if(~settled).alias("recent")
+    `as_of` defaults to the last month in which reports were filed, passing over stray dates.
+    """
+    filed = dated(crimes, reported=calendar_day("date_rptd")).where("reported >= day")
+    months = [F.expr(f"year({day}) * 12 + month({day}) - 1 AS {day}") for day in ("day", "reported")]
+    counts = checkpoint(filed.groupBy("crm_cd", *months).count().toDF("crm_cd", "occurred", "filed", "n"))
+    last = as_of.year * 12 + as_of.month - 1 if as_of else _last_month_of_filing(counts)
+
+    # An older report counts under its wait and a recent one under its age, so the two meet without a join.
+    known = counts.where(F.col("filed") <= last).withColumn("age", F.lit(last) - F.col("occurred"))
+    tallies = known.groupBy("crm_cd", F.expr(f"if(age < {recent_months}, age, filed - occurred) AS months")).agg(
+        F.expr(f"sum(if(age < {recent_months}, 0, n)) AS older"),
+        F.expr(f"sum(if(age < {recent_months}, n, 0)) AS recent"),
     )
     of_type = Window.partitionBy("crm_cd")
-    growth = F.try_divide(F.sum("settled").over(of_type), F.sum("settled").over(of_type.orderBy("months")))
-    period = F.add_months(F.lit(as_of), -F.col("months"))
+    growth = F.try_divide(F.sum("older").over(of_type), F.sum("older").over(of_type.orderBy("months")))
+    expected = tallies.select("months", "recent", (F.col("recent") * F.coalesce(growth, F.lit(1.0))).alias("expected"))
+    every_month = crimes.sparkSession.range(recent_months if last else 0).selectExpr("int(id)", "0L", "0D")
+    period = F.lit(last) - F.col("months")
     return (
-        counts.withColumn("expected", F.col("recent") * F.coalesce(growth, F.lit(1.0)))
-        .where("recent > 0")
-        .groupBy(F.year(period).alias("year"), F.month(period).alias("month"))
+        expected.where("recent > 0")
+        .union(every_month)
+        .groupBy(F.floor(period / 12).cast("int").alias("year"), (F.pmod(period, 12) + 1).alias("month"))
         .agg(F.sum("recent").alias("reported_total"), F.sum("expected").alias("expected_total"))
-        .withColumn("completeness", F.col("reported_total") / F.col("expected_total"))
+        .withColumn("completeness", F.try_divide("reported_total", "expected_total"))
     )
 
 
-def expected_monthly_totals(spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 1)) -> DataFrame:
+def expected_monthly_totals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The last two years' monthly counts, corrected for the reports that are still to come."""
     return expected_totals(DataFolder(spark, data_dir).crimes(), as_of)
+
+
+def _last_month_of_filing(counts: DataFrame) -> int | None:
+    """The last month with at least a quarter as many reports filed as a month with any has on average."""
+    per_month = dict(counts.groupBy("filed").sum("n").collect())
+    total = sum(per_month.values())
+    return max((month for month, filed in per_month.items() if 4 * filed * len(per_month) >= total), default=None)

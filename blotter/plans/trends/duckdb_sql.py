@@ -109,18 +109,23 @@ GROUP BY a.written, b.written, a.size, b.size, a.reports, b.reports HAVING simil
 """
 
 EXPECTED_MONTHLY_TOTALS = f"""
-WITH {sql.CRIMES}, known AS MATERIALIZED (
-    SELECT crm_cd, year, month, date_diff('month', day, DATE '2024-12-01') AS age,
-           date_diff('month', day, reported) AS wait
-    FROM (SELECT *, {sql.real_day("date_rptd")} AS reported FROM crimes)
-    WHERE reported BETWEEN day AND DATE '2024-12-31'
+WITH {sql.CRIMES}, filed AS (
+    SELECT crm_cd, day, date_trunc('month', reported) AS filed
+    FROM (SELECT *, {sql.real_day("date_rptd")} AS reported FROM crimes) WHERE reported >= day
+), last AS (
+    SELECT max(filed) AS as_of
+    FROM (SELECT filed FROM filed GROUP BY filed QUALIFY count(*) >= avg(count(*)) OVER () / 4)
+), known AS MATERIALIZED (
+    SELECT crm_cd, date_diff('month', day, as_of) AS age, date_diff('month', day, filed) AS wait
+    FROM filed, last WHERE filed <= as_of
 ), weighted AS (
-    SELECT year, month,
-           (SELECT count(*) / nullif(count(*) FILTER (o.wait <= k.age), 0) FROM known o
-            WHERE o.crm_cd IS NOT DISTINCT FROM k.crm_cd AND o.age >= 24 AND o.wait <= 24) AS growth
+    SELECT age, coalesce((SELECT count(*) / nullif(count(*) FILTER (o.wait <= k.age), 0) FROM known o
+                          WHERE o.crm_cd IS NOT DISTINCT FROM k.crm_cd AND o.age >= 24), 1) AS growth
     FROM known k WHERE age < 24
+), months AS (
+    SELECT age, as_of - to_months(age::int) AS period FROM last, range(24) ages(age) WHERE as_of IS NOT NULL
 )
-SELECT year, month, count(*) AS reported_total, sum(coalesce(growth, 1)) AS expected_total,
-       reported_total / expected_total AS completeness
-FROM weighted GROUP BY year, month
+SELECT year(period) AS year, month(period) AS month, count(growth) AS reported_total,
+       coalesce(sum(growth), 0) AS expected_total, reported_total / nullif(expected_total, 0) AS completeness
+FROM months LEFT JOIN weighted USING (age) GROUP BY period
 """

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.bounded import local_frame
 from blotter.plans.models import duckdb_sql as models_sql
 from blotter.plans.models.areas import predict_area_from_location
 from blotter.plans.models.districts import cluster_district_profiles, cluster_districts
@@ -21,9 +22,9 @@ from blotter.plans.models.outcomes import (
 )
 from blotter.plans.models.quality import read_quality
 from blotter.plans.models.unusual import score_unusual, unusual_incident_scores
-from blotter.plans.trends.completeness import expected_monthly_totals
+from blotter.plans.trends.completeness import expected_monthly_totals, expected_totals
 from blotter.sources.data_folder import DataFolder
-from tests.support import assert_rows, crime, frame, sql_rows
+from tests.support import assert_rows, crime, frame, groups_of, sql_rows
 
 
 def area_under_roc(scored_reports):
@@ -98,6 +99,42 @@ def test_the_forecast_does_not_look_at_its_own_year(spark, awkward_dir, tmp_path
     assert_rows(whole, earlier)
 
 
+@pytest.mark.parametrize(
+    "rate",
+    [
+        lambda area, year: 40 * (year < 2023),
+        lambda area, year: 40 * (year != 2023),
+        lambda area, year: 100 if (area == 1) == (year < 2022) else 5,
+        lambda area, year: 100 if (area == 1) == (year < 2023) else 5,
+    ],
+    ids=["ends in 2022", "empty 2023", "swap in 2022", "swap in 2023"],
+)
+@pytest.mark.parametrize("noisy", [False, True])
+def test_the_forecast_keeps_its_bound_when_volumes_shift(spark, tmp_path, rate, noisy):
+    draw = np.random.default_rng(1).poisson if noisy else int
+    months = [(area, year, month) for area in (1, 2, 3) for year in range(2016, 2025) for month in range(1, 13)]
+    counts = [(str(area), f"{month:02d}/01/{year}", draw(rate(area, year))) for area, year, month in months]
+    crimes = local_frame(spark, counts, "area string, date_occ string, n int")
+    crimes = crimes.selectExpr("*", "explode(array_repeat(0, n))")
+    forecast_counts(crimes, str(tmp_path))
+    quality = read_quality(spark, str(tmp_path)).first()
+    assert quality.model <= 1.25 * quality.baseline
+
+
+def test_the_earliest_years_count_in_the_forecast(spark, sample_dir, tmp_path):
+    crimes = DataFolder(spark, sample_dir).crimes()
+    shortened = crimes.where("substr(date_occ, 7, 4) >= '2012'")
+    whole, short = (set(forecast_counts(rows, str(tmp_path)).collect()) for rows in (crimes, shortened))
+    assert whole != short
+
+
+def test_reports_that_took_years_raise_the_expected_total(spark):
+    prompt = [crime(date_occ=f"01/01/{year}", date_rptd=f"01/02/{year}") for year in (2010, 2015)] * 30
+    late, mistyped = (crime(date_occ="01/01/2010", date_rptd=f"01/01/{year}") for year in (2014, 2999))
+    months = expected_totals(frame(spark, [*prompt, *[late] * 10, mistyped]), recent_months=2)
+    assert_rows(months, [(2014, 12, 0, 0.0, None), (2015, 1, 30, 40.0, 0.75)])
+
+
 def test_expected_totals_come_closer_to_the_final_count_than_the_reported(spark, sample_dir):
     half_year = expected_monthly_totals(spark, sample_dir, as_of=date(2021, 6, 1)).where("year = 2021")
     reported, expected = half_year.selectExpr("sum(reported_total)", "sum(expected_total)").first()
@@ -120,6 +157,13 @@ def test_every_district_is_in_the_cluster_of_the_nearest_mean(spark, any_dir):
         assert row.distance <= distances.min() + 0.01
 
 
+def test_districts_with_very_many_crime_types(spark):
+    crimes = spark.range(10_001).selectExpr("string(id) AS crm_cd", "explode(array(id % 5, id % 5 + 5)) AS rpt_dist_no")
+    clusters = cluster_districts(crimes).collect()
+    assert groups_of((row.rpt_dist_no, row.cluster_id) for row in clusters) == {frozenset({n, n + 5}) for n in range(5)}
+    assert all(row.distance == 0 for row in clusters)
+
+
 def test_fewer_profiles_than_clusters(spark):
     mixes = [("1", "110"), ("2", "110"), ("2", "110"), ("3", "220")]
     crimes = frame(spark, [crime(rpt_dist_no=district, crm_cd=code) for district, code in mixes])
