@@ -40,22 +40,29 @@ def lookup_join(
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """A shuffle join in which each hot key of `facts` is spread over as many tasks as its share needs.
+    """A shuffle join in which each hot key is spread over as many tasks as its share of the rows needs.
 
-    A fact's salt comes from the partition it was read in. That also separates exact copies, and it
+    A hot key's facts are dealt into shards, each of which meets all of its lookup rows. An inner join also deals
+    out the rows of a key that is hot in the lookup, so that one that is heavy on both sides becomes a grid of tasks.
+
+    A row's shard comes from the partition it was read in. That also separates exact copies, and it
     is the same when a lost task runs again. Shares are estimated from a sample, which only steers the
     split: no row is left out. A stream cannot be sampled, so all of its keys are spread alike.
     """
     key = F.xxhash64(*on).alias("_key")
-    hot = None if facts.isStreaming else F.broadcast(_hot_keys(facts.select(key)))
-
-    def with_shards(rows: DataFrame) -> DataFrame:
-        if hot is None:
-            return rows.withColumn("_shards", F.lit(_STREAM_SHARDS))
-        return rows.withColumn("_key", key).join(hot, "_key", "left").drop("_key").fillna({"_shards": 1})
-
-    left = with_shards(facts).selectExpr("*", "spark_partition_id() % _shards AS _salt").drop("_shards")
-    right = with_shards(lookup).selectExpr("*", "explode(sequence(0, _shards - 1)) AS _salt").drop("_shards")
+    sides = {"_across": None if facts.isStreaming else facts, "_down": lookup if how == "inner" else None}
+    hot = {name: _hot_keys(rows.select(key), name) for name, rows in sides.items() if rows is not None}
+    usual = {"_across": _STREAM_SHARDS if facts.isStreaming else 1, "_down": 1}
+
+    def salted(rows: DataFrame, salts: str) -> DataFrame:
+        rows = rows.withColumns({"_key": key} | {name: F.lit(usual[name]) for name in usual if name not in hot})
+        for keys in hot.values():
+            rows = rows.join(F.broadcast(keys), "_key", "left")
+        return rows.fillna(usual).selectExpr("*", f"explode({salts}) AS _salt").drop("_key", *usual)
+
+    left = salted(facts, "sequence(spark_partition_id() % _across, _across * _down - 1, _across)")
+    first_in_row = "spark_partition_id() % _down * _across"
+    right = salted(lookup, f"sequence({first_in_row}, {first_in_row} + _across - 1)")
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -64,12 +71,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
+def _hot_keys(keys: DataFrame, n_shards: str) -> DataFrame:
     """Keys with more than one shuffle partition's share of the rows: fewer than there are partitions."""
     partitions = shuffle_partitions(keys.sparkSession)
     counts = stage(keys.sample(_KEY_SAMPLE, seed=0).groupBy("_key").count(), total=F.sum("count"))
     shards = F.ceil(F.col("count") * partitions / (counts.measures["total"] or 1)).cast("int")
-    return checkpoint(counts.frame.select("_key", shards.alias("_shards")).where("_shards > 1"))
+    return checkpoint(counts.frame.where((F.col("count") > 1) & (shards > 1)).select("_key", shards.alias(n_shards)))
 
 
 def _require_unique(lookup: DataFrame, on: Sequence[str]) -> None:

@@ -6,7 +6,7 @@ boxes of ever smaller cells. A box that is wholly inside or outside a search is
 and only the undecided ones are opened.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from blotter.operators.cells import (
 )
 from blotter.operators.joins import lookup_join, shuffle_partitions
 from blotter.operators.unions import stack
-from blotter.scratch import Staged, stage
+from blotter.scratch import Staged, checkpoint, stage
 
 CROWDED_SETTING = "spark.blotter.sitesPerCell"
 DEFAULT_SITES_PER_CELL = 128
@@ -47,21 +47,20 @@ def weight_within(
     exactly one row of a probe. Probe and site must also agree in the columns `on` and meet `where`,
     a condition on the probe's columns and `by`.
     """
-    keys = ["cell", *on]
-    in_reach = least_distance(POINT, BOX) <= reach
-    inside = greatest_distance(POINT, BOX) <= reach
-    allowed = F.lit(True) if where is None else where
+    in_reach = (least_distance(POINT, BOX) <= reach) & (F.lit(True) if where is None else where)
+    opened = F.when(greatest_distance(POINT, BOX) > reach, F.col("inner_cell")).alias("cell")
+    kept, keys = [*probes.columns, *by], ["cell", *on]
 
-    levels, points = _index(sites, 2 * reach, [*on, *by], F.sum("weight").alias("weight"))
-    undecided = _with_first_cells(probes, reach, crowded=bool(levels))
+    *upper_levels, last_level = _weighted_levels(sites, 2 * reach, [*on, *by])
+    undecided = _with_first_cells(probes, reach, crowded=bool(upper_levels))
     settled = []
-    for boxes in levels:
-        met = lookup_join(undecided, boxes, keys).where(allowed & in_reach)
-        settled.append(met.where(inside))
-        undecided = met.where(~inside).select(*probes.columns, *by, F.col("inner_cell").alias("cell"))
-        keys = ["cell", *on, *by]
-    settled.append(lookup_join(undecided, points, keys).where(allowed & (least_distance(POINT, _SITE) <= reach)))
-    return stack(part.select(*probes.columns, *by, "weight") for part in settled)
+    for contents in upper_levels:
+        met = lookup_join(undecided, contents, keys).where(in_reach)
+        met = checkpoint(met.groupBy(*kept, opened).agg(F.sum("weight").alias("weight")))
+        settled.append(met.where("cell IS NULL"))
+        undecided, keys = met.where("cell IS NOT NULL").drop("weight"), ["cell", *on, *by]
+    settled.append(lookup_join(undecided, last_level, keys).where(in_reach))
+    return stack(part.select(*kept, "weight") for part in settled)
 
 
 def closest_within(
@@ -87,7 +86,7 @@ def closest_within(
         met = met.where(F.col("chord") <= reach).withColumn("at_most", at_most)
         return met.withColumn("bound", F.nth_value("at_most", rank).over(of_probe)).where(may_win)
 
-    levels, points = _index(sites, 2 * reach, [])
+    levels, points = _index(sites, 2 * reach)
     undecided = _with_first_cells(probes, reach, crowded=bool(levels))
     for boxes in levels:
         met = lookup_join(undecided, boxes, ["cell"]).withColumn("chord", least_distance(POINT, BOX))
@@ -108,20 +107,44 @@ def _with_first_cells(probes: DataFrame, reach: float, crowded: bool) -> DataFra
     return with_cells_near(probes, POINT, reach, 2 * reach)
 
 
-def _index(sites: DataFrame, side: float, apart: Sequence[str], *sums: Column) -> tuple[list[Staged], Staged]:
+def _weighted_levels(sites: DataFrame, side: float, apart: Sequence[str]) -> Iterator[Staged]:
+    """What each `cell` holds, level by level: a crowded one its inner cells as boxes, any other its sites.
+
+    A site is a box without extent, and so is never opened. Only the sites of crowded cells reach the next level.
+    """
+    key = [*apart, "cell"]
+    as_box = [F.col(axis).alias(name) for name, axis in zip(BOX.columns(), 2 * AXES)]
+    sites = sites.select(*apart, *AXES, "weight", cell_of(side).alias("cell"))
+    while side > _SMALLEST_CELL_KM:
+        crowded = stage(sites.groupBy(*key).count().where(F.col("count") > _sites_per_cell(sites)))
+        if not crowded.n_rows:
+            break
+        side /= _SPLITS_PER_AXIS
+        inner = checkpoint(lookup_join(sites, crowded, key, "semi").withColumn("inner_cell", cell_of(side)))
+        boxes = inner.groupBy(*key, "inner_cell").agg(*BOX.bounds(), F.sum("weight").alias("weight"))
+        others = lookup_join(sites, crowded, key, "anti").select(*key, *as_box, "weight")
+        yield stage(boxes.unionByName(others, allowMissingColumns=True))
+        sites = inner.drop("cell").withColumnRenamed("inner_cell", "cell")
+    yield stage(sites.select(*key, *as_box, "weight"))
+
+
+def _index(sites: DataFrame, side: float) -> tuple[list[Staged], Staged]:
     """Boxes of ever smaller cells until none is crowded, and the sites keyed by the smallest cells.
 
     A box is keyed by the `cell` of the level above and names its own as `inner_cell`.
     """
-    limit = int(sites.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_SITES_PER_CELL)))
-    crowded = not sites.groupBy(*apart, cell_of(side)).count().where(F.col("count") > limit).isEmpty()
+    limit = _sites_per_cell(sites)
+    crowded = not sites.groupBy(cell_of(side)).count().where(F.col("count") > limit).isEmpty()
     levels = []
     while crowded and side > _SMALLEST_CELL_KM:
         cell = cell_of(side).alias("cell")
         side /= _SPLITS_PER_AXIS
-        grouped = sites.groupBy(*apart, cell, cell_of(side).alias("inner_cell"))
-        boxes = grouped.agg(F.count("*").alias("n_sites"), *BOX.bounds(), *sums)
+        boxes = sites.groupBy(cell, cell_of(side).alias("inner_cell")).agg(F.count("*").alias("n_sites"), *BOX.bounds())
         levels.append(stage(boxes, fullest=F.max("n_sites")))
         crowded = levels[-1].measures["fullest"] > limit
     points = sites.withColumn("cell", cell_of(side))
     return levels, stage(points.withColumnsRenamed({axis: _SITE.low.format(axis) for axis in AXES}))
+
+
+def _sites_per_cell(sites: DataFrame) -> int:
+    return int(sites.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_SITES_PER_CELL)))

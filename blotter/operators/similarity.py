@@ -2,18 +2,22 @@
 
 With a small vocabulary, joining on single items would pair up nearly everything. Short sets are
 therefore joined on what is left after dropping up to two items, which is exact and makes only pairs
-that qualify. Long sets have too many such subsets and are joined on MinHash bands (Broder, 1997).
+that qualify. Long sets have too many such subsets and are joined on their lowest-hashing items
+(Broder, 1997). Longer sets share more items by chance, so more of their items must agree.
 """
 
 import math
+from itertools import accumulate, takewhile
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.columns import with_columns_once
 from blotter.operators.joins import salted_join
+from blotter.scratch import checkpoint
 
-_HASHES_PER_BAND = 6
+_LEAST_CHANCE_PER_BAND = 0.015
 _MISS_CHANCE = 1e-3
 _SLACK = 1e-9
 
@@ -27,13 +31,18 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     chance of at most one in a thousand.
     """
     mine, theirs = F.split("one.words", " "), F.split("other.words", " ")
-    pairs = _candidates(sets, threshold).withColumn("shared", F.size(F.array_intersect(mine, theirs)))
-    similarity = F.col("shared") / (F.size(mine) + F.size(theirs) - F.col("shared"))
-    return with_columns_once(pairs, {"similarity": similarity}).where(F.col("similarity") >= threshold).drop("shared")
+    shared = F.size(F.array_intersect(mine, theirs))
+    pairs = with_columns_once(_candidates(sets, threshold), {"shared": shared})
+    return (
+        pairs.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+        .where(F.col("similarity") >= threshold)
+        .selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "similarity")
+        .distinct()
+    )
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of sets that have a signature of either kind in common."""
+    """The pairs of sets of fitting sizes, once for each signature of either kind that they have in common."""
     longest_short = math.ceil(3 / (1 - threshold) - _SLACK) - 1
     hashed = sets.select(
         F.struct("*").alias("one"),
@@ -41,18 +50,18 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
         (F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1).alias("size"),
     )
     subsets = _subset_signatures(hashed.where(F.col("size") <= longest_short), threshold)
-    bands = _band_signatures(hashed.where(F.col("size") >= threshold * (longest_short + 1) - _SLACK), threshold)
+    bands = checkpoint(_band_signatures(hashed, threshold, longest_short + 1))
 
     # Two sets qualify exactly if they share a subset that is large against what both had to drop.
     both_may_drop = f"int((size - dropped) * {1 / threshold - 1 + _SLACK}D)"
     other_dropped = f"explode(sequence(0, least(dropped, {both_may_drop} - dropped))) AS dropped"
     key = ["signature", "dropped"]
-    seeking = subsets.where("dropped > 0").selectExpr("one", "signature", other_dropped)
-    seeking = seeking.unionByName(bands.where(F.col("size") > longest_short).select("one", *key))
-    offered = subsets.unionByName(bands).selectExpr("one AS other", *key)
+    seeking = subsets.where("dropped > 0").selectExpr("one", "size", "signature", other_dropped)
+    seeking = seeking.unionByName(bands.where("in_own_class").select("one", "size", *key))
+    offered = subsets.unionByName(bands.drop("in_own_class")).selectExpr("one AS other", "size AS other_size", *key)
 
-    pairs = salted_join(seeking, offered, key).where("one.words != other.words")
-    return pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    sizes_fit = f"least(size, other_size) >= {threshold - _SLACK}D * greatest(size, other_size)"
+    return salted_join(seeking, offered, key).where(f"{sizes_fit} AND one.words != other.words")
 
 
 def _subset_signatures(sets: DataFrame, threshold: float) -> DataFrame:
@@ -74,11 +83,25 @@ def _subset_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _band_signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = (
-        f"transform(sequence(1, {_HASHES_PER_BAND}),"
-        " seed -> array_min(transform(hashes, hash -> xxhash64(band, seed, hash))))"
+def _band_signatures(sets: DataFrame, threshold: float, shortest_long: int) -> DataFrame:
+    """Sizes fall into classes that double. A pair meets in the class of its larger set, which the other joins too."""
+    starts = [shortest_long << doubling for doubling in range(32)]
+    classes = ", ".join(f"struct({start}L, {', '.join(map(str, _banding(start, threshold)))})" for start in starts)
+    lowest = "slice(sort_array(transform(hashes, hash -> xxhash64(start, band, hash))), 1, band_size)"
+    return (
+        sets.where(F.col("size") >= threshold * shortest_long - _SLACK)
+        .selectExpr("*", f"inline(array({classes})) AS (start, band_size, n_bands)")
+        .where(f"size >= {threshold}D * start - {_SLACK}D AND size < 2 * start")
+        .selectExpr("*", "explode(sequence(1, n_bands)) AS band")
+        .selectExpr("one", "size", f"xxhash64({lowest}) AS signature", "0 AS dropped", "size >= start AS in_own_class")
     )
-    banded = sets.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    return banded.selectExpr("one", "size", f"xxhash64({minima}) AS signature", "0 AS dropped")
+
+
+def _banding(union: int, threshold: float) -> tuple[int, int]:
+    """The items per band and the number of bands for pairs that have at least `union` items between them.
+
+    A band agrees if the lowest-hashing items of the union are all shared ones.
+    """
+    all_shared = accumulate(((threshold * union - drawn) / (union - drawn) for drawn in range(union // 2)), mul)
+    chances = list(takewhile(lambda chance: chance >= _LEAST_CHANCE_PER_BAND, all_shared)) or [threshold]
+    return len(chances), math.ceil(math.log(_MISS_CHANCE) / math.log(1 - chances[-1]))

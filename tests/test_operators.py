@@ -8,6 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.csv_fields import csv_fields
+from blotter.operators import similarity
 from blotter.operators.bounded import all_rows, local_frame
 from blotter.operators.columns import FINGERPRINT, with_columns_once, with_fingerprint
 from blotter.operators.components import connected_components
@@ -15,13 +17,29 @@ from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import top_per_group
 from blotter.operators.sampling import stratified_sample
-from blotter.operators.sequences import runs
+from blotter.operators.sequences import runs, with_earlier
 from blotter.operators.similarity import similar_sets
-from blotter.operators.split_records import LEADING_LINES, join_split_records
-from blotter.operators.type_inference import FIRST_RECORDS, infer_types
-from blotter.plans.ingest.records import multiline_records
+from blotter.operators.type_inference import infer_types
+from blotter.plans.ingest.duckdb_sql import MULTILINE_RECORDS
+from blotter.plans.ingest.records import multiline_records, read_multiline_csv
 from blotter.sources import schemas
-from tests.support import assert_rows, connected_groups, frame, groups_of, lines_of, plan_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    connected_groups,
+    frame,
+    groups_of,
+    lines_of,
+    plan_of,
+    write_data_folder,
+)
+
+
+def inferred(spark, lines, n_columns):
+    records = local_frame(spark, zip(lines), "text string")
+    records = records.select(F.lit(1).alias("file"), csv_fields("text").alias("fields"))
+    types = infer_types(records, "file").first().types
+    return [types.get(position, "string") for position in range(n_columns)]
 
 
 def skewed(spark, size):
@@ -42,6 +60,19 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert max(per_task) < 0.75 * sum(per_task)
 
 
+def test_a_key_that_is_hot_only_in_the_lookup_is_spread_too(spark, as_if_large):
+    joined = lookup_join(spark.range(1000).toDF("key"), skewed(spark, 60_000), ["key"])
+    per_task = [row["count"] for row in joined.where("key = 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_040 and max(per_task) < 0.75 * sum(per_task)
+
+
+def test_a_key_that_is_hot_on_both_sides_loses_no_pair(spark, as_if_large):
+    facts, lookup = skewed(spark, 6000), skewed(spark, 3000).toDF("entry", "key")
+    pairs = ("count(*)", "sum(id * entry)")
+    expected = facts.join(lookup, "key").selectExpr(*pairs).collect()
+    assert_rows(lookup_join(facts, lookup, ["key"]).selectExpr(*pairs), expected)
+
+
 def test_a_lookup_that_repeats_a_key_can_be_refused(spark):
     with pytest.raises(ValueError, match="repeats a key"):
         lookup_join(spark.range(3).toDF("key"), skewed(spark, 10), ["key"], check_unique=True)
@@ -102,14 +133,22 @@ def test_similar_sets_of_all_sizes(spark, threshold):
     sets = {frozenset(dice.sample(core, len(core) - dice.randrange(3))) for core in cores for _ in range(12)}
     spelled = {" ".join(sorted(map(str, items))): items for items in sets}
     expected = [
-        (one, other, similarity)
+        (one, other, shared)
         for one, other in itertools.combinations(sorted(spelled), 2)
-        if (similarity := len(spelled[one] & spelled[other]) / len(spelled[one] | spelled[other])) >= threshold
+        if (shared := len(spelled[one] & spelled[other]) / len(spelled[one] | spelled[other])) >= threshold
     ]
     found = similar_sets(local_frame(spark, zip(spelled), "words string"), threshold)
     assert_rows(found.select("one.words", "other.words", "similarity"), expected)
 
 
+def test_unrelated_long_sets_make_few_candidates(spark):
+    dice = random.Random(5)
+    # Sixty of 300 codes, some far more frequent than others: two sets share about 25 by chance.
+    sets = [sorted(range(1, 301), key=lambda code: code * dice.expovariate(1))[:60] for _ in range(2000)]
+    words = local_frame(spark, [(" ".join(map(str, codes)),) for codes in sets], "words string")
+    assert similarity._candidates(words, 0.75).count() < len(sets) / 10
+
+
 def test_runs_of_a_key_that_spans_all_slices(spark, as_if_large):
     values = ["a"] * 3 + [None] * 700 + ["a", "b"] * 50 + ["c"] * 300
     rows = local_frame(spark, enumerate(values), "id int, value string").selectExpr("*", "1 AS key", "id div 7 AS time")
@@ -119,13 +158,35 @@ def test_runs_of_a_key_that_spans_all_slices(spark, as_if_large):
     assert [row.valid_to for row in found] == [*(row.valid_from for row in found[1:]), None]
 
 
-def test_a_stray_quote_does_not_gather_its_file_but_a_long_field_stays_whole(spark):
-    # Both files are made up: one is corrupted by a lone quote, the other has a note of very many lines.
-    note = ['1,"begins', *["goes, on"] * 300, 'ends"']
-    files = {"stray.csv": ['1,5" nail', *["2,x"] * 5000], "note.csv": [*note, "2,x"]}
-    records = join_split_records(frame(spark, lines_of(files), schemas.LINES), n_fields=2)
-    leading = "\n".join(files["stray.csv"][:LEADING_LINES])
-    assert_rows(records.select("n_lines", "line_text"), [(5001, leading), (302, "\n".join(note)), (1, "2,x")])
+def test_totals_over_the_earlier_rows_of_a_hot_key(spark, as_if_large):
+    rows, seen, expected = skewed(spark, 3000), {}, []
+    for number, key in sorted(rows.collect(), key=lambda row: row.id):
+        earlier = seen.setdefault(key, [])
+        expected.append((number, key, sum(earlier), max(earlier, default=None)))
+        earlier.append(number)
+    assert_rows(with_earlier(rows, ["key"], ["id"], {"total": F.col("id")}, {"last": F.col("id")}), expected)
+
+
+def test_only_wanted_fields_are_gathered_and_those_whole(spark):
+    # The files are made up: two are corrupted by a lone quote, the third has a note of very many lines.
+    files = {
+        "stray.csv": ['1,5" nail', *["2,x"] * 5000],
+        "unclosed.csv": ['1,a,b,"never closed', *["2,x"] * 5000],
+        "note.csv": ['1,"begins', *['goes, ""on""'] * 300, 'ends",last', "2,x"],
+    }
+    lines = lines_of({name: ["header", *texts] for name, texts in files.items()})
+    records = multiline_records(frame(spark, lines, schemas.LINES), schemas.CRIMES.names[1:3])
+    note = "\n".join(["begins", *['goes, "on"'] * 300, "ends"])
+    expected = [(5001, '5" nail\n2', "x\n2"), (5001, "a", "b"), (302, note, "last"), (1, "x", None)]
+    assert_rows(records.drop("first_line_id", "file_name"), expected)
+
+
+def test_any_mix_of_quotes_and_line_breaks_reads_as_the_joined_text_does(spark, tmp_path):
+    # The lines are deliberately corrupt.
+    dice = random.Random(4)
+    lines = ["".join(dice.choices(['"', '"', ",", ",,,,,", "a"], k=dice.randrange(14))) for _ in range(3000)]
+    folder = write_data_folder(tmp_path, crime_lines=lines_of({"noise.csv": lines}))
+    assert_matches_sql(read_multiline_csv(spark, folder), folder, MULTILINE_RECORDS)
 
 
 def test_a_header_may_itself_be_split(spark):
@@ -147,13 +208,11 @@ def test_a_header_may_itself_be_split(spark):
     ],
 )
 def test_the_very_last_record_can_change_a_type(spark, last, expected):
-    records = local_frame(spark, zip(['1,3000000000,1.5,"a,b",'] * 2 * FIRST_RECORDS + [last]), "line_text string")
-    assert infer_types(records, 5) == expected
+    assert inferred(spark, ['1,3000000000,1.5,"a,b",'] * 1000 + [last], 5) == expected
 
 
 def test_types_of_a_very_wide_file(spark):
-    records = spark.range(FIRST_RECORDS + 1).selectExpr("repeat('1,x,', 500) AS line_text")
-    assert infer_types(records, 1000) == ["int", "string"] * 500
+    assert inferred(spark, ["1,x," * 500] * 501, 1000) == ["int", "string"] * 500
 
 
 def test_a_stratified_sample_is_exact_in_size_even_and_repeatable(spark):
