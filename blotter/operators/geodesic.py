@@ -4,9 +4,10 @@ A geodesic maps to a great circle on an auxiliary sphere, where its ends differ
 little more than on the ellipsoid (Vincenty, 1975). Instead of iterating on that angle, one step
 estimates it and the remaining miss in longitude is turned into length by Clairaut's relation, which
 leaves a relative error of about 1e-9. Only for points on nearly opposite sides of the earth, where
-the iteration is known to fail, is the angle found by bisection.
+the iteration is known to fail, is the angle taken from the astroid equation (Karney, 2013).
 
-Each term is a named column that later terms refer to, so it is computed once per row.
+Each term is a named column that later terms refer to, so it is computed once per row. No term
+loops, which keeps the whole distance inside Spark's generated code.
 """
 
 from typing import Literal
@@ -38,11 +39,6 @@ def with_geodesic(
 
 def _terms(lat1: str, lon1: str, lat2: str, lon2: str) -> dict[str, str]:
     on_globe = f"abs({lat1}) <= 90 AND abs({lat2}) <= 90 AND abs({lon1}) <= 180 AND abs({lon2}) <= 180"
-    trial = f"(angle + least(pi() - _lon, pi() * {_F}) / pow(2, halving))"
-    bisected = (
-        f"aggregate(sequence(1, 48), _lon,"
-        f" (angle, halving) -> if({trial} - {_lead(trial)} <= _lon, {trial}, angle))"
-    )
     return {
         # The two points on the auxiliary sphere.
         "_u1": f"atan((1 - {_F}) * tan(radians({lat1})))",
@@ -52,8 +48,9 @@ def _terms(lat1: str, lon1: str, lat2: str, lon2: str) -> dict[str, str]:
         "_lat_gap": "pow(sin((_u2 - _u1) / 2), 2)",
         # A millimetre's offset picks one of the equally short ways between mirrored latitudes.
         "_lat_sum": "pow(sin((_u2 + _u1) / 2), 2) + 1e-20",
+        **_opposite_terms(),
         # The great circle between them.
-        "_angle": f"if({_far('_lon')} < 0.1D, {bisected}, _lon + {_lead('_lon')})",
+        "_angle": f"coalesce(pi() - (pi() - _lon) * _root / (1 + _root), _lon + {_lead('_lon')})",
         "_arc": _arc("_angle"),
         "_sin_heading": _sin_heading("_angle"),
         "_sin_arc": "sin(_arc)",
@@ -70,6 +67,29 @@ def _terms(lat1: str, lon1: str, lat2: str, lon2: str) -> dict[str, str]:
     }
 
 
+def _opposite_terms() -> dict[str, str]:
+    """The positive `_root` k of p / (1 + k)² + q / k² = 1, by way of its resolvent cubic; null for all other points.
+
+    p and q are the squared offsets from the opposite point, east and north, in units of the greatest lead.
+    """
+    rough_offset = f"greatest(pi() - _lon - {_F} * pi() * sqrt(_cosines), 0)"
+    rough_arc = f"(pi() - sqrt(4 * _lat_sum + _cosines * pow({rough_offset}, 2)))"
+    unit = f"({_F} * {rough_arc} * _cosines + 1e-15)"
+    r, s = "((_p + _q - 1) / 6)", "(_p * _q / 4)"
+    middle, discriminant = f"({s} + pow({r}, 3))", f"({s} * ({s} + 2 * pow({r}, 3)))"
+    one_real_root = f"cbrt({middle} + sqrt({discriminant})) + cbrt({middle} - sqrt({discriminant}))"
+    three_real_roots = f"2 * {r} * cos(atan2(sqrt(-{discriminant}), -{middle}) / 3)"
+    v = "sqrt(_cubic * _cubic + _q)"
+    w = f"((_both - _q) / (2 * {v}))"
+    return {
+        "_p": f"if({_far('_lon')} < 0.1D, _cosines * pow((pi() - _lon) / {unit}, 2), NULL)",
+        "_q": f"4 * _lat_sum / pow({unit}, 2)",
+        "_cubic": f"{r} + if({discriminant} >= 0, {one_real_root}, {three_real_roots})",
+        "_both": f"if(_cubic < 0, _q / ({v} - _cubic), {v} + _cubic)",
+        "_root": f"try_divide(_both, sqrt(_both + {w} * {w}) + {w})",
+    }
+
+
 def _near(angle: str) -> str:
     """Squared sine of half the arc between points `angle` apart in longitude."""
     return f"(_lat_gap + _cosines * pow(sin({angle} / 2), 2))"

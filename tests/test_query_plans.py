@@ -47,6 +47,7 @@ def test_station_distances_shuffle_nothing(spark, sample_dir):
     plan = plan_of(incident_station_distances(spark, sample_dir))
     assert "BroadcastHashJoin" in plan
     assert shuffle_keys(plan) == []
+    assert all(re.search(r"\*\(\d+\) Project", line) for line in plan.splitlines() if "Project" in line)
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_is_salted_and_still_reads_little(spark, as_if_large, sample_dir):
