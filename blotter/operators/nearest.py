@@ -25,24 +25,14 @@ _ANY_DISTANCE_KM = 4 * EQUATOR_RADIUS_KM
 _TIGHTEST_CURVE_KM = EQUATOR_RADIUS_KM * (1 - ECCENTRICITY_SQUARED)
 
 
-def nearest_in_space(
-    places: DataFrame, sites: DataFrame, key: Sequence[str], toll: str | None = None, few_sites: int = FEW_SITES
-) -> DataFrame:
-    """Give each place, identified by `key`, the columns of the site nearest to its x, y and z.
-
-    `toll` may name a column of the sites that is added to their distance.
-    """
+def nearest_in_space(places: DataFrame, sites: DataFrame, key: Sequence[str], few_sites: int = FEW_SITES) -> DataFrame:
+    """Give each place, identified by `key`, the columns of the site nearest to its x, y and z."""
     listed = _with_chords(places, sites, few_sites)
     if listed is None:
-        surcharge = F.col(toll) if toll else F.lit(0.0)
-        spread = sites.agg(F.max(surcharge) - F.min(surcharge)).first()[0]
-        contenders = closest_within(places, sites, key, _ANY_DISTANCE_KM, widen=lambda chord: chord + spread)
-        return first_per_group(contenders, key, [F.col("chord") + surcharge, sites.columns[0]]).drop("chord")
-    costs = f"zip_with(_chords, _sites.{toll}, (chord, toll) -> chord + toll)" if toll else "_chords"
-    first_cheapest = "int(array_position(_costs, array_min(_costs)))"
-    return listed.withColumn("_costs", F.expr(costs)).selectExpr(
-        *places.columns, f"inline(slice(_sites, {first_cheapest}, 1))"
-    )
+        contenders = closest_within(places, sites, key, _ANY_DISTANCE_KM)
+        return first_per_group(contenders, key, ["chord", sites.columns[0]]).drop("chord")
+    first_closest = "int(array_position(_chords, array_min(_chords)))"
+    return listed.selectExpr(*places.columns, f"inline(slice(_sites, {first_closest}, 1))")
 
 
 def nearest_by_geodesic(

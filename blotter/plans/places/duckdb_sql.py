@@ -47,11 +47,16 @@ WITH {sql.CRIMES}, kept AS (FROM crimes WHERE is_located AND day IS NOT NULL), c
     SELECT floor(lat * 200)::int AS cell_y, floor(lon * 200)::int AS cell_x,
            count(*) FILTER (year < 2020) AS earlier_total, count(*) FILTER (year >= 2020) AS recent_total
     FROM kept GROUP BY ALL
+), tested AS (
+    SELECT cell_y, cell_x, earlier_total, recent_total, n * share AS expected_total,
+           list_sum([exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * ln(share) + (n - k) * ln(1 - share))
+                     FOR k IN range(recent_total, n + 1)]) AS p_value
+    FROM (SELECT *, earlier_total + recent_total AS n FROM cells),
+         (SELECT avg((year >= 2020)::int) AS share FROM kept HAVING share > 0 AND share < 1)
 )
-SELECT cells.*, (earlier_total + recent_total) * share AS expected_total,
-       (recent_total - expected_total) / nullif(sqrt(expected_total * (1 - share)), 0) AS z_score
-FROM cells, (SELECT avg((year >= 2020)::int) AS share FROM kept)
-WHERE recent_total >= 5 AND z_score >= 3
+FROM tested WHERE p_value <= (
+    SELECT max(p_value)
+    FROM (FROM tested QUALIFY p_value <= 0.05 * count(*) OVER (ORDER BY p_value) / count(*) OVER ()))
 """
 
 CRIME_DENSITY_SURFACE = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_located
+from blotter.functions.statistics import binomial_tail
 from blotter.functions.text import tidy_address
 from blotter.operators.columns import with_columns_once
 from blotter.operators.lattice import with_nodes_within
@@ -42,22 +43,30 @@ def yearly_hotspots(crimes: DataFrame, top: int = 10, per_degree: int = CELLS_PE
 
 
 def rising_cells(
-    crimes: DataFrame, since: int, min_z: float = 3.0, at_least: int = 5, per_degree: int = CELLS_PER_DEGREE
+    crimes: DataFrame, since: int, false_discoveries: float = 0.05, per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
-    """The map cells that have more of their crimes from the year `since` on than the city as a whole has.
+    """The map cells that have more of their crimes from the year `since` on than chance explains.
 
-    `expected_total` is what a cell would have had since then at the city's rate, and `z_score` how many
-    standard deviations its count lies above that. Cells with under `at_least` such crimes are not judged.
+    `expected_total` is what a cell would have had since then at the city's rate, and `p_value` the exact chance
+    of as many as it had. Since thousands of cells are tried, only so many are listed that at most the share
+    `false_discoveries` of them is expected to be chance (Benjamini and Hochberg, 1995).
     """
     is_recent = F.col("year") >= since
     cells = _years_and_cells(crimes, per_degree).groupBy(F.col("y").alias("cell_y"), F.col("x").alias("cell_x"))
     counts = cells.agg(F.count_if(~is_recent).alias("earlier_total"), F.count_if(is_recent).alias("recent_total"))
-    recent, total = F.col("recent_total"), F.col("earlier_total") + F.col("recent_total")
-    city = stage(counts, share=F.zeroifnull(F.sum(recent) / F.sum(total)))
-    expected = total * city.measures["share"]
-    z_score = F.try_divide(recent - expected, F.sqrt(expected * (1 - city.measures["share"])))
-    scored = city.frame.withColumns({"expected_total": expected, "z_score": z_score})
-    return scored.where((recent >= at_least) & (F.col("z_score") >= min_z))
+    total = "(earlier_total + recent_total)"
+    city = stage(counts, share=F.expr(f"zeroifnull(sum(recent_total) / sum({total}))"))
+    above = city.frame.withColumn("expected_total", F.expr(total) * city.measures["share"])
+    above = above.where("recent_total > expected_total")
+    listed = stage(above.withColumn("p_value", binomial_tail("recent_total", total, city.measures["share"])))
+    # The bound on the p-value follows the number of cells listed, so both are lowered until they agree.
+    found, n_listed = listed.frame, listed.n_rows
+    while n_listed:
+        found = listed.frame.where(F.col("p_value") <= false_discoveries * n_listed / city.n_rows)
+        if (n_found := found.count()) == n_listed:
+            break
+        n_listed = n_found
+    return found
 
 
 def density_surface(

@@ -1,17 +1,13 @@
-"""Division boundaries redrawn so that the stations' workloads even out.
+"""Division boundaries redrawn so that the stations' workloads even out and every division stays in one piece.
 
-Each reporting district goes to the station with the least distance plus that station's toll. Tolls rise
-for busy stations and fall for idle ones. Whatever the tolls, two things hold on the flat city map:
-
-- A division is in one piece and holds its station, since the straight way from any of its districts
-  to the station never leaves it.
-- No other assignment that gives the stations the same workloads has a shorter total distance.
+Spark sums the reports up by district. The plan is then drawn on the map of district borders, whose size is fixed
+by the city and not by the reports.
 """
 
-from collections.abc import Callable
+import logging
+import math
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import area_number, in_city
@@ -19,65 +15,81 @@ from blotter.functions.geometry import on_city_map
 from blotter.operators.bounded import all_rows, local_frame
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_in_space
+from blotter.operators.regions import Map, even_regions
 from blotter.plans.incidents import mean_per_incident
 from blotter.plans.precincts import STATION_POSITION, station_sites
 from blotter.plans.stations.siting import MAX_STATIONS
-from blotter.scratch import Staged, stage
+from blotter.scratch import Staged, checkpoint, stage
 from blotter.sources.data_folder import DataFolder
 
-_FIRST_STEP_KM = 1.0
-_STEP_GROWTH = 1.25
-_STEP_AFTER_OVERSHOOT = 0.6
+MAX_BORDERS = 1_000_000
+
+_DISTRICT = ("rpt_dist_no", "lat", "lon", "workload", "current_fid")
+
+log = logging.getLogger(__name__)
 
 
 def rebalance_divisions(
-    crimes: DataFrame, stations: DataFrame, tolerance: float = 0.15, max_iterations: int = 30
+    crimes: DataFrame, stations: DataFrame, borders: DataFrame, tolerance: float = 0.15
 ) -> DataFrame:
     """Assign each reporting district to a station, evening out workloads while keeping the ways short.
 
-    A district's workload is its number of reports, placed at their mean point. The search stops once the
-    stations' workloads deviate from a fair share by `tolerance` (root mean square), and otherwise returns
-    the most even plan it met. `current_fid` is the station of the area the district mostly reports to.
+    A district's workload is its number of reports, placed at their mean point; mapped districts without reports
+    are assigned too, since divisions connect through them. `current_fid` is the station of the area that the
+    district mostly reports to. A district that no border links to a station's own goes to the nearest station,
+    and only for it is `connected` false.
+
+    `spread` is the root mean square by which the stations' workloads miss a fair share, and `converged` tells
+    whether that is within `tolerance`. A district heavier than a fair share cannot be divided and counts as one.
     """
-    spark = crimes.sparkSession
     districts = stage(_districts(crimes, stations), total=F.sum("workload"))
-    placed = station_sites(stations).withColumns(on_city_map(*STATION_POSITION))
-    listed = all_rows(placed.select("fid", "division", "x", "y"), MAX_STATIONS, "stations")
-
-    def assign(tolls: np.ndarray) -> DataFrame:
-        tolled = [(*station, toll) for station, toll in zip(listed, tolls.tolist())]
-        sites = local_frame(spark, tolled, "fid bigint, division string, x double, y double, toll double")
-        sites = sites.selectExpr("*", "0D AS z", "x AS station_x", "y AS station_y")
-        return nearest_in_space(districts.frame, sites, ["rpt_dist_no"], toll="toll")
-
-    tolls = np.zeros(len(listed))
-    if listed and districts.n_rows:
-        fair_share = _fair_share(districts, len(listed))
-
-        def overloads(tolls: np.ndarray) -> np.ndarray:
-            shares = assign(tolls).groupBy("fid").agg(F.sum(F.least(F.col("workload") / fair_share, F.lit(1))))
-            by_fid = dict(shares.collect())
-            return np.round([by_fid.get(station.fid, 0.0) - 1 for station in listed], 9)
-
-        tolls = _most_even_tolls(overloads, tolls, tolerance, max_iterations)
-
-    return assign(tolls).select(
-        "rpt_dist_no",
-        "lat",
-        "lon",
-        "workload",
-        "current_fid",
+    sites = station_sites(stations).withColumns(on_city_map(*STATION_POSITION))
+    listed = sorted(all_rows(sites.select("fid", "x", "y"), MAX_STATIONS, "stations"))
+    share = F.least(F.col("workload") / _fair_share(districts, len(listed)), F.lit(1.0)).alias("share")
+
+    drawn = stage(_draw(districts.frame.select("rpt_dist_no", "x", "y", share), borders, listed, tolerance))
+    on_map = lookup_join(drawn.frame, districts, ["rpt_dist_no"], "left").fillna({"workload": 0})
+    cut_off = lookup_join(districts.frame, drawn, ["rpt_dist_no"], "anti")
+    off_map = nearest_in_space(cut_off, sites.select("fid", "x", "y", "z"), ["rpt_dist_no"])
+    on_map, off_map = on_map.selectExpr("*", "true AS connected"), off_map.selectExpr("*", "false AS connected")
+    plan = checkpoint(on_map.unionByName(off_map))
+
+    loads = plan.groupBy("fid").agg(F.sum("workload").alias("station_workload"), F.sum(share).alias("shares"))
+    loads = stage(loads, squares=F.zeroifnull(F.sum(F.pow(F.col("shares") - 1, 2))))
+    idle_stations = len(listed) - loads.n_rows
+    spread = round(math.sqrt((loads.measures["squares"] + idle_stations) / max(len(listed), 1)), 9)
+    if spread > tolerance:
+        log.warning("Workloads could be evened out only to a spread of %.3f, not %.3f.", spread, tolerance)
+
+    named = lookup_join(plan, sites.selectExpr("fid", "division", "x AS station_x", "y AS station_y"), ["fid"])
+    return lookup_join(named, loads, ["fid"]).select(
+        *_DISTRICT,
         "fid",
         "division",
         F.expr("hypot(x - station_x, y - station_y) AS distance_km"),
-        F.sum("workload").over(Window.partitionBy("fid")).alias("station_workload"),
+        "station_workload",
+        "connected",
+        F.lit(spread).alias("spread"),
+        F.lit(spread <= tolerance).alias("converged"),
     )
 
 
 def rebalance_division_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed station for every reporting district of both crime files."""
+    """A proposed station for every reporting district of the map and of both crime files."""
     data = DataFolder(spark, data_dir)
-    return rebalance_divisions(data.crimes(), data.stations())
+    return rebalance_divisions(data.crimes(), data.stations(), data.read("district_borders"))
+
+
+def _draw(districts: DataFrame, borders: DataFrame, stations: list, tolerance: float) -> DataFrame:
+    """The station of every district that the borders link to one."""
+    pairs = borders.where("district_a != district_b").selectExpr("sort_array(array(district_a, district_b)) AS pair")
+    listed = [tuple(row.pair) for row in all_rows(pairs.distinct(), MAX_BORDERS, "borders")]
+    mapped = lookup_join(districts, pairs.selectExpr("explode(pair) AS rpt_dist_no"), ["rpt_dist_no"], "semi").collect()
+    city = Map(listed, {row.rpt_dist_no: (row.x, row.y) for row in mapped})
+    seats = city.seats([(station.x, station.y) for station in stations])
+    regions = even_regions(city, seats, {row.rpt_dist_no: row.share for row in mapped}, tolerance) if seats else {}
+    plan = [(district, stations[region].fid) for district, region in regions.items()]
+    return local_frame(districts.sparkSession, plan, "rpt_dist_no string, fid bigint")
 
 
 def _districts(crimes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -98,6 +110,8 @@ def _districts(crimes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _fair_share(districts: Staged, n_stations: int) -> float:
     """Each station's due, after districts too heavy to share a station have been given one of their own."""
+    if not (n_stations and districts.n_rows):
+        return 1.0
     heaviest = districts.frame.select("workload").orderBy(F.desc("workload"))
     total = districts.measures["total"]
     for (workload,) in heaviest.take(min(n_stations, districts.n_rows) - 1):
@@ -105,22 +119,3 @@ def _fair_share(districts: Staged, n_stations: int) -> float:
             break
         total, n_stations = total - workload, n_stations - 1
     return total / n_stations
-
-
-def _most_even_tolls(
-    overloads: Callable[[np.ndarray], np.ndarray], tolls: np.ndarray, tolerance: float, max_iterations: int
-) -> np.ndarray:
-    """Move each toll with its station's overload, in steps that grow until they overshoot."""
-    steps = np.full_like(tolls, _FIRST_STEP_KM)
-    previous = np.zeros_like(tolls)
-    best_tolls, least_spread = tolls, np.inf
-    for _ in range(max_iterations):
-        overload = overloads(tolls)
-        spread = np.sqrt(np.mean(overload**2))
-        if spread < least_spread:
-            best_tolls, least_spread = tolls, spread
-        if spread <= tolerance:
-            break
-        steps = steps * np.where(overload * previous < 0, _STEP_AFTER_OVERSHOOT, _STEP_GROWTH)
-        tolls, previous = tolls + steps * overload.clip(-1, 1), overload
-    return best_tolls

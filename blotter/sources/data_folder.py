@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "police_stations": schemas.STATIONS,
     "geocodes": schemas.GEOCODES,
     "zip_income": schemas.INCOMES,
+    "district_borders": schemas.BORDERS,
     "crime_lines": schemas.LINES,
     "lookup_lines": schemas.LINES,
 }

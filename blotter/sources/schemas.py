@@ -59,6 +59,8 @@ GEOCODES = StructType().add("lat", "double").add("lon", "double").add("zip_code"
 
 INCOMES = StructType().add("zip_code", "string").add("community", "string").add("median_income", "string")
 
+BORDERS = StructType().add("district_a", "string").add("district_b", "string")
+
 LINES = StructType().add("line_id", "long").add("file_name", "string").add("line_text", "string")
 
 

@@ -35,6 +35,11 @@ ODD_POINTS = [
 ODD_ZIPS = [None, "1046", "ZIP 10463", "10463-1084", "01234;10120", "104631", " 10463"]
 ODD_INCOMES = [None, "N/A", "", "$", "41321", "$1,000,000,000", "-5", "$0", " 50000"]
 
+# A ladder of districts with a detour through one without reports, two islands, and entries that say nothing.
+BORDERS = [(f"{n:04d}", f"{n + step:04d}") for n in range(15) for step in (1, 2)]
+BORDERS += [("0000", "0099"), ("0099", "0017"), ("0018", "0019"), ("0097", "0098")]
+BORDERS += [("0001", "0000"), ("7", "7"), ("", None)]
+
 BUSY_POINT = (34.0016, -118.3003)
 FEED_START = datetime(2025, 3, 2, 2, 30)
 
@@ -67,6 +72,7 @@ def tables(seed=7):
         ],
         crime_lines=_numbered(dice, _crime_files(dice, points)),
         lookup_lines=_numbered(dice, _lookup_files(stations)),
+        district_borders=[dict(district_a=one, district_b=other) for one, other in BORDERS],
     )
 
 
@@ -102,6 +108,8 @@ def _report(dice, points):
         "address": _mostly(dice, f"{dice.randrange(400)} SIDE AV", ODD_ADDRESSES),
         "lat": lat,
         "lon": lon,
+        "area_name": [None, "", "North", "north", "North "][day.day % 5],
+        "crm_cd_desc": [None, "THEFT", "É"][len(codes) % 3],
     }
 
 

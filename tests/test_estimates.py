@@ -1,6 +1,5 @@
 """Jobs that estimate, sample or search, held against exact answers on ordinary, awkward and empty data."""
 
-import itertools
 import math
 from collections import defaultdict
 
@@ -8,17 +7,22 @@ import numpy as np
 import pytest
 
 from blotter.plans.places import duckdb_sql as places_sql
-from blotter.plans.places.hotspots import approx_distinct_locations, approx_frequent_addresses, frequent_addresses
+from blotter.plans.places.hotspots import (
+    approx_distinct_locations,
+    approx_frequent_addresses,
+    frequent_addresses,
+    rising_cells,
+)
 from blotter.plans.quality import duckdb_sql as quality_sql
 from blotter.plans.quality.audits import stratified_area_sample
 from blotter.plans.stations import duckdb_sql as stations_sql
-from blotter.plans.stations.boundaries import rebalance_division_boundaries
+from blotter.plans.stations.boundaries import rebalance_division_boundaries, rebalance_divisions
 from blotter.plans.stations.distances import approx_distance_quantiles
 from blotter.plans.stations.siting import area_geometric_medians
 from blotter.plans.trends import duckdb_sql as trends_sql
 from blotter.plans.trends.methods import approx_similar_methods
 from blotter.sources.data_folder import DataFolder
-from tests.support import assert_matches_sql, sql_rows
+from tests.support import assert_matches_sql, connected_groups, crime, frame, sql_rows
 
 KM_PER_DEGREE = np.array([110.9, 92.3])
 
@@ -81,17 +85,36 @@ def test_no_point_around_an_area_median_is_better(spark, any_dir):
         assert min(np.linalg.norm(offsets - move, axis=1).mean() for move in moves) > row.average_km - 1e-7
 
 
-def test_every_district_gets_one_station_and_divisions_do_not_cross(spark, any_dir):
-    workloads = sql_rows(any_dir, stations_sql.DISTRICT_WORKLOADS)
-    plan = rebalance_division_boundaries(spark, any_dir).collect()
-    assert sorted((row.rpt_dist_no, row.workload) for row in plan) == sorted(workloads)
-    stations = {row.fid: row for row in DataFolder(spark, any_dir).stations().collect()}
+def test_planted_cells_emerge_and_hardly_any_by_chance(spark, sample_dir):
+    crimes, planted = DataFolder(spark, sample_dir).crimes(), {(6800, -23_660), (6820, -23_660)}
+    rise = [crime(date_occ="06/01/2023", lat=(y + 0.5) / 200, lon=(x + 0.5) / 200) for y, x in planted] * 25
+    by_chance = []
+    for seed in range(3):
+        dealt = crimes.selectExpr(f"concat('01/01/', 2010 + int(rand({seed}) * 15)) AS date_occ", "lat", "lon")
+        found = {row[:2] for row in rising_cells(dealt.union(frame(spark, rise).select(dealt.columns)), 2020).collect()}
+        assert planted <= found
+        by_chance += found - planted
+    assert len(by_chance) <= 1
 
-    def km(district, fid):
-        return math.hypot((district.lat - stations[fid].y) * 110.9, (district.lon - stations[fid].x) * 92.3)
 
-    for one, other in itertools.combinations(plan, 2):
-        assert one.distance_km + other.distance_km <= km(one, other.fid) + km(other, one.fid) + 1e-6
+def test_every_district_gets_one_station_and_every_division_is_in_one_piece(spark, any_dir):
+    workloads = sql_rows(any_dir, stations_sql.DISTRICT_WORKLOADS)
+    plan = rebalance_division_boundaries(spark, any_dir).collect()
+    assert sorted((row.rpt_dist_no, row.workload) for row in plan if row.workload) == sorted(workloads)
+    borders = [pair for pair in sql_rows(any_dir, "FROM district_borders") if None not in pair]
+    station_of = {row.rpt_dist_no: row.fid for row in plan if row.connected}
+    assert all((one in station_of) == (other in station_of) for one, other in borders)
+    inner = [(one, other) for one, other in borders if one in station_of and station_of[one] == station_of[other]]
+    assert len(connected_groups([*inner, *zip(station_of, station_of)])) == len(set(station_of.values()))
+    assert sum(row.workload for row in plan if row.connected) >= 0.7 * sum(row.workload for row in plan)
+
+
+def test_a_plan_says_whether_it_reached_the_tolerance(spark, sample_dir, caplog):
+    data = DataFolder(spark, sample_dir)
+    tables = data.crimes(), data.stations(), data.read("district_borders")
+    loose, strict = (rebalance_divisions(*tables, tolerance).first() for tolerance in (0.15, 0.0))
+    assert loose.converged and not strict.converged and 0 < strict.spread < loose.spread <= 0.15
+    assert "evened out only to a spread" in caplog.text
 
 
 def test_rebalancing_evens_out_the_workloads(spark, sample_dir):

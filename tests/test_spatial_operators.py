@@ -11,7 +11,7 @@ from blotter.operators.linking import with_linked_group
 from blotter.operators.medians import geometric_medians
 from blotter.operators.nearest import nearest_by_geodesic, nearest_in_space
 from blotter.operators.neighbours import closest_within, weight_within
-from tests.support import assert_rows, connected_groups, groups_of
+from tests.support import assert_rows, connected_groups, groups_of, plan_of
 
 
 def geodesics(spark, pairs, unit="km"):
@@ -78,12 +78,10 @@ def test_two_nearest_sites_anywhere_on_the_globe(spark, few_sites):
 
 
 @pytest.mark.parametrize("few_sites", [256, 3])
-def test_tolls_are_added_to_the_distance(spark, few_sites):
+def test_the_nearest_site_in_space(spark, few_sites):
     places, sites = cloud(2, 90), cloud(3, 9)
-    tolled = numbered(spark, sites, "site").selectExpr("*", "site / 4 AS toll")
-    found = nearest_in_space(numbered(spark, places, "place"), tolled, ["place"], "toll", few_sites)
-    cheapest = (all_distances(places, sites) + np.arange(len(sites)) / 4).argmin(axis=1)
-    assert_rows(found.select("place", "site"), list(enumerate(cheapest)))
+    found = nearest_in_space(numbered(spark, places, "place"), numbered(spark, sites, "site"), ["place"], few_sites)
+    assert_rows(found.select("place", "site"), list(enumerate(all_distances(places, sites).argmin(axis=1))))
 
 
 def test_weight_within_counts_crowded_cells_exactly(spark, as_if_large):
@@ -92,6 +90,7 @@ def test_weight_within_counts_crowded_cells_exactly(spark, as_if_large):
     found = weight_within(numbered(spark, probes, "probe"), weighted, 1.5).groupBy("probe").sum("weight")
     in_reach = all_distances(probes, sites) <= 1.5
     assert_rows(found, [(probe, np.flatnonzero(row).sum()) for probe, row in enumerate(in_reach) if row.any()])
+    assert plan_of(found).count("SortMergeJoin") == 1
 
 
 def test_closest_within_looks_into_crowded_cells(spark, as_if_large):
