@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from blotter.plans.changes import history, merge, monthly_counts
-from blotter.plans.ingest import conversion, reconciliation, records, validation
+from blotter.plans.changes import corrections, history, merge, monthly_counts
+from blotter.plans.ingest import conversion, reconciliation, records, stacking, validation
 from blotter.plans.models import areas, districts, forecast, outcomes, unusual
 from blotter.plans.places import clusters, hotspots, income, repeats
-from blotter.plans.quality import audits, cleaning, duplicates
+from blotter.plans.quality import audits, cleaning, duplicates, star_schema
 from blotter.plans.reports import all_reports, divisions, months, sensitivity, shape, street
 from blotter.plans.stations import boundaries, coverage, distances, nearest, siting
 from blotter.plans.trends import breakdowns, completeness, methods, timelines
@@ -35,6 +35,7 @@ TOPICS: dict[str, list[Job]] = {
     "Taking in deliveries": [
         conversion.convert_csv_to_parquet,
         reconciliation.monthly_counts_csv_vs_parquet,
+        stacking.stack_converted_crime_files,
         records.union_crime_files,
         records.read_multiline_csv,
         validation.validate_crime_lines,
@@ -47,6 +48,7 @@ TOPICS: dict[str, list[Job]] = {
         audits.stratified_area_sample,
         cleaning.clean_crimes_by_year,
         cleaning.repair_missing_coordinates,
+        star_schema.build_crime_star_schema,
         duplicates.repeated_report_numbers,
         duplicates.refiled_incidents,
     ],
@@ -54,6 +56,7 @@ TOPICS: dict[str, list[Job]] = {
         merge.apply_crime_updates,
         monthly_counts.refresh_monthly_counts,
         history.case_status_history,
+        corrections.audit_field_corrections,
     ],
     "Trends": [
         timelines.monthly_trend_by_area,

@@ -1,6 +1,9 @@
 """The jobs on the change feed restated in DuckDB SQL."""
 
+from pyspark.sql.types import StringType, StructField
+
 from blotter.plans import sql_parts as sql
+from blotter.sources import schemas
 
 MERGED_CRIMES = f"""
 WITH {sql.LATEST_CHANGES}
@@ -35,3 +38,23 @@ SELECT dr_no, row_number() OVER in_order AS version, state, min(changed_at) AS v
 FROM numbered GROUP BY dr_no, state, number - number_in_state
 WINDOW in_order AS (PARTITION BY dr_no ORDER BY min(number))
 """
+
+
+def _corrections_of(field: StructField) -> str:
+    values = f"old.{field.name}, new.{field.name}"
+    columns = f"{values}, NULL, NULL" if isinstance(field.dataType, StringType) else f"NULL, NULL, {values}"
+    return f"""SELECT new.update_id, new.dr_no, new.changed_at, '{field.name}', {columns}
+    FROM changes new JOIN states old ON old.dr_no = new.dr_no AND old.number = new.number - 1
+    WHERE old.{field.name} IS DISTINCT FROM new.{field.name}"""
+
+
+FIELD_CORRECTIONS = f"""
+WITH changes AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY changed_at, update_id) AS number
+    FROM (SELECT DISTINCT * FROM crime_updates WHERE change_type != 'WITHDRAW')
+), states AS MATERIALIZED (
+    FROM changes UNION ALL BY NAME SELECT *, 0 AS number FROM crimes_recent
+)
+SELECT DISTINCT * FROM ({" UNION ALL ".join(map(_corrections_of, schemas.CRIMES[1:]))})
+    AS corrections(update_id, dr_no, changed_at, column_name, old_text, new_text, old_number, new_number)
+"""

@@ -91,3 +91,20 @@ REPORT_NUMBERS_PER_AREA = f"""
 WITH {sql.CRIMES}
 SELECT area_key AS area, list(DISTINCT dr_no) AS numbers FROM crimes GROUP BY ALL
 """
+
+CODE_TABLE_ENTRIES = f"""
+WITH {sql.CRIMES}, pairs AS (
+    SELECT 'area' AS code_table, area_key::varchar AS code, area_name AS written FROM crimes
+    UNION ALL SELECT 'crime_type', crm_cd, crm_cd_desc FROM crimes
+    UNION ALL SELECT 'premises', premis_cd, premis_desc FROM crimes
+    UNION ALL SELECT 'weapon', weapon_used_cd, weapon_desc FROM crimes
+    UNION ALL SELECT 'status', status_cd, status_desc FROM crimes
+), counted AS (
+    SELECT *, count(written) OVER (PARTITION BY code_table, code, written) AS uses FROM pairs
+), chosen AS (
+    SELECT *, first_value(written) OVER (PARTITION BY code_table, code ORDER BY uses DESC, written) AS description
+    FROM counted
+)
+SELECT code_table, code, description, count(*) AS crime_total, count(*) FILTER (written != description) AS n_conflicting
+FROM chosen GROUP BY ALL
+"""

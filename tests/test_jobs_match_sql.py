@@ -1,15 +1,18 @@
 """Every job with an exact result returns what its brute-force DuckDB statement returns."""
 
+from pathlib import Path
+
 import pytest
 
+from blotter.catalogue import JOBS
 from blotter.plans.changes import duckdb_sql as changes_sql
-from blotter.plans.changes import history, merge, monthly_counts
+from blotter.plans.changes import corrections, history, merge, monthly_counts
 from blotter.plans.ingest import duckdb_sql as ingest_sql
-from blotter.plans.ingest import conversion, reconciliation, records, validation
+from blotter.plans.ingest import conversion, reconciliation, records, stacking, validation
 from blotter.plans.places import duckdb_sql as places_sql
 from blotter.plans.places import clusters, hotspots, income, repeats
 from blotter.plans.quality import duckdb_sql as quality_sql
-from blotter.plans.quality import audits, cleaning, duplicates
+from blotter.plans.quality import audits, cleaning, duplicates, star_schema
 from blotter.plans.reports import duckdb_sql as reports_sql
 from blotter.plans.reports import all_reports, divisions, months, sensitivity, shape, street
 from blotter.plans.stations import duckdb_sql as stations_sql
@@ -18,9 +21,12 @@ from blotter.plans.trends import duckdb_sql as trends_sql
 from blotter.plans.trends import breakdowns, completeness, methods, timelines
 from blotter.streaming import duckdb_sql as streaming_sql
 from blotter.streaming import clearance, current_state, lines, reports, windows
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_types
+
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 STATEMENTS = {
+    corrections.audit_field_corrections: changes_sql.FIELD_CORRECTIONS,
     history.case_status_history: changes_sql.STATUS_HISTORY,
     merge.apply_crime_updates: changes_sql.MERGED_CRIMES,
     monthly_counts.refresh_monthly_counts: changes_sql.RECOUNTED_MONTHS,
@@ -28,6 +34,7 @@ STATEMENTS = {
     reconciliation.monthly_counts_csv_vs_parquet: ingest_sql.RECONCILED_MONTHLY_COUNTS,
     records.read_multiline_csv: ingest_sql.MULTILINE_RECORDS,
     records.union_crime_files: ingest_sql.STACKED_CRIME_RECORDS,
+    stacking.stack_converted_crime_files: ingest_sql.RECORDS_STACKED_BY_POSITION,
     validation.csv_schema_drift: ingest_sql.SCHEMA_DRIFT,
     validation.validate_crime_lines: ingest_sql.LINE_VERDICTS,
     clusters.firearm_density_clusters: places_sql.FIREARM_DENSITY_CLUSTERS,
@@ -48,6 +55,7 @@ STATEMENTS = {
     cleaning.repair_missing_coordinates: quality_sql.REPAIRED_COORDINATES,
     duplicates.refiled_incidents: quality_sql.REFILED_INCIDENTS,
     duplicates.repeated_report_numbers: quality_sql.REPEATED_REPORT_NUMBERS,
+    star_schema.build_crime_star_schema: quality_sql.CODE_TABLE_ENTRIES,
     all_reports.run_all_reports: reports_sql.ALL_REPORTS,
     divisions.division_firearm_distance: reports_sql.DIVISION_FIREARM_DISTANCE,
     divisions.division_firearm_distance_from_lines: reports_sql.DIVISION_FIREARM_DISTANCE_FROM_LINES,
@@ -94,11 +102,22 @@ STATEMENTS = {
     timelines.street_weekday_hour_profile: trends_sql.STREET_WEEKDAY_HOUR_PROFILE,
 }
 
+# What the reports for reading are sorted by, with nulls first.
+ROW_ORDERS = {
+    months.top_months_per_year: lambda row: (row.year, row.ranking),
+    months.top_months_per_year_with_ties: lambda row: (row.year, row.ranking),
+    months.top_months_from_csv: lambda row: (row.year, row.ranking),
+    street.street_crimes_by_day_part: lambda row: (-row.crime_total,),
+    street.street_crimes_by_day_part_literal: lambda row: (-row.crime_total,),
+    nearest.nearest_station_report: lambda row: (-row.incidents_total,),
+}
+
 # The jobs that take another path once a lookup is too large to broadcast or a key spans partitions.
 SIZE_DEPENDENT = [
     cleaning.repair_missing_coordinates,
     clearance.stream_time_to_clearance,
     clusters.firearm_density_clusters,
+    corrections.audit_field_corrections,
     coverage.station_radius_coverage,
     distances.incident_station_distances,
     divisions.division_firearm_distance_from_lines,
@@ -120,7 +139,20 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(spark, job, any_dir):
-    assert_matches_sql(job(spark, any_dir), any_dir, STATEMENTS[job])
+    result = job(spark, any_dir)
+    assert_same_types(result, COLUMNS[job.__name__])
+    assert_matches_sql(result, any_dir, STATEMENTS[job])
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if job not in STATEMENTS])
+def test_column_types_of_the_other_jobs(spark, empty_dir, job):
+    assert_same_types(job(spark, empty_dir), COLUMNS[job.__name__])
+
+
+@pytest.mark.parametrize("job", ROW_ORDERS)
+def test_reports_come_in_order(spark, as_if_large, sample_dir, job):
+    keys = [[(value is not None, value) for value in ROW_ORDERS[job](row)] for row in job(spark, sample_dir).collect()]
+    assert len(keys) > 3 and keys == sorted(keys)
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)

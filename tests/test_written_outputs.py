@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,18 +10,33 @@ from blotter.plans.changes import duckdb_sql as changes_sql
 from blotter.plans.changes.merge import merge_updates
 from blotter.plans.changes.monthly_counts import MonthlyCounts, refresh_counts
 from blotter.plans.ingest import duckdb_sql as ingest_sql
-from blotter.plans.ingest.conversion import convert
+from blotter.plans.ingest.conversion import convert, plan_conversions
 from blotter.plans.ingest.reconciliation import reconcile_conversion
 from blotter.plans.ingest.records import stack_crime_files
+from blotter.plans.ingest.stacking import stack_by_position
 from blotter.plans.ingest.validation import validate_crime_lines
 from blotter.plans.quality.cleaning import clean_crimes_by_year
+from blotter.plans.quality.star_schema import CODE_TABLES, build_crime_star_schema, check_references
 from blotter.plans.reports import duckdb_sql as reports_sql
 from blotter.plans.reports.all_reports import run_all_reports, write_all_reports
 from blotter.sources import schemas
 from blotter.sources.data_folder import DataFolder
 from blotter.sources.delivery import Delivery
 from blotter.sources.output_table import OutputTable
-from tests.support import assert_matches_sql, assert_rows, change, crime, files_under, frame, lines_of, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    change,
+    crime,
+    files_under,
+    frame,
+    left_unfinished,
+    lines_of,
+    opened_ranges,
+    rows_scanned,
+    stopped_at,
+    write_parquet,
+)
 
 
 def delivery_of(spark, files):
@@ -29,14 +45,41 @@ def delivery_of(spark, files):
 
 def test_conversion_replaces_a_dataset_only_when_asked_to(spark, tmp_path):
     convert(delivery_of(spark, {"ages.v1.csv": ["Vict Age ,NOTE", "07,a", ",b"]}), str(tmp_path))
-    dataset = OutputTable(spark, f"{tmp_path}/ages")
     newer = delivery_of(spark, {"ages.v2.csv": ["Vict Age ,NOTE", "7.5,c"]})
     with pytest.raises(FileExistsError):
         convert(newer, str(tmp_path))
-    assert dataset.read().dtypes == [("Vict Age ", "int"), ("NOTE", "string")]
-    assert_rows(dataset.read(), [(7, "a"), (None, "b")])
+    assert spark.read.parquet(f"{tmp_path}/ages").dtypes == [("Vict Age ", "int"), ("NOTE", "string")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/ages"), [(7, "a"), (None, "b")])
     convert(newer, str(tmp_path), if_exists="replace")
-    assert_rows(dataset.read(), [(7.5, "c")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/ages"), [(7.5, "c")])
+    assert pq.read_table(tmp_path / "ages").to_pylist() == [{"Vict Age ": 7.5, "NOTE": "c"}]
+    assert [pq.read_table(folder).num_rows for folder in (tmp_path / "_replaced").iterdir()] == [2]
+
+
+def test_fifty_interleaved_files_take_no_more_reading_than_two(spark, tmp_path):
+    def scanned(n_files):
+        lines = [dict(line_id=n, file_name=f"{n % n_files}.csv", line_text=f"{n},x") for n in range(20_000)]
+        write_parquet(tmp_path / f"{n_files}.parquet", lines, schemas.LINES)
+        table = spark.read.parquet(f"{tmp_path}/{n_files}.parquet")
+        return rows_scanned(spark, lambda: convert(Delivery.of_lines(table), f"{tmp_path}/{n_files}").collect())
+
+    assert 20_000 < scanned(50) < 1.05 * scanned(2)
+
+
+def test_any_number_of_files_can_be_planned(spark, tmp_path):
+    lines = spark.range(10_001).selectExpr("id AS line_id", "concat(id, '.csv') AS file_name", "'a,b' AS line_text")
+    assert len(plan_conversions(Delivery.of_lines(lines), str(tmp_path))) == 10_001
+
+
+def test_datasets_are_stacked_by_position_whatever_their_headings_and_types(spark, tmp_path):
+    files = {
+        "a b+c.csv": ["n,r,o,t", "1.0,,x,830", "2.5,,y,3000000000"],
+        "text.csv": ["t,o,r,n,more", " 3 ,,z,+5.00,N/A"],
+    }
+    convert(delivery_of(spark, files), str(tmp_path))
+    stacked = stack_by_position(spark, [f"{tmp_path}/a b+c", f"{tmp_path}/text"])
+    expected = [("a b+c", 1, "x", 830), ("a b+c", None, "y", None), ("text", 3, "z", 5)]
+    assert_rows(stacked, [(*row, *[None] * 6) for row in expected])
 
 
 def test_conversion_copes_with_repeated_and_missing_headings(spark, tmp_path):
@@ -52,13 +95,14 @@ def test_files_that_would_share_a_dataset_are_refused(spark, tmp_path):
 
 def test_a_stopped_conversion_redoes_only_the_unfinished_dataset(spark, awkward_dir, tmp_path):
     delivery = DataFolder(spark, awkward_dir).delivery("crime_lines", "lookup_lines")
-    with stopped_at("old"):
+    with left_unfinished("old"):
         convert(delivery, str(tmp_path))
     finished = files_under(tmp_path / "new")
     assert finished
 
     assert_matches_sql(convert(delivery, str(tmp_path), "skip"), awkward_dir, ingest_sql.CONVERTED_COLUMNS)
     assert files_under(tmp_path / "new") == finished
+    assert pq.read_table(tmp_path / "old").num_rows == delivery.records().where("file_name = 'old.csv'").count()
     complete = files_under(tmp_path)
     convert(delivery, str(tmp_path), "skip")
     assert files_under(tmp_path) == complete
@@ -79,29 +123,42 @@ def test_only_a_header_that_really_differs_is_reported(spark, caplog):
 
 
 def test_rejected_lines_are_quarantined_whole(spark, awkward_dir, tmp_path):
+    validate_crime_lines(spark, awkward_dir, str(tmp_path))
     rejected = validate_crime_lines(spark, awkward_dir, str(tmp_path)).where("verdict != 'ok'")
     expected = DataFolder(spark, awkward_dir).read("crime_lines").join(rejected, "line_id")
     expected = expected.select("file_name", "line_id", "verdict", "line_text").collect()
     assert {row.verdict for row in expected} == {"header", "blank", "open_quote", "field_count", "bad_coordinate"}
-    assert_rows(OutputTable(spark, f"{tmp_path}/quarantine").read(), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), expected)
 
 
 def test_cleaning_twice_accounts_for_each_distinct_report_once(spark, awkward_dir, tmp_path):
     clean_crimes_by_year(spark, awkward_dir, str(tmp_path))
     clean = clean_crimes_by_year(spark, awkward_dir, str(tmp_path))
-    reasons = dict(OutputTable(spark, f"{tmp_path}/quarantine").read().groupBy("reason").count().collect())
+    reasons = dict(spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count().collect())
     assert set(reasons) == {"bad_date", "bad_time", "bad_area"}
     assert clean.count() + sum(reasons.values()) == DataFolder(spark, awkward_dir).crimes().distinct().count()
     assert {Path(file).parent.name for file in clean.inputFiles()} == {f"year={row.year}" for row in clean.collect()}
+    assert_rows(spark.read.parquet(f"{tmp_path}/crimes").select(clean.columns), clean.collect())
+
+
+def test_a_star_schema_has_every_report_and_an_entry_for_each_of_its_codes(spark, awkward_dir, tmp_path):
+    entries = build_crime_star_schema(spark, awkward_dir, str(tmp_path))
+    facts = spark.read.parquet(f"{tmp_path}/facts")
+    assert (facts.count(), len(facts.columns)) == (DataFolder(spark, awkward_dir).crimes().count(), 23)
+    assert_rows(spark.read.parquet(*(f"{tmp_path}/{name}" for name in CODE_TABLES)), entries.collect())
+    for broken in (entries.where("code IS NOT NULL"), entries.union(entries.limit(1))):
+        with pytest.raises(RuntimeError, match="entries in the table"):
+            check_references(facts, broken)
 
 
 def test_stopped_reports_are_completed_without_redoing_the_finished(spark, awkward_dir, tmp_path):
-    with stopped_at("division_firearms"):
+    with left_unfinished("division_firearms"):
         run_all_reports(spark, awkward_dir, str(tmp_path))
     finished = files_under(tmp_path / "top_months")
     assert finished
     assert_matches_sql(run_all_reports(spark, awkward_dir, str(tmp_path)), awkward_dir, reports_sql.ALL_REPORTS)
     assert files_under(tmp_path / "top_months") == finished
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/[a-z]*"), awkward_dir, reports_sql.ALL_REPORTS)
 
 
 def test_no_report_is_written_from_a_file_that_lacks_a_column(spark, awkward_dir, tmp_path):
@@ -142,3 +199,13 @@ def test_daily_batches_move_and_withdraw_reports(spark, tmp_path):
     ]
     counts = refresh_counts(recent, frame(spark, feed, schemas.UPDATES), str(tmp_path))
     assert_rows(counts, [(2020, 1, 3, 0, 2), (2020, 2, 0, 1, 1)])
+    assert MonthlyCounts(spark, str(tmp_path)).counts.last_batch() == 3
+
+
+def test_a_batch_opens_only_the_journal_ranges_of_its_reports(spark, tmp_path):
+    counts = MonthlyCounts(spark, str(tmp_path))
+    counts.open(frame(spark, [crime(dr_no=number) for number in range(1000, 3000, 50)]))
+    with opened_ranges() as opened:
+        counts.apply(frame(spark, [change(1, "2001-01-01", "WITHDRAW", dr_no=1250)], schemas.UPDATES))
+    assert opened == {"journal": {"1200"}}
+    assert_rows(counts.counts.read(), [(2020, 1, 40, 39, 1)])
