@@ -10,8 +10,8 @@ from blotter.llm.transducers import ANY, Transducer
 
 # The words of each class. Insults of other languages are learned from labelled texts.
 WORD_CLASSES = {
-    "INSULT": """asshole bastard bastards bitch cretin dumbass fool halfwit idiot idiots imbecile jerk loser losers moron
-        morons scum scumbag""",
+    "INSULT": """asshole bastard bastards bitch cretin dumbass fool halfwit idiot idiots imbecile jerk loser losers
+        moron morons scum scumbag""",
     "SLIGHT": "clown coward disgusting dumb garbage liar pathetic pig stupid trash ugly useless vermin worthless",
     "BOOSTER": "absolute bloody complete damn fucking such total totally utter utterly",
     "INTENT": "going gonna ll shall wanna want will",

@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from blotter.functions.text import column_named
 from blotter.scratch import scratch_folder
 from blotter.sources.filesystem import Folder
 
@@ -33,11 +33,6 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the Python workers, so that it need be installed only where the job is submitted."""
     with _supplying:
@@ -71,7 +66,7 @@ def annotate(
     types = to_arrow_schema(added).types
     kept = [name for name in keep if name.lower() not in map(str.lower, added.names)]
     sent = list(dict.fromkeys([source, *kept]))
-    inputs = rows.select(*map(column, sent), *arguments)
+    inputs = rows.select(*map(column_named, sent), *arguments)
     places = [sent.index(name) for name in kept]
     fields = [StructField(name, inputs.schema[place].dataType) for name, place in zip(kept, places)]
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.llm.batches import SLICE_BYTES, Batches, column, in_groups, map_batches
+from blotter.functions.text import column_named
+from blotter.llm.batches import SLICE_BYTES, Batches, in_groups, map_batches
 from blotter.llm.pieces import PieceModel, load_model
 from blotter.operators.joins import lookup_join
 from blotter.operators.sequences import with_earlier
@@ -65,10 +66,10 @@ def rotate_perspectives(
     """
     model = load_model(model_path)
     rows = turns.select(
-        column(conv_id).alias("conv_id"),
-        column(turn).cast("long").alias("turn"),
-        F.make_valid_utf8(column(speaker).cast("string")).alias("speaker"),
-        F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit(""))).alias("text"),
+        column_named(conv_id).alias("conv_id"),
+        column_named(turn).cast("long").alias("turn"),
+        F.make_valid_utf8(column_named(speaker).cast("string")).alias("speaker"),
+        F.make_valid_utf8(F.coalesce(column_named(text).cast("string"), F.lit(""))).alias("text"),
     )
     in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("last"), "turn", "speaker", "text")))
     parts = (
@@ -82,7 +83,7 @@ def rotate_perspectives(
 
     def render(batches: Batches) -> Batches:
         each_part = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-        for group in in_groups(each_part, lambda part: sum(len(turn["text"]) + 1 for turn in part["turns"]), SLICE_BYTES):
+        for group in in_groups(each_part, _characters, SLICE_BYTES):
             for examples in in_groups(_examples(group, model), lambda example: len(example["text"]), SLICE_BYTES):
                 yield pa.RecordBatch.from_pylist(examples, layout)
 
@@ -102,6 +103,10 @@ def _with_parts(rows: DataFrame, turns_per_part: int, bytes_per_part: int) -> Da
     return found.fillna({"part": 0, "n_pieces": 1}).withColumn("piece", piece)
 
 
+def _characters(part: dict) -> int:
+    return sum(len(turn["text"]) + 1 for turn in part["turns"])
+
+
 def _examples(parts: list[dict], model: PieceModel) -> Iterator[dict]:
     """Every heading and turn is tokenised once, and serves all perspectives."""
     dialogues = [[_Turn(turn["speaker"], _MARKER.sub("< ", turn["text"])) for turn in part["turns"]] for part in parts]

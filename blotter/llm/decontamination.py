@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import accumulate, annotate, column, strings_of, unused_name
+from blotter.functions.text import column_named
+from blotter.llm.batches import accumulate, annotate, strings_of, unused_name
 from blotter.llm.words import Words
 
 # A passage is two strides long, so every run of this many words lies whole in one.
@@ -70,7 +71,7 @@ def find_contamination(
     Repeated documents get equal results, repeated items count once, and a null item_id is reported as it is.
     A kept column named like `into` is replaced.
     """
-    answers = (column(answer) if answer else F.lit(None)).cast("string").alias("answer")
+    answers = (column_named(answer) if answer else F.lit(None)).cast("string").alias("answer")
     items = benchmark.select("item_id", F.col("text").cast("string"), answers)
     size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
     n_parts = size // matching.bytes_per_search + 1
@@ -79,14 +80,19 @@ def find_contamination(
     found, earlier = docs, F.array().cast(schema)
     for part in range(n_parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).distinct().collect()
-        index = BenchmarkIndex(sorted(rows, key=repr), docs.select(column(text)), matching)
+        index = BenchmarkIndex(sorted(rows, key=repr), docs.select(column_named(text)), matching)
         kept = keep if part == n_parts - 1 else list(dict.fromkeys([*keep, text]))
-        found, earlier = annotate(found, text, index.add_matches, f"`{into}` {schema}", kept, [earlier]), column(into)
+        found = annotate(found, text, index.add_matches, f"`{into}` {schema}", kept, [earlier])
+        earlier = column_named(into)
     return found
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), answer: str | None = None, text: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    answer: str | None = None,
+    text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds no item."""
     matches = unused_name(docs)

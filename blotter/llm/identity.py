@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import column
+from blotter.functions.text import column_named
 
 
 def document_key(doc_id: str, text: str) -> Column:
@@ -11,5 +11,5 @@ def document_key(doc_id: str, text: str) -> Column:
 
     Keys sort by id, with null ids last.
     """
-    parts = {"unnamed": column(doc_id).isNull(), "id": column(doc_id), "text_hash": F.xxhash64(column(text))}
-    return F.struct(*(part.alias(name) for name, part in parts.items())).alias("key")
+    name, text_hash = column_named(doc_id), F.xxhash64(column_named(text))
+    return F.struct(name.isNull().alias("unnamed"), name.alias("id"), text_hash.alias("text_hash")).alias("key")

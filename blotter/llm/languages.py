@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from blotter.llm.batches import accumulate, annotate, column, keep_where, strings_of
+from blotter.functions.text import column_named
+from blotter.llm.batches import accumulate, annotate, keep_where, strings_of
 from blotter.llm.words import CODE_POINTS, Words, code_ranges
 from blotter.operators.bounded import all_rows
 
@@ -51,7 +52,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     Features are hashed into a table that takes at most 32 MB, whatever the corpus and the number of languages.
     """
-    labelled = docs.select(column(text).alias("text"), column(lang).cast("string").alias("lang")).dropna(subset="lang")
+    labelled = docs.select(column_named(text), column_named(lang).cast("string")).toDF("text", "lang")
+    labelled = labelled.dropna(subset="lang")
     sizes = all_rows(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
     languages = [name for name, _ in sorted(sizes, key=lambda row: (-row["count"], row["lang"]))]
     n_features = 2 ** min(_FEATURE_BITS, _MODEL_BITS - len(languages).bit_length())
@@ -112,8 +114,8 @@ def keep_identified(
     def accepts(texts: pa.Array) -> list[bool]:
         if not model.languages:
             return [any(map(str.isalpha, text)) for text in strings_of(texts)]
-        names, scores, spans = _identify(model, texts, switch_penalty)
-        return [name in wanted and score >= min_score and len(own) > 0 for name, score, own in zip(names, scores, spans)]
+        found = zip(*_identify(model, texts, switch_penalty))
+        return [name in wanted and score >= min_score and len(spans) > 0 for name, score, spans in found]
 
     return keep_where(docs, text, accepts)
 

@@ -24,7 +24,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return np.sum(counts * (np.logaddexp(0, margins) - labels * margins)) + pull * np.sum((weights - prior) ** 2) / 2
+        misfit = np.sum(counts * (np.logaddexp(0, margins) - labels * margins))
+        return misfit + pull * np.sum((weights - prior) ** 2) / 2
 
     weights = np.array(prior, float)
     while True:
@@ -64,7 +65,8 @@ class BoostedTrees:
                 features[level], thresholds[level] = _best_splits(bins, node - width, width, gradient, curvature)
                 node = _descend(rows, node, features, thresholds)
             leaf = node - len(leaves)
-            leaves[:] = rate * np.bincount(leaf, gradient, len(leaves)) / (np.bincount(leaf, curvature, len(leaves)) + 1)
+            pull, mass = (np.bincount(leaf, values, len(leaves)) for values in (gradient, curvature))
+            leaves[:] = rate * pull / (mass + 1)
             margins += leaves[leaf]
         return trees
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import column
+from blotter.functions.text import column_named
 from blotter.llm.identity import document_key
 from blotter.operators.bounded import local_frame
 from blotter.operators.columns import with_columns_once
@@ -87,7 +87,7 @@ def matching_blocks(
     wanted = wanted.select("template", "label", words_of(F.col("notice")).alias("notice"))
     wanted = wanted.withColumn("stretch", F.expr("int(size(notice) * 1.25)"))
     notices = wanted.collect()
-    texts = docs.select(document_key(doc_id, text), column(text).alias("text"))
+    texts = docs.select(document_key(doc_id, text), column_named(text).alias("text"))
     corpus = with_columns_once(texts, {"words": words_of(F.col("text"))}).drop("text")
     rarest_first = _array_of(_by_frequency(corpus, {token for row in notices for token in row.notice}))
 
@@ -140,11 +140,12 @@ def scan_licenses(
     """
     matched = matching_blocks(docs, templates, threshold, doc_id, text).where("compact").groupBy("key")
     per_document = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
-    texts = docs.select(document_key(doc_id, text), column(text).alias("text"))
+    texts = docs.select(document_key(doc_id, text), column_named(text).alias("text"))
     split = with_columns_once(texts, {"words": words_of(F.col("text"))})
     places = [_places(phrase, label) for phrase, label in phrases.items()]
     none = F.array().cast("array<struct<word: int, label: string>>")
-    literal = split.select("key", F.size("words").alias("n_words"), F.sort_array(F.concat(none, *places)).alias("phrases"))
+    in_order = F.sort_array(F.concat(none, *places)).alias("phrases")
+    literal = split.select("key", F.size("words").alias("n_words"), in_order)
     return lookup_join(literal, per_document, ["key"], "left").selectExpr(
         "key.id AS doc_id",
         "n_words",
@@ -168,7 +169,8 @@ def _array_of(tokens: Sequence[str]) -> Column:
 def _places(phrase: str, label: str) -> Column:
     """Where the phrase stands in the column `words`. Only a text that holds its ends is gone through."""
     wanted = words_of(F.lit(phrase))
-    possible = F.array_contains("words", F.try_element_at(wanted, F.lit(-1))) & F.array_contains("words", F.get(wanted, 0))
+    first, last = (F.try_element_at(wanted, F.lit(end)) for end in (1, -1))
+    possible = F.array_contains("words", last) & F.array_contains("words", first)
     starts = F.sequence(F.lit(0), F.size("words") - 1)
     found = F.filter(starts, lambda at: F.slice("words", at + 1, F.size(wanted)) == wanted)
     places = F.transform(found, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))

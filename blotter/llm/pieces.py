@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from blotter.llm.batches import annotate, bytes_of, column, strings_of
+from blotter.functions.text import column_named
+from blotter.llm.batches import annotate, bytes_of, strings_of
 from blotter.llm.words import GOLDEN, code_points, mix
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -58,7 +59,7 @@ def encode(
         lossless = [decoded == original for decoded, original in zip(model.decode(ids), bytes_of(texts))]
         return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null()), ids.value_lengths(), lossless]
 
-    key = F.xxhash64(F.lit(seed).cast("long"), column(doc_id).cast("string"))
+    key = F.xxhash64(F.lit(seed).cast("long"), column_named(doc_id).cast("string"))
     schema = "token_ids array<int>, n_tokens int, lossless boolean"
     return annotate(docs, text, encode_slice, schema, [doc_id] if keep is None else keep, [key])
 

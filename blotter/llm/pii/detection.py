@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import annotate, column, strings_of
+from blotter.functions.text import column_named
+from blotter.llm.batches import annotate, strings_of
 from blotter.llm.learning import FEATURE_LEVELS, BoostedTrees, fit_logistic, sigmoid
 from blotter.llm.pii.candidates import KINDS, Span, certain_spans, features, proposed_spans
 from blotter.llm.pii.examples import made_up_examples
@@ -107,7 +108,8 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None, text
         found = zip(strings, detector.find(strings), texts.is_valid().to_pylist())
         return [[_redacted(text, spans) if present else None for text, spans, present in found]]
 
-    return annotate(docs, text, redact_slice, f"`{text}` string", docs.columns).select(*map(column, docs.columns))
+    redacted = annotate(docs, text, redact_slice, f"`{text}` string", docs.columns)
+    return redacted.select(*map(column_named, docs.columns))
 
 
 def _levels(rows: Sequence[Sequence[int]]) -> np.ndarray:

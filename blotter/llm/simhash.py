@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from blotter.llm.batches import Batches, annotate, bytes_of, column, map_batches
+from blotter.functions.text import column_named
+from blotter.llm.batches import Batches, annotate, bytes_of, map_batches
 from blotter.llm.identity import document_key
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup_join
@@ -79,7 +80,7 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance, doc_id, text)
     counted = members.groupBy("key", F.expr("key = first AS stays")).count().where("NOT stays OR count > 1")
     verdicts = stage(counted.drop("count"), repeats=F.count_if("stays"))
-    rows = docs.select(document_key(doc_id, text), F.struct(*map(column, docs.columns)).alias("row"))
+    rows = docs.select(document_key(doc_id, text), F.struct(*map(column_named, docs.columns)).alias("row"))
     judged = lookup_join(rows, verdicts, ["key"], "left")
     kept = judged.where("stays IS NULL")
     if verdicts.measures["repeats"]:
@@ -126,7 +127,7 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, doc_id: str, text: str) -> DataFrame:
     """Per row its key, its fingerprint and `first`, the smallest key of its group."""
-    texts = docs.select(document_key(doc_id, text), column(text).alias("text"))
+    texts = docs.select(document_key(doc_id, text), column_named(text).alias("text"))
     printed = checkpoint(fingerprints(texts, shingle_words, keep=["key"]))
     distinct = checkpoint(printed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n")))
     components = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")

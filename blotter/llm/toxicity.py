@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.text import column_named
 from blotter.llm.abuse_grammar import SYMBOLS, WORD_CLASSES, grammar
-from blotter.llm.batches import Batches, annotate, column, map_batches, slices, strings_of
+from blotter.llm.batches import Batches, annotate, map_batches, slices, strings_of
 from blotter.llm.learning import fit_logistic, sigmoid
 from blotter.llm.words import Words, mix
 from blotter.scratch import stage
@@ -98,7 +99,7 @@ def learn_toxicity(
 
     The lexicon takes the `max_learned_words` surest insults. `labelled` is read twice.
     """
-    rows = labelled.select(column(text).alias("text"), column(label).try_cast("int").alias("toxic"))
+    rows = labelled.select(column_named(text).alias("text"), column_named(label).try_cast("int").alias("toxic"))
     rows = rows.where("toxic IN (0, 1)")
     insults = _learn_insults(rows, max_learned_words)
     # The curve must see each text as it will see new ones, so a text is read without what it taught itself.
@@ -149,11 +150,8 @@ def _measures(clauses: list[list[tuple]], words: Words) -> np.ndarray:
 def _learn_insults(rows: DataFrame, limit: int) -> list:
     """Words with the probability that each is an insult, and what it would be with one text fewer of either label."""
     counts = map_batches(rows, _count_words, "word bigint, toxic bigint, clean bigint, contexts bigint").groupBy("word")
-    totals = stage(
-        counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")),
-        toxic=F.sum("toxic"),
-        clean=F.sum("clean"),
-    )
+    counts = counts.agg(F.sum("toxic"), F.sum("clean"), F.bit_or("contexts")).toDF("word", "toxic", "clean", "contexts")
+    totals = stage(counts, toxic=F.sum("toxic"), clean=F.sum("clean"))
     if not all(totals.measures.values()):
         return []
     by_chance = totals.measures["toxic"] / sum(totals.measures.values())

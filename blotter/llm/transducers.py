@@ -26,7 +26,8 @@ class Transducer:
             for symbol in alphabet:
                 fitting = (rule[2:] for rule in rules if rule[0] in (state, ANY) and rule[1] in (symbol, ANY))
                 target, written, weight = next(fitting, (ANY, ANY, 1.0))
-                arcs[state, symbol] = (state if target == ANY else target, symbol if written == ANY else written, weight)
+                target, written = state if target == ANY else target, symbol if written == ANY else written
+                arcs[state, symbol] = (target, written, weight)
         return cls(start, tuple(alphabet), arcs)
 
     def then(self, other: "Transducer") -> "Transducer":

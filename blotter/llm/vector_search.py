@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import Batches, column, map_batches, supply_library
+from blotter.functions.text import column_named
+from blotter.llm.batches import Batches, map_batches, supply_library
 from blotter.operators.ranking import top_per_group
 from blotter.scratch import checkpoint, stage
 
@@ -194,8 +195,8 @@ def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
 
 
 def _vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    named = rows.select(column(vec_id).cast("long").alias("id"), column(vector).cast("array<long>").alias("vector"))
-    whole = named.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    named = rows.select(column_named(vec_id).cast("long"), column_named(vector).cast("array<long>"))
+    whole = named.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return whole.groupBy("id").agg(F.max("vector").alias("vector"))
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.llm.batches import SLICE_BYTES, Batches, column, in_groups, map_batches, slices
+from blotter.functions.text import column_named
+from blotter.llm.batches import SLICE_BYTES, Batches, in_groups, map_batches, slices
 from blotter.operators.concurrency import in_parallel
 from blotter.operators.joins import lookup_join
 from blotter.scratch import stage
@@ -60,9 +61,9 @@ def write_archives(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
-        F.coalesce(column(html).cast("string"), F.lit("")).cast("binary").alias("payload"),
-        column(page_id).cast("long").alias("page_id"),
-        F.coalesce(column(url).cast("string"), F.lit("about:blank")).cast("binary").alias("url"),
+        F.coalesce(column_named(html).cast("string"), F.lit("")).cast("binary").alias("payload"),
+        column_named(page_id).cast("long").alias("page_id"),
+        F.coalesce(column_named(url).cast("string"), F.lit("about:blank")).cast("binary").alias("url"),
     ).selectExpr("*", "length(payload) AS payload_bytes", "unhex(sha2(payload, 256)) AS digest")
 
     first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")).alias("original")
@@ -78,7 +79,8 @@ def write_archives(
 
     def pack(batches: Batches) -> Batches:
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-        frames = (compressor.compress(_page_record(date, **row)) for part in slices(batches) for row in part.to_pylist())
+        each_page = (page for part in slices(batches) for page in part.to_pylist())
+        frames = (compressor.compress(_page_record(date, **page)) for page in each_page)
         for group in in_groups(frames, len, archive_bytes):
             opening = [_skippable(DICTIONARY_FRAME, dictionary), compressor.compress(_info_record(date, group[0]))]
             # Spark's text sink ends each value with a line feed, which a last skippable frame takes as its content.
@@ -134,7 +136,13 @@ def _build_dictionary(rows: DataFrame, n_rows: int, n_samples: int, date: str) -
 
 
 def _page_record(
-    date: str, payload: bytes, page_id: int | None, url: bytes, payload_bytes: int, digest: bytes, original: dict | None = None
+    date: str,
+    payload: bytes,
+    page_id: int | None,
+    url: bytes,
+    payload_bytes: int,
+    digest: bytes,
+    original: dict | None = None,
 ) -> bytes:
     fields = {
         "WARC-Type": "revisit" if original else "response",

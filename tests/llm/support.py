@@ -10,8 +10,8 @@ from blotter.operators.bounded import local_frame
 
 DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for results or along the way, and some that need quoting.
-CLASHING_NAMES = """score SPANS key row matches fingerprint words token_ids clauses first stays c0 c1 id payload original
-    stretch piece count a.b odd`name""".split()
+CLASHING_NAMES = """score SPANS key row matches fingerprint words token_ids clauses first stays c0 c1 id payload
+    original part place piece count a.b odd`name""".split()
 ODD_TEXTS = [None, "", " \t\n", "12 345", "é", "a\x00b\r\n", "漢字かな 😀 İß", "▁ literal ▁sign", "x" * 5000]
 
 

@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.+- ()_/:=😀٣", "a", "b.c", "a@b.c", "1", "1.2.", "255", "256", "0000", "4111 1111", "1111", "+49", "DE12"]
+FRAGMENTS = [*"@.+- ()_/:=😀٣a1", "b.c", "a@b.c", "1.2.", "255", "256", "0000", "4111 1111", "1111", "+49", "DE12"]
 
 REDACTIONS = {
     "Write to jo.doe@example.org, or to jo [at] example [dot] org.": "Write to [EMAIL], or to [EMAIL].",
@@ -34,7 +34,9 @@ REDACTIONS = {
     "Requests came from 203.0.113.7 and 2001:db8::8a2e:7334 today": "Requests came from [IP] and [IP] today",
     "His SSN: 219-09-9999, born 1984-03-12 in Ohio": "His SSN: [SSN], born [BIRTH_DATE] in Ohio",
     "Send it to DE89 3704 0044 0532 0130 00 by Friday": "Send it to [IBAN] by Friday",
-    'Set token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" and password=hunter42!': 'Set token = "[SECRET]" and password=[SECRET]',
+    'Set token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" and password=hunter42!': (
+        'Set token = "[SECRET]" and password=[SECRET]'
+    ),
     "😀 +44 20 7946 0958 😀": "😀 [PHONE] 😀",
     "mail 10.1.2.3@example.org": "mail [EMAIL]",
 }
@@ -53,7 +55,9 @@ def plain_spans(text):
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
 
     return [(kind, *m.span()) for kind, form in PATTERNS.items() for m in re.finditer(form, text) if passes(kind, m[0])]
 

@@ -22,7 +22,7 @@ def plain_fingerprint(text):
 
 
 def linked_groups(fingerprints, distance):
-    return connected_groups(pair for pair in combinations(fingerprints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    return connected_groups((a, b) for a, b in combinations(fingerprints, 2) if (a ^ b).bit_count() <= distance)
 
 
 def plain_groups(rows):

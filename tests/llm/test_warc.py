@@ -32,7 +32,8 @@ def test_the_sample_becomes_archives_that_plain_zstandard_opens(spark, sample_di
     frames = [archive[record.offset : record.offset + record.length] for record in records]
     alone = [decompressor.decompress(frame) for frame in frames]
     assert all(zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id() != 0 for frame in frames)
-    assert all(r.startswith(b"WARC/1.1\r\n") and r.endswith(row.payload + b"\r\n\r\n") for r, row in zip(alone, records))
+    assert all(record.startswith(b"WARC/1.1\r\n") for record in alone)
+    assert all(record.endswith(row.payload + b"\r\n\r\n") for record, row in zip(alone, records))
     assert decompressor.stream_reader(io.BytesIO(archive), read_across_frames=True).read().endswith(b"".join(alone))
     assert sum(map(len, frames)) < 0.8 * sum(len(zstandard.compress(record, 6)) for record in alone)
 
