@@ -56,7 +56,7 @@ class Detector:
         return cls(trees, scaling, {kind: threshold(kind) for kind in KINDS})
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool, float]]]:
-        """Each text's certain spans, and then its likeliest proposals as long as they overlap nothing chosen."""
+        """Each text's certain spans, then its proposals by how many personal characters they promise."""
         likely = [[] for _ in texts]
         for number, span, probability in self._over_threshold(texts):
             likely[number].append((span, probability))
@@ -89,8 +89,11 @@ def find_personal_data(
     """Per row, the columns `keep` and its spans, in the order of `KINDS` and then by start.
 
     A span has kind, start and end (code points, end exclusive), its probability, and whether it is certain by
-    its form alone. Certain spans always stay, and only they can overlap. Null and empty texts have no spans,
-    long texts are searched whole, repeated rows get equal results, and a kept column named spans is replaced.
+    its form alone. Certain spans always stay. Another span overlaps one only if that is a number within a
+    longer key or account number.
+
+    Null and empty texts have no spans, long texts are searched whole, repeated rows get equal results, and a
+    kept column named spans is replaced.
     """
     detector = detector or default_detector()
     return annotate(docs, text, lambda texts: [detector.find(strings_of(texts))], _SCHEMA, keep)
@@ -118,13 +121,14 @@ def _levels(rows: Sequence[Sequence[int]]) -> np.ndarray:
 
 def _choose(text: str, proposals: list[tuple[Span, float]]) -> list[tuple]:
     chosen = [(*span, True, 1.0) for span in certain_spans(text)]
-    taken = np.zeros(len(text), bool)
+    certain, taken = np.zeros((2, len(text)), bool)
     for _, start, end, *_ in chosen:
-        taken[start:end] = True
-    for span, probability in sorted(proposals, key=lambda proposal: -proposal[1]):
-        if not taken[span.start : span.end].any():
-            taken[span.start : span.end] = True
-            chosen.append((*span, False, probability))
+        certain[start:end] = True
+    for (kind, start, end), probability in sorted(proposals, key=lambda one: one[1] * (one[0].start - one[0].end)):
+        covered = certain[start:end].all() if kind in ("iban", "secret") else certain[start:end].any()
+        if not covered and not taken[start:end].any():
+            taken[start:end] = True
+            chosen.append((kind, start, end, False, probability))
     return sorted(chosen, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

@@ -38,6 +38,7 @@ REDACTIONS = {
         'Set token = "[SECRET]" and password=[SECRET]'
     ),
     "😀 +44 20 7946 0958 😀": "😀 [PHONE] 😀",
+    'token = "0f8c4111111111111111d35406d6b34bf01abe77" here': 'token = "[SECRET]" here',
     "mail 10.1.2.3@example.org": "mail [EMAIL]",
 }
 HARMLESS = [
