@@ -1,6 +1,7 @@
 """The grammar of abuse, and toxicity on held-out documents. The insults and threats are made up for the tests."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -62,8 +63,8 @@ def test_without_labels_only_direct_abuse_is_toxic(spark):
     assert found[len(WEIGHTS)].clauses == [(14, 23, 2.0)]
 
 
-def test_held_out_documents_of_the_sample(spark, sample_dir):
-    larger = sample_dir.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_documents_of_the_sample(spark):
+    larger = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     found = by_id(toxicity_scores(spark, larger))
     assert all(row.predicted == (row.score >= 0.5) and 0 <= row.score <= 1 for row in found.values())
     held_out = [row for row in table_rows(larger, "labels") if found[row["doc_id"]].held_out]
