@@ -141,6 +141,11 @@ def test_cleaning_twice_accounts_for_each_distinct_report_once(spark, awkward_di
     assert_rows(spark.read.parquet(f"{tmp_path}/crimes").select(clean.columns), clean.collect())
 
 
+def test_an_empty_clean_table_can_be_opened(spark, empty_dir, tmp_path):
+    clean = clean_crimes_by_year(spark, empty_dir, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/crimes").dtypes == clean.dtypes
+
+
 def test_a_star_schema_has_every_report_and_an_entry_for_each_of_its_codes(spark, awkward_dir, tmp_path):
     entries = build_crime_star_schema(spark, awkward_dir, str(tmp_path))
     facts = spark.read.parquet(f"{tmp_path}/facts")
