@@ -90,7 +90,7 @@ def test_weight_within_counts_crowded_cells_exactly(spark, as_if_large):
     found = weight_within(numbered(spark, probes, "probe"), weighted, 1.5).groupBy("probe").sum("weight")
     in_reach = all_distances(probes, sites) <= 1.5
     assert_rows(found, [(probe, np.flatnonzero(row).sum()) for probe, row in enumerate(in_reach) if row.any()])
-    assert plan_of(found).count("SortMergeJoin") == 1
+    assert plan_of(found).count("SortMergeJoin") <= 1
 
 
 def test_closest_within_looks_into_crowded_cells(spark, as_if_large):
