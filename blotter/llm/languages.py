@@ -87,8 +87,9 @@ def identify_languages(
     """Per row, the columns `keep`, lang_pred, score and spans (code points from 0, end exclusive).
 
     `lang_pred` is the language whose spans hold most letters, the more frequent language in a tie. `score` is
-    that share of the letters, times the probability that those words are in this language and no other. A
-    switch costs `switch_penalty` nats, of which one word can make up for eight.
+    the share of the letters that stand there in familiar words, times the probability that those spans are in this
+    language and no other. A word is familiar if some language explains it better than random letters do. A switch
+    costs `switch_penalty` nats, of which one word can make up for eight.
 
     A text that is null or has no letter is `und` with score 0 and no spans, as is every text if the model knows
     no language. A text in a script that no language uses gets the most frequent one, with score 0. Long texts
@@ -101,21 +102,25 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     languages: Collection[str] | None = None,
-    min_score: float = 0.5,
+    min_share: float = 0.5,
+    min_familiar: float = 0.25,
     switch_penalty: float = 12.0,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that `identify_languages` gives one of `languages` (by default any) with `min_score`.
+    """The rows, unchanged, that are written in `languages` (by default any that the model knows), mixed or not.
 
-    Texts that are null or have no letter always go. A model that knows no language rejects no others.
+    At least `min_familiar` of a text's letters must stand in familiar words, and `min_share` of those in spans of
+    these languages. Texts that are null or have no letter always go. A model that knows no language rejects no others.
     """
-    wanted = set(model.languages if languages is None else languages)
+    wanted = [languages is None or name in languages for name in model.languages]
 
-    def accepts(texts: pa.Array) -> list[bool]:
-        if not model.languages:
+    def accepts(texts: pa.Array) -> Sequence[bool]:
+        words = Words.of(strings_of(texts))
+        if not model.languages or not len(words):
             return [any(map(str.isalpha, text)) for text in strings_of(texts)]
-        found = zip(*_identify(model, texts, switch_penalty))
-        return [name in wanted and score >= min_score and len(spans) > 0 for name, score, spans in found]
+        reading = _Reading(model, words, switch_penalty)
+        familiar, in_wanted = reading.shares.sum(axis=1), reading.shares[:, wanted].sum(axis=1)
+        return (reading.n_letters > 0) & (familiar >= min_familiar) & (in_wanted >= min_share * familiar)
 
     return keep_where(docs, text, accepts)
 
@@ -166,38 +171,58 @@ def _carried_scores(scores: np.ndarray, opens: np.ndarray, penalty: int) -> np.n
     return carried.transpose(1, 2, 0).reshape(n_languages, -1)[:, :n_words]
 
 
+class _Reading:
+    """The spans of some texts, and per text and language the share of letters in familiar words of its spans."""
+
+    def __init__(self, model: LanguageModel, words: Words, switch_penalty: float):
+        self.words, n_texts = words, len(words.counts())
+        scripts = _script_table().take(words.codes)
+        letters = np.add.reduceat(scripts > 0, words.starts, dtype=np.int32)
+        candidates = model.writes.take(np.maximum.reduceat(scripts, words.starts), axis=1)
+        penalty = max(round(switch_penalty / _UNIT), 1)
+        self.scores, familiar = _word_scores(model, words, candidates, penalty)
+        self.first, self.last, self.language = best_spans(self.scores, words.bounds, penalty)
+        self.owner = np.searchsorted(words.bounds, self.first, side="right") - 1
+
+        def tally(per_word: np.ndarray) -> np.ndarray:
+            totals = np.zeros((n_texts, len(model.languages)))
+            np.add.at(totals, (self.owner, self.language), np.add.reduceat(per_word, self.first))
+            return totals
+
+        self.n_letters = tally(letters).sum(axis=1)
+        self.winners = tally(letters * candidates.any(axis=0)).argmax(axis=1)
+        self.shares = tally(letters * familiar) / np.maximum(self.n_letters, 1)[:, None]
+
+    def confidence(self) -> np.ndarray:
+        """Each text's winning share, times the probability of the winner on its own spans."""
+        won, evidence = self.language == self.winners[self.owner], np.zeros(self.shares.shape)
+        np.add.at(evidence, self.owner[won], np.add.reduceat(self.scores, self.first, axis=1).T[won] * _UNIT)
+        odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return (self.shares * odds)[np.arange(len(odds)), self.winners] / odds.sum(axis=1)
+
+    def spans(self, names: np.ndarray) -> pa.ListArray:
+        """The start, end and language of the spans of each text that has letters."""
+        origin, shown = self.words.text_starts[self.owner], self.n_letters[self.owner] > 0
+        offsets = (np.stack([self.words.starts[self.first], self.words.ends[self.last]]) - origin).astype(np.int32)
+        spans = pa.StructArray.from_arrays([*offsets, names[self.language]], ["start", "end", "lang"])
+        per_text = np.searchsorted(self.owner[shown], np.arange(len(self.n_letters) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(per_text, spans.filter(shown))
+
+
 def _identify(model: LanguageModel, texts: pa.Array, switch_penalty: float) -> list:
-    words, n_texts = Words.of(strings_of(texts)), len(texts)
+    words = Words.of(strings_of(texts))
     if not model.languages or not len(words):
-        return [[UNDETERMINED] * n_texts, [0.0] * n_texts, [[]] * n_texts]
-    scripts = _script_table().take(words.codes)
-    letters = np.add.reduceat(scripts > 0, words.starts, dtype=np.int32)
-    candidates = model.writes.take(np.maximum.reduceat(scripts, words.starts), axis=1)
-    penalty = max(round(switch_penalty / _UNIT), 1)
-    scores = _word_scores(model, words, candidates, penalty)
-    first, last, language = best_spans(scores, words.bounds, penalty)
-
-    owner = np.searchsorted(words.bounds, first, side="right") - 1
-    held, evidence = np.zeros((2, n_texts, len(model.languages)))
-    np.add.at(held, (owner, language), np.add.reduceat(letters * candidates.any(axis=0), first))
-    winner = held.argmax(axis=1)
-    won = language == winner[owner]
-    np.add.at(evidence, owner[won], np.add.reduceat(scores, first, axis=1).T[won] * _UNIT)
-    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    n_letters = np.bincount(owner, np.add.reduceat(letters, first), n_texts)
-    score = held.max(axis=1) / np.maximum(n_letters, 1) * odds[np.arange(n_texts), winner] / odds.sum(axis=1)
-
-    names, origin = np.array(model.languages, object), words.text_starts[owner]
-    offsets = [(words.starts[first] - origin).astype(np.int32), (words.ends[last] - origin).astype(np.int32)]
-    spans = pa.StructArray.from_arrays([*offsets, names[language]], ["start", "end", "lang"])
-    shown = n_letters[owner] > 0
-    per_text = np.searchsorted(owner[shown], np.arange(n_texts + 1)).astype(np.int32)
-    predicted = np.where(n_letters > 0, names[winner], UNDETERMINED)
-    return [predicted, score, pa.ListArray.from_arrays(per_text, spans.filter(shown))]
-
-
-def _word_scores(model: LanguageModel, words: Words, candidates: np.ndarray, penalty: int) -> np.ndarray:
-    """How far each language lies behind a word's best. One that its script rules out costs more than two switches."""
+        return [[value] * len(texts) for value in (UNDETERMINED, 0.0, [])]
+    reading, names = _Reading(model, words, switch_penalty), np.array(model.languages, object)
+    predicted = np.where(reading.n_letters > 0, names[reading.winners], UNDETERMINED)
+    return [predicted, reading.confidence(), reading.spans(names)]
+
+
+def _word_scores(model: LanguageModel, words: Words, candidates: np.ndarray, penalty: int) -> tuple[np.ndarray, ...]:
+    """How far each language lies behind a word's best, and whether the word is familiar.
+
+    A language that the word's script rules out costs more than two switches.
+    """
     whole, triples = _features(words, model.weights.shape[1])
     # Each letter stands in three triples, so a triple is a third of a piece of evidence.
     share = (words.folded != 0) / np.float32(3)
@@ -205,9 +230,10 @@ def _word_scores(model: LanguageModel, words: Words, candidates: np.ndarray, pen
     for language in np.flatnonzero(candidates.any(axis=1)):
         weights = model.weights[language]
         nats[language] = weights.take(whole) + np.add.reduceat(weights.take(triples) * share, words.starts)
-    best = np.where(candidates, nats, nats.min()).max(axis=0)
+    best, readable = np.where(candidates, nats, nats.min()).max(axis=0), candidates.any(axis=0)
     behind = np.rint(np.clip(nats - best, -_MOST_NATS_PER_WORD, 0) / _UNIT).astype(np.int32)
-    return np.where(candidates, behind, np.int32(-2 * penalty - 1) * candidates.any(axis=0))
+    at_random = -np.log(model.weights.shape[1]) * (1 + (words.ends - words.starts) / 3)
+    return np.where(candidates, behind, np.int32(-2 * penalty - 1) * readable), readable & (best > at_random)
 
 
 def _features(words: Words, n_features: int) -> tuple[np.ndarray, np.ndarray]:

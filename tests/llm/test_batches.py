@@ -13,7 +13,7 @@ from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_rows
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("aAbé É1-\n漢か,́😀", max_size=12), max_size=4))
 def test_words_are_those_of_a_plain_pattern_and_hash_alike_in_any_case(texts):
     words = Words.of(texts)

@@ -42,6 +42,14 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
     assert [span.lang for span in found[1].spans] == ["aa"]
 
 
+def test_a_mix_of_known_languages_stays_and_gibberish_goes(spark, model):
+    mixed = " ".join(phrase(language, 20) for language in SYLLABLES)
+    docs = documents(spark, [mixed, "xqzv wkfp jjyx qqvwz fzxkj", f"{phrase('aa', 30)} xqzv {phrase('bb', 5)}"])
+    assert_rows(keep_identified(docs, model).select("doc_id"), [(0,), (2,)])
+    assert_rows(keep_identified(docs, model, ["aa"]).select("doc_id"), [(2,)])
+    assert by_id(identify_languages(docs, model))[1].score == 0
+
+
 @pytest.mark.parametrize("penalty", [1, 6, 400])
 def test_the_path_is_as_good_as_that_of_a_plain_viterbi(penalty):
     bounds = np.array([0, 0, 1, 64, 64, 128, 200, 1500])

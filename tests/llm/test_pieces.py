@@ -47,14 +47,14 @@ def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, sample_dir, l
     assert [encoded[number].token_ids for number in range(len(texts))] == library.encode(texts)
 
 
-@settings(deadline=None, database=None, max_examples=60)
+@settings(deadline=None, derandomize=True, max_examples=60)
 @given(st.lists(TEXTS, min_size=1, max_size=3), st.integers(0, 2**64 - 1), st.sampled_from([0, 0.1, 0.5, 1]))
 def test_dropout_follows_a_plain_agenda(library, texts, key, dropout):
     encoded = load_model().encode(texts, np.full(len(texts), key, np.uint64), dropout).to_pylist()
     assert encoded == [plainly_encoded(library, text, key, dropout) for text in texts]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text(), max_size=3))
 def test_any_text_comes_back(texts):
     model = load_model()

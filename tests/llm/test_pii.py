@@ -63,7 +63,7 @@ def plain_spans(text):
     return [(kind, *m.span()) for kind, form in PATTERNS.items() for m in re.finditer(form, text) if passes(kind, m[0])]
 
 
-@settings(deadline=None, database=None, max_examples=1000)
+@settings(deadline=None, derandomize=True, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_certain_spans_are_those_of_the_plain_patterns_and_any_proposal_can_be_described(text):
     assert certain_spans(text) == plain_spans(text)
