@@ -15,7 +15,7 @@ from blotter.sources.filesystem import literal_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one language that the column `lang` teaches.
+    """Drop texts that are null, have no letter, or are in none of the languages that the column `lang` teaches.
 
     A row with a null `lang` teaches nothing and is judged like any other. Repeated rows share one fate.
     """
