@@ -35,6 +35,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contracted(edges: DataFrame, leaders: Staged) -> DataFrame:
     """Replace one end at a time by its leader; the ends swap places after each step."""
     for _ in range(2):
-        edges = lookup_join(edges.toDF("node", "other"), leaders, ["node"]).select("other", "leader")
+        edges = lookup_join(edges.toDF("node", "other"), leaders, ["node"], "left").select("other", "leader")
     between = edges.where("other != leader")
     return between.selectExpr("least(other, leader) AS a", "greatest(other, leader) AS b").distinct()

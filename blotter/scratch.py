@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # About what a row takes in a hash table beside its values.
 _ROW_OVERHEAD_BYTES = 32
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,15 @@ class Split:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    _shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution()
+    if plan.analyzed().stats().sizeInBytes() <= _UNKNOWN_SIZE:
+        return stored
+    # A checkpoint inherits Spark's estimate of its size, which every join multiplies. In a loop, that number
+    # grows until planning does nothing but long multiplication, so an absurd one is left behind.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
