@@ -80,7 +80,7 @@ class OutputTable:
         """Write a version that no reader sees until it is committed. The column `folder_per` is not stored."""
         name, columns = _version_name(self._newest_number() + 1), [folder_per] if folder_per else []
         rows.write.parquet(self.folder / name, partitionBy=columns)
-        parts = [f"{name}/{part}" for part in self.folder.names_descending(f"{name}/*=*")] if folder_per else [name]
+        parts = self._parts(name) if folder_per else [name]
         return Version(name, rows.drop(*columns).schema.jsonValue(), {p: self.folder.size(p) for p in parts}, batch)
 
     def commit(self, version: Version) -> None:
@@ -89,13 +89,17 @@ class OutputTable:
         self.folder.write_text(f"{version.name}/{_FINISHED}", "")
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished versions older than the current one, for the owner to clear away."""
+        """What older versions hold that was replaced or never finished, for the owner to clear away."""
         version = self.current()
         if version is None:
             return []
         used = {folder.partition("/")[0] for folder in version.folders}
-        names = self.folder.names_descending(_VERSION_PATTERN)
-        return [self.folder / name for name in names if name < version.name and name not in used]
+        names = [name for name in self.folder.names_descending(_VERSION_PATTERN) if name < version.name]
+        parts = (part for name in names for part in (self._parts(name) if name in used else [name]))
+        return [self.folder / part for part in parts if part not in version.folders]
+
+    def _parts(self, name: str) -> list[str]:
+        return [f"{name}/{part}" for part in self.folder.names_descending(f"{name}/*=*")]
 
     def _newest_number(self) -> int:
         """The folder is listed once. Later versions are found by counting on."""

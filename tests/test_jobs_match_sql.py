@@ -127,7 +127,6 @@ SIZE_DEPENDENT = [
     income.nearest_geocode_zip,
     merge.apply_crime_updates,
     methods.frequent_method_sets,
-    monthly_counts.refresh_monthly_counts,
     records.read_multiline_csv,
     repeats.near_repeat_chains,
     repeats.near_repeat_firearm_counts,

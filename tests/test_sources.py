@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import local_frame
-from blotter.scratch import scratch_folder
+from blotter.scratch import checkpoint, scratch_folder
 from blotter.sources.delivery import Delivery
 from blotter.sources.output_table import OutputTable
 from blotter.sources.ranged_table import FOLDERS_PER_MERGE, RangedTable
@@ -90,9 +90,18 @@ def test_small_folders_are_merged_while_large_and_untouched_ones_stay(spark, tmp
         assert_rows(table.last_entries(), [(2, batch)])
     folders = table.table.current().folders
     assert {"v00000001/range=0", "v00000001/range=1"} <= folders.keys() and len(folders) <= 2 + FOLDERS_PER_MERGE
+    assert [folder[-9:] for folder in table.table.unused_folders()] == [f"v{n:08d}" for n in (5, 4, 3, 2)]
     assert_rows(table.read().selectExpr("count(*)", "sum(n)"), [(100_000, 36)])
 
 
+def test_size_estimates_do_not_snowball_through_checkpoints(spark):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert_rows(rows, [(0,), (1,), (2,)])
+
+
 class ClusterContext:
     master = "yarn"
     folder = None

@@ -184,7 +184,7 @@ def test_a_merge_can_be_stopped_completed_and_repeated(spark, awkward_dir, tmp_p
         assert_matches_sql(merged, awkward_dir, changes_sql.MERGED_CRIMES)
 
 
-def test_monthly_counts_survive_stops_and_batches_in_any_order(spark, awkward_dir, tmp_path):
+def test_monthly_counts_survive_stops_and_batches_in_any_order(spark, as_if_large, awkward_dir, tmp_path):
     data, counts = DataFolder(spark, awkward_dir), MonthlyCounts(spark, str(tmp_path))
     first, second, third = (data.updates().where(F.col("update_id") % 3 == part) for part in range(3))
     counts.open(data.read("crimes_recent"))
