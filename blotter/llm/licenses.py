@@ -4,6 +4,7 @@ Tokens are ordered from the rarest in the corpus to the most frequent. A block t
 must hold one of its first few tokens, so only those are indexed. Everything runs as built-in Spark functions.
 """
 
+import re
 import string
 from collections.abc import Mapping, Sequence
 
@@ -57,13 +58,15 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
 
 def words_of(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A null text has none."""
-    lowered = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    text = text.cast("string")
+    # `lower` is far quicker than `translate`, but would also change letters outside ASCII.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return _as_written(lowered.otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
 def matching_blocks(
@@ -140,12 +143,14 @@ def scan_licenses(
     """
     matched = matching_blocks(docs, templates, threshold, doc_id, text).where("compact").groupBy("key")
     per_document = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
-    texts = docs.select(document_key(doc_id, text), column_named(text).alias("text"))
-    split = with_columns_once(texts, {"words": words_of(F.col("text"))})
+    texts = docs.select(document_key(doc_id, text), column_named(text).cast("string").alias("text"))
+    # Most texts hold no phrase, and their words are only counted.
+    may_hold = F.col("text").rlike("(?i)" + "|".join(re.sub(r"[\W_]+", r"[\\W_]*", phrase) for phrase in phrases))
+    split = with_columns_once(texts, {"words": F.when(may_hold, words_of(F.col("text")))})
     places = [_places(phrase, label) for phrase, label in phrases.items()]
     none = F.array().cast("array<struct<word: int, label: string>>")
     in_order = F.sort_array(F.concat(none, *places)).alias("phrases")
-    literal = split.select("key", F.size("words").alias("n_words"), in_order)
+    literal = split.select("key", F.size(_as_written(F.col("text"))).alias("n_words"), in_order)
     return lookup_join(literal, per_document, ["key"], "left").selectExpr(
         "key.id AS doc_id",
         "n_words",
@@ -155,6 +160,10 @@ def scan_licenses(
     )
 
 
+def _as_written(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+
+
 def _by_frequency(corpus: DataFrame, vocabulary: set[str]) -> list[str]:
     """The templates' tokens, rarest in the whole corpus first. No other token can be shared with a template."""
     tokens = corpus.select(F.explode("words").alias("token")).where(F.col("token").isin(sorted(vocabulary)))
@@ -167,11 +176,8 @@ def _array_of(tokens: Sequence[str]) -> Column:
 
 
 def _places(phrase: str, label: str) -> Column:
-    """Where the phrase stands in the column `words`. Only a text that holds its ends is gone through."""
-    wanted = words_of(F.lit(phrase))
-    first, last = (F.try_element_at(wanted, F.lit(end)) for end in (1, -1))
-    possible = F.array_contains("words", last) & F.array_contains("words", first)
-    starts = F.sequence(F.lit(0), F.size("words") - 1)
+    """Where the phrase stands in the column `words`, which may be null."""
+    wanted, starts = words_of(F.lit(phrase)), F.sequence(F.lit(0), F.size("words") - 1)
     found = F.filter(starts, lambda at: F.slice("words", at + 1, F.size(wanted)) == wanted)
     places = F.transform(found, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
-    return F.when(possible, places).otherwise(F.array())
+    return F.when(F.size("words") > 0, places).otherwise(F.array())
