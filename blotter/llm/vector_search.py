@@ -61,17 +61,16 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     supply_library(candidates.sparkSession)
-    asked = stage(_vectors(queries, vec_id, vector), width=F.max(F.size("vector")))
-    stored = stage(_vectors(candidates, vec_id, vector), width=F.max(F.size("vector")))
-    width = max(asked.measures["width"] or 0, stored.measures["width"] or 0, 1)
-    n_shards = max(stored.n_rows * 8 * width // shard_bytes + 1, _WAVE_GROWTH)
+    asked, stored = stage(_once_per_id(_vectors(queries, vec_id, vector))), _vectors(candidates, vec_id, vector)
+    n_vectors, width = stored.union(asked.frame).selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    n_shards = max(n_vectors * 8 * width // shard_bytes + 1, _WAVE_GROWTH)
     n_blocks = asked.n_rows * 8 * width // block_bytes + 1
 
     def plant(shard: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         tree = BallTree(rows["id"].to_numpy(), _matrix(rows["vector"], width))
         return pa.table({"shard": [shard[0].as_py()], "tree": [pickle.dumps(tree)]})
 
-    shards = stored.frame.withColumn("shard", _dealt(n_shards)).repartition(n_shards, "shard").groupBy("shard")
+    shards = _once_per_id(stored).withColumn("shard", _dealt(n_shards)).repartition(n_shards, "shard").groupBy("shard")
     trees = checkpoint(shards.applyInArrow(plant, "shard bigint, tree binary"))
     blocks = (asked.frame.where(_dealt(n_blocks) == number).toArrow().sort_by("id") for number in range(n_blocks))
     found = [_search_block(trees, n_shards, block, width, k, exclude_own_id) for block in blocks]
@@ -89,7 +88,8 @@ class BallTree:
     """Whole-number vectors in nested balls. No vector of a ball scores above q·centre + |q| radius."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE):
-        self.ids, self.vectors = np.sort(ids), vectors[ids.argsort()]
+        narrowest = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
+        self.ids, self.vectors = np.sort(ids), vectors[ids.argsort()].astype(narrowest)
         self.numbers = np.arange(len(ids))
         self.longest = np.linalg.norm(vectors, axis=1).max()
         self.root = self._ball(0, len(ids), leaf_size)
@@ -196,8 +196,11 @@ def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
 
 def _vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     named = rows.select(column_named(vec_id).cast("long"), column_named(vector).cast("array<long>"))
-    whole = named.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return whole.groupBy("id").agg(F.max("vector").alias("vector"))
+    return named.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _once_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _dealt(n_groups: int) -> Column:
