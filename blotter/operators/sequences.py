@@ -64,7 +64,9 @@ def with_earlier(
     slices = keyed.groupBy("_of", "slice").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
     before_slice = Window.partitionBy("_of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = [total(name).over(before_slice).alias(name) for name, (total, _) in totals.items()]
-    joined = lookup_join(keyed, slices.select("_of", "slice", *carried), ["_of", "slice"])
+    # Only the first key of a slice can go on from an earlier one, so at most one row per slice is carried.
+    carry = slices.select("_of", "slice", *carried, F.count("*").over(before_slice).alias("_follows"))
+    joined = lookup_join(keyed, carry.where("_follows > 0"), ["_of", "slice"], "left")
 
     earlier = Window.partitionBy("_of", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(
