@@ -6,7 +6,7 @@ a *cell*, and it is the cells' variants that are indexed and joined. A variant t
 so the join has no hot key, and its size is bounded by the number of possible segments whatever the corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice, repeat
 
 import numpy as np
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from blotter.functions.text import column_named
-from blotter.llm.batches import Batches, annotate, bytes_of, map_batches
+from blotter.llm.batches import Batches, annotate, bytes_of, in_groups, map_batches, slices
 from blotter.llm.identity import document_key
+from blotter.llm.words import mix
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import first_per_group
@@ -26,11 +27,12 @@ from blotter.scratch import checkpoint, stage
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-# A cell with more fingerprints is split into blocks of about this many, which different tasks verify.
-BLOCK_SIZE = 512
+# A cell with more fingerprints is split into blocks of about this many, which different tasks verify. Each block
+# is shuffled once per block that it meets, so blocks must be large for the cells of billions of documents.
+BLOCK_SIZE = 8192
 
 _SHINGLES_AT_ONCE = 2**15
-_LINKS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**18
 
 
 def fingerprints(
@@ -178,19 +180,35 @@ def _matching_cells(cells: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verify(batches: Batches, max_distance: int) -> Batches:
-    links, n_links = [], 0
-    for batch in batches:
-        for blocks in zip(*batch.columns):
-            one, other = (block.values.to_numpy() for block in blocks)
-            left, right = np.nonzero(np.bitwise_count((one[:, None] ^ other).view(np.uint64)) <= max_distance)
-            if len(left):
-                links.append(np.column_stack([one[left], other[right]]))
-                n_links += len(left)
-            if n_links > _LINKS_AT_ONCE:
-                yield _forest(np.concatenate(links))
-                links, n_links = [], 0
-    if links:
-        yield _forest(np.concatenate(links))
+    links = (found for part in slices(batches) for found in _links(*part.columns, max_distance) if len(found))
+    for some in in_groups(links, len, _PAIRS_AT_ONCE):
+        yield _forest(np.concatenate(some).view(np.int64))
+
+
+def _links(partners: pa.ListArray, members: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]:
+    """Every link between the two blocks of a row, some more than once.
+
+    If the bits are dealt into one hand more than may differ, linked fingerprints agree in a whole hand. So the
+    blocks are joined on each hand in turn, which spares all but about a hundredth of their pairs.
+    """
+    sides = [blocks.flatten().to_numpy().view(np.uint64) for blocks in (partners, members)]
+    rows = [blocks.value_parent_indices().to_numpy().view(np.uint64) << 32 for blocks in (partners, members)]
+    for lowest in range(max_distance + 1):
+        hand = sum(1 << bit for bit in range(lowest, 64, max_distance + 1))
+        for left, right in _equal_places(*(row | mix(side & hand) >> 32 for row, side in zip(rows, sides))):
+            one, other = sides[0][left], sides[1][right]
+            linked = (one != other) & (np.bitwise_count(one ^ other) <= max_distance)
+            yield np.column_stack([one[linked], other[linked]])
+
+
+def _equal_places(wanted: np.ndarray, offered: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places at which two arrays hold the same value, a bounded number of pairs at a time."""
+    asking, order = wanted.argsort(), offered.argsort()
+    starts, ends = (offered[order].searchsorted(wanted[asking], side) for side in ("left", "right"))
+    counts = ends - starts
+    for some in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(counts.cumsum() // _PAIRS_AT_ONCE)) + 1):
+        shifts = np.repeat(ends[some] - counts[some].cumsum(), counts[some])
+        yield np.repeat(asking[some], counts[some]), order[np.arange(len(shifts)) + shifts]
 
 
 def _forest(links: np.ndarray) -> pa.RecordBatch:

@@ -57,6 +57,15 @@ def test_no_link_is_lost_in_chains_or_crowded_cells(spark, as_if_large, distance
     assert len(edges) < 8 * len(signed)
 
 
+def test_no_link_is_lost_between_cells_as_full_as_those_of_a_huge_corpus(spark):
+    dice = np.random.default_rng(1)
+    values = np.unique(dice.integers(0, 2**30, 20_000) << 21 | dice.integers(0, 2, 20_000))
+    links = [(a, b) for a in values.tolist() for b in values[np.bitwise_count(values ^ a) <= 4].tolist() if a < b]
+    edges = spanning_links(local_frame(spark, zip(values.tolist()), "fingerprint bigint")).collect()
+    assert len(links) > 1000
+    assert connected_groups(edges) == connected_groups(links)
+
+
 def test_odd_rows_are_grouped(spark):
     long = Babbler(1).text(150_000)
     rows = [*enumerate([*ODD_TEXTS, long, f"{long} more", "Few WORDS", "few\x0bwords", "É", "few\xa0words"])]
