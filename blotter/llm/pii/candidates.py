@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import regex
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birth_date", "secret")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birth_date", "secret", "name", "address")
 
 # Words that announce a value of each kind, and words that announce a value that is nobody's.
 CUES = {
@@ -22,9 +22,11 @@ CUES = {
     "iban": "iban bank konto compte cuenta",
     "birth_date": "born birth birthday dob geboren né née nacido nacida",
     "secret": "password passwd pwd secret token key apikey bearer passwort contraseña",
+    "name": "name mr mrs ms dr prof dear patient customer signed regards herr frau monsieur madame señor señora",
+    "address": "address lives resides home deliver adresse anschrift wohnt habite domicilio dirección",
 }
 COUNTER_CUES = """order invoice tracking ticket serial sku isbn ref version release build commit sha checksum section
-    page total price population timestamp published updated""".split()
+    page total price population timestamp published updated product brand company project file""".split()
 # How the access keys of common services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
@@ -56,9 +58,28 @@ _IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-
 _ASSIGNED = re.compile(r"""[=:][ \t]?["']?([^\s"'=:,;&<>()\[\]{}/]{5,}[^\s"'=:,;&<>()\[\]{}/.])""")
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+=?=?")
 
+_PROPER = r"(?:O'|Mc)?[A-ZÀ-ÖØ-Þ][a-zß-öø-ž]{1,30}(?:-[A-ZÀ-ÖØ-Þ][a-zß-öø-ž]{1,30})?"
+_NAME_PART = re.compile(rf"(?:[A-Z]\. )?{_PROPER}\b")
+# Capitalised words that do not open a sentence.
+_NAME_PARTS = re.compile(
+    r"[ =\"](?=[A-ZÀ-Þ])(?:(?<![.!?] )|(?<=\b(?:Mr|Ms|Dr)\. )|(?<=Mrs\. )|(?<=Prof\. ))"
+    rf"{_NAME_PART.pattern}(?: {_NAME_PART.pattern})*+"
+)
+_MOST_NAME_PARTS = 3
+_STREET_NAME = rf"(?:(?:de|del|des|du|la) ){{0,2}}{_PROPER}(?: {_PROPER}){{0,2}}"
+_HOUSE = r"[0-9]{1,5}[A-Za-z]?"
+_STREET_ADDRESS = re.compile(
+    rf"(?=[0-9A-ZÀ-Þ])\b(?:{_HOUSE} {_STREET_NAME} (?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Way)"
+    rf"|{_HOUSE},? (?:rue|avenue|boulevard|chemin|impasse) {_STREET_NAME}"
+    rf"|{_PROPER}(?:straße|strasse|str\.|weg|gasse|platz|allee| Straße| Allee) {_HOUSE}"
+    rf"|(?:Calle|Avenida|Plaza|Paseo) {_STREET_NAME},? {_HOUSE})\b"
+)
+
 _CONTEXT_CHARS, _CONTEXT_WORDS = 40, 5
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
-_CUE_KINDS = {word: kind for kind, words in CUES.items() for word in words.split()} | dict.fromkeys(COUNTER_CUES, "")
+_CUES = {kind: set(words.split()) for kind, words in CUES.items()}
+# For each kind, the words that speak for it, for no kind and for another kind.
+_CUE_SORTS = {kind: (own, set(COUNTER_CUES), set().union(*_CUES.values()) - own) for kind, own in _CUES.items()}
 
 
 def certain_spans(text: str) -> list[Span]:
@@ -80,22 +101,25 @@ def proposed_spans(text: str) -> Iterator[Span]:
         for run in _DIGIT_GROUPS.finditer(text):
             yield from _digit_spans(text, [group.span() for group in _DIGITS.finditer(text, *run.span())])
         yield from (Span("iban", *match.span()) for match in _IBAN.finditer(text))
+        yield from (Span("address", *match.span()) for match in _STREET_ADDRESS.finditer(text))
     if ":" in text or "=" in text:
         yield from (Span("ip", *match.span()) for match in _IPV6.finditer(text))
         yield from (Span("secret", *match.span(1)) for match in _ASSIGNED.finditer(text))
     for token in _LONG_TOKEN.finditer(text):
         if _has_digit(token[0]) or token[0].startswith(KEY_PREFIXES):
             yield Span("secret", *token.span())
+    for run in _NAME_PARTS.finditer(text):
+        yield from _name_spans(text, [part.span() for part in _NAME_PART.finditer(text, *run.span())])
 
 
 def features(text: str, span: Span) -> list[int]:
     """Small whole numbers that describe the span's format and its context."""
     kind, start, end = span
-    value, before, after = text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + 2]
+    value, before, after = text[start:end], text[max(start - 2, 0) : start], text[end : end + 2]
     groups = _DIGITS.findall(value) or [""]
     sizes = [len(group) for group in groups]
-    cues = [_CUE_KINDS.get(word) for word in reversed(_CONTEXT_WORD.findall(before.lower()))][:_CONTEXT_WORDS]
-    foreign = [cue not in (None, "", kind) for cue in cues]
+    context = _words_before(text, start)
+    words = [word.lower() for word in context]
     return [
         *(kind == each for each in KINDS),
         is_well_formed(kind, value),
@@ -103,8 +127,8 @@ def features(text: str, span: Span) -> list[int]:
         *(len(sizes), sizes[0], sizes[-1], min(sizes), max(sizes), int(groups[0][:1] or 0)),
         *(sum(map(value.count, signs)) for signs in (" ", "-", ".", "/", "_", "([", ")]", "@", "+", "!#$%*?")),
         *(_sort_of(character) for character in (before[-2:-1], before[-1:], after[:1], after[1:])),
-        *(cues.index(cue) if cue in cues else _CONTEXT_WORDS for cue in (kind, "")),
-        foreign.index(True) if any(foreign) else _CONTEXT_WORDS,
+        *(next((far for far, word in enumerate(words) if word in cues), _CONTEXT_WORDS) for cues in _CUE_SORTS[kind]),
+        any(word[0].isupper() for word in context[:1]),
     ]
 
 
@@ -175,10 +199,23 @@ def _digit_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
                 yield Span("birth_date", start, end)
 
 
+def _name_spans(text: str, parts: list[tuple[int, int]]) -> Iterator[Span]:
+    """Every few neighbouring capitalised words, if a word shortly before them speaks of a person."""
+    for first, (start, first_end) in enumerate(parts):
+        announced = any(word.lower() in _CUES["name"] for word in _words_before(text, start))
+        if announced and text[start:first_end].lower() not in _CUES["name"]:
+            yield from (Span("name", start, end) for _, end in parts[first : first + _MOST_NAME_PARTS])
+
+
+def _words_before(text: str, start: int) -> list[str]:
+    """The context of a span, nearest word first."""
+    return _CONTEXT_WORD.findall(text, max(start - _CONTEXT_CHARS, 0), start)[::-1][:_CONTEXT_WORDS]
+
+
 def _sort_of(character: str) -> int:
     """0 for white space or the edge of the text, rising through punctuation to what would continue a value."""
     if not character.strip():
         return 0
     if character.isalnum():
-        return 6 + character.isdigit()
+        return 8 if character.isdigit() else 6 + character.isupper()
     return next((sort for sort, signs in enumerate(("\"'", "=:", ".", "-_/+@("), 2) if character in signs), 1)

@@ -23,6 +23,10 @@ _SIGNS = {
     "S": "!#$%*?",
     "W": "alder birch cedar elm fern hazel ivy juniper larch maple oak rowan sycamore willow zoë".split(),
     "T": "com org net edu de fr es".split(),
+    "P": "Al Bo Ada Ivo Noor Omar Élise Marta Okafor Tanaka O'Neil McAdam Lindqvist Montgomery Anne-Marie".split(),
+    "I": string.ascii_uppercase,
+    "K": "Street St Road Rd Avenue Lane Drive Boulevard".split(),
+    "V": "Calle Avenida Plaza".split(),
 }
 
 # Layouts that are personal wherever they stand.
@@ -35,14 +39,18 @@ _EVIDENT = {
     "ssn": "1##-N#-####|2##-N#-####|4##-N#-####|5##-N#-####",
     "iban": "00" + "#" * 18 + "|00## #### #### #### #### ##|00UUUU" + "#" * 14,
     "secret": "|".join(["U" * 16, "X" * 24, "X" * 36, "X" * 48]),
+    "address": "N## P K|1# P K|N P P K|1### P K|N#I P K|N# rue de la P|N, avenue P P"
+    "|Pstraße N#|Pweg 1|V P N#|V de P, 1#",
 }
 # Layouts that are personal only after a word that says so.
 _AMBIGUOUS = {
     "ip": "#.#.#.#",
+    "card": "################|4###############|#### #### #### ####|5###-####-####-####|" + "#" * 15,
     "phone": "N#########|N##-####|0## #######|N## ### ###",
     "ssn": "1########|4########",
     "birth_date": "Y-M-D|D.M.Y|M/D/Y",
     "secret": "|".join(["H" * 18, "H" * 32, "H" * 40, "H" * 64, "#" + "X" * 11, "W##S", "XXXX#SXXX"]),
+    "name": "P|P P|P P|P P P|P I. P",
 }
 # Layouts that are never personal.
 _DECOYS = (
@@ -50,6 +58,7 @@ _DECOYS = (
     "|N ### ###|N.###.###|#.######|##.#### -##.####|## ## ## ## ## ## ##|### ## #### # ###|Y-M-D D:D:D|D:D:D|9"
     + "#" * 21
     + "|HHHHHHHH-HHHH-4HHH-aHHH-HHHHHHHHHHHH|W-W-W-W-Y|/W/W/Y/M/W-W|W_W_W_W_v#|W at W.T|W at W.W|W: W|W=W_W|W=N#####"
+    + "|name of the P|customer W W P P|patient W in P|signed W W W P P|product name: P P|company name is P"
 )
 _JOINTS = (" ", " ", ": ", "=", ' = "', " is ", " number ")
 _ENDINGS = (" ", " ", " ", ". ", ", ", ".\n", "! ", "; ", " | ", "** ")
@@ -62,6 +71,7 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         text, spans = "", []
         for _ in range(dice.randint(1, 3)):
             kind, cue, value = _statement(dice)
+            cue = cue.capitalize() if dice.random() < 0.3 else cue
             text += _fill(dice, "W " * dice.choice([0, 2, 5, 6])) + (cue and cue + dice.choice(_JOINTS))
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -77,17 +87,17 @@ def _statement(dice: random.Random) -> tuple[str | None, str, str]:
         return None, dice.choice(["", counter_cue]), _fill(dice, _DECOYS)
     if kind in _AMBIGUOUS and (kind not in _EVIDENT or dice.random() < 0.55):
         value = _fill(dice, _AMBIGUOUS[kind])
-        value = value.upper() if dice.random() < 0.15 else value
+        value = value.upper() if kind == "secret" and dice.random() < 0.15 else value
         return (kind, cue, value) if dice.random() < 0.5 else (None, dice.choice(["", counter_cue]), value)
     value = _fill(dice, _EVIDENT[kind])
-    if kind == "card" and dice.random() < 0.15:
+    if kind in ("card", "address") and dice.random() < 0.15:
         return None, counter_cue, value
     return kind, dice.choice(["", cue]), _completed(dice, kind, value)
 
 
 def _completed(dice: random.Random, kind: str, value: str) -> str:
-    """Add prefixes and check digits. Some card numbers stay mistyped, and are no less personal for it."""
-    if kind == "card" and dice.random() < 0.75:
+    """Add prefixes and check digits."""
+    if kind == "card":
         return value[:-1] + str(-luhn_remainder("".join(filter(str.isdigit, value[:-1])) + "0") % 10)
     if kind == "iban":
         account = dice.choice(["DE", "ES", "FR", "GB", "NL"]) + value.replace(" ", "")

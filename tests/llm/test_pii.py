@@ -1,6 +1,6 @@
 """Personal data against the plain patterns, held-out examples and sentences written by hand.
 
-Every address, number and credential here is made up for the tests.
+Every name, address, number and credential here is made up for the tests.
 """
 
 import hashlib
@@ -31,6 +31,7 @@ REDACTIONS = {
     "She can be reached on (415) 555-0132 after six.": "She can be reached on [PHONE] after six.",
     "My phone is 4155550132 now": "My phone is [PHONE] now",
     "Paid by 4111 1111 1111 1111 and 4111111111111111 5555555555554444.": "Paid by [CARD] and [CARD] [CARD].",
+    "I mistyped my card number 4111 1111 1111 1112 twice": "I mistyped my card number [CARD] twice",
     "Requests came from 203.0.113.7 and 2001:db8::8a2e:7334 today": "Requests came from [IP] and [IP] today",
     "His SSN: 219-09-9999, born 1984-03-12 in Ohio": "His SSN: [SSN], born [BIRTH_DATE] in Ohio",
     "Send it to DE89 3704 0044 0532 0130 00 by Friday": "Send it to [IBAN] by Friday",
@@ -40,13 +41,21 @@ REDACTIONS = {
     "😀 +44 20 7946 0958 😀": "😀 [PHONE] 😀",
     'token = "0f8c4111111111111111d35406d6b34bf01abe77" here': 'token = "[SECRET]" here',
     "mail 10.1.2.3@example.org": "mail [EMAIL]",
+    "Hello, my name is Priya Raman and I like tea.": "Hello, my name is [NAME] and I like tea.",
+    "Ask Dr. Henrik J. Voss or Mrs Abara about it.": "Ask Dr. [NAME] or Mrs [NAME] about it.",
+    "Dear Sam, we now live at 742 Juniper Hill Road in town.": "Dear [NAME], we now live at [ADDRESS] in town.",
+    "Frau Müller-Lenz wohnt in der Ahornstraße 12a.": "Frau [NAME] wohnt in der [ADDRESS].",
+    "Il habite 18 rue des Tilleuls, et elle Calle de Olmos 7.": "Il habite [ADDRESS], et elle [ADDRESS].",
 }
 HARMLESS = [
     "Your order 4155550132 has shipped.",
+    "The counter stood at 9012345678901234 by noon and at 4111111111111112 by night.",
     "The report was published 2021-03-12 and covers 1990-2020.",
     "Fixed in commit 9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c of version 3.10.4211.900",
     "ISBN 978-0-30-640615-7, population 3 769 495, pi is 3.141592",
     "Note: nothing here. We met at noon. See the-long-and-winding-road-1970 for more.",
+    "The customer flew over the Rocky Mountains. Our product name is Turbo Max. What a name. Nobody knew it.",
+    "Licensed under the Apache License, Version 2.0, says the Wall Street Journal.",
 ]
 
 
@@ -104,7 +113,7 @@ def test_a_detector_learns_from_annotated_rows(spark):
     assert [[span[:3] for span in spans] for spans in found] == [[("phone", 7, 14)], []]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "0", "a@", "+(", "a.", "a:", "=", "AB12"])
+@pytest.mark.parametrize("unit", ["a", "7", "0", "a@", "+(", "a.", "a:", "=", "AB12", " Ab"])
 def test_a_very_long_run_takes_no_quadratic_time(unit):
     text = unit * 200_000 + "@ .1.2.3 dot jo@example.org"
     assert ("email", len(text) - 14, len(text), True, 1.0) in default_detector().find([text])[0]
