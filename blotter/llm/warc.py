@@ -99,7 +99,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row, in `RECORD_COLUMNS`, per response or revisit of the archives in a folder.
 
     `offset` and `length` locate the record's frame. A response's size and digest are taken from the payload as
-    read. A revisit has a null payload, and states the size and digest of the full one. A damaged frame fails the job.
+    read. A revisit has a null payload, and states the size and digest of the full one.
+
+    Other writers' archives are read too, with a plain or compressed dictionary or none; what their records do not
+    state, such as a page id, is null. A damaged or cut-off frame fails the job.
     """
     layout = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
@@ -107,7 +110,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(*batch.columns):
                 records = _read_records(name.as_py(), memoryview(content.as_buffer()))
-                for group in in_groups(records, lambda record: record["payload_bytes"] + record["length"], SLICE_BYTES):
+                for group in in_groups(records, lambda row: len(row["payload"] or b"") + row["length"], SLICE_BYTES):
                     yield pa.RecordBatch.from_pylist(group, layout)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(literal_path(path))
@@ -197,18 +200,29 @@ def _read_records(name: str, archive: memoryview) -> Iterator[dict]:
     while offset < len(archive):
         magic, size = struct.unpack_from("<II", archive, offset)
         skippable = magic & ~0xF == IGNORED_FRAME
-        frame = archive[offset : offset + (8 + size if skippable else _frame_length(archive[offset:]))]
+        end = offset + (8 + size if skippable else _frame_length(archive[offset:]))
+        if end > len(archive):
+            raise ValueError(f"{name} is cut off in the frame at byte {offset}.")
+        frame = archive[offset:end]
         if magic == DICTIONARY_FRAME:
-            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(frame[8:])))
-        elif not skippable and (page := _parse(decompressor.decompress(frame))):
+            dictionary = bytes(frame[8:])
+            if dictionary.startswith(zstandard.FRAME_HEADER):
+                dictionary = _decompressed(zstandard.ZstdDecompressor(), dictionary)
+            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+        elif not skippable and (page := _parse(_decompressed(decompressor, frame))):
             yield {"archive": name, "offset": offset, "length": len(frame)} | page
-        offset += len(frame)
+        offset = end
+
+
+def _decompressed(decompressor: zstandard.ZstdDecompressor, frame: bytes | memoryview) -> bytes:
+    """Read as a stream, since a writer that streams leaves the content's size out of the frame."""
+    return decompressor.decompressobj().decompress(frame)
 
 
 def _frame_length(data: memoryview) -> int:
     """Walk the headers of a frame's blocks (RFC 8878). A block of type 1 is one byte, repeated."""
     length, last = zstandard.frame_header_size(data), False
-    while not last and length < len(data):
+    while not last and length <= len(data):
         header = int.from_bytes(data[length : length + 3], "little")
         length, last = length + 3 + (1 if header >> 1 & 3 == 1 else header >> 3), header & 1
     return length + 4 * zstandard.get_frame_parameters(data).has_checksum
@@ -222,21 +236,25 @@ def _parse(record: bytes) -> dict | None:
     if fields["warc-type"] == "response":
         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     else:
-        size, digest, payload = int(http["content-length"]), fields["warc-payload-digest"].removeprefix("sha256:"), None
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
+        size, payload = _number(http, "content-length"), None
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
     return {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "date": fields["warc-date"],
-        "page_id": page_id,
+        "page_id": _number(fields, "page-id"),
         "url": fields["warc-target-uri"],
-        "refers_to": refers_to,
+        "refers_to": _number(fields, "refers-to-page-id"),
         "payload_bytes": size,
         "payload_digest": digest,
         "payload": payload,
     }
 
 
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if fields.get(name, "").removeprefix("-").isdecimal() else None
+
+
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = message.partition(b"\r\n\r\n")
     lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])

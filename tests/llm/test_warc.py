@@ -84,3 +84,29 @@ def test_an_archive_is_neither_overwritten_nor_read_when_damaged(spark, tmp_path
     Path(tmp_path, "damaged.warc.zst").write_bytes(damaged)
     with pytest.raises(Exception, match="checksum"):
         read_archives(spark, f"{tmp_path}/damaged.warc.zst").collect()
+
+
+def streamed_archive():
+    """As a crawler writes it: a compressed dictionary, frames of unstated size, requests and bare revisits."""
+    head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:{}>\r\nWARC-Date: 2025-01-02T00:00:00Z\r\n"
+    layout = head + "WARC-Target-URI: http://example.org/\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    blocks = {"request": "GET / HTTP/1.1\r\n\r\n", "response": "HTTP/1.1 200 OK\r\n\r\nhello", "revisit": ""}
+    records = [layout.format(kind, n, len(block), block).encode() for n in range(40) for kind, block in blocks.items()]
+    dictionary = zstandard.train_dictionary(1000, records)
+    packed = zstandard.compress(dictionary.as_bytes())
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    return struct.pack("<II", 0x184D2A5D, len(packed)) + packed + b"".join(map(compressor.compress, records))
+
+
+def test_an_archive_of_another_writer(spark, tmp_path):
+    Path(tmp_path, "crawl.warc.zst").write_bytes(streamed_archive())
+    found = read_archives(spark, str(tmp_path)).selectExpr("record_type", "page_id", "payload_bytes", "string(payload)")
+    assert_rows(found, [("response", None, 5, "hello"), ("revisit", None, None, None)] * 40)
+
+
+@pytest.mark.parametrize("end", [30, -2])
+def test_an_archive_that_is_cut_off_fails_the_job(spark, tmp_path, end):
+    # The copy is deliberately cut, in its dictionary or in its last record.
+    Path(tmp_path, "cut.warc.zst").write_bytes(streamed_archive()[:end])
+    with pytest.raises(Exception, match="is cut off"):
+        read_archives(spark, str(tmp_path)).collect()
