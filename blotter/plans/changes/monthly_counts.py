@@ -5,15 +5,20 @@ replaces or withdraws the report books the reverse. The table of counts then tak
 journal once. Both steps are atomic, and a run that stopped between them is completed by the next.
 """
 
+from collections.abc import Iterable
+from functools import partial
+from operator import call
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.crime_fields import is_withdrawal, occurred_day
+from blotter.operators.concurrency import in_parallel
 from blotter.operators.joins import lookup_join
 from blotter.plans.changes.merge import RANGE_DIGITS, latest_changes
-from blotter.scratch import scratch_folder, split_by, stage
+from blotter.scratch import Staged, scratch_folder, split_by, stage
 from blotter.sources.data_folder import DataFolder
-from blotter.sources.output_table import OutputTable
+from blotter.sources.output_table import OutputTable, Version
 from blotter.sources.ranged_table import RangedTable, number_range
 
 _OPENING_BATCH = 0
@@ -41,20 +46,35 @@ class MonthlyCounts:
 
     def apply(self, updates: DataFrame) -> None:
         """Book one batch of the feed. Changes that are no newer than what the journal knows book nothing."""
-        self._post()
-        self._book(_with_period(updates))
+        self._book([_with_period(updates)])
 
     def apply_daily(self, updates: DataFrame) -> None:
         """Book a backlog, as one batch for each day on which changes were received. It is read only once."""
         received = _with_period(updates, F.col("received_at").cast("date").cast("string").alias("day"))
         with split_by(received, "day") as days:
-            for day in sorted(days.values()):
-                self._book(days.part(day))
+            self._book(map(days.part, sorted(days.values())))
+
+    def _book(self, batches: Iterable[DataFrame]) -> None:
+        """While one batch's entries are written, the batch before is posted and the next one read.
+
+        The entries are committed only after that, so the journal is never more than one batch ahead of the counts.
+        """
+        waiting = map(self._offers, batches)
+        offers = next(waiting, None)
+        while offers:
+            steps = (partial(self._draft, offers), self._post, partial(next, waiting, None))
+            entries, _, offers = in_parallel(self.counts.spark, call, steps)
+            self.journal.table.commit(entries)
+        self._post()
 
-    def _book(self, changes: DataFrame) -> None:
-        batch = self.journal.table.last_batch() + 1
+    def _offers(self, changes: DataFrame) -> Staged:
+        """The latest change of each report in a batch, and the ranges that they lie in."""
         offers = latest_changes(changes).selectExpr("dr_no", "period", "struct(changed_at, update_id) AS offered")
-        offers = stage(offers, ranges=F.collect_set(self.journal.range_of))
+        return stage(offers, ranges=F.collect_set(self.journal.range_of))
+
+    def _draft(self, offers: Staged) -> Version:
+        """Entries that take back what the journal has booked for these reports, and book the offers instead."""
+        batch = self.journal.table.last_batch() + 1
         booked = lookup_join(self.journal.entries(set(offers.measures["ranges"]), batch), offers, ["dr_no"], "semi")
         entries = (
             booked.unionByName(offers.frame, allowMissingColumns=True)
@@ -67,8 +87,7 @@ class MonthlyCounts:
             )
             .where("known IS NULL OR change > known")
         )
-        self.journal.append(_balances(entries.where("amount != 0")), batch)
-        self._post()
+        return self.journal.draft(_balances(entries.where("amount != 0")), batch)
 
     def _post(self) -> None:
         """Add the journal's newest batch to the counts, if they do not have it yet."""

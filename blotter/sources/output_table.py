@@ -103,11 +103,11 @@ class OutputTable:
 
     def _newest_number(self) -> int:
         """The folder is listed once. Later versions are found by counting on."""
-        if not self._last_number:
-            self._last_number = int(next(self.folder.names_descending(_VERSION_PATTERN), "v0")[1:])
-        while self.folder.holds(_version_name(self._last_number + 1)):
-            self._last_number += 1
-        return self._last_number
+        number = self._last_number or int(next(self.folder.names_descending(_VERSION_PATTERN), "v0")[1:])
+        while self.folder.holds(_version_name(number + 1)):
+            number += 1
+        self._last_number = number
+        return number
 
 
 def _version_name(number: int) -> str:

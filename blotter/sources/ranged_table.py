@@ -46,16 +46,19 @@ class RangedTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch, unless it was added before."""
+        if self.table.last_batch() < batch:
+            self.table.commit(self.draft(rows, batch))
+
+    def draft(self, rows: DataFrame, batch: int) -> Version:
+        """Write the rows of a new batch. They count once the table commits the version that is returned."""
         version = self.table.current()
-        if version and version.batch >= batch:
-            return
         rows, kept = rows.withColumn("_batch", F.lit(batch).cast("long")), version.folders if version else {}
         if version and (merged := _due_for_merging(version)):
             folded = self._fold(self.table.read_folders(version, merged).drop("_batch"))
             rows = rows.unionByName(folded.withColumn("_batch", F.lit(version.batch)))
             kept = {folder: size for folder, size in kept.items() if folder not in merged}
         added = self.table.draft(rows.withColumn("range", self.range_of).hint("rebalance", "range"), batch, "range")
-        self.table.commit(replace(added, folders=kept | added.folders))
+        return replace(added, folders=kept | added.folders)
 
     def _open(self, wanted: Callable[[str, str], bool], condition: Column) -> DataFrame:
         version = self.table.current()

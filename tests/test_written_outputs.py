@@ -207,6 +207,17 @@ def test_daily_batches_move_and_withdraw_reports(spark, tmp_path):
     assert MonthlyCounts(spark, str(tmp_path)).counts.last_batch() == 3
 
 
+def test_a_backlog_that_cannot_post_leaves_the_journal_only_one_batch_ahead(spark, tmp_path):
+    recent = frame(spark, [crime(dr_no=number) for number in (1, 2, 3, 4)])
+    feed = frame(spark, [change(day, f"2025-01-0{day}", "WITHDRAW", dr_no=day) for day in (1, 2, 3)], schemas.UPDATES)
+    counts = MonthlyCounts(spark, str(tmp_path))
+    counts.open(recent)
+    with stopped_at("counts"):
+        counts.apply_daily(feed)
+    assert (counts.journal.table.last_batch(), counts.counts.last_batch()) == (1, 0)
+    assert_rows(refresh_counts(recent, feed, str(tmp_path)), [(2020, 1, 4, 1, 1)])
+
+
 def test_a_batch_opens_only_the_journal_ranges_of_its_reports(spark, tmp_path):
     counts = MonthlyCounts(spark, str(tmp_path))
     counts.open(frame(spark, [crime(dr_no=number) for number in range(1000, 3000, 50)]))
