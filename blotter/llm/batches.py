@@ -91,15 +91,16 @@ def unused_name(rows: DataFrame) -> str:
     return "working" + "_" * max(map(len, rows.columns))
 
 
-def accumulate(rows: DataFrame, shape: tuple[int, ...], add: Callable[..., None]) -> np.ndarray:
+def accumulate(rows: DataFrame, shape: tuple[int, ...], add: Callable[..., None], sent_as: type = float) -> np.ndarray:
     """Sum an array of fixed shape over all rows, whose first column is a text.
 
     `add(total, *columns)` adds a slice to its task's total. The totals are cut into parts that are summed
-    across the cluster, so only one array comes back however many tasks there are.
+    across the cluster, so only one array comes back however many tasks there are. All sums are taken in double
+    precision, but parts travel as the type `sent_as`.
     """
 
     def as_batch(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([part.tobytes() for part in parts.values()], pa.binary())
+        values = pa.array([part.astype(sent_as).tobytes() for part in parts.values()], pa.binary())
         return pa.record_batch({"start": pa.array(list(parts), pa.int64()), "values": values})
 
     def sum_rows(batches: Batches) -> Batches:
@@ -114,14 +115,14 @@ def accumulate(rows: DataFrame, shape: tuple[int, ...], add: Callable[..., None]
         parts = defaultdict(float)
         for batch in batches:
             for start, values in zip(batch["start"].to_pylist(), batch["values"]):
-                parts[start] += np.frombuffer(values.as_py())
+                parts[start] += np.frombuffer(values.as_py(), sent_as).astype(float)
         yield as_batch(parts)
 
     schema = "start bigint, values binary"
     partial = map_batches(_numbered(rows), sum_rows, schema)
     result = np.zeros(shape)
     for start, values in map_batches(partial.repartition("start"), sum_parts, schema).collect():
-        result.ravel()[start : start + _VALUES_PER_PART] = np.frombuffer(values)
+        result.ravel()[start : start + _VALUES_PER_PART] = np.frombuffer(values, sent_as)
     return result
 
 

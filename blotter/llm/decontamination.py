@@ -179,11 +179,12 @@ class BenchmarkIndex:
         item_terms = np.split(own.terms, words.bounds[1:-1])
         self.answers = [terms[-(length or _CLOSING_WORDS) :] for terms, length in zip(item_terms, answer_lengths)]
 
-        def sums(shape: tuple, add: Callable[[Passages, np.ndarray], None]) -> tuple[np.ndarray, np.ndarray]:
+        def sums(shape: tuple, add: Callable[[Passages, np.ndarray], None], sent_as: type) -> list[np.ndarray]:
             add(own, over_items := np.zeros(shape))
-            return over_items, accumulate(corpus, shape, lambda total, texts: add(_passages(texts, vocabulary), total))
+            over_all = accumulate(corpus, shape, lambda total, texts: add(_passages(texts, vocabulary), total), sent_as)
+            return [over_items, over_all]
 
-        in_items, in_corpus = sums((len(vocabulary) + 1,), Passages.count_into)
+        in_items, in_corpus = sums((len(vocabulary) + 1,), Passages.count_into, float)
         holding = in_items + in_corpus
         self.idf = np.log1p(holding[0] / holding) * (np.arange(len(holding)) > 0)
         self.shares = self.idf[self.passages] / self.idf[self.passages].sum(axis=1, keepdims=True)
@@ -193,7 +194,11 @@ class BenchmarkIndex:
         def gram_times(basis: np.ndarray) -> np.ndarray:
             """AᵀA times the basis. In A, the items weigh as much as the corpus, which would otherwise drown them."""
             weighted = (weights * basis).astype(np.float32)
-            parts = sums(basis.shape, lambda rows, total: rows.add_transposed_times(rows.times(weighted), total))
+
+            def add(passages: Passages, total: np.ndarray) -> None:
+                passages.add_transposed_times(passages.times(weighted), total)
+
+            parts = sums(basis.shape, add, np.float32)
             return weights * (parts[0] / in_items[0] + parts[1] / max(in_corpus[0], 1))
 
         _, axes = randomised_svd(gram_times, len(weights), matching.rank, matching.power_iterations, matching.seed)
