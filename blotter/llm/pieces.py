@@ -9,6 +9,7 @@ import heapq
 import os
 from collections.abc import Sequence
 from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _PROBE = "  The ﬁrst  unbelievably odd tokenisation,\tin 2½ líneas\n"
 _NEIGHBOUR_SLOTS = 1_048_573
 _LONG_RUN = 64
+_RUNS_AT_ONCE = 16_384
 _PLACE_BITS = 32
 _NO_CANDIDATE = 2**62
 _MERGED_AWAY = -1
@@ -137,8 +139,7 @@ class PieceModel:
         separators = starts[1:] - 1
         symbols = self.character_ids.take(codes, mode="clip")
         symbols[separators] = self.unknown
-        lots = np.repeat(keys - starts[:-1].astype(np.uint64), np.diff(starts)) + np.arange(len(codes), dtype=np.uint64)
-        _Agenda(self, symbols, lots * GOLDEN, dropout).work_off()
+        self._merge(symbols, starts, keys - starts[:-1].astype(np.uint64), dropout)
 
         widths = (symbols != _MERGED_AWAY).astype(np.int64)
         widths[separators] = 0
@@ -158,12 +159,25 @@ class PieceModel:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), surfaces), b"")
         return [text.removeprefix(self.prefix.encode()) for text in joined.to_pylist()]
 
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, shifts: np.ndarray, dropout: float) -> None:
+        """Merge in place, a few thousand runs at a time. A symbol's lot is its place plus the shift of its text.
+
+        No piece spans two characters that are neighbours in no piece, so texts fall into independent runs, mostly
+        words. An agenda's memory is thus bounded by the longest run, however long the text.
+        """
+        joined = self.may_join[(symbols[:-1] * self.size + symbols[1:]) % _NEIGHBOUR_SLOTS]
+        cuts = np.flatnonzero(~joined)[_RUNS_AT_ONCE::_RUNS_AT_ONCE] + 1
+        # A window also holds the first symbol of the next, as the neighbour of its last run.
+        for first, last in pairwise([0, *cuts.tolist(), len(symbols) - 1]):
+            places = np.arange(first, last + 1, dtype=np.uint64)
+            lots = (np.repeat(shifts, np.diff(starts.clip(first, last + 1))) + places) * GOLDEN
+            _Agenda(self, symbols[first : last + 1], lots, dropout).work_off(joined[first:last])
+
 
 class _Agenda:
     """Merges `symbols` in place. A symbol stays at the place of its first character.
 
-    No piece spans two characters that are neighbours in no piece, so texts fall into independent runs, mostly
-    words. Short runs each take their top candidate in the same array step; a long run gets a heap of its own.
+    Short runs each take their top candidate in the same array step; a long run gets a heap of its own.
     """
 
     def __init__(self, model: PieceModel, symbols: np.ndarray, lots: np.ndarray, dropout: float):
@@ -173,9 +187,8 @@ class _Agenda:
         self.priority = np.full(len(symbols), _NO_CANDIDATE)
         self.offered = np.zeros(len(symbols), np.int64)
 
-    def work_off(self) -> None:
-        """Take candidates until none is left."""
-        joined = self.model.may_join[(self.symbols[:-1] * self.model.size + self.symbols[1:]) % _NEIGHBOUR_SLOTS]
+    def work_off(self, joined: np.ndarray) -> None:
+        """Take candidates until none is left. `joined` tells which symbols are in one run with the next."""
         self._offer(np.flatnonzero(joined))
         runs = np.flatnonzero(np.diff(joined, prepend=False, append=False)).reshape(-1, 2)
         long = runs[:, 1] - runs[:, 0] > _LONG_RUN

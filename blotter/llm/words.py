@@ -12,6 +12,7 @@ GOLDEN = 0x9E3779B97F4A7C15
 
 # The first four planes hold every letter and digit.
 _LETTER_PLANES_END = 0x40000
+_WORDS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,7 @@ class Words:
         joins = inside & ~_stands_alone().take(codes) if codes.max(initial=0) > 0x2E00 else inside
         linked = np.concatenate([[False], joins[1:] & joins[:-1], [False]])
         starts, ends = np.flatnonzero(inside & ~linked[:-1]), np.flatnonzero(inside & ~linked[1:]) + 1
-        # A polynomial in the code points, divided by the power at which the word happens to start.
-        powers, inverses = _powers(max(len(codes).bit_length(), 20))
-        hashes = mix(np.add.reduceat(folded * powers[: len(codes)], starts) * inverses[starts])
+        hashes = _hashes(folded, starts, ends)
         return cls(codes, folded, text_starts, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
     def __len__(self) -> int:
@@ -74,6 +73,17 @@ def code_ranges(character_class: str) -> list[slice]:
     return [slice(*match.span()) for match in regex.finditer(f"(?V1){character_class}+", _characters())]
 
 
+def _hashes(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial in each word's code points, divided by the power at which the word happens to start."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        some = slice(first, first + _WORDS_AT_ONCE)
+        stretch, places = folded[starts[first] : ends[some][-1]], starts[some] - starts[first]
+        powers, inverses = _powers(max(len(stretch).bit_length(), 20))
+        hashes[some] = mix(np.add.reduceat(stretch * powers[: len(stretch)], places) * inverses[places])
+    return hashes
+
+
 @cache
 def _characters() -> str:
     return "".join(map(chr, range(_LETTER_PLANES_END)))

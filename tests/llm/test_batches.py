@@ -26,6 +26,12 @@ def test_words_are_those_of_a_plain_pattern_and_hash_alike_in_any_case(texts):
     assert len(set(zip(lowered, words.hashes))) == len(set(lowered)) == len(set(words.hashes))
 
 
+def test_a_word_hashes_alike_wherever_it_stands_in_a_long_text():
+    spelled = ["one", "x" * 2**20, *["two", "three", "漢"] * 10_000, "x" * 2**20]
+    alone = {word: Words.of([word]).hashes[0] for word in set(spelled)}
+    assert Words.of([" ".join(spelled)]).hashes.tolist() == [alone[word] for word in spelled]
+
+
 def test_slices_are_bounded_and_lose_no_row():
     texts = ["x" * 1000] * 2000 + [None, "y" * 3 * SLICE_BYTES, ""]
     parts = [part[0].to_pylist() for part in slices([pa.record_batch({"text": texts}).slice(0, n) for n in (0, 2003)])]

@@ -1,6 +1,7 @@
 """Piece encoding against SentencePiece itself, a plain agenda and the round trip."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from blotter.llm import pieces
 from blotter.llm.jobs import piece_encoding
 from blotter.llm.pieces import DEFAULT_MODEL, decode, encode, load_model
 from blotter.llm.words import GOLDEN, mix
@@ -37,8 +39,8 @@ def plainly_encoded(library, text, key, dropout):
             break
         _, at, place, merged = min(candidates)
         symbols[at : at + 2] = [(place, merged)]
-    pieces = [[s] if library.piece_to_id(s) else [f"<0x{byte:02X}>" for byte in s.encode()] for _, s in symbols]
-    return [library.piece_to_id(piece) for some in pieces for piece in some]
+    spelled = [[s] if library.piece_to_id(s) else [f"<0x{byte:02X}>" for byte in s.encode()] for _, s in symbols]
+    return [library.piece_to_id(piece) for some in spelled for piece in some]
 
 
 def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, sample_dir, library):
@@ -61,6 +63,26 @@ def test_any_text_comes_back(texts):
     assert model.decode(model.encode(texts, 7, 0.3)) == [text.encode() for text in texts]
 
 
+@settings(deadline=None, derandomize=True, max_examples=60)
+@given(st.lists(TEXTS, max_size=4), st.integers(1, 5))
+def test_the_ids_do_not_depend_on_where_windows_end(texts, runs_at_once):
+    keys = np.arange(len(texts), dtype=np.uint64)
+    whole = load_model().encode(texts, keys, 0.3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pieces, "_RUNS_AT_ONCE", runs_at_once)
+        assert load_model().encode(texts, keys, 0.3) == whole
+
+
+def test_a_long_text_takes_little_memory_per_character():
+    model, text = load_model(), "a rather long text " * 100_000
+    tracemalloc.start()
+    try:
+        model.encode([text], 7, 0.1)
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_sentencepiece_itself_decodes_the_varied_ids(spark, sample_dir, library):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     encoded = piece_encoding(spark, sample_dir).collect()
