@@ -2,8 +2,8 @@
 
 Items and documents are cut into overlapping passages, which are TF-IDF vectors over the benchmark's words. The
 corpus is read three times and never shuffled: to count passages per word, to sketch a randomised SVD (Halko,
-Martinsson and Tropp, 2011), and to search. Passages that lie close to an item's in the latent space are then
-checked by their longest common subsequence and for the item's answer.
+Martinsson and Tropp, 2011), and to search. Passages that lie close to an item's in the latent space, or share an
+unbroken run of words with it, are then checked by their longest common subsequence and for the item's answer.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import column_named
 from blotter.llm.batches import accumulate, annotate, strings_of, unused_name
-from blotter.llm.words import Words
+from blotter.llm.words import GOLDEN, Words
 
 # A passage is two strides long, so every run of this many words lies whole in one.
 STRIDE = 16
@@ -35,11 +35,17 @@ class Matching:
     """How items are searched for.
 
     `rank` is the size of the latent space, and each of `power_iterations` sharpens it by one more pass. A
-    candidate has `min_cosine` there, and reaches that share of the item's passage along its direction. Its
-    *overlap* is the share of that passage's IDF weight in their heaviest common subsequence. It is a match from
-    `min_overlap`, or from `min_overlap_with_answer` if the item's answer stands near it. An item of fewer than
-    `min_words` words cannot be told from chance and is not searched for. A benchmark of more than
-    `bytes_per_search` is searched for in several parts, which bounds what is collected and broadcast.
+    candidate reaches the share `min_cosine` of the item's passage along its direction, and has that cosine unless
+    the item's passage is short of full length, since the words around it would then decide. A passage that quotes
+    `run_words` consecutive words of an item, or all of a shorter one, is a candidate wherever it lies.
+
+    A candidate's *overlap* is the share of the item passage's IDF weight in their heaviest common subsequence. It is
+    a match from `min_overlap`, or from `min_overlap_with_answer` if the item's answer stands near it.
+
+    An item of fewer than `min_words` words cannot be told from chance and is not searched for.
+
+    A benchmark of more than `bytes_per_search` is searched for in several parts, which bounds what is collected and
+    broadcast.
     """
 
     rank: int = 256
@@ -50,6 +56,7 @@ class Matching:
     min_words: int = 8
     bytes_per_search: int = 2 * 2**20
     seed: int = 0
+    run_words: int = 13
 
 
 def find_contamination(
@@ -128,6 +135,10 @@ class Passages:
         text_start, text_end = self.words.bounds[owner : owner + 2]
         return self.terms[max(first - reach, text_start) : min(first + PASSAGE_WORDS + reach, text_end)]
 
+    def holding(self, places: np.ndarray) -> np.ndarray:
+        """For each place among the words, the last passage that holds it."""
+        return self.first_words.searchsorted(places, side="right") - 1
+
     def extent(self, passage: int) -> tuple[int, int]:
         """Where a passage starts and ends in its text."""
         first, owner = self.first_words[passage], self.owners[passage]
@@ -162,6 +173,33 @@ class Passages:
             total[alike] += per_stride.take(holders[ends[alike] - 1 - np.arange(count)[:, None]], axis=0).sum(axis=0)
 
 
+class Runs:
+    """Every run of `length` consecutive words in some texts, and the whole of each shorter text, by 64-bit hash."""
+
+    def __init__(self, passages: Passages, length: int):
+        words, owners = passages.words, passages.words.owners()
+        lengths = np.minimum(words.counts(), length)[owners]
+        starts = np.flatnonzero(np.arange(len(words)) + lengths <= words.bounds[owners + 1])
+        sums, inverses = _rolling_sums(words)
+        numbers, hashes = pd.factorize((sums[starts + lengths[starts]] - sums[starts]) * inverses[starts])
+        self.hashes, self.lengths = pd.Index(hashes), np.unique(lengths)
+        numbers, self.sources = np.unique([numbers, passages.holding(starts)], axis=1)
+        self.bounds = numbers.searchsorted(np.arange(len(hashes) + 1))
+
+    def quoted_in(self, passages: Passages) -> set[tuple[int, int]]:
+        """Each passage that holds one of the runs, paired with each passage that the run comes from."""
+        words, pairs = passages.words, set()
+        sums, inverses = _rolling_sums(words)
+        for length in self.lengths[self.lengths <= len(words)]:
+            runs = self.hashes.get_indexer((sums[length:] - sums[:-length]) * inverses[: len(sums) - length])
+            starts = np.flatnonzero(runs >= 0)
+            starts = starts[starts + length <= words.bounds[words.bounds.searchsorted(starts, side="right")]]
+            for passage, run in zip(passages.holding(starts).tolist(), runs[starts]):
+                sources = self.sources[self.bounds[run] : self.bounds[run + 1]]
+                pairs.update((passage, source) for source in sources.tolist())
+        return pairs
+
+
 class BenchmarkIndex:
     """Rows of (item_id, text, answer) as passages in a latent space that is fitted to them and to a whole corpus."""
 
@@ -175,6 +213,7 @@ class BenchmarkIndex:
         self.vocabulary = vocabulary = pd.Index(np.unique(words.hashes))
         own = Passages(words, vocabulary)
         self.passages, self.owners, self.lengths = own.rows(), own.owners, words.counts()
+        self.runs = Runs(own, matching.run_words)
         answer_lengths = Words.of([items[number][2] or "" for number in long_enough]).counts()
         item_terms = np.split(own.terms, words.bounds[1:-1])
         self.answers = [terms[-(length or _CLOSING_WORDS) :] for terms, length in zip(item_terms, answer_lengths)]
@@ -210,16 +249,18 @@ class BenchmarkIndex:
         best = [{} for _ in range(len(texts))]
         if self.item_ids:
             passages = _passages(texts, self.vocabulary)
-            for passage, wanted, cosine in self._candidates(passages):
+            latent, quoted = passages.times(self.embedding), self.runs.quoted_in(passages)
+            for passage, wanted in sorted(quoted.union(self._candidates(passages, latent))):
                 if checked := self._check(passages, passage, wanted):
+                    cosine = _cosine(latent[passage], self.latent[wanted])
                     of_text, item = best[passages.owners[passage]], self.owners[wanted]
-                    match = (self.item_ids[item], round(float(cosine), 3), *checked, *passages.extent(passage))
+                    match = (self.item_ids[item], round(cosine, 3), *checked, *passages.extent(passage))
                     of_text[item] = max(of_text.get(item, match), match, key=lambda each: (each[2], each[1]))
         return [[[*before, *map(now.get, sorted(now))] for before, now in zip(_as_tuples(earlier), best)]]
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """A passage, an item's passage and their cosine, for all pairs that lie close and share enough words."""
-        latent = passages.times(self.embedding)
+    def _candidates(self, passages: Passages, latent: np.ndarray) -> Iterator[tuple[int, int]]:
+        """A passage and an item's passage, for all pairs that lie close and share enough words."""
+        short = self.passages[:, -1] == 0
         lengths, item_lengths = (np.maximum(np.linalg.norm(side, axis=1), 1e-9) for side in (latent, self.latent))
         rulers = self.latent / item_lengths[:, None] ** 2
         for top in range(0, len(latent), _PASSAGES_AT_ONCE):
@@ -227,10 +268,10 @@ class BenchmarkIndex:
                 reach = latent[top : top + _PASSAGES_AT_ONCE] @ rulers[left : left + _PASSAGES_AT_ONCE].T
                 rows, columns = np.divmod(np.flatnonzero(reach >= self.matching.min_cosine), reach.shape[1])
                 cosines = reach[rows, columns] * item_lengths[left + columns] / lengths[top + rows]
-                close = np.flatnonzero(cosines >= self.matching.min_cosine)
+                close = np.flatnonzero((cosines >= self.matching.min_cosine) | short[left + columns])
                 for some in np.array_split(close, len(close) // _PASSAGES_AT_ONCE + 1):
                     some = some[self._share_enough(passages, top + rows[some], left + columns[some])]
-                    yield from zip(top + rows[some], left + columns[some], cosines[some])
+                    yield from zip((top + rows[some]).tolist(), (left + columns[some]).tolist())
 
     def _share_enough(self, passages: Passages, found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The words that a pair has in common, in any order, bound its overlap."""
@@ -278,6 +319,16 @@ def _passages(texts: pa.Array, vocabulary: pd.Index) -> Passages:
     return Passages(Words.of(strings_of(texts)), vocabulary)
 
 
+def _rolling_sums(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """`sums` and `inverses` such that the words `a:b` hash to `(sums[b] - sums[a]) * inverses[a]` at any place."""
+    powers, inverses = (np.cumprod(np.full(len(words), base, np.uint64)) for base in (GOLDEN, pow(GOLDEN, -1, 2**64)))
+    return np.insert(np.cumsum(words.hashes * powers), 0, 0), inverses
+
+
+def _cosine(one: np.ndarray, other: np.ndarray) -> float:
+    return float(one @ other / max(np.linalg.norm(one) * np.linalg.norm(other), 1e-18))
+
+
 def _holds(terms: np.ndarray, phrase: np.ndarray) -> bool:
     return any(np.array_equal(terms[at : at + len(phrase)], phrase) for at in np.flatnonzero(terms == phrase[0]))
 

@@ -56,6 +56,16 @@ def test_recall_of_reworded_items_against_checking_every_passage(spark, n_items)
     assert all(doc_id == item_id for doc_id, item_id in found)
 
 
+@pytest.mark.parametrize("n_words", [8, 15])
+def test_a_short_item_in_a_third_of_the_documents(spark, n_words):
+    babbler = Babbler(5)
+    items = [babbler.text(n_words)] + [babbler.text(40) for _ in range(1000)]
+    texts = [f"{babbler.text(n % 40)} {items[0] * (n % 3 == 0)} {babbler.text(n % 31)}" for n in range(900)]
+    found = pairs_of(find_contamination(documents(spark, texts), local_frame(spark, enumerate(items), ITEMS)))
+    assert len(found) == 300
+    assert found == {(n, 0) for n in range(0, 900, 3)}
+
+
 def test_the_answer_decides_a_loose_rewording(spark):
     question = "which river flows through both northern provinces before reaching our inland sea near old harbour town"
     loose = "which stream flows through two northern provinces until reaching that inland sea by old harbour"
