@@ -42,7 +42,8 @@ class Matching:
     A candidate's *overlap* is the share of the item passage's IDF weight in their heaviest common subsequence. It is
     a match from `min_overlap`, or from `min_overlap_with_answer` if the item's answer stands near it.
 
-    An item of fewer than `min_words` words cannot be told from chance and is not searched for.
+    An item of fewer than `min_words` words matches only word for word, and only if its summed IDF says that chance
+    would put at most `max_chance` copies of it into the corpus. Such items take one more pass to count their copies.
 
     A benchmark of more than `bytes_per_search` is searched for in several parts, which bounds what is collected and
     broadcast.
@@ -57,6 +58,7 @@ class Matching:
     bytes_per_search: int = 2 * 2**20
     seed: int = 0
     run_words: int = 13
+    max_chance: float = 1e-9
 
 
 def find_contamination(
@@ -174,15 +176,15 @@ class Passages:
 
 
 class Runs:
-    """Every run of `length` consecutive words in some texts, and the whole of each shorter text, by 64-bit hash."""
+    """Every run of `length` consecutive words in the `chosen` texts, and all of each shorter one, by 64-bit hash."""
 
-    def __init__(self, passages: Passages, length: int):
+    def __init__(self, passages: Passages, length: int, chosen: np.ndarray):
         words, owners = passages.words, passages.words.owners()
         lengths = np.minimum(words.counts(), length)[owners]
-        starts = np.flatnonzero(np.arange(len(words)) + lengths <= words.bounds[owners + 1])
+        starts = np.flatnonzero(chosen[owners] & (np.arange(len(words)) + lengths <= words.bounds[owners + 1]))
         sums, inverses = _rolling_sums(words)
         numbers, hashes = pd.factorize((sums[starts + lengths[starts]] - sums[starts]) * inverses[starts])
-        self.hashes, self.lengths = pd.Index(hashes), np.unique(lengths)
+        self.hashes, self.lengths = pd.Index(hashes), np.unique(lengths[starts])
         numbers, self.sources = np.unique([numbers, passages.holding(starts)], axis=1)
         self.bounds = numbers.searchsorted(np.arange(len(hashes) + 1))
 
@@ -205,16 +207,16 @@ class BenchmarkIndex:
 
     def __init__(self, items: Sequence[tuple], corpus: DataFrame, matching: Matching):
         texts = [f"{text or ''} {answer or ''}" for _, text, answer in items]
-        long_enough = np.flatnonzero(Words.of(texts).counts() >= max(matching.min_words, 1))
-        self.matching, self.item_ids = matching, [items[number][0] for number in long_enough]
+        with_words = np.flatnonzero(Words.of(texts).counts())
+        self.matching, self.item_ids = matching, [items[number][0] for number in with_words]
         if not self.item_ids:
             return
-        words = Words.of([texts[number] for number in long_enough])
+        words = Words.of([texts[number] for number in with_words])
         self.vocabulary = vocabulary = pd.Index(np.unique(words.hashes))
         own = Passages(words, vocabulary)
         self.passages, self.owners, self.lengths = own.rows(), own.owners, words.counts()
-        self.runs = Runs(own, matching.run_words)
-        answer_lengths = Words.of([items[number][2] or "" for number in long_enough]).counts()
+        self.brief = self.lengths < matching.min_words
+        answer_lengths = Words.of([items[number][2] or "" for number in with_words]).counts()
         item_terms = np.split(own.terms, words.bounds[1:-1])
         self.answers = [terms[-(length or _CLOSING_WORDS) :] for terms, length in zip(item_terms, answer_lengths)]
 
@@ -227,6 +229,8 @@ class BenchmarkIndex:
         holding = in_items + in_corpus
         self.idf = np.log1p(holding[0] / holding) * (np.arange(len(holding)) > 0)
         self.shares = self.idf[self.passages] / self.idf[self.passages].sum(axis=1, keepdims=True)
+        telling = ~self.brief | self._beyond_chance(own, corpus, in_items, in_corpus)
+        self.runs = Runs(own, matching.run_words, telling)
         # With plain IDF the leading axes would go to frequent words, which bring unrelated passages together.
         weights = self.idf[:, None] ** 2
 
@@ -258,11 +262,33 @@ class BenchmarkIndex:
                     of_text[item] = max(of_text.get(item, match), match, key=lambda each: (each[2], each[1]))
         return [[[*before, *map(now.get, sorted(now))] for before, now in zip(_as_tuples(earlier), best)]]
 
+    def _beyond_chance(
+        self, own: Passages, corpus: DataFrame, in_items: np.ndarray, in_corpus: np.ndarray
+    ) -> np.ndarray:
+        """Which items are brief, yet unlikely to arise by chance. An item's own copies do not lower its words' IDF."""
+        if not self.brief.any():
+            return self.brief
+        runs, vocabulary = Runs(own, self.matching.min_words, self.brief), self.vocabulary
+
+        def count(total: np.ndarray, texts: pa.Array) -> None:
+            passages = _passages(texts, vocabulary)
+            for passage, source in runs.quoted_in(passages):
+                # The passage before, if it is of the same text, overlaps this one.
+                total[source] += 1 + (passage > 0 and passages.owners[passage - 1] == passages.owners[passage])
+
+        copies, n_passages = accumulate(corpus, (len(self.passages), 1), count), in_items[0] + in_corpus[0]
+        elsewhere = in_items[self.passages] + np.maximum(in_corpus[self.passages] - copies, 0)
+        surprise = (np.log1p(n_passages / elsewhere) + np.log(PASSAGE_WORDS)) * (self.passages > 0)
+        by_chance = n_passages * STRIDE * np.exp(-np.bincount(self.owners, surprise.sum(axis=1)))
+        return self.brief & (by_chance <= self.matching.max_chance)
+
     def _candidates(self, passages: Passages, latent: np.ndarray) -> Iterator[tuple[int, int]]:
         """A passage and an item's passage, for all pairs that lie close and share enough words."""
         short = self.passages[:, -1] == 0
         lengths, item_lengths = (np.maximum(np.linalg.norm(side, axis=1), 1e-9) for side in (latent, self.latent))
         rulers = self.latent / item_lengths[:, None] ** 2
+        # Nothing reaches a brief item, as half of a few words would match by chance.
+        rulers[self.brief[self.owners]] = np.nan
         for top in range(0, len(latent), _PASSAGES_AT_ONCE):
             for left in range(0, len(rulers), _PASSAGES_AT_ONCE):
                 reach = latent[top : top + _PASSAGES_AT_ONCE] @ rulers[left : left + _PASSAGES_AT_ONCE].T

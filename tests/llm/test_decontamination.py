@@ -66,6 +66,16 @@ def test_a_short_item_in_a_third_of_the_documents(spark, n_words):
     assert found == {(n, 0) for n in range(0, 900, 3)}
 
 
+def test_items_of_a_few_words_match_word_for_word_unless_chance_explains_them(spark):
+    babbler = Babbler(6)
+    items = ["Who wrote the novel Middlemarch? George Eliot", "Largest Jovian moon? Ganymede", "ba de ba"]
+    texts = [f"{babbler.text(n % 40)} {items[n % 3].upper()} {babbler.text(n % 7)}" for n in range(300)]
+    texts += ["George Eliot wrote the novel Middlemarch", "Who wrote the novel", "Middlemarch? George Eliot"]
+    found = pairs_of(find_contamination(documents(spark, texts), local_frame(spark, enumerate(items), ITEMS)))
+    assert len(found) == 200
+    assert found == {(n, n % 3) for n in range(300) if n % 3 < 2}
+
+
 def test_the_answer_decides_a_loose_rewording(spark):
     question = "which river flows through both northern provinces before reaching our inland sea near old harbour town"
     loose = "which stream flows through two northern provinces until reaching that inland sea by old harbour"
