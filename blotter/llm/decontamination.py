@@ -40,7 +40,8 @@ class Matching:
     `run_words` consecutive words of an item, or all of a shorter one, is a candidate wherever it lies.
 
     A candidate's *overlap* is the share of the item passage's IDF weight in their heaviest common subsequence. It is
-    a match from `min_overlap`, or from `min_overlap_with_answer` if the item's answer stands near it.
+    a match from `min_overlap`, or from `min_overlap_with_answer` if the item's answer stands near it. One that
+    quotes such a run is a match whatever its overlap.
 
     An item of fewer than `min_words` words matches only word for word, and only if its summed IDF says that chance
     would put at most `max_chance` copies of it into the corpus. Such items take one more pass to count their copies.
@@ -255,7 +256,7 @@ class BenchmarkIndex:
             passages = _passages(texts, self.vocabulary)
             latent, quoted = passages.times(self.embedding), self.runs.quoted_in(passages)
             for passage, wanted in sorted(quoted.union(self._candidates(passages, latent))):
-                if checked := self._check(passages, passage, wanted):
+                if checked := self._check(passages, passage, wanted, (passage, wanted) in quoted):
                     cosine = _cosine(latent[passage], self.latent[wanted])
                     of_text, item = best[passages.owners[passage]], self.owners[wanted]
                     match = (self.item_ids[item], round(cosine, 3), *checked, *passages.extent(passage))
@@ -306,13 +307,13 @@ class BenchmarkIndex:
         least = min(self.matching.min_overlap, self.matching.min_overlap_with_answer)
         return (self.shares[wanted] * present).sum(axis=1).round(6) >= least
 
-    def _check(self, passages: Passages, passage: int, wanted: int) -> tuple[float, bool] | None:
+    def _check(self, passages: Passages, passage: int, wanted: int, quoted: bool) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if that makes a match."""
         item, same = self.owners[wanted], self.passages[wanted, :, None] == passages.around(passage, STRIDE)
         overlap = round(heaviest_common_subsequence(same * self.shares[wanted, :, None]), 6)
         answered = _holds(passages.around(passage, self.lengths[item] + STRIDE), self.answers[item])
         needed = self.matching.min_overlap_with_answer if answered else self.matching.min_overlap
-        return (overlap, answered) if overlap >= needed else None
+        return (overlap, answered) if quoted or overlap >= needed else None
 
 
 def heaviest_common_subsequence(gains: np.ndarray) -> float:

@@ -76,6 +76,16 @@ def test_items_of_a_few_words_match_word_for_word_unless_chance_explains_them(sp
     assert found == {(n, n % 3) for n in range(300) if n % 3 < 2}
 
 
+def test_thirteen_consecutive_words_match_from_anywhere_in_an_item(spark):
+    babbler = Babbler(7)
+    item = [f"w{n}" for n in range(80)]
+    quotes = [" ".join(item[at : at + length]) for length in (13, 12) for at in range(68)]
+    texts = [f"{babbler.text(n % 37)} {quote} {babbler.text(n % 5)}" for n, quote in enumerate(quotes)]
+    found = pairs_of(find_contamination(documents(spark, texts), local_frame(spark, [(1, " ".join(item))], ITEMS)))
+    assert len(found) == 68
+    assert found == {(n, 1) for n in range(68)}
+
+
 def test_the_answer_decides_a_loose_rewording(spark):
     question = "which river flows through both northern provinces before reaching our inland sea near old harbour town"
     loose = "which stream flows through two northern provinces until reaching that inland sea by old harbour"
