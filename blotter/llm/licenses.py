@@ -59,6 +59,7 @@ TEMPLATES = (
 )
 
 _WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
+_COMPOUND = f"{_WORD}(?:(?:-|: ){_WORD})+"
 
 
 def words_of(text: Column) -> Column:
@@ -79,16 +80,20 @@ def matching_blocks(
     """Every block that holds at least `threshold` of a template's distinct words, once for each such template.
 
     Returns the document's key, block_start (in words from 0), template (its place in `templates`), label,
-    containment, and `compact`: whether enough of the words also stand within a stretch a quarter longer than the
-    template. Blocks are twice as long as the longest such stretch and overlap by half, so a notice lies whole in
-    one however its lines are broken. Texts and templates without words match nothing.
+    containment, `compact` and `in_order`. A block is compact if enough of the words stand, in any order, within a
+    stretch a quarter longer than the template. It is in order if enough of them follow the template's order, however
+    far apart, and compounds such as BY-SA are unbroken, so that a stray "sa" names no licence.
+
+    Blocks are twice as long as the longest stretch and overlap by half, so a notice lies whole in one however its
+    lines are broken. Texts and templates without words match nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and at most at 1.")
     numbered = [(number, *template) for number, template in enumerate(templates)]
     wanted = local_frame(docs.sparkSession, numbered, "template int, label string, notice string")
-    wanted = wanted.select("template", "label", words_of(F.col("notice")).alias("notice"))
-    wanted = wanted.withColumn("stretch", F.expr("int(size(notice) * 1.25)"))
+    compounds = F.transform(F.regexp_extract_all("notice", F.lit(_COMPOUND), 0), lambda each: _spaced(words_of(each)))
+    wanted = wanted.select("template", "label", words_of(F.col("notice")).alias("notice"), compounds.alias("compounds"))
+    wanted = wanted.withColumns({"stretch": F.expr("int(size(notice) * 1.25)"), "wording": F.array_distinct("notice")})
     notices = wanted.collect()
     texts = docs.select(document_key(doc_id, text), column_named(text).alias("text"))
     corpus = with_columns_once(texts, {"words": words_of(F.col("text"))}).drop("text")
@@ -114,6 +119,7 @@ def matching_blocks(
     # A pair meets once for each shared token of the prefix, and counts at the first.
     verified = "shared[0] = token AND size(shared) >= needed"
     in_stretch = "size(array_intersect(shared, slice(block, at, stretch))) >= needed"
+    unbroken = F.forall("compounds", lambda compound: F.contains(_spaced(F.col("block")), compound))
     return (
         lookup_join(probes.selectExpr("*", "posexplode(tokens) AS (place, token)"), index, ["token"])
         .where(f"{long_enough} AND {enough_left}")
@@ -121,7 +127,8 @@ def matching_blocks(
         .where(verified)
         .withColumn("containment", F.size("shared") / F.size("notice"))
         .withColumn("compact", F.expr(f"exists(sequence(1, size(block)), at -> {in_stretch})"))
-        .select("key", "block_start", "template", "label", "containment", "compact")
+        .withColumn("in_order", unbroken & (_n_in_order(F.col("wording"), F.col("block")) >= F.col("needed")))
+        .select("key", "block_start", "template", "label", "containment", "compact", "in_order")
     )
 
 
@@ -135,13 +142,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: doc_id, n_words, phrases (word and label of each place), labels (of both kinds, sorted) and score.
 
-    Templates count where one of the `matching_blocks` is compact. The score is the highest such containment, 1
-    where a phrase stands, and else 0.
+    Templates count where one of the `matching_blocks` is compact or in order. The score is the highest such
+    containment, 1 where a phrase stands, and else 0.
 
     Null and empty texts have no words and no labels, and long ones are scanned whole. Rows with null or
     repeated ids each get the result for their own text. Other columns are ignored.
     """
-    matched = matching_blocks(docs, templates, threshold, doc_id, text).where("compact").groupBy("key")
+    matched = matching_blocks(docs, templates, threshold, doc_id, text).where("in_order OR compact").groupBy("key")
     per_document = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
     texts = docs.select(document_key(doc_id, text), column_named(text).cast("string").alias("text"))
     # Most texts hold no phrase, and their words are only counted.
@@ -175,6 +182,20 @@ def _array_of(tokens: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(tokens)), " ")
 
 
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _n_in_order(wording: Column, block: Column) -> Column:
+    """The length of the longest common subsequence of the block and some distinct words."""
+    places = F.array_remove(F.transform(block, lambda word: F.array_position(wording, word).cast("int")), 0)
+
+    def extended(best: Column, place: Column) -> Column:
+        return F.transform(best, lambda n, at: F.greatest(n, F.when(at >= place, F.element_at(best, place) + 1)))
+
+    return F.array_max(F.aggregate(places, F.array_repeat(F.lit(0), F.size(wording) + 1), extended))
+
+
 def _places(phrase: str, label: str) -> Column:
     """Where the phrase stands in the column `words`, which may be null."""
     wanted, starts = words_of(F.lit(phrase)), F.sequence(F.lit(0), F.size("words") - 1)

@@ -68,6 +68,19 @@ def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
     assert 0.8 <= found[0].score < 1
 
 
+def test_words_put_into_a_notice_do_not_hide_it(spark):
+    notices = {
+        "Distributed under the terms of the MIT License": ["mit"],
+        "under the BSD 3-Clause License": ["bsd"],
+        "under the terms and conditions of the revised BSD 3-Clause License": ["bsd"],
+        "Licensed under CC BY 4.0, avec sa permission": ["cc-by"],
+    }
+    rows = [("word " * before + notice, labels) for notice, labels in notices.items() for before in range(45)]
+    found = scan_licenses(documents(spark, [text for text, _ in rows])).orderBy("doc_id").collect()
+    assert sum(row.score == 1 for row in found) == 180
+    assert [row.labels for row in found] == [labels for _, labels in rows]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "word " * 150_000 + "cc_BY", "cc by cc by", "écc by", "all rİghts reserved", "by cc"]
     rows = [*enumerate(texts), (None, "General Public\nLicense"), (0, "all rights reserved"), (0, None)]
