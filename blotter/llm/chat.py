@@ -24,11 +24,13 @@ from blotter.llm.batches import SLICE_BYTES, Batches, in_groups, map_batches
 from blotter.llm.pieces import PieceModel, load_model
 from blotter.operators.joins import lookup_join
 from blotter.operators.sequences import with_earlier
+from blotter.scratch import checkpoint, stage
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 
 _MARKER = re.compile(r"<(?=\|im_(?:start|end)\|>)")
+_PART = ("conv_id", "part", "piece")
 _COLUMNS = """first_turn bigint, last_turn bigint, piece int, perspective string, n_turns int, text string,
     loss_spans array<struct<start: int, end: int>>, token_ids array<int>, loss_mask array<boolean>"""
 
@@ -36,6 +38,7 @@ _COLUMNS = """first_turn bigint, last_turn bigint, piece int, perspective string
 class _Turn(NamedTuple):
     speaker: str | None
     content: str
+    carried: bool
 
 
 def rotate_perspectives(
@@ -57,12 +60,14 @@ def rotate_perspectives(
 
     No task holds an unbounded dialogue. One of more than `turns_per_part` turns or about `bytes_per_part` is cut
     into consecutive parts, and rows that overfill a part under one turn number are dealt into numbered pieces. No
-    turn is shortened or left out, and each part is rendered for those who speak in it.
+    turn is shortened or left out, and each part is rendered for those who speak in it. Later parts open with
+    context that is never learned: the system turns of the first part, the latest system turn and the preceding turn.
+    first_turn, last_turn and n_turns describe the part's own turns, which follow it.
 
     The speaker `system` keeps that role and a null speaker is an unnamed user; neither has a perspective, so a part
-    with nobody else gives no row. A null text is empty, a null turn number comes last, and null conv_ids form one
-    dialogue. Equal turn numbers are ordered by speaker and text, and a repeated row counts once. Other columns are
-    ignored.
+    with nobody else gives one row with a null perspective and nothing to learn. A null text is empty, a null turn
+    number comes last, and null conv_ids form one dialogue. Equal turn numbers are ordered by speaker and text, and a
+    repeated row counts once. Other columns are ignored.
     """
     model = load_model(model_path)
     rows = turns.select(
@@ -71,12 +76,13 @@ def rotate_perspectives(
         F.make_valid_utf8(column_named(speaker).cast("string")).alias("speaker"),
         F.make_valid_utf8(F.coalesce(column_named(text).cast("string"), F.lit(""))).alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("last"), "turn", "speaker", "text")))
+    in_order = [F.sort_array(F.collect_set(name)).alias(name) for name in ("said", "context")]
     parts = (
         _with_parts(rows, turns_per_part, bytes_per_part)
-        .groupBy("conv_id", "part", "piece")
-        .agg(F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"), in_order.alias("turns"))
-        .select("conv_id", "first_turn", "last_turn", "piece", "turns")
+        .groupBy(*_PART)
+        .agg(F.min("said.turn").alias("first_turn"), F.max("said.turn").alias("last_turn"), *in_order)
+        .where("size(said) > 0")
+        .select("conv_id", "first_turn", "last_turn", "piece", "said", "context")
     )
     schema = StructType.fromDDL(f"conv_id {rows.dtypes[0][1]}, {_COLUMNS}")
     layout = to_arrow_schema(schema)
@@ -91,39 +97,77 @@ def rotate_perspectives(
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int, bytes_per_part: int) -> DataFrame:
-    """Add part and piece. Only sizes are shuffled to work them out, and only long dialogues are looked up."""
+    """Rows of conv_id, part, piece and a turn, as `said` in its own part and as `context` where it is carried.
+
+    Only sizes are shuffled to work out the parts, and only long dialogues are looked up.
+    """
     size = F.greatest(F.octet_length(F.concat_ws("", "speaker", "text")), F.lit(-(-bytes_per_part // turns_per_part)))
-    places = rows.withColumn("place", F.struct("conv_id", F.isnull("turn").alias("last"), "turn"))
-    sizes = places.groupBy("conv_id", "place").agg(F.sum(size).alias("size"), F.count("*").alias("n_rows"))
-    cuts = with_earlier(sizes, ["conv_id"], ["place"], sums={"before": F.col("size")}).selectExpr(
-        "place", f"before div {bytes_per_part} AS part", f"least(size div {bytes_per_part} + 1, n_rows) AS n_pieces"
+    order = F.isnull("turn").alias("last"), "turn"
+    places = rows.withColumns({"place": F.struct("conv_id", *order), "said": F.struct(*order, "speaker", "text")})
+    instructs = F.bool_or(F.col("speaker") == SYSTEM).alias("instructs")
+    sizes = places.groupBy("conv_id", "place").agg(F.sum(size).alias("size"), F.count("*").alias("n_rows"), instructs)
+    latest = {"previous": F.col("place"), "instructed": F.when(F.col("instructs"), F.col("place"))}
+    cuts = with_earlier(sizes, ["conv_id"], ["place"], {"before": F.col("size")}, latest).selectExpr(
+        "*", f"before div {bytes_per_part} AS part", f"least(size div {bytes_per_part} + 1, n_rows) AS n_pieces"
     )
-    found = lookup_join(places, cuts.where("part > 0 OR n_pieces > 1"), ["place"], "left")
+    cuts = stage(cuts.where("part > 0 OR n_pieces > 1").drop("conv_id", "size", "n_rows", "before"))
+    found = lookup_join(places, cuts, ["place"], "left")
     piece = F.pmod(F.xxhash64("speaker", "text"), "n_pieces").cast("int")
-    return found.fillna({"part": 0, "n_pieces": 1}).withColumn("piece", piece)
+    dealt = found.fillna({"part": 0, "n_pieces": 1}).withColumn("piece", piece)
+    own = dealt.select(*_PART, "said", F.lit(None).cast(dealt.schema["said"].dataType).alias("context"))
+    if not cuts.n_rows:
+        return own
+    return own.unionByName(_context(dealt, cuts.frame), allowMissingColumns=True)
+
+
+def _context(dealt: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The turns that each part and piece after a dialogue's first takes over."""
+    pieces = cuts.selectExpr("*", "place.conv_id", "explode(sequence(0, int(n_pieces) - 1)) AS piece")
+    # Pieces share a turn number, so a system turn in one of them holds for all.
+    instructed = "min_by(if(instructs AND n_pieces > 1, place, instructed), place) AS instructed"
+    later = pieces.where("part > 0 OR piece > 0").groupBy(*_PART)
+    openings = checkpoint(later.agg(F.min_by("previous", "place").alias("previous"), F.expr(instructed)))
+
+    def last_turn(rows: DataFrame, at: str) -> DataFrame:
+        wanted = openings.select(*_PART, F.col(at).alias("place"))
+        there = lookup_join(rows, wanted.select("place"), ["place"], "semi")
+        return lookup_join(wanted, there.groupBy("place").agg(F.max("said").alias("context")), ["place"]).drop("place")
+
+    system, dialogue = dealt.where(F.col("speaker") == SYSTEM), F.struct("conv_id").alias("dialogue")
+    prompts = system.where("part = 0 AND piece = 0").select(dialogue, F.col("said").alias("context"))
+    prompted = lookup_join(openings.select(*_PART, dialogue), prompts, ["dialogue"]).drop("dialogue")
+    return prompted.unionByName(last_turn(system, "instructed")).unionByName(last_turn(dealt, "previous"))
 
 
 def _characters(part: dict) -> int:
-    return sum(len(turn["text"]) + 1 for turn in part["turns"])
+    return sum(len(turn["text"]) + 1 for turn in part["context"] + part["said"])
+
+
+def _turns(part: dict) -> list[_Turn]:
+    context = [turn for turn in part["context"] if turn not in part["said"]]
+    numbered = enumerate(context + part["said"])
+    return [_Turn(turn["speaker"], _MARKER.sub("< ", turn["text"]), at < len(context)) for at, turn in numbered]
 
 
 def _examples(parts: list[dict], model: PieceModel) -> Iterator[dict]:
     """Every heading and turn is tokenised once, and serves all perspectives."""
-    dialogues = [[_Turn(turn["speaker"], _MARKER.sub("< ", turn["text"])) for turn in part["turns"]] for part in parts]
+    dialogues = [_turns(part) for part in parts]
     strings = {string for turns in dialogues for turn in turns for string in (_heading(turn.speaker), turn.content)}
     strings = list(strings | {"assistant\n", "\n"})
     tokens = {string: ids.values.to_numpy() for string, ids in zip(strings, model.encode(strings, as_start=False))}
     tokens |= {START: np.array([model.size], np.int32), END: np.array([model.size + 1], np.int32)}
     for part, turns in zip(parts, dialogues):
-        for perspective in sorted({turn.speaker for turn in turns} - {None, SYSTEM}):
-            yield part | {"perspective": perspective, "n_turns": len(turns)} | _rendered(turns, perspective, tokens)
+        for perspective in sorted({turn["speaker"] for turn in part["said"]} - {None, SYSTEM}) or [None]:
+            view = {"perspective": perspective, "n_turns": len(part["said"])}
+            yield part | view | _rendered(turns, perspective, tokens)
 
 
-def _rendered(turns: list[_Turn], perspective: str, tokens: dict[str, np.ndarray]) -> dict:
+def _rendered(turns: list[_Turn], perspective: str | None, tokens: dict[str, np.ndarray]) -> dict:
     strings, learned, spans, length = [], [], [], 0
-    for speaker, content in turns:
-        own = speaker == perspective
-        heading = "assistant\n" if own else _heading(speaker)
+    for speaker, content, carried in turns:
+        assistant = speaker is not None and speaker == perspective
+        own = assistant and not carried
+        heading = "assistant\n" if assistant else _heading(speaker)
         strings += [START, heading, content, END, "\n"]
         learned += [False, False, own, own, False]
         start = length + len(START) + len(heading)

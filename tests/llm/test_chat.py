@@ -23,6 +23,14 @@ def learned(row):
     return [row.text[start:end] for start, end in row.loss_spans]
 
 
+def own_text(row):
+    return "".join(START + turn for turn in row.text.split(START)[-row.n_turns :])
+
+
+def contents(row):
+    return [turn.partition("\n")[2].removesuffix(f"{END}\n") for turn in row.text.split(START)[1:]]
+
+
 def test_each_of_three_speakers_becomes_the_assistant(spark):
     said = [("system", "Be brief."), ("ana", "Tea? 😀"), ("Bo Li", "Yes."), ("cy", "No."), ("ana", "Fine.")]
     turns = local_frame(spark, reversed([(1, number, *turn) for number, turn in enumerate(said)]), TURNS)
@@ -63,7 +71,27 @@ def test_huge_dialogues_are_cut_into_bounded_parts_and_lose_no_turn(spark, as_if
     assert max(len(row.text) - 40 * row.n_turns for row in views) < 2000
     in_order = sorted((row for row in views if row[0] == 1 and row.perspective == "s0"), key=lambda row: row.first_turn)
     whole = rotate_perspectives(turns.where("conv_id = 1")).where("perspective = 's0'").first()
-    assert "".join(row.text for row in in_order) == whole.text
+    assert "".join(map(own_text, in_order)) == whole.text
+    assert in_order[0].text == own_text(in_order[0])
+    for before, row in zip(in_order, in_order[1:]):
+        assert row.text == START + before.text.rpartition(START)[2] + own_text(row)
+
+
+def test_later_parts_carry_the_system_prompt_and_the_preceding_turn(spark):
+    said = [("system", "Be brief."), ("ana", "Why? " * 30), ("bo", "Because."), ("bo", "Truly.")]
+    said += [("system", "Be kind."), (None, "Hello?"), ("bo", "Hi."), ("ana", "Bye."), ("ana", "Gone.")]
+    turns = local_frame(spark, [(None, number, *turn) for number, turn in enumerate(said)], TURNS)
+    views = rotate_perspectives(turns, turns_per_part=2, bytes_per_part=300).collect()
+    shown = [("ana", [0, 1], [1]), ("bo", [0, 1, 2, 3], [2, 3]), (None, [0, 3, 4, 5], [])]
+    shown += [("bo", [0, 4, 5, 6, 7], [6]), ("ana", [0, 4, 5, 6, 7], [7]), ("ana", [0, 4, 7, 8], [8])]
+    assert sum(contents(row)[0] == "Be brief." for row in views) == 6
+    assert_rows(
+        [(row.perspective, contents(row), learned(row)) for row in views],
+        [(name, [said[n][1] for n in seen], [said[n][1] + END for n in own]) for name, seen, own in shown],
+    )
+    for row in views:
+        assert spelled(row.token_ids) == row.text
+        assert spelled(compress(row.token_ids, row.loss_mask)) == "".join(learned(row))
 
 
 def test_odd_rows(spark):
@@ -72,6 +100,7 @@ def test_odd_rows(spark):
     rows += [(2, 0, "system", "alone"), (3, -4, "a", "word " * 300_000)]
     views = rotate_perspectives(with_clashing_columns(local_frame(spark, rows, TURNS))).collect()
     expected = [(None, "a", 4, ["twice" + END, "last" + END]), (None, "b", 4, [END]), (3, "a", 1, [rows[-1][3] + END])]
+    expected.append((2, None, 1, []))
     assert_rows([(row.conv_id, row.perspective, row.n_turns, learned(row)) for row in views], expected)
     assert all(row.text.count(START) == row.token_ids.count(load_model().size) == row.n_turns for row in views)
     assert rotate_perspectives(local_frame(spark, [], TURNS)).isEmpty()
