@@ -4,21 +4,22 @@ Labels teach two things: further insults, as the words that stand nearly only in
 of a text's clauses turns into a probability. Both are learned from all labelled rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import column_named
 from blotter.llm.abuse_grammar import SYMBOLS, WORD_CLASSES, grammar
-from blotter.llm.batches import Batches, annotate, map_batches, slices, strings_of
+from blotter.llm.batches import Batches, annotate, map_batches, slices, strings_of, unused_name
 from blotter.llm.learning import fit_logistic, sigmoid
 from blotter.llm.words import Words, mix
-from blotter.scratch import stage
+from blotter.operators.joins import lookup_join
+from blotter.scratch import Staged, stage
 
 MAX_LEARNED_WORDS = 50_000
 
@@ -43,6 +44,14 @@ class Lexicon:
         self.words = pd.Index(list(entries))
         self.symbols, self.confidence = map(np.array, zip(*entries.values(), (_SYMBOL["WORD"], 1.0)))
 
+    def extended(self, further: pa.ListArray | None, rating: str) -> "Lexicon":
+        """With the insults that were joined to some texts, whose field `rating` is the confidence in them."""
+        if further is None or not len(entries := further.flatten()):
+            return self
+        known = np.flatnonzero(self.symbols == _SYMBOL["INSULT"])
+        added = zip(entries.field("word").to_pylist(), entries.field(rating).to_pylist())
+        return Lexicon([*zip(self.words[known], self.confidence[known].tolist()), *added])
+
     def clauses(self, words: Words) -> list[list[tuple[int, int, float]]]:
         """The start, end and weight of each text's abusive clauses."""
         starts, ends, symbols, confidence = self._tape(words)
@@ -85,11 +94,13 @@ class Lexicon:
 class ToxicityModel:
     """A lexicon, and a logistic curve over the weight of a text's clauses and their weight per word.
 
-    The defaults need no labels: they call a short text toxic from about one bare insult.
+    The defaults need no labels: they call a short text toxic from about one bare insult. `further` is the table of
+    learned insults that the lexicon had no room for, if any; it belongs to the session that learned them.
     """
 
     lexicon: Lexicon = field(default_factory=Lexicon)
     curve: tuple[float, float, float] = (-3.5, 3.0, 3.0)
+    further: Staged | None = None
 
 
 def learn_toxicity(
@@ -97,30 +108,32 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from every row whose label is 0 or 1. Without both labels, the result is the default model.
 
-    The lexicon takes the `max_learned_words` surest insults. `labelled` is read twice.
+    The `max_learned_words` surest insults are held in memory. Any others stay in a table and are looked up by a
+    join, so that bound changes no result. `labelled` is read twice, and again for that join.
     """
     rows = labelled.select(column_named(text).alias("text"), column_named(label).try_cast("int").alias("toxic"))
     rows = rows.where("toxic IN (0, 1)")
-    insults = _learn_insults(rows, max_learned_words)
+    insults, further = _learn_insults(rows, max_learned_words)
     # The curve must see each text as it will see new ones, so a text is read without what it taught itself.
-    unbiased = [Lexicon([(row.word, row[name]) for row in insults]) for name in ("less_one_clean", "less_one_toxic")]
+    ratings = ("less_one_clean", "less_one_toxic")
+    unbiased = [Lexicon([(row.word, row[name]) for row in insults]) for name in ratings]
 
-    def measure(texts: pa.Array, labels: pa.Array) -> np.ndarray:
+    def measure(texts: pa.Array, labels: pa.Array, joined: pa.ListArray | None = None) -> np.ndarray:
         measures = np.zeros((len(texts), 2))
         for value, lexicon in enumerate(unbiased):
             chosen = labels.to_numpy() == value
             words = Words.of(strings_of(texts.filter(chosen)))
-            measures[chosen] = _measures(lexicon.clauses(words), words)
+            measures[chosen] = _measures(lexicon.extended(joined, ratings[value]).clauses(words), words)
         return measures.T
 
-    measured = annotate(rows, "text", measure, "amount double, density double", ["toxic"], [F.col("toxic")])
+    measured = _annotate(rows, further, "text", measure, "amount double, density double", ["toxic"], [F.col("toxic")])
     # Both measures are logarithms, so in tenths they fill a few thousand cells at most.
     cells = measured.groupBy(F.round("amount", 1), F.round("density", 1), "toxic").count().collect()
     tally = np.array(sorted(cells), float).reshape(-1, 4)
     if len(set(tally[:, 2])) < 2:
         return ToxicityModel()
     curve = fit_logistic(tally[:, :2], tally[:, 2], np.array(ToxicityModel.curve), pull=0.1, counts=tally[:, 3])
-    return ToxicityModel(Lexicon([(row.word, row.confidence) for row in insults]), tuple(curve.tolist()))
+    return ToxicityModel(Lexicon([(row.word, row.confidence) for row in insults]), tuple(curve.tolist()), further)
 
 
 def score_toxicity(
@@ -132,13 +145,40 @@ def score_toxicity(
     repeated rows get equal results, and a kept column named like a new one is replaced.
     """
     model = model or ToxicityModel()
+    lexicon, curve = model.lexicon, model.curve
 
-    def score_slice(texts: pa.Array) -> list:
+    def score_slice(texts: pa.Array, joined: pa.ListArray | None = None) -> list:
         words = Words.of(strings_of(texts))
-        clauses = model.lexicon.clauses(words)
-        return [sigmoid(model.curve[0] + (_measures(clauses, words) * model.curve[1:]).sum(axis=1)), clauses]
+        clauses = lexicon.extended(joined, "confidence").clauses(words)
+        return [sigmoid(curve[0] + (_measures(clauses, words) * curve[1:]).sum(axis=1)), clauses]
+
+    return _annotate(docs, model.further, text, score_slice, _SCHEMA, keep)
+
+
+def _annotate(
+    rows: DataFrame,
+    further: Staged | None,
+    text: str,
+    function: Callable[..., Sequence],
+    schema: str,
+    keep: Sequence[str],
+    arguments: Sequence[Column] = (),
+) -> DataFrame:
+    """`annotate`, whose function also gets each text's rows of the table `further`, if there is one."""
+    if further is None:
+        return annotate(rows, text, function, schema, keep, arguments)
+    key, found = (unused_name(rows) + name for name in ("key", "found"))
+    keyed = rows.withColumn(key, F.unhex(F.sha2(column_named(text).cast("binary"), 256)))
+    words = annotate(keyed, text, _distinct_words, "words array<bigint>", [key])
+    rated = lookup_join(words.select(key, F.explode("words").alias("word")), further, ["word"])
+    per_text = rated.groupBy(key).agg(F.collect_set(F.struct(*further.frame.columns)).alias(found))
+    joined = lookup_join(keyed, per_text, [key], "left")
+    return annotate(joined, text, function, schema, keep, [*arguments, F.col(found)])
+
 
-    return annotate(docs, text, score_slice, _SCHEMA, keep)
+def _distinct_words(texts: pa.Array) -> list:
+    words = Words.of(strings_of(texts))
+    return [[np.unique(of_text) for of_text in np.split(words.hashes.view(np.int64), words.bounds[1:-1])]]
 
 
 def _measures(clauses: list[list[tuple]], words: Words) -> np.ndarray:
@@ -147,13 +187,16 @@ def _measures(clauses: list[list[tuple]], words: Words) -> np.ndarray:
     return np.log1p(np.column_stack([weights, 100 * weights / (words.counts() + 50)]))
 
 
-def _learn_insults(rows: DataFrame, limit: int) -> list:
-    """Words with the probability that each is an insult, and what it would be with one text fewer of either label."""
+def _learn_insults(rows: DataFrame, limit: int) -> tuple[list, Staged | None]:
+    """Words with the probability that each is an insult, and what it would be with one text fewer of either label.
+
+    The `limit` surest come as a list, and the others, if there are any, as a table.
+    """
     counts = map_batches(rows, _count_words, "word bigint, toxic bigint, clean bigint, contexts bigint").groupBy("word")
     counts = counts.agg(F.sum("toxic"), F.sum("clean"), F.bit_or("contexts")).toDF("word", "toxic", "clean", "contexts")
     totals = stage(counts, toxic=F.sum("toxic"), clean=F.sum("clean"))
     if not all(totals.measures.values()):
-        return []
+        return [], None
     by_chance = totals.measures["toxic"] / sum(totals.measures.values())
     for_toxic, for_clean = np.log(_INSULT_PRECISION / by_chance), np.log((1 - _INSULT_PRECISION) / (1 - by_chance))
 
@@ -171,7 +214,12 @@ def _learn_insults(rows: DataFrame, limit: int) -> list:
         "clean",
     )
     useful = rated.where(f"if(clean > 0, less_one_clean, confidence) >= {_LEAST_CONFIDENCE}")
-    return useful.orderBy(F.desc("confidence"), "word").take(limit)
+    surest = useful.orderBy(F.desc("confidence"), "word").take(limit + 1)
+    if len(surest) <= limit:
+        return surest, None
+    first_left = surest.pop()
+    tied = (F.col("confidence") == first_left.confidence) & (F.col("word") >= first_left.word)
+    return surest, stage(useful.where((F.col("confidence") < first_left.confidence) | tied).drop("clean"))
 
 
 def _count_words(batches: Batches) -> Batches:

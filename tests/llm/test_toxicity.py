@@ -81,6 +81,17 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert_rows(scored.selectExpr("doc_id", "score > 0.5"), [(0, True), (1, False), (2, False)])
 
 
+def test_insults_beyond_the_memory_bound_count_all_the_same(spark):
+    babbler = Babbler(2)
+    insults = [f"grolk{n}" for n in range(5)] + ["clown"]
+    rows = [(f"{babbler.text(20)} {insults[n % 6]} {babbler.text(20)}", 1) for n in range(120)]
+    labelled = local_frame(spark, rows + [(babbler.text(40), 0) for _ in range(480)] + [(None, 1)], LABELLED)
+    docs = with_clashing_columns(documents(spark, [f"you {insult}" for insult in insults] * 2 + ODD_TEXTS))
+    bounded = score_toxicity(docs, learn_toxicity(labelled, max_learned_words=2)).collect()
+    assert sum(row.score > 0.5 for row in bounded) == 12
+    assert sorted(bounded) == sorted(score_toxicity(docs, learn_toxicity(labelled)).collect())
+
+
 @pytest.mark.parametrize("rows", [[], [("you idiot", 1)], [(None, None), ("fine", 0)]])
 def test_without_both_labels_the_default_model_stays(spark, rows):
     assert learn_toxicity(local_frame(spark, rows, LABELLED)).curve == ToxicityModel.curve
